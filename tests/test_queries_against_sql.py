@@ -1,0 +1,40 @@
+"""Every query that SQL can state gives exactly the rows of its statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from crosstally.plans.catalog import named_queries
+from crosstally.plans.sql import has_statement
+from tests.support.compare import assert_same_rows, run_sql
+
+QUERIES = named_queries()
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir):
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, folders):
+    """The selected queries, started ahead of their tests. On small data they mostly wait for planning."""
+
+    def answer(name, data):
+        result = QUERIES[name](spark, folders[data])
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(answer, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query_gives_the_rows_of_its_statement(answers, folders, name, data):
+    columns, rows = answers.pop((name, data)).result()
+    expected_columns, expected_rows = run_sql(name, folders[data])
+    assert expected_rows, "these tables do not exercise the query"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
