@@ -48,11 +48,6 @@ def total(micros: Column | str) -> Column:
     return F.coalesce(F.sum(_column(micros).cast(TOTAL_TYPE)), F.lit(0))
 
 
-def month_total(micros: str) -> Column:
-    """The sum of a month's array of micro-hours, in the type of its elements."""
-    return F.expr(f"aggregate({micros}, {micros}[0] * 0, (so_far, value) -> so_far + value)")
-
-
 def as_hours(micros: Column | str) -> Column:
     """Micro-hours as the nearest double of hours."""
     micros = _column(micros)

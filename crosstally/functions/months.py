@@ -1,4 +1,8 @@
-"""Expressions on a month's days: arrays of 31 values, and sets of days held in the bits of an integer."""
+"""Expressions on a month's days: arrays of 31 values, and sets of days held in the bits of an integer.
+
+Those that run for every month row are spelt out day by day. Spark compiles that, whereas it would interpret an
+array function at several times the cost.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +16,13 @@ def day_indexes() -> Column:
 
 
 def single_day(index: Column) -> Column:
-    """The set that holds only this day. The first day of the month is the highest bit."""
-    return F.call_function("shiftleft", F.lit(1), DAYS - 1 - index)
+    """The set that holds only this day."""
+    return F.call_function("shiftleft", F.lit(1), index)
 
 
 def has_day(days: Column | str, index: Column) -> Column:
     """Whether a set holds the day with this index."""
-    return F.getbit(days, DAYS - 1 - index) == 1
+    return F.getbit(days, index) == 1
 
 
 def days_except(days: Column, others: Column) -> Column:
@@ -26,9 +30,19 @@ def days_except(days: Column, others: Column) -> Column:
     return days.bitwiseAND(F.bitwise_not(others))
 
 
-def worked_days(micros: Column | str) -> Column:
+def worked_days(micros: str) -> Column:
     """The set of days on which an array has hours above 0."""
-    return F.aggregate(micros, F.lit(0), lambda days, value: F.shiftleft(days, 1).bitwiseOR((value > 0).cast("int")))
+    return F.expr(" | ".join(f"if({micros}[{index}] > 0, {1 << index}, 0)" for index in range(DAYS)))
+
+
+def month_total(micros: str) -> Column:
+    """The sum of an array."""
+    return F.expr(" + ".join(f"{micros}[{index}]" for index in range(DAYS)))
+
+
+def count_differing(micros: str, others: str) -> Column:
+    """The number of days on which two arrays differ."""
+    return F.expr(" + ".join(f"int({micros}[{index}] <> {others}[{index}])" for index in range(DAYS)))
 
 
 def on_days(micros: Column, days: Column) -> Column:
@@ -42,6 +56,6 @@ def no_hours() -> Column:
 
 
 def day_labels(days: Column) -> Column:
-    """A set's days of the month as two-digit labels, ascending; null for the empty set."""
+    """A set's days of the month as two-digit labels, ascending."""
     indexes = F.filter(day_indexes(), lambda index: has_day(days, index))
-    return F.when(days != 0, F.transform(indexes, lambda index: F.lpad((index + 1).cast("string"), 2, "0")))
+    return F.transform(indexes, lambda index: F.lpad((index + 1).cast("string"), 2, "0"))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import as_hours, month_total, total
+from crosstally.functions.hours import as_hours, total
+from crosstally.functions.months import month_total
 from crosstally.operators.joins import flag_known, lookup, union_all
 from crosstally.operators.mapping import alias_targets, email_directory
 from crosstally.operators.months import unpack_days, with_records

@@ -11,13 +11,12 @@ from crosstally.operators.normalize import with_email
 from crosstally.operators.reconcile import (
     BOTH_SIDES,
     DETAIL_KEYS,
-    both_month_totals,
     both_totals,
     compared_hours,
     detail_days,
     is_mismatch,
-    mismatch_count,
     mismatch_kind,
+    month_figures,
 )
 from crosstally.workspace import checkpoint
 
@@ -70,8 +69,10 @@ def value_counts(detail: DataFrame) -> DataFrame:
 
 def roll_up_projects(detail: DataFrame) -> DataFrame:
     """Hours, rows, mismatches and people per project and month, per project, and overall."""
-    people = detail.groupBy("project", "work_month", "email").agg(
-        F.sum(F.bit_count("days")).alias("n_rows"), mismatch_count().alias("mismatch_rows"), *both_month_totals()
+    people = (
+        month_figures(detail)
+        .groupBy("project", "work_month", "email")
+        .agg(F.sum(F.bit_count("days")).alias("n_rows"), F.sum("mismatch_rows").alias("mismatch_rows"), *both_totals())
     )
     grain = F.when(F.grouping("project") == 1, "all").when(F.grouping("work_month") == 1, "project")
     groups = people.rollup("project", "work_month").agg(

@@ -10,7 +10,7 @@ from crosstally.operators.mapping import MAPPING_FIELDS, email_directory
 from crosstally.operators.months import sum_months
 from crosstally.operators.normalize import named, positioned, sum_by_alias, sum_primary, with_email
 from crosstally.operators.ranking import first_value, number_rows
-from crosstally.operators.reconcile import both_month_totals, mismatch_count, reconcile
+from crosstally.operators.reconcile import both_totals, month_figures, reconcile
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets
 from crosstally.workspace import checkpoint
 
@@ -115,8 +115,8 @@ def folded_totals(primary: PrimarySheets, secondary: SecondarySheets, mapping: D
         sum_by_alias(secondary).withColumn("alias", alias),
         checkpoint(mapping.withColumns({"email": email, "alias": alias})),
     )
-    people = with_email(detail).groupBy("email", "full_name")
-    return people.agg(*both_month_totals(), mismatch_count().alias("mismatch_rows")).select(
+    people = month_figures(with_email(detail)).groupBy("email", "full_name")
+    return people.agg(*both_totals(), F.sum("mismatch_rows").alias("mismatch_rows")).select(
         "email",
         "full_name",
         as_hours("primary_micros").alias("total_primary"),

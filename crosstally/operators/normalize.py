@@ -46,7 +46,7 @@ def sum_primary(primary: PrimarySheets, scope: Sequence[str] = ()) -> DataFrame:
     """
     cells = primary.cells(named(primary.lines())).where(F.col("work_date").isNotNull() | (F.col("dated_columns") == 0))
     # Comparing positions is costly, so only the cell with which a line enters a month takes part.
-    opens_month = F.expr("coalesce(col_no, 1) = 1 OR NOT get(columns, col_no - 2).work_month <=> work_month")
+    opens_month = F.expr("coalesce(col_no, 1) = 1 OR NOT get(months, col_no - 2) <=> work_month")
     position = F.expr(f"min({_POSITION}) FILTER (WHERE opens_month)").alias("position")
     days = _blanks_as_zero(cells).withColumn("opens_month", opens_month)
     return pack_days(days, [*scope, "email", "full_name"], position)

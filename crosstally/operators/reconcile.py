@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import as_hours, month_total, total
-from crosstally.functions.months import days_except, no_hours, on_days
+from crosstally.functions.hours import as_hours, total
+from crosstally.functions.months import count_differing, days_except, month_total, no_hours, on_days
 from crosstally.operators.joins import lookup
 from crosstally.operators.mapping import email_directory, email_projects
 from crosstally.operators.months import unpack_days, with_records
@@ -127,15 +127,19 @@ def both_totals() -> list[Column]:
     return [total(side).alias(side) for side in BOTH_SIDES]
 
 
-def both_month_totals() -> list[Column]:
-    """Aggregates over month rows: each side's micro-hours on all days."""
-    return [total(month_total(side)).alias(side) for side in BOTH_SIDES]
+def month_figures(detail: DataFrame) -> DataFrame:
+    """Reduce each month row's two arrays to their sums, and add what else is known from them.
 
-
-def mismatch_count() -> Column:
-    """Aggregate over month rows: the number of days on which the two records differ."""
-    agreeing = F.zip_with(*BOTH_SIDES, lambda primary, secondary: primary == secondary)
-    return F.sum(F.when(is_mismatch(), F.size(F.array_remove(agreeing, True))).otherwise(0))
+    ``primary_days`` and ``secondary_days`` are the sets of days worked, and ``mismatch_rows`` counts the days on
+    which the two records differ.
+    """
+    return detail.withColumns(
+        {
+            "primary_days": worked_days("primary_micros"),
+            "secondary_days": worked_days("secondary_micros"),
+            "mismatch_rows": count_differing(*BOTH_SIDES),
+        }
+    ).withColumns({side: month_total(side) for side in BOTH_SIDES})
 
 
 def is_mismatch() -> Column:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.cells import cell_at, cells_from
-from crosstally.functions.dates import parse_date, parse_yearless_date
+from crosstally.functions.dates import month_of, parse_date, parse_yearless_date
 from crosstally.functions.hours import parse_micros
 from crosstally.functions.text import is_missing, null_if_missing, trimmed
 from crosstally.layout import Layout
 from crosstally.operators.joins import lookup, union_all
-from crosstally.operators.months import place_in_month
 from crosstally.workspace import checkpoint_all
 
 # A long file meets its header in stripes of rows, which go to different tasks.
@@ -92,10 +91,9 @@ class Sheets(ABC):
     def files(self) -> DataFrame:
         """One row per file.
 
-        ``columns`` describes each header cell: its ``col_no``, ``heading`` as stored, trimmed ``label``, and
-        ``work_date``, ``work_month`` and ``day_index`` if it is one of the ``dated_columns``. ``body_rows``
-        counts the lines. ``problem`` says why the file is rejected and is null if it is accepted; ``bad_row`` is
-        the first row to blame.
+        Four arrays have an element per header cell: ``header`` as stored, the trimmed ``labels``, and ``dates``
+        and ``months``, which are null but for the ``dated_columns``. ``body_rows`` counts the lines. ``problem``
+        says why the file is rejected and is null if it is accepted; ``bad_row`` is the first row to blame.
         """
         if self._files is None:
             self._files = self._judge(self._gather_files())
@@ -126,12 +124,21 @@ class Sheets(ABC):
         return lines.withColumns(self._identities())
 
     def cells(self, lines: DataFrame) -> DataFrame:
-        """One row per line and header column, with the column's fields, the ``cell`` and its ``micros``.
+        """One row per line and header column, with ``col_no``, its date, the ``cell`` and its ``micros``.
 
         A line of a file without a header gives one row in which all of these are null.
         """
-        cell = cell_at("cells", F.col("col_no"))
-        return lines.select("*", F.inline_outer("columns")).withColumns({"cell": cell, "micros": self.micros(cell)})
+        index = F.col("index")
+        cell, month = F.get("cells", index), F.get("months", index)
+        return lines.select("*", F.posexplode_outer("dates").alias("index", "work_date")).withColumns(
+            {
+                "col_no": index + 1,
+                "work_month": month,
+                "day_index": F.datediff("work_date", month),
+                "cell": cell,
+                "micros": self.micros(cell),
+            }
+        )
 
     def dated_cells(self, lines: DataFrame) -> DataFrame:
         """The rows of ``cells`` that lie under a date."""
@@ -146,21 +153,23 @@ class Sheets(ABC):
         )
         opens_row = F.coalesce("col_no", F.lit(1)) == 1
         unreadable = self._is_unreadable(F.col("cell"))
-        place = (value.alias(name) for name, value in place_in_month(F.col("work_date")).items())
-        column = F.struct("col_no", F.col("cell").alias("heading"), "label", "work_date", *place)
+        column = F.struct("col_no", "cell", "label", "work_date", month_of("work_date").alias("work_month"))
         findings = cells.where(in_header | opens_row | unreadable).select(
             "file_id",
             F.when(in_header, column).alias("column"),
             F.when(in_body & opens_row, _stripe()).alias("stripe"),
             F.when(in_body & unreadable, F.col("row_no")).alias("bad_row"),
         )
-        return findings.groupBy("file_id").agg(
+        files = findings.groupBy("file_id").agg(
             F.sort_array(F.collect_list("column")).alias("columns"),
             F.count("column.work_date").cast("int").alias("dated_columns"),
             F.count("stripe").alias("body_rows"),
             F.collect_set("stripe").alias("stripes"),
             F.min("bad_row").alias("bad_row"),
         )
+        # Separate arrays can be pruned, so that a line carries no more of its header than a query uses.
+        arrays = {"header": "cell", "labels": "label", "dates": "work_date", "months": "work_month"}
+        return files.withColumns({name: F.col(f"columns.{field}") for name, field in arrays.items()}).drop("columns")
 
     def _labelled(self, rows: DataFrame, cells: Column) -> DataFrame:
         """One row per element of ``cells``. Those of header rows get their ``label`` and ``work_date``."""
@@ -269,7 +278,7 @@ class SecondarySheets(Sheets):
         return F.lit(False)
 
     def _judge(self, files: DataFrame) -> DataFrame:
-        column = F.array_position("columns.heading", self.layout.alias_header).cast("int")
+        column = F.array_position("header", self.layout.alias_header).cast("int")
         return files.withColumns({"alias_column": column, "problem": F.when(column == 0, "no_name_column")})
 
     def _identities(self) -> dict[str, Column]:
