@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours, total
-from crosstally.functions.months import count_differing, days_except, month_total, no_hours, on_days
+from crosstally.functions.months import count_differing, days_except, month_total, no_hours, on_days, worked_days
 from crosstally.operators.joins import lookup
 from crosstally.operators.mapping import email_directory, email_projects
 from crosstally.operators.months import unpack_days, with_records
