@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("primary", "secondary", "mapping", "output"):
         compare.add_argument(name)
     compare.add_argument("--strict", action="store_true", help="fail on an unreadable hours cell")
-    compare.add_argument("--systems", nargs=2, default=SYSTEMS, metavar="NAME", help="what the workbook calls the sides")
+    compare.add_argument(
+        "--systems", nargs=2, default=SYSTEMS, metavar="NAME", help="what the workbook calls the sides"
+    )
     compare.set_defaults(run=_compare)
 
     for name, query in named_queries().items():
@@ -55,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (options.primary, options.secondary, options.mapping)
-    store = compare_files(spark, *paths, Layout(year=options.year), options.output, options.strict, tuple(options.systems))
+    layout = Layout(year=options.year)
+    store = compare_files(spark, *paths, layout, options.output, options.strict, tuple(options.systems))
     manifest(store).orderBy("report_table", "section").show(truncate=False)
     if rejected := store.read("quarantine").count():
         print(f"Rejected files: {rejected}")
@@ -78,7 +81,8 @@ def _summary_of(function: Callable) -> str:
 
 def _own_parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
     parameters = inspect.signature(query).parameters
-    return {name: parameter.default for name, parameter in parameters.items() if name not in ("spark", "data_dir", "layout")}
+    common = ("spark", "data_dir", "layout")
+    return {name: parameter.default for name, parameter in parameters.items() if name not in common}
 
 
 def _option_for(default: object) -> dict[str, object]:

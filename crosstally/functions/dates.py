@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 # How the report prints a day: 01-Mar-2024.
 REPORT_DATE_FORMAT = "dd-MMM-yyyy"
 MICROSECONDS_PER_HOUR = 3_600_000_000
+# A year in which every year-less label that can be real is real.
+LEAP_YEAR = 2000
 
 _YEARLESS_LABEL = r"^[0-9]{1,2}-[A-Za-z]{3}\z"
 _SECONDS_PER_DAY = 86_400
-_LEAP_YEAR = 2000
-_MOST_YEARS_BETWEEN_LEAP_DAYS = 8
 
 
-def parse_date(label: Column, formats: Sequence[str]) -> Column:
-    """The day that a trimmed label names in the first format that fits, or null. A time of day is dropped."""
-    return F.coalesce(*(F.when(label.rlike(_shape(form)), F.try_to_date(label, form)) for form in formats))
+def parse_date(label: Column, formats: Sequence[str], year: int | None = None) -> Column:
+    """The day that a trimmed label names in the first format that fits, or null. A time of day is dropped.
+
+    With a ``year``, labels such as ``03-Mar`` name a day too.
+    """
+    yearless = [] if year is None else [parse_yearless_date(label, year)]
+    return F.coalesce(*yearless, *(F.when(label.rlike(_shape(form)), F.try_to_date(label, form)) for form in formats))
 
 
 def parse_yearless_date(label: Column, year: int) -> Column:
@@ -26,14 +30,15 @@ def parse_yearless_date(label: Column, year: int) -> Column:
     return F.when(label.rlike(_YEARLESS_LABEL), F.try_to_date(F.concat(label, F.lit(f"-{year:04}")), "d-MMM-yyyy"))
 
 
-def latest_yearless_date(label: Column, not_after: Column) -> Column:
-    """The latest real day up to ``not_after`` that a label such as ``29-Feb`` can mean, or null."""
-    model = parse_yearless_date(label, _LEAP_YEAR)
-    years_on = F.year(not_after) - _LEAP_YEAR
-    days = F.transform(
-        F.sequence(years_on - _MOST_YEARS_BETWEEN_LEAP_DAYS, years_on), lambda years: F.add_months(model, years * 12)
+def latest_anniversary(day: Column, not_after: Column) -> Column:
+    """The latest date up to ``not_after`` with the month and day of ``day``. 29 February needs a leap year."""
+    month, day_of_month = F.month(day), F.day(day)
+    is_still_ahead = month * 100 + day_of_month > F.month(not_after) * 100 + F.day(not_after)
+    year = F.year(not_after) - is_still_ahead.cast("int")
+    fourth_year = year - year % 4
+    return F.when((month != 2) | (day_of_month != 29), F.make_date(year, month, day_of_month)).otherwise(
+        F.make_date(fourth_year - F.when((fourth_year % 400).isin(100, 200, 300), 4).otherwise(0), month, day_of_month)
     )
-    return F.array_max(F.filter(days, lambda day: (day <= not_after) & (F.day(day) == F.day(model))))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -46,11 +51,6 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_text(day: Column | str) -> Column:
-    """A date's month as ``yyyy-MM``."""
-    return F.substring(month_of(day).cast("string"), 1, 7)
-
-
 def _shape(form: str) -> str:
     """A pattern for the texts that look like ``form``. It spares the date parser its costly failures."""
 

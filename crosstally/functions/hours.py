@@ -32,15 +32,14 @@ def parse_micros(cell: Column, unit: str = "") -> Column:
     white space around it. Nearly all cells have at most 15 digits, which a double carries exactly; only the
     others take the slower way through a decimal.
     """
-    text = F.replace(cell, F.lit(unit)) if unit else cell
-    optional_unit = f"(?:{re.escape(unit)})?+" if unit else ""
+    text = _without(unit, cell)
     short = F.rint(text.try_cast("double") * float(MICROS_PER_HOUR)).cast("bigint")
+    return F.when(_is_short_number(cell, unit), short).otherwise(_any_number(text))
 
-    digits = F.regexp_extract(text, _NUMBER, 1)
-    size = F.abs(digits.try_cast("double"))
-    # The size is tested first because a decimal would spell out an exponent such as 1e-999999999.
-    general = F.when(size < 1e-7, F.lit(0)).when(size <= 1e12, to_micros(digits))
-    return F.when(cell.rlike(rf"^{_SHORT_NUMBER}{optional_unit}\z"), short).when(text.rlike(_NUMBER), general)
+
+def is_number(cell: Column, unit: str = "") -> Column:
+    """Whether ``parse_micros`` finds a number in a cell. It is faster, as it rarely needs the value."""
+    return _is_short_number(cell, unit) | _any_number(_without(unit, cell)).isNotNull()
 
 
 def total(micros: Column | str) -> Column:
@@ -67,7 +66,27 @@ def rounded_hours(micros: Column | str) -> Column:
 
 def hours_text(micros: Column | str) -> Column:
     """Hours as text with two decimals, halves away from zero, without separators and never ``-0.00``."""
-    return (_column(micros) * F.lit(_HOURS_PER_MICRO)).cast("decimal(38,2)").cast("string")
+    micros, per_hundredth = _column(micros), MICROS_PER_HOUR // 100
+    hundredths = F.call_function("div", F.abs(micros) + per_hundredth // 2, F.lit(per_hundredth))
+    sign = F.when((micros < 0) & (hundredths > 0), "-").otherwise("")
+    whole, fraction = F.call_function("div", hundredths, F.lit(100)), hundredths % 100
+    return F.concat(sign, whole.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 2, "0"))
+
+
+def _without(unit: str, cell: Column) -> Column:
+    return F.replace(cell, F.lit(unit)) if unit else cell
+
+
+def _is_short_number(cell: Column, unit: str) -> Column:
+    optional_unit = f"(?:{re.escape(unit)})?+" if unit else ""
+    return cell.rlike(rf"^{_SHORT_NUMBER}{optional_unit}\z")
+
+
+def _any_number(text: Column) -> Column:
+    digits = F.regexp_extract(text, _NUMBER, 1)
+    size = F.abs(digits.try_cast("double"))
+    # The size is tested first because a decimal would spell out an exponent such as 1e-999999999.
+    return F.when(text.rlike(_NUMBER), F.when(size < 1e-7, F.lit(0)).when(size <= 1e12, to_micros(digits)))
 
 
 def _column(column: Column | str) -> Column:

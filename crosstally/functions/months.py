@@ -1,8 +1,4 @@
-"""Expressions on a month's days: arrays of 31 values, and sets of days held in the bits of an integer.
-
-Those that run for every month row are spelt out day by day. Spark compiles that, whereas it would interpret an
-array function at several times the cost.
-"""
+"""Expressions on a month's days: arrays of 31 values, and sets of days held in the bits of an integer."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,17 +28,19 @@ def days_except(days: Column, others: Column) -> Column:
 
 def worked_days(micros: str) -> Column:
     """The set of days on which an array has hours above 0."""
-    return F.expr(" | ".join(f"if({micros}[{index}] > 0, {1 << index}, 0)" for index in range(DAYS)))
+    last_day = 1 << (DAYS - 1)
+    return F.expr(f"aggregate({micros}, 0, (days, value) -> shiftright(days, 1) | if(value > 0, {last_day}, 0))")
 
 
 def month_total(micros: str) -> Column:
-    """The sum of an array."""
-    return F.expr(" + ".join(f"{micros}[{index}]" for index in range(DAYS)))
+    """The sum of an array, in the type of its elements."""
+    return F.expr(f"aggregate({micros}, {micros}[0] * 0, (so_far, value) -> so_far + value)")
 
 
 def count_differing(micros: str, others: str) -> Column:
     """The number of days on which two arrays differ."""
-    return F.expr(" + ".join(f"int({micros}[{index}] <> {others}[{index}])" for index in range(DAYS)))
+    agreeing = F.zip_with(micros, others, lambda one, other: one == other)
+    return F.when(F.col(micros) == F.col(others), 0).otherwise(F.size(F.array_remove(agreeing, True)))
 
 
 def on_days(micros: Column, days: Column) -> Column:

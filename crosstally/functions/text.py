@@ -7,6 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def is_missing(text: Column, tokens: Sequence[str]) -> Column:
     """Whether ``text`` is null or exactly one of the tokens for "no value". Spaces alone are a value."""
@@ -19,8 +26,8 @@ def null_if_missing(text: Column, tokens: Sequence[str]) -> Column:
 
 
 def trimmed(text: Column) -> Column:
-    """``text`` without outer Unicode white space. Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    """``text`` without outer Unicode white space. A plain ``trim`` would leave tabs and no-break spaces."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def unicode_normalized(text: Column, form: str) -> Column:
@@ -29,7 +36,8 @@ def unicode_normalized(text: Column, form: str) -> Column:
     def normalize(texts: pd.Series) -> pd.Series:
         return texts.str.normalize(form)
 
-    return F.pandas_udf(normalize, StringType())(text)
+    # Without this mark, Spark would copy the call into filters and push them down to the unaggregated rows.
+    return F.pandas_udf(normalize, StringType()).asNondeterministic()(text)
 
 
 def folded(text: Column) -> Column:

@@ -37,7 +37,7 @@ def backfill_summaries(
 
     found = set(monthly.values_in(primary.files.select(F.explode("months").alias("work_month")).dropna()))
     finished = store.partitions("summaries")
-    first, last = (day.isoformat()[:7] for day in (first_month, last_month))
+    first, last = (day.replace(day=1).isoformat() for day in (first_month, last_month))
     pending = sorted(month for month in (found | finished if redo else found - finished) if first <= month <= last)
     if not pending and "summaries" in store:
         return store
@@ -56,5 +56,5 @@ def backfill_summaries(
 
 def _reaching_into(sheets: Sheets, months: Collection[str]) -> Sheets:
     """The sheets that have a dated column in any of the months."""
-    wanted = F.lit([f"{month}-01" for month in months]).cast("array<date>")
+    wanted = F.lit(list(months)).cast("array<date>")
     return sheets.with_files(sheets.files.where(F.arrays_overlap("months", wanted)))

@@ -40,5 +40,6 @@ def land_mapping_files(files: DataFrame, layout: Layout, output: str) -> Store:
 
 def _land(files: DataFrame, output: str, table: str, rows: DataFrame, unusable: DataFrame) -> Store:
     store = Store(files.sparkSession, output)
-    store.commit(**{table: replace(rows)}, quarantine=replace(files.select("file_id", "path").join(unusable, "file_id")))
+    quarantine = files.select("file_id", "path").join(unusable, "file_id")
+    store.commit(**{table: replace(rows)}, quarantine=replace(quarantine))
     return store

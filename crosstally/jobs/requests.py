@@ -61,7 +61,8 @@ def report_of(store: Store, request_id: int, table: str = "detail") -> DataFrame
 def deliver_workbooks(requests: DataFrame, layout: Layout, output: str, systems: tuple[str, str] = SYSTEMS) -> Store:
     """Give each valid request a styled workbook, in the table ``workbooks`` and as a file under ``xlsx/``."""
     compared = compare(requests, layout)
-    workbooks = fill_in_empty_workbooks(render_workbooks(compared.detail, "request_id", systems), compared.valid, systems)
+    rendered = render_workbooks(compared.detail, "request_id", systems)
+    workbooks = fill_in_empty_workbooks(rendered, compared.valid, systems)
     store = Store(requests.sparkSession, output)
     store.commit(
         workbooks=replace(with_file_names(workbooks, F.concat(F.lit("request-"), "request_id"))),

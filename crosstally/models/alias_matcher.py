@@ -44,7 +44,8 @@ def propose_emails(
     weights = [F.col(name) for name in votes.columns if name not in ("alias", "origin", "email")]
     score = fit_logistic(examples, weights, F.col("is_linked").isNotNull())
 
-    plausible = votes.where(~is_training).select("alias", "email", score.alias("score")).where(F.col("score") >= MIN_SCORE)
+    scored = votes.where(~is_training).select("alias", "email", score.alias("score"))
+    plausible = scored.where(F.col("score") >= MIN_SCORE)
     best = top_rows(plausible, ["alias"], [F.desc("score"), "email"], 1).drop("rank_no")
     proposals = checkpoint(aliases.where(~is_training).join(best, "alias", "left"))
     return proposals, _accuracy(proposals, lookup(links, people.select("email").distinct(), "email", "left_semi"))

@@ -34,5 +34,6 @@ def _fit(
     features = [feature.cast("double") for feature in features]
     vector = array_to_vector(F.array(*features))
     model = estimator.fit(examples.select(vector.alias("features"), label.cast("double").alias("label")))
-    terms = (round(float(weight), _DECIMALS) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    weights = (round(float(weight), _DECIMALS) for weight in model.coefficients.toArray())
+    terms = (weight * feature for weight, feature in zip(weights, features))
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))

@@ -33,7 +33,9 @@ def trace_email(primary: PrimarySheets, secondary: SecondarySheets, mapping: Dat
 def fates_of_hours(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
     """All dated numbers of all files, by the first rule that keeps them out of the summary, if any."""
     has_name = F.col("full_name").isNotNull().alias("has_name")
-    by_email, by_alias = checkpoint_all(_numbers_by(primary, F.col("email"), has_name), _numbers_by(secondary, F.col("alias")))
+    by_email, by_alias = checkpoint_all(
+        _numbers_by(primary, F.col("email"), has_name), _numbers_by(secondary, F.col("alias"))
+    )
     rejected = F.col("problem").isNotNull()
 
     primary_fate = (
@@ -48,7 +50,10 @@ def fates_of_hours(primary: PrimarySheets, secondary: SecondarySheets, mapping:
     aliases = (
         flag_known(mapping, roster, "email", "on_roster")
         .groupBy("alias")
-        .agg(F.bool_or(is_complete).alias("is_complete"), F.bool_or(is_complete & F.col("on_roster")).alias("on_roster"))
+        .agg(
+            F.bool_or(is_complete).alias("is_complete"),
+            F.bool_or(is_complete & F.col("on_roster")).alias("on_roster"),
+        )
     )
     secondary_fate = (
         F.when(rejected, "rejected_file")

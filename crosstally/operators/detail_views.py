@@ -1,6 +1,6 @@
 """Work lists and overviews drawn from a detail. All take the month rows that ``reconcile`` returns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours
@@ -94,12 +94,16 @@ def estimate_headcounts(detail: DataFrame) -> DataFrame:
         "people_working": F.greatest(*(F.array_max(side) for side in BOTH_SIDES)) > 0,
         "people_mismatched": is_mismatch(),
     }
+
+    def sketch_of(people: Column) -> Column:
+        return F.hll_sketch_agg(F.when(people, F.col("email")), _SKETCH_BITS)
+
     sketches = (
         with_email(detail)
         .groupBy("work_month", "project")
         .agg(
             F.sum(F.bit_count("days")).alias("n_rows"),
-            *(F.hll_sketch_agg(F.when(test, F.col("email")), _SKETCH_BITS).alias(name) for name, test in counted.items()),
+            *(sketch_of(people).alias(name) for name, people in counted.items()),
         )
     )
     grain = F.when(F.grouping("work_month") == 1, "all").when(F.grouping("project") == 1, "month")

@@ -10,9 +10,8 @@ from crosstally.operators.normalize import primary_days
 from crosstally.operators.sheets import PrimarySheets, Sheets
 from crosstally.workspace import checkpoint
 
-# A fingerprint adds up this many pieces of its rows' SHA-256 digests, each of this many hexadecimal digits.
-_PIECES = 3
-_PIECE_DIGITS = 15
+# A fingerprint consists of this many independent 64-bit hashes.
+_HASHES = 3
 # Equally rare tokens are told apart by this many classes, and rarities by this many per doubling.
 _TIE_CLASSES = 16
 _CLASSES_PER_DOUBLING = 4
@@ -22,8 +21,8 @@ _COPY_SALTS = 256
 
 def exact_copies(sheets: Sheets) -> DataFrame:
     """The files that have the same rows as one with a lower id. Only a fingerprint per file is shuffled."""
-    rows = sheets.rows.select("file_id", _digest("row_no", "cells").alias("digest"))
-    files = checkpoint(rows.groupBy("file_id").agg(_fingerprint().alias("content"), F.count("*").alias("n_rows")))
+    rows = sheets.rows.select("file_id", F.to_json(F.struct("row_no", "cells")).alias("row"))
+    files = checkpoint(rows.groupBy("file_id").agg(_fingerprint("row").alias("content"), F.count("*").alias("n_rows")))
     return _with_originals(files).where("file_id <> original_file_id").select("file_id", "original_file_id", "n_rows")
 
 
@@ -38,10 +37,8 @@ def near_copies(primary: PrimarySheets, min_similarity: float) -> DataFrame:
     threshold = Fraction(min_similarity).limit_denominator(10_000)
 
     tokens = checkpoint(_tokens(primary))
-    contents = (
-        tokens.withColumn("digest", F.sha2(F.concat_ws(" ", "token", "columns"), 256))
-        .groupBy("file_id")
-        .agg(_fingerprint().alias("content"), F.sum(F.bit_count("columns")).alias("size"))
+    contents = tokens.groupBy("file_id").agg(
+        _fingerprint("token", "columns").alias("content"), F.sum(F.bit_count("columns")).alias("size")
     )
     files = checkpoint(_with_originals(checkpoint(contents)).drop("content"))
     originals = files.where("file_id = original_file_id").select("file_id", "size")
@@ -56,14 +53,9 @@ def near_copies(primary: PrimarySheets, min_similarity: float) -> DataFrame:
     return _for_all_copies(similar.unionByName(identical), files)
 
 
-def _digest(*columns: str) -> Column:
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
-def _fingerprint() -> Column:
-    """Aggregate: 180 bits that depend on a set of digests but not on their order."""
-    pieces = (F.substring("digest", 1 + piece * _PIECE_DIGITS, _PIECE_DIGITS) for piece in range(_PIECES))
-    return F.array(*(F.sum(F.conv(piece, 16, 10).cast("decimal(20,0)")) for piece in pieces))
+def _fingerprint(*columns: str) -> Column:
+    """Aggregate: 192 bits that depend on a set of distinct rows but not on their order."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in range(_HASHES)))
 
 
 def _with_originals(files: DataFrame) -> DataFrame:
@@ -96,7 +88,8 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     so a file's cut-off comes from a small histogram instead of a sort of its tokens.
     """
     frequency = tokens.groupBy("token").agg(F.count("*").alias("n_files"))
-    rarity = F.floor(F.log2("n_files") * _CLASSES_PER_DOUBLING) * _TIE_CLASSES + F.pmod(F.hash("token"), F.lit(_TIE_CLASSES))
+    tie_class = F.pmod(F.hash("token"), F.lit(_TIE_CLASSES))
+    rarity = F.floor(F.log2("n_files") * _CLASSES_PER_DOUBLING) * _TIE_CLASSES + tie_class
     ranked = checkpoint(lookup(tokens, frequency, "token", "inner").where("n_files > 1").withColumn("rarity", rarity))
 
     histogram = ranked.groupBy("file_id", "size", "rarity").agg(F.sum(F.bit_count("columns")).alias("weight"))

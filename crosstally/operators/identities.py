@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours, total
+from crosstally.functions.months import worked_days
 from crosstally.functions.text import folded
 from crosstally.operators.joins import flag_known, lookup
 from crosstally.operators.mapping import MAPPING_FIELDS, email_directory
-from crosstally.operators.months import sum_months
-from crosstally.operators.normalize import named, positioned, sum_by_alias, sum_primary, with_email
+from crosstally.operators.months import pack_days, sum_months
+from crosstally.operators.normalize import named, positioned, primary_days, sum_by_alias, sum_primary, with_email
 from crosstally.operators.ranking import first_value, number_rows
 from crosstally.operators.reconcile import both_totals, month_figures, reconcile
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets
@@ -55,7 +56,8 @@ def unmapped_people(primary: PrimarySheets, mapping: DataFrame) -> DataFrame:
     )
     spellings = with_email(mapping).withColumn("folded_email", folded(F.col("email")))
     similar = spellings.groupBy("folded_email").agg(F.min_by("email", "ord").alias("similar_email"))
-    return lookup(people.withColumn("folded_email", folded(F.col("email"))), similar, "folded_email").drop("folded_email")
+    people = people.withColumn("folded_email", folded(F.col("email")))
+    return lookup(people, similar, "folded_email").drop("folded_email")
 
 
 def unmapped_aliases(secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
@@ -70,6 +72,29 @@ def unmapped_aliases(secondary: SecondarySheets, mapping: DataFrame) -> DataFram
     )
 
 
+def links_by_hours(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame, min_days: int) -> DataFrame:
+    """Unknown aliases and the emails whose hours equal theirs on every day of a month, whatever their names.
+
+    A month is evidence only if it has ``min_days`` worked days and nobody else on either side has the same hours.
+    Common patterns, such as eight hours on every weekday, thus end in an aggregate and never reach the join.
+    """
+
+    def telling(months: DataFrame, person: str) -> DataFrame:
+        patterns = months.groupBy("work_month", "micros").agg(F.min(person).alias(person), F.count("*").alias("n"))
+        return patterns.where("n = 1").drop("n")
+
+    by_email = telling(pack_days(primary_days(primary), ["email"]), "email")
+    by_alias = telling(sum_by_alias(secondary).where(F.col("alias") != secondary.layout.total_label), "alias")
+    unknown = by_alias.join(mapping.select("alias").distinct(), "alias", "left_anti")
+    return (
+        unknown.withColumn("n_days", F.bit_count(worked_days("micros")))
+        .where(F.col("n_days") >= min_days)
+        .join(by_email, ["work_month", "micros"])
+        .groupBy("alias", "email")
+        .agg(F.count("*").alias("n_months"), F.sum("n_days").alias("n_days"))
+    )
+
+
 def mapping_problems(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
     """One row per mapping line and way in which it loses hours, multiplies them or serves nobody."""
     originals = mapping.groupBy(*MAPPING_FIELDS).agg(F.min("ord").alias("first_ord"))

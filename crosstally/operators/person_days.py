@@ -7,7 +7,7 @@ have. An email has at most one row per calendar day, so the windows over an emai
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import as_hours
+from crosstally.functions.hours import MICROS_PER_HOUR, as_hours
 from crosstally.functions.months import no_hours
 from crosstally.operators.joins import lookup
 from crosstally.operators.mapping import alias_links
@@ -53,7 +53,9 @@ def net_by_week(days: DataFrame) -> DataFrame:
         F.count_if(is_mismatch()).cast("int").alias("mismatch_days"),
     )
     status = F.when(F.col("mismatch_days") == 0, "matched").when(is_mismatch(), "open").otherwise("netted")
-    return weeks.select("email", "week_start", *compared_hours(), "gross_delta", "mismatch_days", status.alias("status"))
+    return weeks.select(
+        "email", "week_start", *compared_hours(), "gross_delta", "mismatch_days", status.alias("status")
+    )
 
 
 def find_streaks(days: DataFrame, min_days: int) -> DataFrame:
@@ -112,6 +114,49 @@ def pair_shifted_days(days: DataFrame, max_shift: int) -> DataFrame:
     )
 
 
+def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
+    """Each day on which the two records differ, with the first ``cause`` that fits.
+
+    * ``month_missing``: one side has no hours of this person in the whole month.
+    * ``wrong_day``: the opposite difference occurs at most ``max_shift`` days away.
+    * ``day_missing``: one side has no hours on this day.
+    * ``counted_twice`` and ``decimal_slip``: one side has two or ten times the hours of the other.
+    * ``steady_gap``: the same difference recurs on most active days of the month, as with a deducted break.
+    * ``rounding``: the difference is at most a quarter of an hour.
+    * ``unexplained``: none of these.
+    """
+    primary, secondary, delta = F.col("primary_micros"), F.col("secondary_micros"), F.col("delta_micros")
+    month = Window.partitionBy("email", "work_month")
+    nearby = Window.partitionBy("email", F.abs(delta)).orderBy(F.unix_date("work_date"))
+    nearby = nearby.rangeBetween(-max_shift, max_shift)
+    of_month = {
+        "has_both_sides": F.bool_or(primary != 0).over(month) & F.bool_or(secondary != 0).over(month),
+        "active_days": F.count("*").over(month),
+    }
+    of_difference = {
+        "has_opposite": F.min(delta).over(nearby) != F.max(delta).over(nearby),
+        "equal_days": F.count("*").over(Window.partitionBy("email", "work_month", delta)),
+    }
+
+    def differ_by(factor: int) -> Column:
+        return (primary == F.try_multiply(secondary, F.lit(factor))) | (
+            secondary == F.try_multiply(primary, F.lit(factor))
+        )
+
+    cause = (
+        F.when(~F.col("has_both_sides"), "month_missing")
+        .when(F.col("has_opposite"), "wrong_day")
+        .when((primary == 0) | (secondary == 0), "day_missing")
+        .when(differ_by(2), "counted_twice")
+        .when(differ_by(10), "decimal_slip")
+        .when(F.expr("equal_days > 1 AND equal_days * 2 > active_days"), "steady_gap")
+        .when(F.abs(delta) <= MICROS_PER_HOUR // 4, "rounding")
+        .otherwise("unexplained")
+    )
+    differing = days.where(is_active()).withColumns(of_month).where(is_mismatch()).withColumns(of_difference)
+    return differing.select("email", "work_date", *compared_hours(), cause.alias("cause"))
+
+
 def _as_side(months: DataFrame, side: str) -> DataFrame:
     return months.withColumnsRenamed({"days": f"{side}_days", "micros": f"{side}_micros"})
 

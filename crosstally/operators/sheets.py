@@ -3,9 +3,6 @@
 The table has ``file_id``, ``row_no`` and ``cells``, an array of texts, so that sheets of any period and width
 share one schema and one scan. A first pass gathers what is known about each file. A second one joins that to
 the body rows, which are then called lines.
-
-Cells are exploded rather than mapped with array functions. Spark compiles the first and interprets the second,
-which makes a threefold difference here.
 """
 
 from abc import ABC, abstractmethod
@@ -16,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.cells import cell_at, cells_from
-from crosstally.functions.dates import month_of, parse_date, parse_yearless_date
-from crosstally.functions.hours import parse_micros
+from crosstally.functions.dates import month_of, parse_date
+from crosstally.functions.hours import is_number, parse_micros
 from crosstally.functions.text import is_missing, null_if_missing, trimmed
 from crosstally.layout import Layout
 from crosstally.operators.joins import lookup, union_all
@@ -71,8 +68,8 @@ class Sheets(ABC):
         """The day that a trimmed label names, or null."""
 
     @abstractmethod
-    def _strict_cells(self) -> Column:
-        """The cells of a body row that must be readable for its file to be accepted."""
+    def _spoils_file(self) -> Column:
+        """Whether a body row has a cell for which its file is rejected."""
 
     @abstractmethod
     def _judge(self, files: DataFrame) -> DataFrame:
@@ -91,18 +88,23 @@ class Sheets(ABC):
     def files(self) -> DataFrame:
         """One row per file.
 
-        Four arrays have an element per header cell: ``header`` as stored, the trimmed ``labels``, and ``dates``
-        and ``months``, which are null but for the ``dated_columns``. ``body_rows`` counts the lines. ``problem``
-        says why the file is rejected and is null if it is accepted; ``bad_row`` is the first row to blame.
+        ``header`` holds the header's cells, or null. Three arrays follow it cell by cell: the trimmed ``labels``,
+        and ``dates`` and ``months``, which are null but for the ``dated_columns``. ``body_rows`` counts the lines.
+        ``problem`` says why the file is rejected and is null if it is accepted; ``bad_row`` is the first row to blame.
         """
         if self._files is None:
             self._files = self._judge(self._gather_files())
         return self._files
 
     def labels(self) -> DataFrame:
-        """One row per label of every file: ``file_id``, ``col_no``, ``label`` and ``work_date``, if it is one."""
-        cells = self._labelled(self.rows.where(F.col("row_no") == self.header_row), F.col("cells"))
-        return cells.where(F.col("label").isNotNull()).select("file_id", "col_no", "label", "work_date")
+        """One row per label of every file, with its ``work_date`` and whether an earlier column has that date."""
+        headers = self.rows.where(F.col("row_no") == self.header_row).withColumnRenamed("cells", "header")
+        columns = self._with_dates(headers).select("*", F.posexplode_outer("labels").alias("index", "label"))
+        column, day = F.col("index") + 1, F.get("dates", "index")
+        is_repeat = day.isNotNull() & (F.array_position("dates", day) < column)
+        return columns.where(F.col("label").isNotNull()).select(
+            "file_id", column.alias("col_no"), "label", day.alias("work_date"), is_repeat.alias("is_repeat")
+        )
 
     def with_files(self, files: DataFrame) -> Self:
         """These sheets under a filtered or extended ``files``. Added columns show on every line."""
@@ -112,15 +114,18 @@ class Sheets(ABC):
         """These sheets with further columns that are computed once per file and show on every line."""
         return self.with_files(self.files.withColumns(columns))
 
-    def only(self, wanted: DataFrame) -> Self:
-        """The sheets whose ``file_id`` is in ``wanted``. No cell of the others is parsed."""
-        return type(self)(lookup(self.rows, wanted.select("file_id"), "file_id", "left_semi"), self.layout)
+    def only(self, wanted: DataFrame, id_range: tuple[int | None, int | None]) -> Self:
+        """The sheets whose ``file_id`` is in ``wanted`` and in this range. No cell of the others is parsed."""
+        rows = self.rows.where(F.col("file_id").between(*id_range))
+        return type(self)(lookup(rows, wanted.select("file_id"), "file_id", "left_semi"), self.layout)
 
     def lines(self, include_rejected: bool = False) -> DataFrame:
         """The body rows of accepted files, with their identity columns and the columns of ``files``."""
         files = self.files if include_rejected else self.files.where(F.col("problem").isNull())
-        striped = files.withColumn("stripe", F.explode("stripes")).hint("shuffle_hash")
-        lines = self.body.withColumn("stripe", _stripe()).join(striped, ["file_id", "stripe"])
+        stripes = F.expr(f"sequence(0L, least(last_row div {STRIPE_ROWS}, {_STRIPES - 1}))")
+        striped = files.withColumn("stripe", F.explode(stripes)).hint("shuffle_hash")
+        body = self.body.withColumn("stripe", F.expr(f"row_no div {STRIPE_ROWS} % {_STRIPES}"))
+        lines = body.withColumns(self._positional_columns()).join(striped, ["file_id", "stripe"])
         return lines.withColumns(self._identities())
 
     def cells(self, lines: DataFrame) -> DataFrame:
@@ -144,48 +149,35 @@ class Sheets(ABC):
         """The rows of ``cells`` that lie under a date."""
         return self.cells(lines).where(F.col("work_date").isNotNull())
 
+    def _positional_columns(self) -> dict[str, Column]:
+        """What a body row says without its header. Queries that need no more than that shuffle no cells."""
+        return {}
+
     def _gather_files(self) -> DataFrame:
-        in_body = F.col("row_no") >= self.first_body_row
-        in_header = F.col("row_no") == self.header_row
-        cells = self._labelled(
-            self.rows.where(in_header | in_body),
-            F.when(in_header, F.col("cells")).otherwise(F.array_distinct(self._strict_cells())),
-        )
-        opens_row = F.coalesce("col_no", F.lit(1)) == 1
-        unreadable = self._is_unreadable(F.col("cell"))
-        column = F.struct("col_no", "cell", "label", "work_date", month_of("work_date").alias("work_month"))
-        findings = cells.where(in_header | opens_row | unreadable).select(
+        row_no = F.col("row_no")
+        in_body, in_header = row_no >= self.first_body_row, row_no == self.header_row
+        findings = self.rows.where(in_header | in_body).select(
             "file_id",
-            F.when(in_header, column).alias("column"),
-            F.when(in_body & opens_row, _stripe()).alias("stripe"),
-            F.when(in_body & unreadable, F.col("row_no")).alias("bad_row"),
+            F.when(in_header, F.col("cells")).alias("header"),
+            F.when(in_body, row_no).alias("body_row"),
+            F.when(in_body & self._spoils_file(), row_no).alias("bad_row"),
         )
-        files = findings.groupBy("file_id").agg(
-            F.sort_array(F.collect_list("column")).alias("columns"),
-            F.count("column.work_date").cast("int").alias("dated_columns"),
-            F.count("stripe").alias("body_rows"),
-            F.collect_set("stripe").alias("stripes"),
+        by_file = self._with_dates(findings).groupBy("file_id")
+        files = by_file.agg(
+            *(F.first(array, ignorenulls=True).alias(array) for array in ("header", "labels", "dates")),
+            F.count("body_row").alias("body_rows"),
+            F.zeroifnull(F.max("body_row")).alias("last_row"),
             F.min("bad_row").alias("bad_row"),
         )
-        # Separate arrays can be pruned, so that a line carries no more of its header than a query uses.
-        arrays = {"header": "cell", "labels": "label", "dates": "work_date", "months": "work_month"}
-        return files.withColumns({name: F.col(f"columns.{field}") for name, field in arrays.items()}).drop("columns")
-
-    def _labelled(self, rows: DataFrame, cells: Column) -> DataFrame:
-        """One row per element of ``cells``. Those of header rows get their ``label`` and ``work_date``."""
-        column = F.col("index") + 1
-        label = F.when(
-            (F.col("row_no") == self.header_row) & self._holds_label(column),
-            trimmed(null_if_missing(F.col("cell"), self.layout.missing_tokens)),
-        )
-        return (
-            rows.select("*", F.posexplode_outer(cells).alias("index", "cell"))
-            .withColumns({"col_no": column, "label": label})
-            .withColumn("work_date", self._label_date(F.col("label")))
-        )
+        dated_columns = F.zeroifnull(F.array_size(F.array_compact("dates")))
+        return files.withColumns({"months": F.transform("dates", month_of), "dated_columns": dated_columns})
 
-    def _is_unreadable(self, cell: Column) -> Column:
-        return ~is_missing(cell, self.layout.missing_tokens) & self.micros(cell).isNull()
+    def _with_dates(self, headers: DataFrame) -> DataFrame:
+        def label(cell: Column, index: Column) -> Column:
+            return F.when(self._holds_label(index + 1), trimmed(null_if_missing(cell, self.layout.missing_tokens)))
+
+        labelled = headers.withColumn("labels", F.transform("header", label))
+        return labelled.withColumn("dates", F.transform("labels", self._label_date))
 
     def _text_at(self, column: Column | int) -> Column:
         return null_if_missing(cell_at("cells", column), self.layout.missing_tokens)
@@ -220,7 +212,8 @@ class PrimarySheets(Sheets):
 
     def unreadable_cells(self) -> DataFrame:
         """Every hours cell that rejects its file, also where it has no date or its row no email."""
-        cells = self.body.select("*", F.posexplode(self._strict_cells()).alias("index", "cell"))
+        spoilt = self.body.where(self._spoils_file())
+        cells = spoilt.select("*", F.posexplode(self._hours_cells()).alias("index", "cell"))
         return cells.where(self._is_unreadable(F.col("cell"))).select(
             "file_id",
             "row_no",
@@ -235,15 +228,23 @@ class PrimarySheets(Sheets):
     def _label_date(self, label: Column) -> Column:
         return parse_date(label, self.layout.date_formats)
 
-    def _strict_cells(self) -> Column:
+    def _spoils_file(self) -> Column:
+        return F.exists(F.array_distinct(self._hours_cells()), self._is_unreadable)
+
+    def _hours_cells(self) -> Column:
         return cells_from("cells", self.layout.first_hours_column)
 
+    def _is_unreadable(self, cell: Column) -> Column:
+        return ~is_missing(cell, self.layout.missing_tokens) & ~is_number(cell, self.layout.hours_unit)
+
     def _judge(self, files: DataFrame) -> DataFrame:
         return files.withColumn("problem", F.when(F.col("bad_row").isNotNull(), "bad_hours"))
 
+    def _positional_columns(self) -> dict[str, Column]:
+        return {"email": self._text_at(self.layout.email_column), "full_name": self._text_at(self.layout.name_column)}
+
     def _identities(self) -> dict[str, Column]:
-        name = self._text_at(self.layout.name_column)
-        return {"email": self._text_at(self.layout.email_column), "full_name": name, "written_name": name}
+        return {"written_name": F.col("full_name")}
 
 
 class SecondarySheets(Sheets):
@@ -266,19 +267,16 @@ class SecondarySheets(Sheets):
         return F.col("alias").eqNullSafe(self.layout.total_label)
 
     def _holds_label(self, column: Column) -> Column:
-        return column != F.array_position("cells", self.layout.alias_header)
+        return column != F.array_position("header", self.layout.alias_header)
 
     def _label_date(self, label: Column) -> Column:
-        return F.coalesce(parse_yearless_date(label, self.layout.year), parse_date(label, self.layout.date_formats))
-
-    def _strict_cells(self) -> Column:
-        return F.lit(None).cast("array<string>")
+        return parse_date(label, self.layout.date_formats, self.layout.year)
 
-    def _is_unreadable(self, cell: Column) -> Column:
+    def _spoils_file(self) -> Column:
         return F.lit(False)
 
     def _judge(self, files: DataFrame) -> DataFrame:
-        column = F.array_position("header", self.layout.alias_header).cast("int")
+        column = F.zeroifnull(F.array_position("header", self.layout.alias_header)).cast("int")
         return files.withColumns({"alias_column": column, "problem": F.when(column == 0, "no_name_column")})
 
     def _identities(self) -> dict[str, Column]:
@@ -292,10 +290,15 @@ def pin_files(*sides: Sheets) -> list[Sheets]:
     return [sheets.with_files(files) for sheets, files in zip(sides, pinned)]
 
 
+def only_files(wanted: DataFrame, *sides: Sheets) -> list[Sheets]:
+    """Each side's sheets whose ``file_id`` is in ``wanted``.
+
+    The range of the ids is pushed down to the scan, so a batch of recent files skips the older row groups.
+    """
+    id_range = wanted.agg(F.min("file_id"), F.max("file_id")).first()
+    return [sheets.only(wanted, id_range) for sheets in sides]
+
+
 def for_each_side(operator: Callable[[Sheets], DataFrame], sides: Iterable[Sheets]) -> DataFrame:
     """The results of ``operator`` for all sides in one table, with a first column ``side``."""
     return union_all(operator(sheets).select(F.lit(sheets.side).alias("side"), "*") for sheets in sides)
-
-
-def _stripe() -> Column:
-    return F.expr(f"pmod(row_no div {STRIPE_ROWS}, {_STRIPES})")

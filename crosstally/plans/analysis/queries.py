@@ -94,6 +94,11 @@ def shifted_day_pairs(spark: SparkSession, data_dir: str, layout: Layout = LAYOU
     return person_days.pair_shifted_days(_person_days(spark, data_dir, layout), max_shift)
 
 
+def mismatch_causes(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, max_shift: int = 3) -> DataFrame:
+    """The likely cause of each daily difference, so that only the unexplained ones need looking into."""
+    return person_days.explain_mismatches(_person_days(spark, data_dir, layout), max_shift)
+
+
 def _detail(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return reconcile_sheets(*Tables(spark, data_dir, layout).inputs)
 

@@ -49,6 +49,11 @@ def assign_aliases(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT)
     return name_matching.assign_emails(aliases, identities.unmapped_names(primary, mapping))
 
 
+def match_aliases_by_hours(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, min_days: int = 5) -> DataFrame:
+    """For unknown aliases, the people with the very same daily hours. It finds those whose names have changed."""
+    return identities.links_by_hours(*Tables(spark, data_dir, layout).inputs, min_days)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT) -> DataFrame:
     """The groups of emails and aliases that the mapping links, directly or through chains."""
     return clusters.with_cluster_sizes(clusters.cluster_members(Tables(spark, data_dir, layout).mapping))

@@ -4,7 +4,12 @@ WITH steps AS (
     FROM usable_uploads
     QUALIFY earlier_id IS NOT NULL
 ),
-sums AS (SELECT side, file_id, person, work_date, sum(hours) AS hours FROM dated_cells WHERE person <> 'Total' GROUP BY ALL),
+sums AS (
+    SELECT side, file_id, person, work_date, sum(hours) AS hours
+    FROM dated_cells
+    WHERE person <> 'Total'
+    GROUP BY ALL
+),
 earlier AS (FROM steps JOIN (SELECT * RENAME (file_id AS earlier_id) FROM sums) USING (side, earlier_id)),
 later AS (FROM steps JOIN sums USING (side, file_id))
 SELECT side, file_id, earlier_id AS previous_file_id, person, work_date,

@@ -1,5 +1,10 @@
 -- uses: sheet_date_axis, sheet_files, body_cells, dated_cells
-WITH total_columns AS (SELECT side, file_id, min(col_no) AS col_no FROM sheet_date_axis WHERE label = 'Total' GROUP BY ALL),
+WITH total_columns AS (
+    SELECT side, file_id, min(col_no) AS col_no
+    FROM sheet_date_axis
+    WHERE label = 'Total'
+    GROUP BY ALL
+),
 sums AS (SELECT side, file_id, row_no, sum(hours) AS summed FROM dated_cells GROUP BY ALL)
 SELECT side, file_id, row_no, hours::DOUBLE AS stated, coalesce(summed, 0)::DOUBLE AS computed,
     (hours - coalesce(summed, 0))::DOUBLE AS difference

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.layout import Layout
 from crosstally.operators import sheet_checks
 from crosstally.operators.normalize import primary_cells, secondary_cells
-from crosstally.operators.sheets import for_each_side
+from crosstally.operators.sheets import Sheets, for_each_side
 from crosstally.plans.defaults import LAYOUT
 from crosstally.sources.tables import Tables
 
 
 def sheet_date_axis(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT) -> DataFrame:
     """Every sheet's labels with their dates, showing which are no dates and which dates repeat."""
-    return for_each_side(sheet_checks.date_axis, Tables(spark, data_dir, layout).sides)
+    return for_each_side(Sheets.labels, Tables(spark, data_dir, layout).sides)
 
 
 def primary_long_hours(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT) -> DataFrame:

@@ -1,7 +1,9 @@
 -- Body rows of all files. The person is the email in primary and the alias in secondary.
 -- uses: sheet_rows, sheet_files, missing_tokens
 WITH written AS (
-    SELECT *, cells[if(side = 'primary', 5, alias_column)] AS identity, cells[if(side = 'primary', 4, alias_column)] AS name
+    SELECT *,
+        cells[if(side = 'primary', 5, alias_column)] AS identity,
+        cells[if(side = 'primary', 4, alias_column)] AS name
     FROM sheet_rows JOIN sheet_files USING (side, file_id)
     WHERE in_body
 )

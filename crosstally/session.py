@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few bytes of sheets or month rows make much work, so even small inputs are worth sharing among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Join by hashing instead of sorting where every partition has been measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a few months from one task without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Recording a call site for every expression doubles the time it takes to build a plan.

@@ -16,31 +16,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.functions.dates import month_text
+from crosstally.functions.dates import month_of
 from crosstally.workspace import side_by_side
 
 _UNPARTITIONED = ""
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided into ``<name>=<value>`` folders. The values are few, and never null."""
+    """How a table is divided into ``<name>=<value>`` folders.
+
+    The values are dates, so the calendar bounds their number. Spark also orders rows by a date for writing in
+    half the time that it needs for a text.
+    """
 
     name: str
     value: Column
 
     def values_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        return sorted(row[0] for row in rows.select(self.value).distinct().collect())
+        """The partitions that ``rows`` fall into, as ``yyyy-MM-dd``. Rows without a date are left out."""
+        days = rows.select(self.value.alias("day")).dropna().distinct()
+        return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
 
 
 def by_month(day: Column | str) -> Partitioning:
-    """One folder per month of a date, such as ``month=2024-07``."""
-    return Partitioning("month", month_text(day))
+    """One folder per month of a date, named for its first day."""
+    return Partitioning("month", month_of(day))
 
 
 def by_week(day: Column | str) -> Partitioning:
     """One folder per week of a date, named for its Monday."""
-    return Partitioning("week", F.trunc(day, "week").cast("string"))
+    return Partitioning("week", F.trunc(day, "week"))
 
 
 @dataclass(frozen=True)
@@ -129,7 +134,8 @@ class Store:
 
         folders = {}
         if change.supersedes is not None:
-            folders = self._tables.get(table, {}).get("folders", {}) | {partition: [] for partition in change.supersedes}
+            emptied = {partition: [] for partition in change.supersedes}
+            folders = self._tables.get(table, {}).get("folders", {}) | emptied
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
         return {"schema": change.rows.schema.jsonValue(), "folders": folders}

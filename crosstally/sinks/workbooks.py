@@ -4,7 +4,9 @@ Spark orders the rows and renders each as XML. Python only zips one workbook's r
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 from string import ascii_uppercase
 
 import pandas as pd
@@ -14,13 +16,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import list_text
-from crosstally.operators.joins import union_all
+from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.ranking import number_rows
 from crosstally.operators.reconcile import detail_rows, report_order
 from crosstally.operators.summary import summarize
 from crosstally.sinks import xlsx
 from crosstally.sinks.store import Store
-from crosstally.sinks.xlsx import COMPARISON_TAB, SUMMARY_TAB, Style, pack_workbook
+from crosstally.sinks.xlsx import COMPARISON_TAB, ROW_NUMBER, SUMMARY_TAB, Style, pack_workbook
 
 # A tab has 2^20 rows, of which the header takes one.
 ROWS_PER_TAB = 2**20 - 1
@@ -37,34 +39,39 @@ def render_workbooks(
 ) -> DataFrame:
     """One workbook per value of the BIGINT column ``key`` in a detail. ``systems`` names the sides in captions.
 
-    A report too long for one tab continues in further workbooks, numbered by ``volume``. That also bounds what
-    one task holds.
+    A report too long for one tab continues in further workbooks, numbered by ``volume``. Volumes go to different
+    tasks, and a task holds nothing but one volume's compressed bytes.
     """
     tabs = {COMPARISON_TAB: detail_rows(detail, [key]), SUMMARY_TAB: summarize(detail, [key])}
-    rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items())
+    rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items()).withColumn("volume", F.lit(1))
     order = [*report_order(), "full_name", "hours_primary", "hours_secondary"]
-    index = F.col("line_no") - 1
-    placed = number_rows(rows, order, "line_no", within=[key, "tab"]).withColumns(
-        {"volume": F.floor(index / rows_per_tab).cast("int") + 1, "sheet_row": (index % rows_per_tab + 2).cast("string")}
-    )
-    xml = F.when(F.col("tab") == COMPARISON_TAB, _row(_comparison_cells())).otherwise(_row(_summary_cells()))
-    rendered = placed.select(key, "volume", "tab", "line_no", xml.alias("xml"))
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("line_no")
-        comparison, summary = (rows.xml[rows.tab == tab].tolist() for tab in (COMPARISON_TAB, SUMMARY_TAB))
-        content = pack_workbook(comparison, summary, systems)
-        return pd.DataFrame([(rows[key].iat[0], rows.volume.iat[0], len(comparison), len(summary), content)])
+    lengths = detail.groupBy(key).agg(F.sum(F.bit_count("days")).alias("n_rows"))
+    too_long = lengths.where(F.col("n_rows") > rows_per_tab)
+    if not too_long.isEmpty():
+        numbered = number_rows(lookup(rows, too_long, key, "left_semi"), order, "line_no", within=[key, "tab"])
+        divided = numbered.withColumn("volume", F.ceil(F.col("line_no") / rows_per_tab).cast("int"))
+        rows = union_all([lookup(rows, too_long, key, "left_anti"), divided])
 
-    return rendered.groupBy(key, "volume").applyInPandas(
-        pack, f"{key} BIGINT, volume INT, detail_rows BIGINT, summary_rows BIGINT, workbook BINARY"
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rendered = (row for batch in batches for row in batch.itertuples(index=False))
+        for volume, own in groupby(rendered, attrgetter(key, "volume")):
+            by_tab = ((tab, map(attrgetter("xml"), on_tab)) for tab, on_tab in groupby(own, attrgetter("tab")))
+            yield pd.DataFrame([(*volume, *pack_workbook(by_tab, systems))])
+
+    xml = F.when(F.col("tab") == COMPARISON_TAB, _row(_comparison_cells())).otherwise(_row(_summary_cells()))
+    return (
+        rows.repartition(key, "volume")
+        .sortWithinPartitions(key, "volume", "tab", *order)
+        .select(key, "volume", "tab", xml.alias("xml"))
+        .mapInPandas(pack, f"{key} BIGINT, volume INT, detail_rows BIGINT, summary_rows BIGINT, workbook BINARY")
     )
 
 
 def fill_in_empty_workbooks(workbooks: DataFrame, keys: DataFrame, systems: tuple[str, str] = SYSTEMS) -> DataFrame:
     """Give each of ``keys`` that has no rows, and thus no workbook yet, one with headers only."""
     complete = keys.join(workbooks, keys.columns, "left").fillna({"volume": 1, "detail_rows": 0, "summary_rows": 0})
-    return complete.withColumn("workbook", F.coalesce("workbook", F.lit(pack_workbook([], [], systems))))
+    return complete.withColumn("workbook", F.coalesce("workbook", F.lit(pack_workbook([], systems).workbook)))
 
 
 def with_file_names(workbooks: DataFrame, stem: Column) -> DataFrame:
@@ -118,9 +125,8 @@ def _summary_cells() -> list[Column]:
 
 def _row(cells: Sequence[Column]) -> Column:
     """A ``<row>`` element, from what follows the address in each of its ``<c>`` elements."""
-    number = F.col("sheet_row")
-    addressed = (F.concat(F.lit(f'<c r="{letter}'), number, F.lit('"'), cell) for letter, cell in zip(ascii_uppercase, cells))
-    return F.concat(F.lit('<row r="'), number, F.lit('">'), *addressed, F.lit("</row>"))
+    addresses = (F.lit(f'<c r="{letter}{ROW_NUMBER}"') for letter in ascii_uppercase)
+    return F.concat(F.lit(f'<row r="{ROW_NUMBER}">'), *map(F.concat, addresses, cells), F.lit("</row>"))
 
 
 def _number(value: Column, style: Style = Style.PLAIN) -> Column:
@@ -132,5 +138,5 @@ def _text(value: Column, style: Style = Style.PLAIN) -> Column:
     escaped = F.regexp_replace(value, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\N{REPLACEMENT CHARACTER}")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    filled = F.concat(F.lit(f' s="{style}" t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
-    return F.coalesce(filled, F.lit(f' s="{style}"/>'))
+    opening = F.lit(f' s="{style}" t="inlineStr"><is><t xml:space="preserve">')
+    return F.coalesce(F.concat(opening, escaped, F.lit("</t></is></c>")), F.lit(f' s="{style}"/>'))

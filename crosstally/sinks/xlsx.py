@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from enum import IntEnum
 from string import ascii_uppercase
 from typing import NamedTuple
@@ -10,10 +10,14 @@ from xml.sax.saxutils import escape
 
 COMPARISON_TAB, SUMMARY_TAB, CHARTS_TAB = "Comparison Report", "Summary", "Charts"
 
+# Stands for a row's number in its XML until the row is written. No text in XML can hold this character.
+ROW_NUMBER = "\0"
+
 # The report's colours.
 HEADER_FILL, MISMATCH_FILL = "DDEBF7", "FFD6D6"
 PRIMARY_BARS, SECONDARY_BARS, DIFFERENCE_LINE = "5B9BD5", "ED7D31", "FF0000"
 
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _SHEET_NAMES = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main" xmlns:r="{_RELATIONS}"'
@@ -38,75 +42,145 @@ class Style(IntEnum):
     MISMATCH = 5
 
 
-class Heading(NamedTuple):
-    """A column's caption, in which ``{primary}`` and ``{secondary}`` stand for the systems, and its width."""
-
-    caption: str
-    width: int
-
-
-COMPARISON_HEADINGS = (
-    Heading("Date", 15),
-    Heading("Email", 30),
-    Heading("Full Name", 25),
-    Heading("{secondary} Name", 25),
-    Heading("Project", 20),
-    Heading("{primary} Hours", 12),
-    Heading("{secondary} Hours", 12),
-    Heading("Delta", 12),
-)
-SUMMARY_HEADINGS = (
-    Heading("Email", 30),
-    Heading("Full Name", 25),
-    Heading("Days Only in {primary}", 30),
-    Heading("Days Only in {secondary}", 30),
-    Heading("Total {primary} Hours", 18),
-    Heading("Total {secondary} Hours", 18),
-    Heading("Hour Difference", 18),
-    Heading("Team", 15),
-)
-
-
-def pack_workbook(comparison_rows: Sequence[str], summary_rows: Sequence[str], systems: tuple[str, str]) -> bytes:
-    """A workbook around finished ``<row>`` elements. Equal rows give equal bytes."""
-    primary, secondary = systems
-    people = len(summary_rows)
-    bars = (
-        '<c:barChart><c:barDir val="col"/><c:grouping val="clustered"/><c:varyColors val="0"/>'
-        + _series(0, f"{primary} Hours", "E", people, _fill(PRIMARY_BARS), '<c:invertIfNegative val="0"/>')
-        + _series(1, f"{secondary} Hours", "F", people, _fill(SECONDARY_BARS), '<c:invertIfNegative val="0"/>')
-        + '<c:axId val="1"/><c:axId val="2"/></c:barChart>'
+class TableTab(NamedTuple):
+    """A tab's part in the archive, its zoom, and its columns' widths by caption.
+
+    In a caption, ``{primary}`` and ``{secondary}`` stand for the names of the systems.
+    """
+
+    part: str
+    zoom: int
+    widths: dict[str, int]
+
+
+TABLE_TABS = {
+    COMPARISON_TAB: TableTab(
+        part="xl/worksheets/sheet1.xml",
+        zoom=130,
+        widths={
+            "Date": 15,
+            "Email": 30,
+            "Full Name": 25,
+            "{secondary} Name": 25,
+            "Project": 20,
+            "{primary} Hours": 12,
+            "{secondary} Hours": 12,
+            "Delta": 12,
+        },
+    ),
+    SUMMARY_TAB: TableTab(
+        part="xl/worksheets/sheet2.xml",
+        zoom=100,
+        widths={
+            "Email": 30,
+            "Full Name": 25,
+            "Days Only in {primary}": 30,
+            "Days Only in {secondary}": 30,
+            "Total {primary} Hours": 18,
+            "Total {secondary} Hours": 18,
+            "Hour Difference": 18,
+            "Team": 15,
+        },
+    ),
+}
+
+
+class Packed(NamedTuple):
+    """A finished workbook, and how many rows its two tables have."""
+
+    detail_rows: int
+    summary_rows: int
+    workbook: bytes
+
+
+def pack_workbook(tabs: Iterable[tuple[str, Iterable[str]]], systems: tuple[str, str]) -> Packed:
+    """A workbook around each named tab's ``<row>`` elements, which are compressed as they come.
+
+    Equal rows give equal bytes.
+    """
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
+        counts = {name: _write_tab(archive, TABLE_TABS[name], rows, systems) for name, rows in tabs}
+        for name, tab in TABLE_TABS.items():
+            if name not in counts:
+                counts[name] = _write_tab(archive, tab, (), systems)
+        for part, xml in (_frame_parts() | _chart_parts(systems, people=counts[SUMMARY_TAB])).items():
+            with _open_part(archive, part) as stream:
+                stream.write(xml)
+    return Packed(counts[COMPARISON_TAB], counts[SUMMARY_TAB], content.getvalue())
+
+
+def _open_part(archive: zipfile.ZipFile, part: str) -> io.TextIOWrapper:
+    stream = io.TextIOWrapper(archive.open(part, "w"), encoding="utf-8", newline="")
+    stream.write(_DECLARATION)
+    return stream
+
+
+def _write_tab(archive: zipfile.ZipFile, tab: TableTab, rows: Iterable[str], systems: tuple[str, str]) -> int:
+    widths = "".join(
+        f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
+        for number, width in enumerate(tab.widths.values(), 1)
     )
-    line = (
-        '<c:lineChart><c:grouping val="standard"/><c:varyColors val="0"/>'
-        + _series(0, "Hour Difference", "G", people, f"<a:ln>{_fill(DIFFERENCE_LINE)}</a:ln>", "", '<c:smooth val="0"/>')
-        + '<c:axId val="1"/><c:axId val="2"/></c:lineChart>'
+    captions = (escape(caption.format(primary=systems[0], secondary=systems[1])) for caption in tab.widths)
+    header = "".join(
+        f'<c r="{letter}1" s="{Style.HEADER}" t="inlineStr"><is><t>{caption}</t></is></c>'
+        for letter, caption in zip(ascii_uppercase, captions)
     )
+    count = 0
+    with _open_part(archive, tab.part) as stream:
+        stream.write(
+            f'<worksheet {_SHEET_NAMES}><sheetViews><sheetView zoomScale="{tab.zoom}" workbookViewId="0">'
+            '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
+            '<selection pane="bottomLeft" activeCell="A2" sqref="A2"/></sheetView></sheetViews>'
+            f'<cols>{widths}</cols><sheetData><row r="1">{header}</row>'
+        )
+        for count, row in enumerate(rows, 1):
+            stream.write(row.replace(ROW_NUMBER, str(count + 1)))
+        stream.write("</sheetData></worksheet>")
+    return count
+
+
+def _frame_parts() -> dict[str, str]:
+    """The parts that are the same in every workbook."""
     tabs = "".join(
         f'<sheet name="{name}" sheetId="{number}" r:id="rId{number}"/>'
         for number, name in enumerate((COMPARISON_TAB, SUMMARY_TAB, CHARTS_TAB), 1)
     )
+    book = f"<bookViews><workbookView/></bookViews><sheets>{tabs}</sheets>"
     worksheets = [("worksheet", f"worksheets/sheet{number}.xml") for number in (1, 2, 3)]
-    parts = {
+    return {
         "[Content_Types].xml": _content_types(),
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": f"<workbook {_SHEET_NAMES}><bookViews><workbookView/></bookViews><sheets>{tabs}</sheets></workbook>",
+        "xl/workbook.xml": f"<workbook {_SHEET_NAMES}>{book}</workbook>",
         "xl/_rels/workbook.xml.rels": _links([*worksheets, ("styles", "styles.xml")]),
         "xl/styles.xml": _style_sheet(),
-        "xl/worksheets/sheet1.xml": _table_tab(COMPARISON_HEADINGS, comparison_rows, systems, zoom=130),
-        "xl/worksheets/sheet2.xml": _table_tab(SUMMARY_HEADINGS, summary_rows, systems, zoom=100),
         "xl/worksheets/sheet3.xml": f'<worksheet {_SHEET_NAMES}><sheetData/><drawing r:id="rId1"/></worksheet>',
         "xl/worksheets/_rels/sheet3.xml.rels": _links([("drawing", "../drawings/drawing1.xml")]),
         "xl/drawings/drawing1.xml": _chart_frames(),
         "xl/drawings/_rels/drawing1.xml.rels": _links(("chart", f"../charts/chart{number}.xml") for number in (1, 2)),
+    }
+
+
+def _chart_parts(systems: tuple[str, str], people: int) -> dict[str, str]:
+    """Columns for both totals and a line for the difference, each over that many rows of the summary tab."""
+    primary, secondary = systems
+    axes = '<c:axId val="1"/><c:axId val="2"/>'
+    bars = (
+        '<c:barChart><c:barDir val="col"/><c:grouping val="clustered"/><c:varyColors val="0"/>'
+        + _series(0, f"{primary} Hours", "E", people, _fill(PRIMARY_BARS), '<c:invertIfNegative val="0"/>')
+        + _series(1, f"{secondary} Hours", "F", people, _fill(SECONDARY_BARS), '<c:invertIfNegative val="0"/>')
+        + f"{axes}</c:barChart>"
+    )
+    stroke = f"<a:ln>{_fill(DIFFERENCE_LINE)}</a:ln>"
+    line = (
+        '<c:lineChart><c:grouping val="standard"/><c:varyColors val="0"/>'
+        + _series(0, "Hour Difference", "G", people, stroke, "", '<c:smooth val="0"/>')
+        + f"{axes}</c:lineChart>"
+    )
+    return {
         "xl/charts/chart1.xml": _chart(f"{primary} vs {secondary} Hours", "Hours", bars),
         "xl/charts/chart2.xml": _chart("Hour Difference Per Employee", "Difference", line),
     }
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for name, xml in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), f'<?xml version="1.0" encoding="UTF-8"?>\n{xml}', zipfile.ZIP_DEFLATED)
-    return packed.getvalue()
 
 
 def _content_types() -> str:
@@ -156,24 +230,6 @@ def _style_sheet() -> str:
 </styleSheet>"""
 
 
-def _table_tab(headings: Sequence[Heading], rows: Sequence[str], systems: tuple[str, str], zoom: int) -> str:
-    widths = "".join(
-        f'<col min="{number}" max="{number}" width="{heading.width}" customWidth="1"/>'
-        for number, heading in enumerate(headings, 1)
-    )
-    captions = (escape(heading.caption.format(primary=systems[0], secondary=systems[1])) for heading in headings)
-    header = "".join(
-        f'<c r="{letter}1" s="{Style.HEADER}" t="inlineStr"><is><t>{caption}</t></is></c>'
-        for letter, caption in zip(ascii_uppercase, captions)
-    )
-    return (
-        f'<worksheet {_SHEET_NAMES}><sheetViews><sheetView zoomScale="{zoom}" workbookViewId="0">'
-        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
-        '<selection pane="bottomLeft" activeCell="A2" sqref="A2"/></sheetView></sheetViews>'
-        f'<cols>{widths}</cols><sheetData><row r="1">{header}</row>{"".join(rows)}</sheetData></worksheet>'
-    )
-
-
 def _chart_frames() -> str:
     def corner(tag: str, column: int, row: int) -> str:
         return f"<{tag}><col>{column}</col><colOff>0</colOff><row>{row}</row><rowOff>0</rowOff></{tag}>"
@@ -186,7 +242,8 @@ def _chart_frames() -> str:
         "</a:graphicData></a:graphic></graphicFrame><clientData/></twoCellAnchor>"
         for number, top in ((1, 1), (2, 25))
     )
-    return f'<wsDr xmlns="{_SCHEMAS}/drawingml/2006/spreadsheetDrawing" {_CHART_NAMES} xmlns:r="{_RELATIONS}">{frames}</wsDr>'
+    names = f'xmlns="{_SCHEMAS}/drawingml/2006/spreadsheetDrawing" {_CHART_NAMES} xmlns:r="{_RELATIONS}"'
+    return f"<wsDr {names}>{frames}</wsDr>"
 
 
 def _chart(title: str, value_title: str, plot: str) -> str:

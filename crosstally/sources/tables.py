@@ -67,12 +67,12 @@ class Tables:
     @cached_property
     def primary(self) -> PrimarySheets:
         """The primary system's sheets."""
-        return PrimarySheets(spread(self.read("primary_rows"), "file_id", "row_no"), self.layout)
+        return PrimarySheets(self.read("primary_rows"), self.layout)
 
     @cached_property
     def secondary(self) -> SecondarySheets:
         """The secondary system's sheets."""
-        return SecondarySheets(spread(self.read("secondary_rows"), "file_id", "row_no"), self.layout)
+        return SecondarySheets(self.read("secondary_rows"), self.layout)
 
     @cached_property
     def mapping(self) -> DataFrame:
@@ -87,7 +87,7 @@ class Tables:
     @cached_property
     def requests(self) -> DataFrame:
         """The comparison requests with their undecoded files."""
-        return self.read("request_files")
+        return spread(self.read("request_files"), "request_id")
 
     @property
     def sides(self) -> tuple[PrimarySheets, SecondarySheets]:

@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crosstally.sources import xlsx
 from crosstally.sources.xlsx import DECODING_ERRORS, Workbook
 
-_DECODED = pa.schema({"file_id": pa.int64(), "row_no": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()})
+_DECODED = pa.schema(
+    {"file_id": pa.int64(), "row_no": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()}
+)
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -27,7 +29,8 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         if content is None:
             return [{"file_id": file_id, "error": "the file is absent"}]
         try:
-            return [{"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in Workbook(content).first_tab()]
+            rows = Workbook(content).first_tab()
+            return [{"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in rows]
         except DECODING_ERRORS as error:
             return [{"file_id": file_id, "error": f"{type(error).__name__}: {error}"}]
 

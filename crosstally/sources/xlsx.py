@@ -7,7 +7,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -30,6 +30,8 @@ _FORMAT_LITERALS = r'"[^"]*"|[\\_*].|\[(?!h+\])[^\]]*\]'
 _ESCAPED_CHARACTER = r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_"
 _LAST_COLUMN, _LAST_ROW = 2**14, 2**20
 _LAST_DATE_SERIAL = 2_957_003
+# Parsing a part at once is faster than streaming it, and takes about ten times its size in memory.
+_LARGEST_PART_PARSED_AT_ONCE = 4 * 2**20
 
 
 class Workbook:
@@ -45,6 +47,7 @@ class Workbook:
         """Each row that has a value: its number, and its texts from column A to its last value."""
         tab = self._book.findall("{*}sheets/{*}sheet")[0]
         link = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
+        column_number = cache(_column_number)
         row_no = 0
         for row in self._elements(self._parts[link], "row"):
             previous, row_no = row_no, int(row.get("r", row_no + 1))
@@ -54,7 +57,7 @@ class Workbook:
             values, column = {}, 0
             for cell in row.findall(namespace + "c"):
                 address = cell.get("r")
-                column = _column_number(address) if address else column + 1
+                column = column_number(address.rstrip("0123456789")) if address else column + 1
                 if value := self._value(cell, namespace):
                     values[column] = value
             if values:
@@ -121,7 +124,11 @@ class Workbook:
         return ElementTree.fromstring(self._archive.read(part))
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """Stream a large part's elements of one name, without keeping its tree."""
+        """A part's elements of one name. A large part is streamed, without keeping its tree."""
+        if self._archive.getinfo(part).file_size <= _LARGEST_PART_PARSED_AT_ONCE:
+            root = self._xml(part)
+            yield from root.iter(root.tag.partition("}")[0] + "}" + name)
+            return
         ending = "}" + name
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
@@ -142,10 +149,10 @@ def _is_date_format(code: str) -> bool:
     return bool(letters & {"y", "d"}) or ("m" in letters and not letters & {"h", "s"})
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     if not 0 < number <= _LAST_COLUMN:
-        raise ValueError(f"cell {address} is outside the sheet")
+        raise ValueError(f"column {letters} is outside the sheet")
     return number

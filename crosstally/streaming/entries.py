@@ -42,7 +42,10 @@ def track_differences(
 
     def apply(batch: DataFrame, store: Store) -> None:
         weekly = by_week("filed_under")
-        filed = {"filed_under": F.coalesce("work_date", utc_date("recorded_at")), "person": F.coalesce("email", "alias")}
+        filed = {
+            "filed_under": F.coalesce("work_date", utc_date("recorded_at")),
+            "person": F.coalesce("email", "alias"),
+        }
         weeks = weekly.values_in(batch.withColumns(filed))
         new = store.unseen("seen", bookings(batch, layout).withColumns(filed), booking, weeks)
 
@@ -62,7 +65,8 @@ def track_differences(
             "project",
             *(F.when(F.col("side") == side, micros).alias(f"{side}_micros") for side in ("primary", "secondary")),
         )
-        days = changes.unionByName(store.read("differences", weeks, like=changes)).groupBy("email", "work_date", "project")
+        stored = store.read("differences", weeks, like=changes)
+        days = changes.unionByName(stored).groupBy("email", "work_date", "project")
         store.commit(
             differences=replace(days.agg(*both_totals()), by_week("work_date"), only=weeks),
             seen=append(new.select(*booking, "filed_under"), weekly),

@@ -9,7 +9,11 @@ from crosstally.sinks.store import Store
 
 
 def start_stream(
-    rows: DataFrame, apply_batch: Callable[[DataFrame, Store], None], output: str, every: str | None, mode: str = "append"
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, Store], None],
+    output: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Apply each micro-batch to the store in ``output``, which also keeps the stream's progress.
 

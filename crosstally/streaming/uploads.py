@@ -11,7 +11,7 @@ from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.normalize import named
 from crosstally.operators.reconcile import BOTH_SIDES, both_totals, compared_hours
 from crosstally.operators.revisions import current_revisions, judge_uploads
-from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets, for_each_side, pin_files
+from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets, for_each_side, only_files, pin_files
 from crosstally.sinks.store import Store, append, by_month, replace
 from crosstally.streaming.runner import start_stream
 from crosstally.workspace import checkpoint
@@ -93,7 +93,7 @@ def _with_monthly_hours(
     uploads: DataFrame, primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame
 ) -> DataFrame:
     """The judged uploads with ``months``, the sums of their identified people's numbers in each month."""
-    primary, secondary = pin_files(primary.only(uploads), secondary.only(uploads))
+    primary, secondary = pin_files(*only_files(uploads, primary, secondary))
     identified = {
         primary.side: named(primary.lines()),
         secondary.side: lookup(secondary.lines(), mapping.select("alias").distinct(), "alias", "left_semi"),

@@ -11,18 +11,21 @@ from tests.support.build import at, mapping_rows, primary_sheet, secondary_sheet
 MISSING = [None, "", "N/A", "nan"]
 EMAILS = [f"p{number}@example.com" for number in range(14)]
 EMAILS += ["agency.pool@staff.example", "P1@example.com", " p2@example.com", "zoë@example.com"]
-EMAILS += ["zoë@example.com", "\U0001f600@example.com", "Ａ@example.com", " ", "Total", "NULL "]
-NAMES = ["Ana Ito", "ana  ito", "Ann Ito", "Bo Ray", "Bo Roy", "Zoë Wu", "Zoë Wu", 'Cy "C" Doe', " Di, Jr ", "Total"]
+EMAILS += ["zoe\u0308@example.com", "\U0001f600@example.com", "Ａ@example.com", " ", "Total", "NULL "]
+NAMES = ["Ana Ito", "ana  ito", "Ann Ito", "Bo Ray", "Bo Roy", "Zoë Wu", "Zoe\u0308 Wu"]
+NAMES += ['Cy "C" Doe', " Di, Jr ", "Total"]
 ALIASES = ["Ito, Ana", "Ray, Bo", "Wu, Zoë", 'Doe, Cy "C"', "Pool, Agency", "Two\r\nLines", "back\\slash", " ", "Total"]
 ALIASES += [f"Worker {number}" for number in range(8)]
-UNKNOWN_ALIASES = ["ITO, Ana", "Ito, Ana", "Ito, An", "Rey, Bo", "Bo Ray", "Wu, Zoë", "Jr, Di,", "p1@example.com"]
+UNKNOWN_ALIASES = ["ITO, Ana", "Ito,\u00a0Ana", "Ito, An", "Rey, Bo", "Bo Ray", "Wu, Zoe\u0308"]
+UNKNOWN_ALIASES += ["Jr, Di,", "p1@example.com"]
 PROJECTS = ["Atlas", "Borealis, phase 2", "R&D <all>"]
-LABELS = ["2024-11-28", "11/29/2024", "30-NOV-2024", "2024-12-01 23:59:59", " 2-Dec-2024\t", "12/3/2024", "2024-12-04"]
-LABELS += ["2024-12-05", "2024-12-31", "1/1/2025", "2024-02-29", "10/7/2024"]
-ODD_LABELS = ["29-Nov", "1-dec", "29-Feb", "31-Sep", "07-Xyz", "2023-02-29", "2024-12-02 24:00:00", "2024-12-2", "Total"]
-ODD_LABELS += [" Total ", " ", "Name", *MISSING]
-NUMBERS = ["8", "8", "8", "4", "4", "0", "-4", "7.5", "0.1", "0.2", ".3", "8.", "+8", "8e0", "\t4 ", "1.015", "0.125", "30"]
-NUMBERS += ["0.0000005", "-0.004", "1E-9"]
+LABELS = ["2024-11-28", "11/29/2024", "30-NOV-2024", "2024-12-01 23:59:59", "\u00a02-Dec-2024\t", "12/3/2024"]
+LABELS += ["2024-12-04", "2024-12-05", "2024-12-31", "1/1/2025", "2024-02-29", "10/7/2024"]
+MAY = [f"2024-05-0{day}" for day in range(1, 6)]
+ODD_LABELS = ["29-Nov", "1-dec", "29-Feb", "31-Sep", "07-Xyz", "2023-02-29", "2024-12-02 24:00:00", "2024-12-2"]
+ODD_LABELS += ["Total", " Total ", " ", "Name", *MISSING]
+NUMBERS = ["8", "8", "8", "4", "4", "0", "-4", "7.5", "0.1", "0.2", ".3", "8.", "+8", "8e0", "\t4\u00a0", "1.015"]
+NUMBERS += ["0.125", "30", "0.0000005", "-0.004", "1E-9"]
 NOT_NUMBERS = ["PTO", "8H", "8 h", "7,5", "8d", "inf", " ", "1e12", "٨", "8:00", "."]
 
 
@@ -41,10 +44,16 @@ def write_awkward_tables(folder, seed):
     for file_id, rows in _one_team_again_and_again(chance).items():
         primary += rows
         uploads.append(upload(file_id, "primary", f"team/{file_id % 4}", "2024-12-09", unit_id=file_id % 2))
+    primary += primary_sheet(80, MAY, [["Eve Old", "eve@example.com", *"12345"], ["Twin", "a@example.com", *"88888"]])
+    primary += primary_sheet(81, MAY, [["Twin", "b@example.com", *"88888"]]) + [(83, 20, 1, [])]
+    secondary += secondary_sheet(82, ["Name", *MAY], [["New, Eve", *"12345"], ["Twin, A", *"88888"]])
+    uploads.append(upload(83, "primary", "blank header", "2024-12-09"))
     lines = [
-        (_or_missing(chance, EMAILS[3:]), _or_missing(chance, ALIASES), _or_missing(chance, PROJECTS)) for _ in range(22)
+        (_or_missing(chance, EMAILS[3:]), _or_missing(chance, ALIASES), _or_missing(chance, PROJECTS))
+        for _ in range(22)
     ]
-    lines += [lines[2], (EMAILS[14], "Pool, Agency", "Atlas"), (EMAILS[14], None, "Atlas"), ("gone@example.com", ALIASES[1], "Atlas")]
+    lines += [lines[2], (EMAILS[14], "Pool, Agency", "Atlas"), (EMAILS[14], None, "Atlas")]
+    lines += [("gone@example.com", ALIASES[1], "Atlas")]
     tables = {
         "primary_rows": primary,
         "secondary_rows": secondary,
@@ -96,7 +105,8 @@ def _secondary(chance, file_id):
         return cells[:place] + [alias] + cells[place:]
 
     aliases, values = ALIASES * 2 + UNKNOWN_ALIASES, NUMBERS * 3 + NOT_NUMBERS + ["8 H"]
-    people = [row(_or_missing(chance, aliases), _cells(chance, labels, values)) for _ in range(chance.choice([0, 4, 8, 8]))]
+    count = chance.choice([0, 4, 8, 8])
+    people = [row(_or_missing(chance, aliases), _cells(chance, labels, values)) for _ in range(count)]
     rows = secondary_sheet(file_id, row(chance.choice(["Name"] * 7 + ["Name "]), labels), people, chance.randint(1, 3))
     return rows[1:] + [(file_id, 5000, 4, [])] if chance.random() < 0.1 else rows
 
@@ -108,7 +118,8 @@ def _copy_of(chance, rows, file_id):
 
 
 def _upload(chance, file_id, side):
-    received = at(chance.choice(["2024-11-30 23:59:59", "2024-12-01", "2024-12-08", "2024-12-08 00:00:01", "2025-01-02"]))
+    times = ["2024-11-30 23:59:59", "2024-12-01", "2024-12-08", "2024-12-08 00:00:01", "2025-01-02"]
+    received = at(chance.choice(times))
     period = chance.choice([date(2024, month, 1) for month in range(6, 13)] + [None])
     logged_side = side if chance.random() < 0.95 else chance.choice(["primary", "other"])
     return (file_id, logged_side, chance.randint(1, 3), period, f"{side}/{chance.randint(1, 12)}", received)
@@ -123,7 +134,8 @@ def _entries(chance, *identities):
             *(_or_missing(chance, values) for values in identities),
             chance.choice(days),
             chance.choice(hours),
-            at("2025-02-06") + timedelta(days=chance.choice([-7, -3, 0, 7, 14, 30]), microseconds=chance.choice([-1, 0, 1])),
+            at("2025-02-06")
+            + timedelta(days=chance.choice([-7, -3, 0, 7, 14, 30]), microseconds=chance.choice([-1, 0, 1])),
         )
         for entry_id in range(400)
     ]

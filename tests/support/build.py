@@ -32,6 +32,7 @@ _ARROW_TYPES = {
 }
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PACKAGE_RELATIONS = "http://schemas.openxmlformats.org/package/2006/relationships"
 _arrivals = itertools.count()
 
 
@@ -104,7 +105,10 @@ def workbook(sheet_data, shared_strings="", formats=(), from_1904=False):
             f'<Relationship Id="r{number}" Type="{_RELATIONS}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE_RELATIONS}">{items}</Relationships>'
+
+    def tab(rows):
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
 
     numbers = [code if isinstance(code, int) else 164 + index for index, code in enumerate(formats)]
     custom = "".join(
@@ -124,9 +128,10 @@ def workbook(sheet_data, shared_strings="", formats=(), from_1904=False):
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"><workbookPr date1904="{int(from_1904)}"/>'
         '<sheets><sheet name="Hours" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets>'
         "</workbook>",
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
-        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": tab("<row><c><v>1</v></c></row>"),
+        "xl/worksheets/sheet2.xml": tab(sheet_data),
+        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts>'
+        f"<cellXfs>{styles}</cellXfs></styleSheet>",
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
     }
     packed = io.BytesIO()
@@ -142,7 +147,8 @@ def workbook_of(sheet_rows):
     def cell(text):
         return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
-    return workbook("".join(f'<row r="{row_no}">{"".join(map(cell, cells))}</row>' for _, row_no, _, cells in sheet_rows))
+    rows = (f'<row r="{row_no}">{"".join(map(cell, cells))}</row>' for _, row_no, _, cells in sheet_rows)
+    return workbook("".join(rows))
 
 
 def request(request_id, primary_rows, secondary_rows, lines, received="2024-04-02"):

@@ -40,7 +40,7 @@ def label_date(label, year=None):
 
 
 def records(text):
-    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if record]
 
 
 def tab(content, index=0):
@@ -61,7 +61,8 @@ def tab(content, index=0):
     day_zero = date(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else date(1899, 12, 30)
 
     rows = defaultdict(list)
-    for letters, row_no, attributes, xml in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.S):
+    found = re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.S)
+    for letters, row_no, attributes, xml in found:
         text, style = text_of(xml), re.search(r' s="(\d+)"', attributes)
         if ' t="s"' in attributes:
             text = strings[int(text)]

@@ -46,8 +46,10 @@ def test_headcounts_are_close(spark, folder):
     _, exact = run_sql(
         "reconcile_detail",
         folder,
-        """SELECT ['project_month', 'month', NULL, 'all'][grouping(work_month, project) + 1], project, work_month, count(*),
-            count(DISTINCT email) FILTER (hours_primary > 0 OR hours_secondary > 0), count(DISTINCT email) FILTER (delta <> 0)
+        """SELECT ['project_month', 'month', NULL, 'all'][grouping(work_month, project) + 1],
+            project, work_month, count(*),
+            count(DISTINCT email) FILTER (hours_primary > 0 OR hours_secondary > 0),
+            count(DISTINCT email) FILTER (delta <> 0)
         FROM (SELECT *, date_trunc('month', work_date)::DATE AS work_month FROM result WHERE email IS NOT NULL)
         GROUP BY ROLLUP (work_month, project)""",
     )
@@ -116,7 +118,8 @@ def test_estimates_beat_copying_without_a_look_at_the_target_month(spark, folder
     table = estimates.toPandas()
     assert table.estimated_hours.between(0, 24).all()
     booked = table[table.hours_secondary.between(0, 12, inclusive="right")]
-    errors = [np.sqrt(((booked[guess] - booked.hours_secondary) ** 2).mean()) for guess in ("estimated_hours", "hours_primary")]
+    guesses = ("estimated_hours", "hours_primary")
+    errors = [np.sqrt(((booked[guess] - booked.hours_secondary) ** 2).mean()) for guess in guesses]
     assert errors[0] < errors[1]
     assert Store(spark, tmp_path).read("quality").first()[1:] == pytest.approx(errors)
 

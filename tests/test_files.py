@@ -6,6 +6,7 @@ from crosstally import cli
 from crosstally.jobs.files import compare_files
 from crosstally.plans.requests import queries
 from crosstally.sinks.store import Store
+from crosstally.sources import xlsx
 from crosstally.sources.workbooks import decode_workbooks
 from crosstally.sources.xlsx import Workbook
 from crosstally.validation import InputError
@@ -42,8 +43,12 @@ def quarantined(spark, output):
     return {row.path.rpartition("/")[2]: row.reason for row in Store(spark, output).read("quarantine").collect()}
 
 
-def test_every_kind_of_cell():
-    strings = '<si><t xml:space="preserve"> N/A </t></si><si><r><t>An</t></r><r><t>a_x000D_</t></r><rPh><t>x</t></rPh></si>'
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_kind_of_cell(monkeypatch, streamed):
+    if streamed:
+        monkeypatch.setattr(xlsx, "_LARGEST_PART_PARSED_AT_ONCE", 0)
+    strings = '<si><t xml:space="preserve"> N/A </t></si>'
+    strings += "<si><r><t>An</t></r><r><t>a_x000D_</t></r><rPh><t>x</t></rPh></si>"
     cells = (
         '<c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="inlineStr"><is><r><t>B</t></r><r><t>o</t></r></is></c>'
         '<c t="str"><f>A1&amp;" H"</f><v>8 H</v></c><c t="e"><v>#N/A</v></c><c t="b"><v>1</v></c><c t="b"><v>0</v></c>'
@@ -83,7 +88,8 @@ def test_a_workbook_that_breaks_anywhere_gives_no_rows(spark):
     good_row = "<row><c><v>1</v></c></row>"
     endings = ["<row><c>", '<row><c t="s"><v>9</v></c></row>', '<row r="1"/>', '<row><c r="ZZZZZZ2"/></row>']
     contents = [None, b"", b"<html/>", workbook(good_row)[:300], *(workbook(good_row + ending) for ending in endings)]
-    decoded = decode_workbooks(spark.createDataFrame(list(enumerate(contents)), "file_id long, content binary")).collect()
+    files = spark.createDataFrame(list(enumerate(contents)), "file_id long, content binary")
+    decoded = decode_workbooks(files).collect()
     assert sorted(row.file_id for row in decoded) == list(range(len(contents)))
     assert all(row.error and row.cells is None for row in decoded)
 
@@ -97,7 +103,7 @@ def test_a_folder_of_workbooks(spark, tmp_path):
 
 def test_a_folder_of_csv_sheets_with_differing_headers(spark, tmp_path):
     files = {
-        "a.csv": '﻿Name,01-Mar,Total\r\n"Ito, Zoë",8,8,9\r\n',
+        "a.csv": '\ufeffName,01-Mar,Total\r\n"Ito, Zoë",8,8,9\r\n',
         "b.csv": "2024-04-01,Name\n\nPTO,x\n-1\n",
         "c.csv": "",
         "d.csv": "Worker,01-Mar\nx,8",
@@ -110,7 +116,9 @@ def test_a_folder_of_csv_sheets_with_differing_headers(spark, tmp_path):
 def test_a_folder_of_mapping_files(spark, tmp_path):
     _, alias, project = MAPPING_HEADER
     files = {
-        "a.csv": csv_text([[f" {project}\t", "Work EMAIL", "managerEmail", alias], ["N/A", " a ", "b", "x\ny"], ["", ""]]),
+        "a.csv": csv_text(
+            [[f" {project}\t", "Work EMAIL", "managerEmail", alias], ["N/A", " a ", "b", "x\ny"], ["", ""]]
+        ),
         "b.csv": csv_text([MAPPING_HEADER]),
         "c.csv": csv_text([["email", alias], ["a", "b"]]),
     }

@@ -37,6 +37,11 @@ def records_in_name_order(folder):
     return records
 
 
+def place_in_report(row):
+    day = datetime.strptime(row["work_date"], "%d-%b-%Y")
+    return not row["email"], row["email"], day, not row["project"], row["project"]
+
+
 def test_a_report_is_complete_or_invisible_and_a_rerun_replaces_it(spark, with_rejects, tmp_path):
     with stop_at_commit(1), pytest.raises(Stop):
         report.store_report(*with_rejects, tmp_path)
@@ -45,11 +50,13 @@ def test_a_report_is_complete_or_invisible_and_a_rerun_replaces_it(spark, with_r
     store = report.store_report(*with_rejects, tmp_path)
     assert_same_rows(store.read("detail"), example.DETAIL)
     assert_same_rows(store.read("summary"), example.SUMMARY)
-    assert store.partitions("detail") == {"2024-03", "2024-04"}
-    assert_same_rows(store.read("quarantine"), [("primary", 8, "bad_hours", 23), ("secondary", 9, "no_name_column", None)])
+    assert store.partitions("detail") == {"2024-03-01", "2024-04-01"}
+    rejected = [("primary", 8, "bad_hours", 23), ("secondary", 9, "no_name_column", None)]
+    assert_same_rows(store.read("quarantine"), rejected)
 
     store = report.store_report(*inputs(spark, UNREADABLE, NAMELESS, example.LINES), tmp_path)
-    assert_same_rows(report.manifest(store), [(name, "all", 0, 0) for name in ("summary", "hours_series", "difference_series")])
+    empty = [(name, "all", 0, 0) for name in ("summary", "hours_series", "difference_series")]
+    assert_same_rows(report.manifest(store), empty)
 
 
 def test_rejected_files_are_quarantined_on_each_side(with_rejects, tmp_path):
@@ -84,10 +91,7 @@ def test_a_feed_must_have_its_columns(spark, tmp_path):
 
 def test_csv_files_keep_their_order_from_one_to_the_next(spark, awkward_dir, many_partitions, tmp_path):
     export_detail_csv(spark, awkward_dir, output=tmp_path / "detail")
-    keys = [
-        (not row["email"], row["email"], datetime.strptime(row["work_date"], "%d-%b-%Y"), not row["project"], row["project"])
-        for row in records_in_name_order(tmp_path / "detail")
-    ]
+    keys = [place_in_report(row) for row in records_in_name_order(tmp_path / "detail")]
     assert keys == sorted(keys)
 
     export_summary_csv(spark, awkward_dir, output=tmp_path / "summary")
@@ -98,7 +102,8 @@ def test_csv_files_keep_their_order_from_one_to_the_next(spark, awkward_dir, man
 def test_a_backfill_resumes_and_redoes_single_months(spark, tmp_path):
     def sheets(hours):
         labels = ["2024-03-01", "2024-04-01", "2024-05-01"]
-        return inputs(spark, primary_sheet(1, labels, [["Ana Ito", ANA, *[hours] * 3]]), example.SECONDARY, example.LINES)
+        primary = primary_sheet(1, labels, [["Ana Ito", ANA, *[hours] * 3]])
+        return inputs(spark, primary, example.SECONDARY, example.LINES)
 
     def totals(store):
         return {row.work_month.month: row.total_primary for row in store.read("summaries").collect()}

@@ -32,7 +32,9 @@ def crowd():
     """Made-up aliases and people with few distinct names, so that many compete for the same partners."""
     chance = random.Random(3)
     aliases = {misspelt(chance, "abba ba", chance.randint(0, 3)) + " " * chance.randint(0, 3) for _ in range(30)}
-    people = [(f"p{number}@example.com", misspelt(chance, "abba ba", chance.choice([0, 0, 3, 4]))) for number in range(24)]
+    people = [
+        (f"p{number}@example.com", misspelt(chance, "abba ba", chance.choice([0, 0, 3, 4]))) for number in range(24)
+    ]
     pairs = (
         (distance(" ".join(alias.split()), " ".join(name.split())), alias, email, name)
         for alias in aliases
@@ -42,7 +44,8 @@ def crowd():
 
 
 def frames(spark, aliases, people):
-    return spark.createDataFrame(aliases, "alias string"), spark.createDataFrame(people, "email string, full_name string")
+    sought = spark.createDataFrame(aliases, "alias string")
+    return sought, spark.createDataFrame(people, "email string, full_name string")
 
 
 def test_no_close_pair_is_overlooked_at_any_length(spark):

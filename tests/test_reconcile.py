@@ -6,8 +6,12 @@ from datetime import date
 import pytest
 from pyspark.errors import ArithmeticException
 
-from crosstally.operators.reconcile import detail_rows, reconcile_sheets
+from crosstally.operators.normalize import sum_primary
+from crosstally.operators.person_days import compare_person_days, explain_mismatches
+from crosstally.operators.reconcile import detail_rows, reconcile, reconcile_sheets
 from crosstally.operators.summary import summarize
+from crosstally.sources.wide_tables import sum_wide_table
+from crosstally.validation import InputError
 from tests.support import example
 from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet
 from tests.support.compare import assert_same_rows
@@ -32,6 +36,46 @@ def test_worked_example(spark, many_partitions):
     assert_same_rows(summarize(detail), example.SUMMARY)
 
 
+def test_a_wide_table_of_mixed_types_serves_as_the_secondary_side(spark):
+    rows = [
+        (8, "Ito, Ana", 6.5, "1", 1.5, 17),
+        (5, "Ray, Bo", None, None, None, 5),
+        (3, "Ray, B.", 2.0, "PTO", float("nan"), 5),
+        (6, "Doe, Cy", None, "8 H", float("inf"), 6),
+        (4, None, None, None, None, 4),
+    ]
+    wide = spark.createDataFrame(rows, "a int, b string, c double, d string, e double, f int")
+    wide = wide.toDF(" 2024-03-01", "Name", "02-Mar", "3/3/2024", "02-Mar", "Total.`all`")
+    primary, _, mapping = inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES)
+    detail = reconcile(sum_primary(primary), sum_wide_table(wide, LAYOUT), mapping)
+    assert_same_rows(detail_rows(detail), example.DETAIL)
+    with pytest.raises(InputError, match="lacks the columns Name"):
+        sum_wide_table(wide.drop("Name"), LAYOUT)
+
+
+def test_each_mismatch_gets_the_first_cause_that_fits(spark):
+    days = [
+        ("2024-03-01", "8", "0", "wrong_day"),
+        ("2024-03-04", "0", "8", "wrong_day"),
+        ("2024-03-08", "8", "0", "day_missing"),
+        ("2024-03-11", "6", "12", "counted_twice"),
+        ("2024-03-12", "75", "7.5", "decimal_slip"),
+        ("2024-03-13", "7.75", "8", "rounding"),
+        ("2024-03-14", "7", "8", "unexplained"),
+        ("2024-03-15", "8", "8", None),
+        ("2024-04-01", "8", "7.75", "steady_gap"),
+        ("2024-04-02", "9", "8.75", "steady_gap"),
+        ("2024-04-03", "4", "4", None),
+        ("2024-05-02", "8", "PTO", "month_missing"),
+    ]
+    labels, worked, booked, _ = zip(*days)
+    primary = primary_sheet(1, labels, [["Ana Ito", ANA, *worked]])
+    secondary = secondary_sheet(2, ["Name", *labels], [["Ito, Ana", *booked]])
+    causes = explain_mismatches(compare_person_days(*inputs(spark, primary, secondary, [ANA_LINE])), max_shift=3)
+    expected = [(date.fromisoformat(label), cause) for label, *_, cause in days if cause]
+    assert_same_rows(causes.select("work_date", "cause"), expected)
+
+
 def test_each_spelling_of_a_name_meets_the_same_secondary_hours(spark):
     detail = one_day(spark, [["Ana Ito", ANA, "3"], ["A. Ito", ANA, "5"]], [["Ito, Ana", "8"]])
     assert_same_rows(detail_rows(detail), [ana(3, 8), ana(5, 8)])

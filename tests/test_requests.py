@@ -59,7 +59,9 @@ def test_workbooks_are_landed(spark, folder, sent, tmp_path):
 
 
 def test_wide_csv_files_are_landed(spark, folder, sent):
-    expected = [(number, *plain.in_doubles(cell)) for number, _, _, text, _ in sent for cell in plain.secondary_cells(text)]
+    expected = [
+        (number, *plain.in_doubles(cell)) for number, _, _, text, _ in sent for cell in plain.secondary_cells(text)
+    ]
     assert_same_rows(queries.ingest_wide_csv(spark, folder), expected)
 
 
@@ -81,7 +83,7 @@ def test_the_first_fault_decides_and_the_message_names_its_file(spark):
     cases = [
         ((b"", None, ""), "missing_file", "secondary_csv"),
         ((b"", "", ""), "no_email_column", "mapping_csv"),
-        ((b"", "", "﻿EMAIL\r\n\r\n"), "empty_mapping", "mapping_csv"),
+        ((b"", "", "\ufeffEMAIL\r\n\r\n"), "empty_mapping", "mapping_csv"),
         ((workbook[:-30], "", no_project), "bad_workbook", "primary_xlsx"),
         ((bodiless, "", no_project), "empty_primary", "primary_xlsx"),
         ((unreadable, "", no_project), "bad_hours", "primary_xlsx"),
@@ -151,7 +153,9 @@ def test_each_valid_request_gets_a_workbook_with_its_report(spark, folder, detai
 
 
 def test_workbooks_are_well_formed_highlight_differences_and_continue_in_volumes(spark):
-    renamed = [(*row[:3], [cell and cell.replace("Di Wu", "<Di> & \r Wu") for cell in row[3]]) for row in example.PRIMARY]
+    renamed = [
+        (*row[:3], [cell and cell.replace("Di Wu", "<Di> & \r Wu") for cell in row[3]]) for row in example.PRIMARY
+    ]
     lines = [(email, alias, project.replace("Atlas", "At\x01las")) for email, alias, project in example.LINES]
     requests = build.table(spark, "request_files", [build.request(7, renamed, example.SECONDARY, lines)])
     rendered = render_workbooks(compare(requests, LAYOUT).detail, "request_id", ("R&D", "Agency"), rows_per_tab=10)
@@ -161,14 +165,16 @@ def test_workbooks_are_well_formed_highlight_differences_and_continue_in_volumes
     for volume in volumes:
         archive = zipfile.ZipFile(io.BytesIO(volume.workbook))
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-        assert [tab.get("name") for tab in parts["xl/workbook.xml"].find("{*}sheets")] == ["Comparison Report", "Summary", "Charts"]
+        tabs = [tab.get("name") for tab in parts["xl/workbook.xml"].find("{*}sheets")]
+        assert tabs == ["Comparison Report", "Summary", "Charts"]
         assert {item.get("PartName")[1:] for item in parts["[Content_Types].xml"].findall("{*}Override")} <= set(parts)
         for *_, delta in parts["xl/worksheets/sheet1.xml"].find("{*}sheetData")[1:]:
             assert (int(delta.get("s")) == Style.MISMATCH) == (float(delta.findtext("{*}v")) != 0)
 
     archive = zipfile.ZipFile(io.BytesIO(volumes[0].workbook))
     bars, line = (ElementTree.fromstring(archive.read(f"xl/charts/chart{number}.xml")) for number in (1, 2))
-    assert [cells.text for cells in bars.findall(".//{*}barChart//{*}val//{*}f")] == ["Summary!$E$2:$E$4", "Summary!$F$2:$F$4"]
+    totals = [cells.text for cells in bars.findall(".//{*}barChart//{*}val//{*}f")]
+    assert totals == ["Summary!$E$2:$E$4", "Summary!$F$2:$F$4"]
     assert [cells.text for cells in line.findall(".//{*}lineChart//{*}val//{*}f")] == ["Summary!$G$2:$G$4"]
     assert plain.tab(volumes[0].workbook)[1][5:7] == ["R&D Hours", "Agency Hours"]
 

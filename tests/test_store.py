@@ -20,14 +20,14 @@ def test_replace_append_and_replace_one_partition(spark, days, tmp_path):
     store, monthly = Store(spark, tmp_path), by_month("day")
     store.commit(hours=replace(days((MARCH, 1), (APRIL, 2)), monthly), log=append(days((MARCH, 1))))
     store.commit(hours=append(days((APRIL, 3)), monthly), log=append(days((MARCH, 1))))
-    assert_same_rows(store.read("hours", ["2024-04", "2024-05"]), [(APRIL, 2), (APRIL, 3)])
+    assert_same_rows(store.read("hours", ["2024-04-01", "2024-05-01"]), [(APRIL, 2), (APRIL, 3)])
 
-    store.commit(hours=replace(days(), monthly, only=["2024-04"]))
+    store.commit(hours=replace(days(), monthly, only=["2024-04-01"]))
     reopened = Store(spark, tmp_path)
     assert_same_rows(reopened.read("hours"), [(MARCH, 1)])
     assert_same_rows(reopened.read("log"), [(MARCH, 1)] * 2)
-    assert reopened.partitions("hours") == {"2024-03", "2024-04"}
-    assert reopened.read("hours", ["2024-04"]).dtypes == [("day", "date"), ("hours", "int")]
+    assert reopened.partitions("hours") == {"2024-03-01", "2024-04-01"}
+    assert reopened.read("hours", ["2024-04-01"]).dtypes == [("day", "date"), ("hours", "int")]
 
 
 def test_a_stopped_commit_changes_nothing(spark, days, tmp_path):

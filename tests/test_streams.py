@@ -78,7 +78,11 @@ def test_an_alert_waits_falls_due_and_is_withdrawn_by_a_late_delivery(spark, tmp
 
 def test_bookings_that_cannot_count_are_quarantined_once(spark, tmp_path):
     noon = at("2024-03-01 12:00")
-    primary = [(1, ANA, None, None, 8.0, noon), (2, ANA, None, MARCH_1, float("nan"), noon), (3, DI, None, MARCH_1, 8.0, noon)]
+    primary = [
+        (1, ANA, None, None, 8.0, noon),
+        (2, ANA, None, MARCH_1, float("nan"), noon),
+        (3, DI, None, MARCH_1, 8.0, noon),
+    ]
     source = write_tables(tmp_path / "in", identity_map=mapping_rows(LINES))
     for _ in range(2):
         write_tables(source, primary_entries=primary, secondary_entries=[(1, "Doe, Cy", MARCH_1, 8.0, noon)])
@@ -90,5 +94,10 @@ def test_bookings_that_cannot_count_are_quarantined_once(spark, tmp_path):
     assert store.version == 2
     assert_same_rows(
         store.read("quarantine").select("side", "entry_id", "reason"),
-        [("primary", 1, "undated"), ("primary", 2, "unusable"), ("primary", 3, "unmapped"), ("secondary", 1, "unmapped")],
+        [
+            ("primary", 1, "undated"),
+            ("primary", 2, "unusable"),
+            ("primary", 3, "unmapped"),
+            ("secondary", 1, "unmapped"),
+        ]
     )
