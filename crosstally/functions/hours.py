@@ -3,6 +3,9 @@
 Hours have six decimal places. Holding them as integers makes sums and comparisons exact, so that 0.1 + 0.2
 matches 0.3 whatever the order of the rows, at a fraction of the cost of decimal arithmetic. Columns in this
 unit have ``micros`` in their name, and become doubles only in results.
+
+One person's day is added up in 64 bits. Longer sums go through ``total`` or ``cell_total``, since an alias that
+many workers share can pass that size.
 """
 
 import re
@@ -47,6 +50,16 @@ def total(micros: Column | str) -> Column:
     return F.coalesce(F.sum(_column(micros).cast(TOTAL_TYPE)), F.lit(0))
 
 
+def cell_total(micros: Column | str) -> Column:
+    """Aggregate: a faster ``total`` for hours as they were recorded, which is null without values.
+
+    Whole hours and the rest are added up apart, so that no row needs decimal arithmetic. It holds 9 * 10^18 hours.
+    """
+    micros = _column(micros)
+    whole_hours = F.sum(_quotient(micros, MICROS_PER_HOUR)).cast(TOTAL_TYPE)
+    return whole_hours * MICROS_PER_HOUR + F.sum(micros % MICROS_PER_HOUR)
+
+
 def as_hours(micros: Column | str) -> Column:
     """Micro-hours as the nearest double of hours."""
     micros = _column(micros)
@@ -67,12 +80,16 @@ def rounded_hours(micros: Column | str) -> Column:
 def hours_text(micros: Column | str) -> Column:
     """Hours as text with two decimals, halves away from zero, without separators and never ``-0.00``."""
     micros, per_hundredth = _column(micros), MICROS_PER_HOUR // 100
-    hundredths = F.call_function("div", F.abs(micros) + per_hundredth // 2, F.lit(per_hundredth))
+    hundredths = _quotient(F.abs(micros) + per_hundredth // 2, per_hundredth)
     sign = F.when((micros < 0) & (hundredths > 0), "-").otherwise("")
-    whole, fraction = F.call_function("div", hundredths, F.lit(100)), hundredths % 100
+    whole, fraction = _quotient(hundredths, 100), hundredths % 100
     return F.concat(sign, whole.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 2, "0"))
 
 
+def _quotient(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def _without(unit: str, cell: Column) -> Column:
     return F.replace(cell, F.lit(unit)) if unit else cell
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crosstally.functions.hours import TOTAL_TYPE
+
 DAYS = 31
 
 
@@ -33,8 +35,10 @@ def worked_days(micros: str) -> Column:
 
 
 def month_total(micros: str) -> Column:
-    """The sum of an array, in the type of its elements."""
-    return F.expr(f"aggregate({micros}, {micros}[0] * 0, (so_far, value) -> so_far + value)")
+    """The sum of an array as a decimal. The slow decimal addition runs only if the sum does not fit in 64 bits."""
+    narrow = f"aggregate({micros}, {micros}[0] * 0, (so_far, value) -> try_add(so_far, value))"
+    wide = f"aggregate({micros}, CAST(0 AS {TOTAL_TYPE}), (so_far, value) -> so_far + value)"
+    return F.expr(f"coalesce({narrow}, {wide})")
 
 
 def count_differing(micros: str, others: str) -> Column:

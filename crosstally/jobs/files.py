@@ -7,13 +7,7 @@ from crosstally.jobs.report import publish, reconcile_checked, report_tables
 from crosstally.layout import Layout
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
 from crosstally.sinks.store import Store
-from crosstally.sinks.workbooks import (
-    SYSTEMS,
-    fill_in_empty_workbooks,
-    render_workbooks,
-    save_workbooks,
-    with_file_names,
-)
+from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
 from crosstally.sources.folders import read_mapping, read_sheet_rows
 from crosstally.workspace import checkpoint
 
@@ -35,8 +29,8 @@ def compare_files(
     detail, quarantine = reconcile_checked(primary, secondary, mapping, strict)
     detail = checkpoint(detail)
 
-    rendered = render_workbooks(detail.withColumn("id", F.lit(0).cast("bigint")), "id", systems)
-    workbooks = with_file_names(fill_in_empty_workbooks(rendered, spark.range(1), systems), F.lit("comparison_report"))
-    store = publish(output, **report_tables(detail), workbooks=workbooks.drop("id"), quarantine=quarantine)
+    volumes = workbooks_for(spark.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems).drop("id")
+    workbooks = with_file_names(volumes, F.lit("comparison_report"))
+    store = publish(output, **report_tables(detail), workbooks=workbooks, quarantine=quarantine)
     save_workbooks(store)
     return store

@@ -10,13 +10,7 @@ from crosstally.jobs.report import report_tables
 from crosstally.layout import Layout
 from crosstally.operators.reconcile import detail_rows
 from crosstally.sinks.store import Store, append, replace
-from crosstally.sinks.workbooks import (
-    SYSTEMS,
-    fill_in_empty_workbooks,
-    render_workbooks,
-    save_workbooks,
-    with_file_names,
-)
+from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
 from crosstally.sources.requests import PER_REQUEST, compare
 from crosstally.workspace import fresh_folder
 
@@ -61,8 +55,7 @@ def report_of(store: Store, request_id: int, table: str = "detail") -> DataFrame
 def deliver_workbooks(requests: DataFrame, layout: Layout, output: str, systems: tuple[str, str] = SYSTEMS) -> Store:
     """Give each valid request a styled workbook, in the table ``workbooks`` and as a file under ``xlsx/``."""
     compared = compare(requests, layout)
-    rendered = render_workbooks(compared.detail, "request_id", systems)
-    workbooks = fill_in_empty_workbooks(rendered, compared.valid, systems)
+    workbooks = workbooks_for(compared.valid, compared.detail, systems)
     store = Store(requests.sparkSession, output)
     store.commit(
         workbooks=replace(with_file_names(workbooks, F.concat(F.lit("request-"), "request_id"))),

@@ -37,9 +37,9 @@ class Layout:
     ``year`` completes secondary labels such as ``03-Mar``. Give it whenever the sheets may be from another
     year than the one in which the job runs.
 
-    One person's hours in one month are added up in 64 bits, which hold 9.2 trillion hours; beyond that Spark
+    One person's hours on one day are added up in 64 bits, which hold 9.2 trillion hours; beyond that Spark
     raises an overflow error. ``wide_sums`` lifts the bound by adding decimals instead, which is slower.
-    Larger totals are always decimals.
+    Sums over several days are always wide.
     """
 
     year: int = field(default_factory=lambda: date.today().year)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import as_hours, total
+from crosstally.functions.hours import as_hours, cell_total, total
 from crosstally.functions.months import month_total
 from crosstally.operators.joins import flag_known, lookup, union_all
 from crosstally.operators.mapping import alias_targets, email_directory
@@ -82,7 +82,7 @@ def hours_off_roster(primary: PrimarySheets, secondary: SecondarySheets, mapping
         F.count("*").alias("n_days"),
         F.min("work_date").alias("first_date"),
         F.max("work_date").alias("last_date"),
-        as_hours(F.sum("micros")).alias("hours"),
+        as_hours(cell_total("micros")).alias("hours"),
     )
 
 
@@ -117,4 +117,6 @@ def _numbers_by(sheets: Sheets, *keys: Column) -> DataFrame:
     """Count and sum the dated numbers of all files. Keys without any stay, with a count of 0."""
     cells = sheets.cells(sheets.lines(include_rejected=True))
     numbers = cells.withColumn("micros", F.when(F.col("work_date").isNotNull(), F.col("micros")))
-    return numbers.groupBy("problem", *keys).agg(F.count("micros").alias("n_cells"), F.sum("micros").alias("micros"))
+    return numbers.groupBy("problem", *keys).agg(
+        F.count("micros").alias("n_cells"), cell_total("micros").alias("micros")
+    )

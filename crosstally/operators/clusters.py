@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions.hours import cell_total
 from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.normalize import primary_days
 from crosstally.operators.reconcile import both_totals, compared_hours
@@ -53,7 +54,7 @@ def compare_clusters(primary: PrimarySheets, secondary: SecondarySheets, members
     numbers = secondary.dated_cells(secondary.lines())
     months = union_all(
         cells.groupBy(F.col(sheets.identity).alias("member"), "work_month")
-        .agg(F.sum("micros").alias(f"{sheets.side}_micros"))
+        .agg(cell_total("micros").alias(f"{sheets.side}_micros"))
         .dropna()
         .withColumn("kind", F.lit(sheets.identity))
         for sheets, cells in ((primary, primary_days(primary)), (secondary, numbers))

@@ -144,4 +144,5 @@ def preview_stages(row_count: int, **stages: DataFrame) -> DataFrame:
 
 
 def _mismatched_days(detail: DataFrame) -> DataFrame:
-    return detail_days(detail).where(is_mismatch())
+    """Months whose two arrays are equal are not even unpacked."""
+    return detail_days(detail.where(is_mismatch())).where(is_mismatch())

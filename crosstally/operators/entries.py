@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import month_of, utc_date
-from crosstally.functions.hours import as_hours, to_micros
+from crosstally.functions.hours import as_hours, cell_total, to_micros
 from crosstally.functions.text import null_if_missing
 from crosstally.layout import Layout
 from crosstally.operators.joins import lookup, union_all
@@ -53,7 +53,7 @@ def adjustments_after_close(primary: DataFrame, secondary: DataFrame, mapping: D
 
     def monthly(feed: DataFrame, identity: str, side: str) -> DataFrame:
         groups = feed.where(is_countable()).groupBy(identity, month.alias("work_month"), is_late.alias("is_late"))
-        return groups.agg(F.sum("micros").alias(side), F.count("*").alias("n_entries"))
+        return groups.agg(cell_total("micros").alias(side), F.count("*").alias("n_entries"))
 
     linked = lookup(monthly(secondary, "alias", "secondary_micros"), alias_links(mapping), "alias", "inner")
     sums = union_all([monthly(with_email(primary), "email", "primary_micros"), linked])

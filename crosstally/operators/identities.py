@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import as_hours, total
+from crosstally.functions.hours import as_hours, cell_total, total
 from crosstally.functions.months import worked_days
 from crosstally.functions.text import folded
 from crosstally.operators.joins import flag_known, lookup
@@ -43,7 +43,7 @@ def unmapped_people(primary: PrimarySheets, mapping: DataFrame) -> DataFrame:
     lines = (
         primary.cells(unmapped_lines(primary, mapping))
         .groupBy("file_id", "stripe", "row_no", "email", "full_name")
-        .agg(F.sum(F.when(F.col("work_date").isNotNull(), F.col("micros"))).alias("micros"))
+        .agg(cell_total(F.when(F.col("work_date").isNotNull(), F.col("micros"))).alias("micros"))
     )
     people = (
         positioned(lines)
@@ -68,7 +68,7 @@ def unmapped_aliases(secondary: SecondarySheets, mapping: DataFrame) -> DataFram
         F.count_distinct("work_date").alias("n_days"),
         F.min("work_date").alias("first_date"),
         F.max("work_date").alias("last_date"),
-        as_hours(F.sum("micros")).alias("hours"),
+        as_hours(cell_total("micros")).alias("hours"),
     )
 
 

@@ -7,7 +7,7 @@ have. An email has at most one row per calendar day, so the windows over an emai
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import MICROS_PER_HOUR, as_hours
+from crosstally.functions.hours import MICROS_PER_HOUR, TOTAL_TYPE, as_hours, cell_total
 from crosstally.functions.months import no_hours
 from crosstally.operators.joins import lookup
 from crosstally.operators.mapping import alias_links
@@ -48,8 +48,8 @@ def is_active() -> Column:
 def net_by_week(days: DataFrame) -> DataFrame:
     """Weekly sums from Monday to Sunday. A week is ``netted`` if its daily differences cancel out."""
     weeks = days.groupBy("email", F.trunc("work_date", "week").alias("week_start")).agg(
-        *(F.sum(side).alias(side) for side in BOTH_SIDES),
-        as_hours(F.sum(F.abs("delta_micros"))).alias("gross_delta"),
+        *(cell_total(side).alias(side) for side in BOTH_SIDES),
+        as_hours(cell_total(F.abs("delta_micros"))).alias("gross_delta"),
         F.count_if(is_mismatch()).cast("int").alias("mismatch_days"),
     )
     status = F.when(F.col("mismatch_days") == 0, "matched").when(is_mismatch(), "open").otherwise("netted")
@@ -68,7 +68,7 @@ def find_streaks(days: DataFrame, min_days: int) -> DataFrame:
             F.min("work_date").alias("start_date"),
             F.max("work_date").alias("end_date"),
             F.count("*").cast("int").alias("n_days"),
-            as_hours(F.sum("delta_micros")).alias("delta"),
+            as_hours(cell_total("delta_micros")).alias("delta"),
         )
         .where(F.col("n_days") >= min_days)
         .drop("run")
@@ -79,7 +79,7 @@ def track_balance(days: DataFrame) -> DataFrame:
     """Each day's accumulated difference, and the day on which it last left 0."""
     balance = F.col("balance_micros")
     starts_from_zero = balance == F.col("delta_micros")
-    return days.withColumn("balance_micros", _so_far(F.sum("delta_micros"))).select(
+    return days.withColumn("balance_micros", _so_far(F.sum(F.col("delta_micros").cast(TOTAL_TYPE)))).select(
         "email",
         "work_date",
         as_hours("delta_micros").alias("delta"),

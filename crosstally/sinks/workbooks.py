@@ -68,10 +68,13 @@ def render_workbooks(
     )
 
 
-def fill_in_empty_workbooks(workbooks: DataFrame, keys: DataFrame, systems: tuple[str, str] = SYSTEMS) -> DataFrame:
-    """Give each of ``keys`` that has no rows, and thus no workbook yet, one with headers only."""
-    complete = keys.join(workbooks, keys.columns, "left").fillna({"volume": 1, "detail_rows": 0, "summary_rows": 0})
-    return complete.withColumn("workbook", F.coalesce("workbook", F.lit(pack_workbook([], systems).workbook)))
+def workbooks_for(keys: DataFrame, detail: DataFrame, systems: tuple[str, str] = SYSTEMS) -> DataFrame:
+    """The workbooks for each value in the single column of ``keys``. One without rows gets the headers only."""
+    (key,) = keys.columns
+    blank = {"volume": 1, **pack_workbook([], systems)._asdict()}
+    without_rows = keys.join(detail.select(key).distinct(), key, "left_anti")
+    blanks = without_rows.withColumns({name: F.lit(value) for name, value in blank.items()})
+    return render_workbooks(detail, key, systems).unionByName(blanks)
 
 
 def with_file_names(workbooks: DataFrame, stem: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.functions.dates import MICROSECONDS_PER_HOUR
+from crosstally.functions.hours import cell_total
 from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.normalize import named
 from crosstally.operators.reconcile import BOTH_SIDES, both_totals, compared_hours
@@ -101,7 +102,7 @@ def _with_monthly_hours(
 
     def sums(sheets: Sheets) -> DataFrame:
         months = sheets.dated_cells(identified[sheets.side]).groupBy("file_id", "work_month")
-        return months.agg(F.sum("micros").alias(f"{sheets.side}_micros")).dropna()
+        return months.agg(cell_total("micros").alias(f"{sheets.side}_micros")).dropna()
 
     files = for_each_side(sums, (primary, secondary)).groupBy("file_id", "side")
     months = files.agg(F.collect_list(F.struct("work_month", *BOTH_SIDES)).alias("months"))

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import ArithmeticException
 
+from crosstally.operators.accounting import fates_of_hours
 from crosstally.operators.normalize import sum_primary
-from crosstally.operators.person_days import compare_person_days, explain_mismatches
+from crosstally.operators.person_days import compare_person_days, explain_mismatches, net_by_week, track_balance
 from crosstally.operators.reconcile import detail_rows, reconcile, reconcile_sheets
 from crosstally.operators.summary import summarize
 from crosstally.sources.wide_tables import sum_wide_table
@@ -114,6 +115,18 @@ def test_a_sheet_without_dates_gives_the_name_but_a_rejected_one_does_not(spark)
     assert_same_rows(detail_rows(detail), [ana(8, 0, name="Undated")])
 
 
+def test_sums_over_several_days_may_pass_64_bits(spark):
+    labels = [f"2024-04-0{day}" for day in range(1, 8)]
+    primary = primary_sheet(1, labels, [["Ana Ito", ANA, *["900000000000.75"] * 7]] * 2)
+    sheets = inputs(spark, primary, secondary_sheet(2, ["Name", "01-Apr"], [["Ito, Ana", "-0.5"]]), [ANA_LINE])
+    hours = 12_600_000_000_010.5
+    assert summarize(reconcile_sheets(*sheets)).first().total_primary == hours
+    assert_same_rows(fates_of_hours(*sheets), [("primary", "reported", 14, hours), ("secondary", "reported", 1, -0.5)])
+    days = compare_person_days(*sheets)
+    assert net_by_week(days).first().delta == hours + 0.5
+    assert max(row.balance for row in track_balance(days).collect()) == hours + 0.5
+
+
 def test_absurd_sums_fail_loudly_unless_they_are_made_wide(spark):
     people = [["Ana Ito", ANA, "999999999999"]] * 10
     bookings = [["Ito, Ana", "999999999999"]] * 10 + [["Ito, Ana", "0.000001"]]
