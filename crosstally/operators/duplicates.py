@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.operators.joins import lookup
-from crosstally.operators.normalize import primary_days
+from crosstally.operators.normalize import named
 from crosstally.operators.sheets import PrimarySheets, Sheets
 from crosstally.workspace import checkpoint
 
@@ -42,7 +42,7 @@ def near_copies(primary: PrimarySheets, min_similarity: float) -> DataFrame:
     )
     files = checkpoint(_with_originals(checkpoint(contents)).drop("content"))
     originals = files.where("file_id = original_file_id").select("file_id", "size")
-    tokens = lookup(tokens, originals, "file_id", "inner")
+    tokens = checkpoint(_shared_tokens(lookup(tokens, originals, "file_id", "inner")))
 
     shared = _count_shared(_candidates(tokens, threshold), tokens)
     either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
@@ -68,16 +68,28 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 
 def _tokens(primary: PrimarySheets) -> DataFrame:
-    """Per file and ``token``, the bit set of the ``columns`` in which that person has those hours."""
+    """Per file and ``token``, the bit set of the ``columns`` in which that person has those hours.
+
+    Tokens are hashed to 64 bits. A figure could be off only if two of them collided within one pair of files.
+    """
     column = F.col("col_no")
+    token = F.xxhash64("person", "micros", F.floor(column / _MASK_BITS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), column % _MASK_BITS)
-    groups = (
-        primary_days(primary)
-        .groupBy("file_id", "email", "full_name", "micros", F.floor(column / _MASK_BITS).alias("block"))
+    lines = named(primary.lines()).withColumn("person", F.xxhash64("email", "full_name"))
+    return (
+        primary.dated_cells(lines)
+        .groupBy("file_id", token.alias("token"))
         .agg(F.bit_or(F.when(F.col("micros") != 0, bit)).alias("columns"))
+        .where(F.col("columns").isNotNull())
     )
-    token = F.concat_ws(" ", "block", "micros", F.length("email"), "email", "full_name")
-    return groups.where(F.col("columns").isNotNull()).select("file_id", token.alias("token"), "columns")
+
+
+def _shared_tokens(tokens: DataFrame) -> DataFrame:
+    """The tokens that occur in several files, with a ``rarity`` that is lower the fewer these are."""
+    frequency = tokens.groupBy("token").agg(F.count("*").alias("n_files")).where("n_files > 1")
+    tie_class = F.pmod("token", F.lit(_TIE_CLASSES))
+    rarity = F.floor(F.log2("n_files") * _CLASSES_PER_DOUBLING) * _TIE_CLASSES + tie_class
+    return lookup(tokens, frequency.select("token", rarity.alias("rarity")), "token", "inner")
 
 
 def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
@@ -87,12 +99,7 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     least that much of it lies at or after their first common token. The order has a bounded number of classes,
     so a file's cut-off comes from a small histogram instead of a sort of its tokens.
     """
-    frequency = tokens.groupBy("token").agg(F.count("*").alias("n_files"))
-    tie_class = F.pmod(F.hash("token"), F.lit(_TIE_CLASSES))
-    rarity = F.floor(F.log2("n_files") * _CLASSES_PER_DOUBLING) * _TIE_CLASSES + tie_class
-    ranked = checkpoint(lookup(tokens, frequency, "token", "inner").where("n_files > 1").withColumn("rarity", rarity))
-
-    histogram = ranked.groupBy("file_id", "size", "rarity").agg(F.sum(F.bit_count("columns")).alias("weight"))
+    histogram = tokens.groupBy("file_id", "size", "rarity").agg(F.sum(F.bit_count("columns")).alias("weight"))
     from_here_on = F.sum("weight").over(Window.partitionBy("file_id").orderBy(F.desc("rarity")))
     cutoffs = (
         histogram.withColumn("from_here_on", from_here_on)
@@ -100,7 +107,7 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("file_id")
         .agg(F.max("rarity").alias("cutoff"))
     )
-    rarest = lookup(ranked, cutoffs, "file_id", "inner").where("rarity <= cutoff")
+    rarest = lookup(tokens, cutoffs, "file_id", "inner").where("rarity <= cutoff")
     a, b = (rarest.selectExpr("token", f"file_id AS id_{end}", f"size AS size_{end}") for end in "ab")
     sizes_fit = _at_least(F.least("size_a", "size_b"), threshold, F.greatest("size_a", "size_b"))
     return a.join(b, "token").where((F.col("id_a") < F.col("id_b")) & sizes_fit).drop("token").distinct()

@@ -156,7 +156,7 @@ class Sheets(ABC):
     def _gather_files(self) -> DataFrame:
         row_no = F.col("row_no")
         in_body, in_header = row_no >= self.first_body_row, row_no == self.header_row
-        findings = self.rows.where(in_header | in_body).select(
+        findings = self.rows.select(
             "file_id",
             F.when(in_header, F.col("cells")).alias("header"),
             F.when(in_body, row_no).alias("body_row"),

@@ -2,6 +2,8 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame; all further parameters have defaults. A query
 that stores tables writes them to ``output``, by default a new folder in the cluster's shared folder, and returns
-what reads back. The ``.sql`` file beside a query states its result in DuckDB's dialect, and the tests hold the two
-against each other.
+what reads back. A streaming query ends when it has caught up, unless ``every`` gives it an interval such as
+``"1 minute"`` at which to go on.
+
+The ``.sql`` file beside a query states its result in DuckDB's dialect, and the tests hold the two against each other.
 """

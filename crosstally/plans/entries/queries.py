@@ -32,20 +32,20 @@ def post_close_adjustments(
 
 
 def stream_reconcile_entries(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up with both feeds, and return the daily differences per person and project."""
     tables = Tables(spark, data_dir, layout)
     folder = output_folder(spark, output, "stream_reconcile_entries")
-    track_differences(*map(tables.stream, _FEEDS), tables.mapping, layout, folder).awaitTermination()
+    track_differences(*map(tables.stream, _FEEDS), tables.mapping, layout, folder, every).awaitTermination()
     return daily_differences(Store(spark, folder))
 
 
 def stream_unmatched_entries(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up with both feeds, and return the primary bookings without a counterpart within seven days."""
     tables = Tables(spark, data_dir, layout)
     folder = output_folder(spark, output, "stream_unmatched_entries")
-    track_unmatched(*map(tables.stream, _FEEDS), tables.mapping, layout, folder).awaitTermination()
+    track_unmatched(*map(tables.stream, _FEEDS), tables.mapping, layout, folder, every).awaitTermination()
     return due_alerts(Store(spark, folder))

@@ -36,11 +36,11 @@ def report_workbooks(
 
 
 def stream_request_reports(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up with the stream of requests, and return the summaries of all valid ones."""
     folder = output_folder(spark, output, "stream_request_reports")
-    serve_requests(Tables(spark, data_dir, layout).stream("request_files"), layout, folder).awaitTermination()
+    serve_requests(Tables(spark, data_dir, layout).stream("request_files"), layout, folder, every).awaitTermination()
     return Store(spark, folder).read("summary")
 
 

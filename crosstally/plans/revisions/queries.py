@@ -47,19 +47,19 @@ def upsert_resent_sheets(
 
 
 def stream_unit_totals(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up with the stream of uploads, and return each unit's monthly hours in its current sheets."""
     uploads = Tables(spark, data_dir, layout).stream("uploads")
     folder = output_folder(spark, output, "stream_unit_totals")
-    track_unit_totals(uploads, lambda: Tables(spark, data_dir, layout).inputs, folder).awaitTermination()
+    track_unit_totals(uploads, lambda: Tables(spark, data_dir, layout).inputs, folder, every).awaitTermination()
     return unit_totals(Store(spark, folder))
 
 
 def stream_upload_pairing(
-    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up with the stream of uploads, and return which units' months are ready and which lack a side."""
     folder = output_folder(spark, output, "stream_upload_pairing")
-    track_pairing(Tables(spark, data_dir, layout).stream("uploads"), folder).awaitTermination()
+    track_pairing(Tables(spark, data_dir, layout).stream("uploads"), folder, every).awaitTermination()
     return Store(spark, folder).read("pairing")

@@ -10,6 +10,9 @@ from crosstally.operators.mapping import clean_mapping
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
 from crosstally.validation import InputError, require_columns
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than that.
+BYTES_PER_BATCH = 256 * 2**30
+
 _SHEET_ROWS = {"file_id": "bigint", "row_no": "bigint", "unit_id": "bigint", "cells": "array<string>"}
 _BOOKING = {"work_date": "date", "booked_hours": "double", "recorded_at": "timestamp"}
 
@@ -58,9 +61,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream with its declared schema. Files added to its folder arrive as new rows."""
-        reader = self.spark.readStream.schema(schema_of(name))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(schema_of(name)).options(**limit)
         # The file source wants a folder or a pattern. As a pattern, the name may also be a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

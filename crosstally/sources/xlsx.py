@@ -39,6 +39,8 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if {part.compress_type for part in self._archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise ValueError("a workbook's parts must be stored or deflated")
         path = self._links("")["officeDocument"]
         self._parts = self._links(path)
         self._book = self._xml(path)

@@ -45,9 +45,10 @@ def write_awkward_tables(folder, seed):
         primary += rows
         uploads.append(upload(file_id, "primary", f"team/{file_id % 4}", "2024-12-09", unit_id=file_id % 2))
     primary += primary_sheet(80, MAY, [["Eve Old", "eve@example.com", *"12345"], ["Twin", "a@example.com", *"88888"]])
-    primary += primary_sheet(81, MAY, [["Twin", "b@example.com", *"88888"]]) + [(83, 20, 1, [])]
+    primary += primary_sheet(81, MAY, [["Twin", "b@example.com", *"88888"]])
     secondary += secondary_sheet(82, ["Name", *MAY], [["New, Eve", *"12345"], ["Twin, A", *"88888"]])
-    uploads.append(upload(83, "primary", "blank header", "2024-12-09"))
+    primary += [(83, 20, 1, []), *primary_sheet(84, None, [])]
+    uploads += [upload(83, "primary", "blank header", "2024-12-09"), upload(84, "primary", "banner only", "2024-12-09")]
     lines = [
         (_or_missing(chance, EMAILS[3:]), _or_missing(chance, ALIASES), _or_missing(chance, PROJECTS))
         for _ in range(22)

@@ -61,6 +61,10 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def rows_in(folder, name):
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+
+
 def primary_sheet(file_id, labels, people, unit_id=1):
     """The rows of a primary sheet. Each of ``people`` is a name, an email and the hours cells."""
     rows = [(3, ["Banner", None, None, "Nobody", "banner@example.com", "unread"]), (21, [None] * 5 + ["Mon"])]

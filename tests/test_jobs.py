@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when they are stopped, resumed and repeated."""
 
 import csv
+import random
 from datetime import date, datetime
 
 import pytest
@@ -11,10 +12,11 @@ from crosstally.jobs.resent_sheets import apply_uploads, current_detail
 from crosstally.plans.entries.queries import reconcile_entries
 from crosstally.plans.report.queries import export_detail_csv, export_summary_csv, reconcile_detail
 from crosstally.sinks.store import Store
+from crosstally.sources.tables import Tables
 from crosstally.validation import InputError
 from tests.support import build, example
 from tests.support.build import inputs, primary_sheet, secondary_sheet, upload
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, APRIL_1, BO, MARCH_1
 from tests.support.stops import Stop, stop_at_commit
 
@@ -148,3 +150,12 @@ def test_a_resent_sheet_replaces_its_revision_and_may_rename_people_in_other_mon
     assert_same_rows(after, [(MARCH_1, "Ana Ito", 5), (APRIL_1, "Ana Ito", -2)])
     assert_same_rows(store.read("quarantine").select("file_id", "reason"), [(8, "bad_hours"), (7, "no_rows")])
     assert store.read("applied").count() == len(uploads)
+
+
+def test_uploads_may_be_applied_out_of_order_and_twice(spark, awkward_dir, tmp_path):
+    sheets = Tables(spark, awkward_dir, build.LAYOUT).inputs
+    uploads = build.rows_in(awkward_dir, "uploads")
+    random.Random(2).shuffle(uploads)
+    for logged in (uploads[:30], uploads[20:]):
+        store = apply_uploads(build.table(spark, "uploads", logged), *sheets, tmp_path)
+    assert_matches_sql(current_detail(store), "upsert_resent_sheets", awkward_dir)

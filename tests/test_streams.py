@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +9,7 @@ from crosstally.plans.catalog import named_queries
 from crosstally.sinks.store import Store
 from crosstally.sources.tables import Tables
 from crosstally.streaming.entries import due_alerts, track_differences, track_unmatched
-from tests.support.build import LAYOUT, at, mapping_rows, write_tables
+from tests.support.build import LAYOUT, at, mapping_rows, rows_in, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, DI, LINES, MARCH_1
 from tests.support.stops import stop_at_commit
@@ -18,10 +17,6 @@ from tests.support.stops import stop_at_commit
 FEEDS = ["primary_entries", "secondary_entries"]
 
 
-def rows_in(folder, table):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
-
-
 def forget_that_the_last_batch_ended(output):
     """Leave the stream's progress as a stop just after the tables' commit would, so that the batch comes again."""
     commits = output / "_progress" / "commits"
