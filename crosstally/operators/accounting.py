@@ -13,13 +13,16 @@ from crosstally.operators.reconcile import pair_months
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets, for_each_side
 from crosstally.workspace import checkpoint_all
 
+_MOST_ALIASES_IN_A_FILTER = 100
+
 
 def trace_email(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame, email: str) -> DataFrame:
     """Every cell, on either side, that gives this email hours other than 0."""
     aliases = mapping.where(F.col("email") == email).select("alias").distinct()
+    mentions = _rows_that_mention(secondary, aliases).lines()
     lines = {
         primary.side: primary.lines().where(F.col("email") == email),
-        secondary.side: lookup(secondary.lines(), aliases, "alias", "left_semi", match_nulls=True),
+        secondary.side: lookup(mentions, aliases, "alias", "left_semi", match_nulls=True),
     }
 
     def cells(sheets: Sheets) -> DataFrame:
@@ -113,6 +116,18 @@ def inflated_totals(primary: PrimarySheets, secondary: SecondarySheets, mapping:
     )
 
 
+def _rows_that_mention(secondary: SecondarySheets, aliases: DataFrame) -> SecondarySheets:
+    """Drop rows that hold none of the aliases before they are shuffled to meet their header.
+
+    All rows stay if there are too many aliases for a filter, or if one is missing.
+    """
+    texts = [row.alias for row in aliases.take(_MOST_ALIASES_IN_A_FILTER + 1)]
+    if len(texts) > _MOST_ALIASES_IN_A_FILTER or None in texts:
+        return secondary
+    rows = secondary.rows.where(F.arrays_overlap("cells", F.lit(texts).cast("array<string>")))
+    return SecondarySheets(rows, secondary.layout, secondary.files)
+
+
 def _numbers_by(sheets: Sheets, *keys: Column) -> DataFrame:
     """Count and sum the dated numbers of all files. Keys without any stay, with a count of 0."""
     cells = sheets.cells(sheets.lines(include_rejected=True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.hours import MICROS_PER_HOUR, TOTAL_TYPE, as_hours, cell_total
 from crosstally.functions.months import no_hours
-from crosstally.operators.joins import lookup
+from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.mapping import alias_links
 from crosstally.operators.months import pack_days, sum_months
 from crosstally.operators.normalize import primary_days, sum_by_alias
@@ -24,20 +24,20 @@ def compare_person_days(primary: PrimarySheets, secondary: SecondarySheets, mapp
     month rows, so the operators below shuffle no daily rows.
     """
     linked = lookup(sum_by_alias(secondary), alias_links(mapping), "alias", "inner")
-    months = _as_side(pack_days(primary_days(primary), ["email"]), "primary").join(
-        _as_side(sum_months(linked, ["email"]), "secondary"), ["email", "work_month"], "full"
-    )
-    days = F.coalesce("primary_days", F.lit(0)).bitwiseOR(F.coalesce("secondary_days", F.lit(0)))
-    paired = months.select(
-        "email",
-        "work_month",
-        days.alias("days"),
-        *(F.coalesce(side, no_hours()).alias(side) for side in BOTH_SIDES),
-        F.count("primary_days").over(Window.partitionBy("email")).alias("primary_months"),
-    )
-    return detail_days(paired.where(F.col("primary_months") > 0)).select(
-        "email", "work_month", "work_date", *BOTH_SIDES, "delta_micros"
+    sides = [
+        pack_days(primary_days(primary), ["email"]).withColumnRenamed("micros", "primary_micros"),
+        sum_months(linked, ["email"]).withColumnRenamed("micros", "secondary_micros"),
+    ]
+    months = (
+        union_all(sides)
+        .repartition("email")
+        .groupBy("email", "work_month")
+        .agg(F.bit_or("days").alias("days"), *(F.first(side, ignorenulls=True).alias(side) for side in BOTH_SIDES))
+        .withColumn("primary_months", F.count("primary_micros").over(Window.partitionBy("email")))
+        .where(F.col("primary_months") > 0)
+        .withColumns({side: F.coalesce(side, no_hours()) for side in BOTH_SIDES})
     )
+    return detail_days(months).select("email", "work_month", "work_date", *BOTH_SIDES, "delta_micros")
 
 
 def is_active() -> Column:
@@ -157,9 +157,5 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
     return differing.select("email", "work_date", *compared_hours(), cause.alias("cause"))
 
 
-def _as_side(months: DataFrame, side: str) -> DataFrame:
-    return months.withColumnsRenamed({"days": f"{side}_days", "micros": f"{side}_micros"})
-
-
 def _so_far(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("email").orderBy("work_date").rowsBetween(Window.unboundedPreceding, 0))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.layout import Layout
 from crosstally.operators import sheet_checks
 from crosstally.operators.normalize import primary_cells, secondary_cells
-from crosstally.operators.sheets import Sheets, for_each_side
+from crosstally.operators.sheets import Sheets, for_each_side, pin_files
 from crosstally.plans.defaults import LAYOUT
 from crosstally.sources.tables import Tables
 
@@ -74,4 +74,4 @@ def implausible_days(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT
 def unit_quality_scorecard(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT) -> DataFrame:
     """Which units send sheets that get rejected or that hold people who cannot be identified."""
     tables = Tables(spark, data_dir, layout)
-    return for_each_side(lambda sheets: sheet_checks.unit_scorecard(sheets, tables.mapping), tables.sides)
+    return for_each_side(lambda sheets: sheet_checks.unit_scorecard(sheets, tables.mapping), pin_files(*tables.sides))

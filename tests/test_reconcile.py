@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import ArithmeticException
 
-from crosstally.operators.accounting import fates_of_hours
+from crosstally.operators.accounting import fates_of_hours, trace_email
 from crosstally.operators.normalize import sum_primary
 from crosstally.operators.person_days import compare_person_days, explain_mismatches, net_by_week, track_balance
 from crosstally.operators.reconcile import detail_rows, reconcile, reconcile_sheets
@@ -77,6 +77,15 @@ def test_each_mismatch_gets_the_first_cause_that_fits(spark):
     assert_same_rows(causes.select("work_date", "cause"), expected)
 
 
+@pytest.mark.parametrize("unused_aliases", [0, 200])
+def test_an_email_is_traced_through_few_or_many_aliases(spark, unused_aliases):
+    lines = example.LINES + [(example.BO, f"Alias {number}", "Atlas") for number in range(unused_aliases)]
+    sheets = inputs(spark, example.PRIMARY, example.SECONDARY, lines)
+    cells = trace_email(*sheets, example.BO).select("file_id", "row_no", "col_no", "cell")
+    assert_same_rows(cells, [(1, 24, 6, "8 H"), (2, 3, 2, "5"), (2, 4, 2, "3"), (2, 4, 3, "2")])
+    assert trace_email(*sheets, "nobody@example.com").isEmpty()
+
+
 def test_each_spelling_of_a_name_meets_the_same_secondary_hours(spark):
     detail = one_day(spark, [["Ana Ito", ANA, "3"], ["A. Ito", ANA, "5"]], [["Ito, Ana", "8"]])
     assert_same_rows(detail_rows(detail), [ana(3, 8), ana(5, 8)])
