@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.hours import as_hours, cell_total, total
 from crosstally.functions.months import worked_days
 from crosstally.functions.text import folded
-from crosstally.operators.joins import flag_known, lookup
+from crosstally.operators.joins import flag_known, lookup, reshuffled
 from crosstally.operators.mapping import MAPPING_FIELDS, email_directory
 from crosstally.operators.months import pack_days, sum_months
 from crosstally.operators.normalize import named, positioned, primary_days, sum_by_alias, sum_primary, with_email
@@ -30,7 +30,7 @@ def directory(primary: PrimarySheets, mapping: DataFrame) -> DataFrame:
 def unmapped_lines(sheets: Sheets, mapping: DataFrame) -> DataFrame:
     """The lines of people whose email or alias is on no mapping line."""
     lines = sheets.lines().where(F.col(sheets.identity).isNotNull() & ~sheets.is_footer())
-    return lookup(lines, mapping.select(sheets.identity).distinct(), sheets.identity, "left_anti")
+    return reshuffled(lookup(lines, mapping.select(sheets.identity).distinct(), sheets.identity, "left_anti"))
 
 
 def unmapped_names(primary: PrimarySheets, mapping: DataFrame) -> DataFrame:

@@ -15,11 +15,10 @@ def lookup(
     """Join ``rows``, in which one key may be very frequent, to a ``table`` of facts about each key.
 
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the partitions of hot
-    keys. It can only split them if both sides come straight from a shuffle, which a table that was just
-    grouped by the key does not. The ``coalesce`` merges nothing, but makes the join shuffle the table itself.
+    keys. To group the result by the same key, pass it through ``reshuffled`` first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = table.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    table = reshuffled(table)
     if not match_nulls:
         return rows.join(table, keys, how)
     theirs = {key: f"looked_up_{key}" for key in keys}
@@ -27,6 +26,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def reshuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join or aggregate shuffle the rows itself, even if they are partitioned by its key already.
+
+    Spark does not split a skewed join that shares its shuffle with an aggregate. The ``coalesce`` merges nothing.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def flag_known(rows: DataFrame, known: DataFrame, key: str, flag: str, match_nulls: bool = False) -> DataFrame:
     """Add the column ``flag``: whether the row's ``key`` occurs in ``known``. No row is repeated."""
     keys = known.select(key).distinct().withColumn(flag, F.lit(True))

@@ -6,15 +6,19 @@ joined like any other table. ``scope`` names further key columns that keep indep
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import null_if_missing
 from crosstally.layout import Layout
+from crosstally.operators.joins import lookup
 from crosstally.operators.ranking import first_value
 
 MAPPING_FIELDS = ("email", "alias", "project")
 
+# Hours repeat per mapping line. An email with more lines than this is joined in several lanes, by several tasks.
+LINES_PER_LANE = 256
+
 
 def clean_mapping(lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines with null for every missing value, as all other operators expect them."""
@@ -49,3 +53,22 @@ def alias_targets(mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def alias_links(mapping: DataFrame) -> DataFrame:
     """The distinct pairs of ``alias`` and ``email``, for comparisons that count each hour once per person."""
     return mapping.where(F.col("alias").isNotNull() & F.col("email").isNotNull()).select("alias", "email").distinct()
+
+
+def lane_count() -> Column:
+    """The number of lanes of an email with that many ``mapping_lines``, which may be null."""
+    return F.ceil(F.coalesce("mapping_lines", F.lit(1)) / LINES_PER_LANE)
+
+
+def with_lanes(mapping: DataFrame, *tables: DataFrame, scope: Sequence[str] = ()) -> list[DataFrame]:
+    """The tables with each email's number of ``lanes``. They are joined only if some email has more than one."""
+    person = [*scope, "email"]
+    crowded = email_directory(mapping, scope).select(*person, lane_count().alias("lanes")).where("lanes > 1")
+    if crowded.isEmpty():
+        return [rows.withColumn("lanes", F.lit(1)) for rows in tables]
+    return [lookup(rows, crowded, person).fillna({"lanes": 1}) for rows in tables]
+
+
+def in_every_lane(rows: DataFrame) -> DataFrame:
+    """Each row once per ``lane`` of its ``lanes``."""
+    return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours
 from crosstally.operators.joins import flag_known, lookup
-from crosstally.operators.mapping import alias_targets
+from crosstally.operators.mapping import alias_targets, in_every_lane, with_lanes
 from crosstally.operators.months import pack_days, sum_months, unpack_days, with_records
 from crosstally.operators.ranking import first_value
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
@@ -80,11 +80,11 @@ def first_names(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def primary_daily_hours(primary: PrimarySheets, mapping: DataFrame) -> DataFrame:
     """Hours per name and day, once for each mapping line of the email. Unmapped people lose their email."""
-    months = pack_days(primary_days(primary), ["email", "full_name"]).withColumnRenamed("email", "sheet_email")
-    lines = mapping.withColumn("sheet_email", F.col("email"))
-    return unpack_days(lookup(months, lines, "sheet_email")).select(
-        "email", "full_name", "work_date", "alias", "project", as_hours("micros").alias("hours")
-    )
+    months, lines = with_lanes(mapping, pack_days(primary_days(primary), ["email", "full_name"]), mapping)
+    lines = lines.withColumns({"mapped_email": F.col("email"), "lane": F.pmod(F.hash("ord"), "lanes")})
+    days = unpack_days(lookup(in_every_lane(months), lines, ["email", "lane"]))
+    hours = as_hours("micros").alias("hours")
+    return days.select(F.col("mapped_email").alias("email"), "full_name", "work_date", "alias", "project", hours)
 
 
 def secondary_daily_hours(secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:

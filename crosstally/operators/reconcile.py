@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from crosstally.functions.hours import as_hours, total
 from crosstally.functions.months import count_differing, days_except, month_total, no_hours, on_days, worked_days
 from crosstally.operators.joins import lookup
-from crosstally.operators.mapping import email_directory, email_projects
+from crosstally.operators.mapping import (
+    LINES_PER_LANE,
+    email_directory,
+    email_projects,
+    in_every_lane,
+    lane_count,
+    with_lanes,
+)
 from crosstally.operators.months import unpack_days, with_records
 from crosstally.operators.normalize import first_names, sum_by_alias, sum_by_project, sum_primary
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
@@ -54,7 +61,7 @@ def pair_months(
 
     A shared email may have millions of names. The outer join therefore runs on one slot per email, project
     and month, and the names come in last, on a key salted by name. A slot is copied only to the salts that
-    its names use, so ordinary people cost nothing extra.
+    its names use, so ordinary people cost nothing extra. Lanes do the same for an email with very many lines.
     """
     person = [*scope, "email"]
     primary = with_records(primary).select(
@@ -75,7 +82,12 @@ def pair_months(
     people = roster.join(email_directory(mapping, scope), person, "left")
     slots = lookup(slots, people, [key for key in roster.columns if key != "full_name"], "inner")
 
-    rows = _deal_to_salts(slots).join(primary, [*person, "work_month", "salt"], "left")
+    (primary,) = with_lanes(mapping, primary, scope=scope)
+    rows = (
+        _deal_to_lanes(_deal_to_salts(slots))
+        .join(in_every_lane(primary), [*person, "work_month", "salt", "lane"], "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
     days = F.coalesce("primary_days", "spare_days")
     secondary_on_days = F.when(
         days_except(F.col("secondary_days"), days) == 0, F.col("secondary_micros")
@@ -160,7 +172,7 @@ def mismatch_kind() -> Column:
 
 
 def _deal_to_salts(slots: DataFrame) -> DataFrame:
-    """Repeat each slot per salt and mapping line, and once with a null salt if it has ``spare_days``.
+    """Repeat each slot per salt, and once with a null salt if it has ``spare_days``.
 
     Those are the secondary days that no primary sum covers.
     """
@@ -168,8 +180,17 @@ def _deal_to_salts(slots: DataFrame) -> DataFrame:
     salts = F.coalesce("salts", F.array())
     salts = F.when(F.col("spare_days") != 0, F.concat(salts, F.array(F.lit(None)))).otherwise(salts)
     copies = F.when(F.col("salt").isNotNull(), F.coalesce("copies", F.lit(1))).otherwise(1)
-    return (
-        slots.withColumn("spare_days", spare_days)
-        .withColumn("salt", F.explode(salts))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    salted = slots.withColumn("spare_days", spare_days).withColumn("salt", F.explode(salts))
+    return salted.withColumn("copies", copies)
+
+
+def _deal_to_lanes(slots: DataFrame) -> DataFrame:
+    """Share each slot's ``copies`` among the lanes of its email."""
+    first_copy = F.col("first_copy")
+    shares = slots.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(LINES_PER_LANE))))
+    return shares.withColumns(
+        {
+            "lane": F.pmod(F.hash("project", first_copy), lane_count()),
+            "copies": F.least(F.col("copies") - first_copy + 1, F.lit(LINES_PER_LANE)),
+        }
     )

@@ -17,12 +17,14 @@ from crosstally.functions.dates import month_of, parse_date
 from crosstally.functions.hours import is_number, parse_micros
 from crosstally.functions.text import is_missing, null_if_missing, trimmed
 from crosstally.layout import Layout
-from crosstally.operators.joins import lookup, union_all
+from crosstally.operators.joins import union_all
 from crosstally.workspace import checkpoint_all
 
 # A long file meets its header in stripes of rows, which go to different tasks.
 STRIPE_ROWS = 4096
 _STRIPES = 8192
+# This many file ids take some tens of megabytes.
+MOST_BROADCAST_IDS = 1_000_000
 
 
 class Sheets(ABC):
@@ -68,8 +70,8 @@ class Sheets(ABC):
         """The day that a trimmed label names, or null."""
 
     @abstractmethod
-    def _spoils_file(self) -> Column:
-        """Whether a body row has a cell for which its file is rejected."""
+    def _checked_rows(self) -> DataFrame:
+        """All rows with ``is_unreadable``. A row may repeat for its faults, and ``opens_row`` marks it once."""
 
     @abstractmethod
     def _judge(self, files: DataFrame) -> DataFrame:
@@ -114,11 +116,6 @@ class Sheets(ABC):
         """These sheets with further columns that are computed once per file and show on every line."""
         return self.with_files(self.files.withColumns(columns))
 
-    def only(self, wanted: DataFrame, id_range: tuple[int | None, int | None]) -> Self:
-        """The sheets whose ``file_id`` is in ``wanted`` and in this range. No cell of the others is parsed."""
-        rows = self.rows.where(F.col("file_id").between(*id_range))
-        return type(self)(lookup(rows, wanted.select("file_id"), "file_id", "left_semi"), self.layout)
-
     def lines(self, include_rejected: bool = False) -> DataFrame:
         """The body rows of accepted files, with their identity columns and the columns of ``files``."""
         files = self.files if include_rejected else self.files.where(F.col("problem").isNull())
@@ -156,11 +153,11 @@ class Sheets(ABC):
     def _gather_files(self) -> DataFrame:
         row_no = F.col("row_no")
         in_body, in_header = row_no >= self.first_body_row, row_no == self.header_row
-        findings = self.rows.select(
+        findings = self._checked_rows().select(
             "file_id",
             F.when(in_header, F.col("cells")).alias("header"),
-            F.when(in_body, row_no).alias("body_row"),
-            F.when(in_body & self._spoils_file(), row_no).alias("bad_row"),
+            F.when(in_body & F.col("opens_row"), row_no).alias("body_row"),
+            F.when(F.col("is_unreadable"), row_no).alias("bad_row"),
         )
         by_file = self._with_dates(findings).groupBy("file_id")
         files = by_file.agg(
@@ -212,9 +209,9 @@ class PrimarySheets(Sheets):
 
     def unreadable_cells(self) -> DataFrame:
         """Every hours cell that rejects its file, also where it has no date or its row no email."""
-        spoilt = self.body.where(self._spoils_file())
-        cells = spoilt.select("*", F.posexplode(self._hours_cells()).alias("index", "cell"))
-        return cells.where(self._is_unreadable(F.col("cell"))).select(
+        faults = self._checked_rows().where("is_unreadable").drop("index")
+        cells = faults.select("*", F.posexplode(self._hours_cells()).alias("index", "other_cell"))
+        return cells.where("cell = other_cell").select(
             "file_id",
             "row_no",
             (F.col("index") + self.layout.first_hours_column).alias("col_no"),
@@ -228,8 +225,13 @@ class PrimarySheets(Sheets):
     def _label_date(self, label: Column) -> Column:
         return parse_date(label, self.layout.date_formats)
 
-    def _spoils_file(self) -> Column:
-        return F.exists(F.array_distinct(self._hours_cells()), self._is_unreadable)
+    def _checked_rows(self) -> DataFrame:
+        # A row has few different texts. Exploding them keeps the test in compiled code, unlike ``exists``.
+        texts = F.when(F.col("row_no") >= self.first_body_row, F.array_distinct(self._hours_cells()))
+        checked = self.rows.select("*", F.posexplode_outer(texts).alias("index", "cell")).withColumns(
+            {"opens_row": F.zeroifnull("index") == 0, "is_unreadable": self._is_unreadable(F.col("cell"))}
+        )
+        return checked.where("opens_row OR is_unreadable")
 
     def _hours_cells(self) -> Column:
         return cells_from("cells", self.layout.first_hours_column)
@@ -272,8 +274,8 @@ class SecondarySheets(Sheets):
     def _label_date(self, label: Column) -> Column:
         return parse_date(label, self.layout.date_formats, self.layout.year)
 
-    def _spoils_file(self) -> Column:
-        return F.lit(False)
+    def _checked_rows(self) -> DataFrame:
+        return self.rows.withColumns({"opens_row": F.lit(True), "is_unreadable": F.lit(False)})
 
     def _judge(self, files: DataFrame) -> DataFrame:
         column = F.zeroifnull(F.array_position("header", self.layout.alias_header)).cast("int")
@@ -293,10 +295,20 @@ def pin_files(*sides: Sheets) -> list[Sheets]:
 def only_files(wanted: DataFrame, *sides: Sheets) -> list[Sheets]:
     """Each side's sheets whose ``file_id`` is in ``wanted``.
 
-    The range of the ids is pushed down to the scan, so a batch of recent files skips the older row groups.
+    The range of the ids is pushed down to the scan, so a batch of recent files skips the older row groups. A
+    small batch is also broadcast, to drop the other rows unparsed. Else they drop out as they meet their header.
     """
-    id_range = wanted.agg(F.min("file_id"), F.max("file_id")).first()
-    return [sheets.only(wanted, id_range) for sheets in sides]
+    ids = wanted.select("file_id")
+    lowest, highest, count = ids.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
+
+    def narrowed(sheets: Sheets) -> Sheets:
+        rows = sheets.rows.where(F.col("file_id").between(lowest, highest))
+        if count <= MOST_BROADCAST_IDS:
+            return type(sheets)(rows.join(F.broadcast(ids), "file_id", "left_semi"), sheets.layout)
+        in_range = type(sheets)(rows, sheets.layout)
+        return in_range.with_files(in_range.files.join(ids, "file_id", "left_semi"))
+
+    return [narrowed(sheets) for sheets in sides]
 
 
 def for_each_side(operator: Callable[[Sheets], DataFrame], sides: Iterable[Sheets]) -> DataFrame:

@@ -3,6 +3,7 @@
 Spark orders the rows and renders each as XML. Python only zips one workbook's rows with the fixed parts.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
@@ -10,6 +11,7 @@ from operator import attrgetter
 from string import ascii_uppercase
 
 import pandas as pd
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
@@ -24,6 +26,8 @@ from crosstally.sinks import xlsx
 from crosstally.sinks.store import Store
 from crosstally.sinks.xlsx import COMPARISON_TAB, ROW_NUMBER, SUMMARY_TAB, Style, pack_workbook
 
+log = logging.getLogger(__name__)
+
 # A tab has 2^20 rows, of which the header takes one.
 ROWS_PER_TAB = 2**20 - 1
 SYSTEMS = ("Primary", "Secondary")
@@ -91,9 +95,15 @@ def workbook_folder(store: Store) -> str:
 def save_workbooks(store: Store) -> None:
     """Have the executors write the stored table ``workbooks`` as files.
 
-    A file gets its name only when it is complete, so a lost executor leaves no half workbook.
+    A file gets its name only when it is complete, so a lost executor leaves no half workbook. Spark cannot write
+    such files itself. On a file system that Arrow cannot reach either, the workbooks stay in the table only.
     """
-    folder = workbook_folder(store)
+    folder = workbook_folder(store).replace("s3a://", "s3://", 1)
+    try:
+        FileSystem.from_uri(folder)
+    except (ArrowException, OSError) as error:
+        log.warning("No .xlsx files were written; read the table workbooks in %s instead: %s", store.folder, error)
+        return
 
     def save(rows: Iterable[Row]) -> None:
         files, root = FileSystem.from_uri(folder)

@@ -179,6 +179,14 @@ def test_workbooks_are_well_formed_highlight_differences_and_continue_in_volumes
     assert plain.tab(volumes[0].workbook)[1][5:7] == ["R&D Hours", "Agency Hours"]
 
 
+def test_a_valid_request_without_any_day_gets_a_workbook_with_headers_only(spark, tmp_path):
+    undated = build.primary_sheet(1, ["Total"], [["Di Wu", example.DI, "8"]])
+    requests = build.table(spark, "request_files", [build.request(3, undated, example.SECONDARY, example.LINES)])
+    (delivered,) = request_jobs.deliver_workbooks(requests, LAYOUT, tmp_path).read("workbooks").collect()
+    assert delivered[:4] == (3, 1, 0, 0)
+    assert list(plain.tab(next(tmp_path.glob("xlsx/*/request-3.xlsx")).read_bytes())) == [1]
+
+
 def test_mapping_files_merge_the_same_in_any_order_and_twice(spark, folder, sent, tmp_path):
     def pairs_by_email(lines):
         pairs = defaultdict(dict)

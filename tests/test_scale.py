@@ -5,6 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally.operators import sheets
+from crosstally.operators.mapping import LINES_PER_LANE
+from crosstally.operators.normalize import primary_daily_hours
 from crosstally.operators.ranking import number_rows
 from crosstally.operators.reconcile import detail_rows, reconcile_sheets
 from crosstally.operators.sheets import STRIPE_ROWS, SecondarySheets, only_files
@@ -12,7 +15,9 @@ from crosstally.operators.summary import summarize
 from crosstally.plans.catalog import named_queries
 from crosstally.sources.tables import Tables
 from crosstally.workspace import shared_folder
-from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet
+from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet, write_tables
+from tests.support.compare import assert_same_rows
+from tests.support.example import ANA, BO, DI
 
 SUBJECTS = ("crosstally.plans.analysis.queries", "crosstally.plans.sheets.queries")
 QUERIES = {name: query for name, query in named_queries().items() if query.__module__ in SUBJECTS}
@@ -44,10 +49,17 @@ def test_no_cross_join_python_single_task_or_unmeasured_broadcast(spark, data_ro
         assert operator not in plan
 
 
-def test_a_batch_of_files_is_pushed_down_to_the_scan(spark, data_root, whole_plan):
-    tables = Tables(spark, data_root / "sf0.001", LAYOUT)
-    (primary,) = only_files(spark.range(7, 10).toDF("file_id"), tables.primary)
-    assert "GreaterThanOrEqual(file_id,7), LessThanOrEqual(file_id,9)" in whole_plan(primary.files)
+@pytest.mark.parametrize("most_broadcast_ids", [2, 3])
+def test_a_batch_of_files_narrows_the_scan(spark, tmp_path, whole_plan, monkeypatch, most_broadcast_ids):
+    monkeypatch.setattr(sheets, "MOST_BROADCAST_IDS", most_broadcast_ids)
+    rows = [row for file_id in range(20) for row in primary_sheet(file_id, ["2024-03-01"], [["Ana Ito", ANA, "8"]])]
+    tables = Tables(spark, write_tables(tmp_path, primary_rows=rows), LAYOUT)
+    (primary,) = only_files(spark.range(5, 10, 2).toDF("file_id"), tables.primary)
+    assert_same_rows(primary.lines().select("file_id"), [(5,), (7,), (9,)])
+
+    plan = whole_plan(primary.lines())
+    assert "GreaterThanOrEqual(file_id,5), LessThanOrEqual(file_id,9)" in plan
+    assert ("Broadcast" in plan) == (most_broadcast_ids == 3)
 
 
 def test_the_names_under_one_email_are_shared_among_tasks(spark, many_partitions):
@@ -60,6 +72,24 @@ def test_the_names_under_one_email_are_shared_among_tasks(spark, many_partitions
     assert summarize(detail).first().total_secondary == (2 * len(workers)) ** 2 * 400_000
 
 
+def test_the_copies_of_one_mapping_line_are_shared_among_tasks(spark, many_partitions):
+    copies = 80 * LINES_PER_LANE + 7
+    people = [["Ana Ito", ANA, "8"], ["Bo Ray", BO, "7"], ["Di Wu", DI, "6"]]
+    secondary = secondary_sheet(2, ["Name", "01-Mar", "02-Mar"], [["Ito, Ana", "1", "2"]])
+    lines = [(ANA, "Ito, Ana", "Atlas")] * copies + [(ANA, None, None), (BO, "Ray, Bo", "Atlas")]
+    primary, secondary, mapping = inputs(spark, primary_sheet(1, ["2024-03-01"], people), secondary, lines)
+    others = [(ANA, None, 8, 1), (BO, "Atlas", 7, 1), (None, None, 6, 1)]
+
+    daily = primary_daily_hours(primary, mapping)
+    assert_same_rows(daily.groupBy("email", "project", "hours").count(), [(ANA, "Atlas", 8, copies), *others])
+    assert largest_share(daily) < 0.3
+
+    detail = detail_rows(reconcile_sheets(primary, secondary, mapping))
+    expected = [(ANA, "Atlas", 8 - copies, copies), (ANA, "Atlas", -2 * copies, 1), *others]
+    assert_same_rows(detail.groupBy("email", "project", "delta").count(), expected)
+    assert largest_share(detail) < 0.3
+
+
 def test_the_rows_of_one_long_file_are_shared_among_tasks(spark, many_partitions):
     cells = F.when(F.col("id") == 1, F.lit(["Name", "01-Mar"])).otherwise(F.lit(["Ito, Ana", "8"]))
     rows = spark.range(1, 64 * STRIPE_ROWS).withColumns({"file_id": F.sign("id").cast("bigint"), "cells": cells})
