@@ -16,6 +16,14 @@ from crosstally.session import build_session
 from crosstally.sinks.workbooks import SYSTEMS, workbook_folder
 from crosstally.validation import InputError
 
+_OPTION_HELP = {
+    "output": "where to store the tables; by default a new folder in spark.checkpoint.dir",
+    "every": 'keep running at this interval, such as "1 minute"',
+    "strict": "fail on an unreadable hours cell",
+    "loose": "read the loose files in data_dir instead of its table of requests",
+    "redo": "replace the months in the range even if they are finished",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A faulty input ends it with a message that names the input."""
@@ -39,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     compare = commands.add_parser("compare", parents=[common], help=_summary_of(compare_files))
     for name in ("primary", "secondary", "mapping", "output"):
         compare.add_argument(name)
-    compare.add_argument("--strict", action="store_true", help="fail on an unreadable hours cell")
+    compare.add_argument("--strict", action="store_true", help=_OPTION_HELP["strict"])
     compare.add_argument(
         "--systems", nargs=2, default=SYSTEMS, metavar="NAME", help="what the workbook calls the sides"
     )
@@ -50,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder, as Parquet")
         for parameter, default in _own_parameters(query).items():
-            command.add_argument(f"--{parameter.replace('_', '-')}", default=default, **_option_for(default))
+            text = _OPTION_HELP.get(parameter, "default: %(default)s")
+            command.add_argument(f"--{parameter.replace('_', '-')}", default=default, help=text, **_option_for(default))
         command.set_defaults(run=_run_query, query=query)
     return parser
 

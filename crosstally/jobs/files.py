@@ -1,14 +1,15 @@
 """The whole comparison for loose files, from three paths to the report's tables and workbook."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.jobs.report import publish, reconcile_checked, report_tables
 from crosstally.layout import Layout
-from crosstally.operators.sheets import PrimarySheets, SecondarySheets
+from crosstally.operators.sheets import PrimarySheets, SecondarySheets, for_each_side
 from crosstally.sinks.store import Store
 from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
-from crosstally.sources.folders import read_mapping, read_sheet_rows
+from crosstally.sources.folders import read_files, read_mapping, read_sheet_rows
+from crosstally.validation import InputError
 from crosstally.workspace import checkpoint
 
 
@@ -22,11 +23,20 @@ def compare_files(
     strict: bool = False,
     systems: tuple[str, str] = SYSTEMS,
 ) -> Store:
-    """Compare .xlsx or .csv sheets through a mapping CSV. Each path is a file or a folder of files."""
-    mapping = read_mapping(spark, mapping_path, layout)
-    primary = PrimarySheets(read_sheet_rows(spark, primary_path), layout)
-    secondary = SecondarySheets(read_sheet_rows(spark, secondary_path), layout)
-    detail, quarantine = reconcile_checked(primary, secondary, mapping, strict)
+    """Compare .xlsx or .csv sheets through a mapping CSV. Each path is a file or a folder of files.
+
+    Rejected sheets are quarantined with their ``path``. If that leaves a side without any, the run fails.
+    """
+    mapping = read_mapping(read_files(spark, mapping_path), layout)
+    files = {"primary": read_files(spark, primary_path), "secondary": read_files(spark, secondary_path)}
+    primary = PrimarySheets(read_sheet_rows(files["primary"]), layout)
+    secondary = SecondarySheets(read_sheet_rows(files["secondary"]), layout)
+    detail, rejected = reconcile_checked(primary, secondary, mapping, strict)
+
+    paths = for_each_side(lambda sheets: files[sheets.side].select("file_id", "path"), (primary, secondary))
+    quarantine = paths.join(rejected, ["side", "file_id"])
+    for side, own in files.items():
+        _require_an_accepted_file(own, quarantine.where(F.col("side") == side))
     detail = checkpoint(detail)
 
     volumes = workbooks_for(spark.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems).drop("id")
@@ -34,3 +44,10 @@ def compare_files(
     store = publish(output, **report_tables(detail), workbooks=workbooks, quarantine=quarantine)
     save_workbooks(store)
     return store
+
+
+def _require_an_accepted_file(files: DataFrame, rejected: DataFrame) -> None:
+    first = rejected.orderBy("file_id").first()
+    if first is not None and files.join(rejected, "file_id", "left_anti").isEmpty():
+        row = "" if first.bad_row is None else f" in row {first.bad_row}"
+        raise InputError(f"No {first.side} sheet is accepted. {first.path} has {first.reason}{row}.")

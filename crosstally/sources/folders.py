@@ -33,18 +33,16 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     )
 
 
-def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the .xlsx and .csv sheets at ``path``. Fails, naming the file, if one cannot be decoded."""
-    files = read_files(spark, path)
+def read_sheet_rows(files: DataFrame) -> DataFrame:
+    """The rows of .xlsx and .csv sheets. Fails, naming the file, if one cannot be decoded."""
     is_csv = F.lower("path").endswith(".csv")
     decoded = checkpoint(decode_workbooks(files.where(~is_csv)))
     _refuse(undecodable_files(decoded), files)
     return decoded_rows(decoded).unionByName(checkpoint(csv_rows(files.where(is_csv))))
 
 
-def read_mapping(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The CSV files at ``path`` as one mapping, in order of path. Fails, naming the file, if one is unusable."""
-    files = read_files(spark, path)
+def read_mapping(files: DataFrame, layout: Layout) -> DataFrame:
+    """CSV files as one mapping, in order of path. Fails, naming the file, if one is unusable."""
     _refuse(unusable_mapping_files(files, layout), files)
     position = F.shiftleft("file_id", _LINE_BITS) + F.col("ord")
     return checkpoint(mapping_lines(files, layout).withColumn("ord", position).drop("file_id"))

@@ -129,10 +129,12 @@ def test_a_folder_of_mapping_files(spark, tmp_path):
 
 def test_loose_files_are_compared_from_the_command_line(spark, tmp_path, capsys):
     output = tmp_path / "out put"
+    write_files(tmp_path, {"secondary/c.csv": "Worker,01-Mar\nx,8"})
     cli.main(["compare", *example_files(tmp_path), str(output), "--year", "2024"])
     assert "difference_series" in capsys.readouterr().out
     assert_same_rows(Store(spark, output).read("detail"), example.DETAIL)
     assert_same_rows(Store(spark, output).read("summary"), example.SUMMARY)
+    assert quarantined(spark, output) == {"c.csv": "no_name_column"}
     (saved,) = output.glob("xlsx/*/comparison_report.xlsx")
     assert len(plain.tab(saved.read_bytes())) == 1 + len(example.DETAIL)
 
@@ -143,6 +145,9 @@ def test_faulty_loose_files_are_named(spark, tmp_path):
         compare_files(spark, primary, secondary, tmp_path / "nowhere", LAYOUT, tmp_path / "out")
     with pytest.raises(InputError, match="a.csv cannot be used: no_email_column"):
         compare_files(spark, primary, secondary, f"{secondary}/a.csv", LAYOUT, tmp_path / "out")
+    write_files(tmp_path, {"primary.xlsx": build.workbook_of(build.primary_sheet(1, [], [["Ana Ito", None, "PTO"]]))})
+    with pytest.raises(InputError, match="No primary sheet is accepted. .*primary.xlsx has bad_hours in row 22"):
+        compare_files(spark, primary, secondary, mapping, LAYOUT, tmp_path / "out")
     write_files(tmp_path, {"primary.xlsx": "no workbook"})
     with pytest.raises(SystemExit, match="primary.xlsx cannot be used"):
         cli.main(["compare", primary, secondary, mapping, str(tmp_path / "out")])
