@@ -71,4 +71,4 @@ def with_lanes(mapping: DataFrame, *tables: DataFrame, scope: Sequence[str] = ()
 
 def in_every_lane(rows: DataFrame) -> DataFrame:
     """Each row once per ``lane`` of its ``lanes``."""
-    return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).drop("lanes")
+    return rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))

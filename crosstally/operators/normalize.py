@@ -82,7 +82,9 @@ def primary_daily_hours(primary: PrimarySheets, mapping: DataFrame) -> DataFrame
     """Hours per name and day, once for each mapping line of the email. Unmapped people lose their email."""
     months, lines = with_lanes(mapping, pack_days(primary_days(primary), ["email", "full_name"]), mapping)
     lines = lines.withColumns({"mapped_email": F.col("email"), "lane": F.pmod(F.hash("ord"), "lanes")})
-    days = unpack_days(lookup(in_every_lane(months), lines, ["email", "lane"]))
+    matched = lookup(in_every_lane(months), lines.drop("lanes"), ["email", "lane"])
+    # An email with several lanes is mapped, even if no line falls into one of them.
+    days = unpack_days(matched.where("mapped_email IS NOT NULL OR lanes = 1"))
     hours = as_hours("micros").alias("hours")
     return days.select(F.col("mapped_email").alias("email"), "full_name", "work_date", "alias", "project", hours)
 

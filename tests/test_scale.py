@@ -16,7 +16,7 @@ from crosstally.plans.catalog import named_queries
 from crosstally.sources.tables import Tables
 from crosstally.workspace import shared_folder
 from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet, write_tables
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, BO, DI
 
 SUBJECTS = ("crosstally.plans.analysis.queries", "crosstally.plans.sheets.queries")
@@ -90,6 +90,14 @@ def test_the_copies_of_one_mapping_line_are_shared_among_tasks(spark, many_parti
     assert largest_share(detail) < 0.3
 
 
+@pytest.mark.parametrize("name", ["normalize_primary", "reconcile_detail"])
+def test_results_do_not_depend_on_the_size_of_lanes_and_stripes(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("crosstally.operators.mapping.LINES_PER_LANE", 1)
+    monkeypatch.setattr("crosstally.operators.reconcile.LINES_PER_LANE", 1)
+    monkeypatch.setattr(sheets, "STRIPE_ROWS", 3)
+    assert_matches_sql(named_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_the_rows_of_one_long_file_are_shared_among_tasks(spark, many_partitions):
     cells = F.when(F.col("id") == 1, F.lit(["Name", "01-Mar"])).otherwise(F.lit(["Ito, Ana", "8"]))
     rows = spark.range(1, 64 * STRIPE_ROWS).withColumns({"file_id": F.sign("id").cast("bigint"), "cells": cells})
