@@ -56,12 +56,13 @@ def pair_months(
 
     * A primary sum appears once per mapping line of its email, beside the secondary sum of that project.
     * Secondary days that the email's primary sums lack appear once, with 0 primary hours.
-    * Everyone takes their ``full_name`` from ``roster``, by its other columns. People off it are dropped.
+    * ``roster`` gives the ``full_name`` per email, or per email and month. People who are not on it are dropped.
     * People without a mapping line keep their name as written. Their email shows only in ``sheet_email``.
 
     A shared email may have millions of names. The outer join therefore runs on one slot per email, project
     and month, and the names come in last, on a key salted by name. A slot is copied only to the salts that
-    its names use, so ordinary people cost nothing extra. Lanes do the same for an email with very many lines.
+    its names use, so ordinary people cost nothing extra. Conversely, the slots of an email with very many
+    mapping lines are dealt to lanes, and its primary sums are copied to each.
     """
     person = [*scope, "email"]
     primary = with_records(primary).select(
