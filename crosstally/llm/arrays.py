@@ -1,7 +1,5 @@
 """Arrow columns as flat NumPy arrays, and arithmetic on the ranges into which ``bounds`` cut such an array."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -104,16 +102,26 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def matrix_column(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one list."""
+    return list_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def slices(texts: Column, size: int = SLICE_BYTES) -> Iterator[slice]:
+def slices_from(opens: np.ndarray) -> list[slice]:
+    """The runs of elements that start at each marked one."""
+    starts = np.flatnonzero(opens).tolist()
+    return list(map(slice, starts, [*starts[1:], len(opens)]))
+
+
+def slices(texts: Column, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of rows with about ``size`` bytes, so that a task's memory does not follow its batch."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(changes(ends // size)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return slices_from(changes(ends // size))
 
 
 def _whole(column: Column) -> pa.Array:

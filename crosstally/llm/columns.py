@@ -1,10 +1,14 @@
 """Adding results to a table whose other columns may have any names."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from crosstally.llm.arrays import slices
 
 
 def named(name: str) -> Column:
@@ -17,6 +21,17 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def text_function(function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
+    """A function of Arrow arrays as a function of columns. It gets the first, a text, a few megabytes at a time."""
+
+    def in_slices(*columns):
+        parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0])]
+        return pa.concat_arrays([pa.array([], result), *parts])
+
+    # The mark keeps the optimiser from running the function a second time for a filter on its result.
+    return F.arrow_udf(in_slices, from_arrow_type(result)).asNondeterministic()
+
+
 def unused_name() -> str:
     """A name for a temporary column."""
     return f"result_{uuid.uuid4().hex}"
