@@ -1,15 +1,35 @@
-"""The corpus operators applied to the tables of a data folder, each giving a compact row per input row."""
+"""The corpus operators applied to the tables of a data folder, with digests in place of their bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.llm import quality
+from crosstally.llm.decontamination import find_contamination
+from crosstally.llm.histogram_packing import pack_pieces
+from crosstally.llm.html_extraction import extract_text, infer_wrappers
 from crosstally.llm.jaccard_join import similar_groups
+from crosstally.llm.language_id import fit_language_model, identify_languages
+from crosstally.llm.neighbours import nearest_neighbours
+from crosstally.llm.rule_ensemble import RuleEnsemble
 from crosstally.llm.substring_dedup import find_repeats
+from crosstally.llm.token_shards import read_segments, write_token_shards
+from crosstally.llm.tokens import Vocabulary, token_pieces
+from crosstally.llm.warc import read_records, write_archives
+from crosstally.workspace import fresh_folder
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that is stored as ``<name>.parquet`` in the data folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+# What ``warc_round_trip`` returns, in DuckDB's SQL.
+WARC_RECORDS_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+targets AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM targets
+"""
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +43,92 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten words of a benchmark item, or in the whole of a shorter item."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark, min_words=10, min_coverage=1).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen a held-out third of them."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
+    model = fit_language_model(documents.where("NOT held_out"))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read every record back through the index, and describe what was read."""
+    index = write_archives(read_table(spark, data_dir, "pages"), fresh_folder(spark, "warc"), min_revisit_bytes=1000)
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in as few sequences of 2048 tokens as best fit finds."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10).drop("leaf")
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their four-word shingles are at least 85% the same."""
     return similar_groups(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_text(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a model that has not seen the labels of a held-out fifth of them."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_id_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as packed token shards, read those back, and give each piece's place and checksum."""
+    documents = read_table(spark, data_dir, "documents")
+    return _with_checksums(read_segments(write_token_shards(documents, word_vocabulary(), fresh_folder(spark, "tokens"))))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table that is stored as ``<name>.parquet`` in the data folder."""
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+
+
+def word_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The word-level BPE vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Vocabulary(path, end_id=0, drops_white_space=True)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rules learned from the data folder's labels, without the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return quality.fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """The documents' token pieces with their sequence and offset. A checksum travels in place of the ids."""
+    return pack_pieces(_with_checksums(token_pieces(documents, word_vocabulary())))
+
+
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
