@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     compare.add_argument(
         "--systems", nargs=2, default=SYSTEMS, metavar="NAME", help="what the workbook calls the sides"
     )
+    compare.add_argument("--no-workbook", dest="workbook", action="store_false", help="store only the tables")
     compare.set_defaults(run=_compare)
 
     for name, query in named_queries().items():
@@ -66,13 +67,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = (options.primary, options.secondary, options.mapping)
-    layout = Layout(year=options.year)
-    store = compare_files(spark, *paths, layout, options.output, options.strict, tuple(options.systems))
+    layout, systems = Layout(year=options.year), tuple(options.systems)
+    store = compare_files(spark, *paths, layout, options.output, options.strict, systems, options.workbook)
     manifest(store).orderBy("report_table", "section").show(truncate=False)
     if rejected := store.read("quarantine").count():
         print(f"Rejected files: {rejected}")
         store.read("quarantine").show(truncate=False)
-    print(f"Workbook: {workbook_folder(store)}")
+    if options.workbook:
+        print(f"Workbook: {workbook_folder(store)}")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -4,8 +4,7 @@ Hours have six decimal places. Holding them as integers makes sums and compariso
 matches 0.3 whatever the order of the rows, at a fraction of the cost of decimal arithmetic. Columns in this
 unit have ``micros`` in their name, and become doubles only in results.
 
-One person's day is added up in 64 bits. Longer sums go through ``total`` or ``cell_total``, since an alias that
-many workers share can pass that size.
+A single recorded number fits in 64 bits, but ten of them may not. Every sum is therefore a ``TOTAL_TYPE``.
 """
 
 import re
@@ -17,6 +16,9 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 1_000_000
 TOTAL_TYPE = "decimal(38,0)"
 
+# Recorded micro-hours have up to 18 digits. Their upper and lower nine are added up apart, each in 64 bits.
+UPPER_UNIT = 10**9
+
 _HOURS_PER_MICRO = Decimal("0.000001")
 _LARGEST_EXACT_DOUBLE = 2**53
 _NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
@@ -51,13 +53,14 @@ def total(micros: Column | str) -> Column:
 
 
 def cell_total(micros: Column | str) -> Column:
-    """Aggregate: a faster ``total`` for hours as they were recorded, which is null without values.
+    """Aggregate: a ``total`` of hours as they were recorded, without decimal arithmetic per row. Null without values."""
+    upper, lower = map(F.sum, halves(micros))
+    return upper.cast(TOTAL_TYPE) * UPPER_UNIT + lower
 
-    Whole hours and the rest are added up apart, so that no row needs decimal arithmetic. It holds 9 * 10^18 hours.
-    """
-    micros = _column(micros)
-    whole_hours = F.sum(_quotient(micros, MICROS_PER_HOUR)).cast(TOTAL_TYPE)
-    return whole_hours * MICROS_PER_HOUR + F.sum(micros % MICROS_PER_HOUR)
+
+def halves(micros: Column | str) -> tuple[Column, Column]:
+    """Recorded micro-hours as a number of ``UPPER_UNIT`` and the rest."""
+    return _quotient(_column(micros), UPPER_UNIT), _column(micros) % UPPER_UNIT
 
 
 def as_hours(micros: Column | str) -> Column:

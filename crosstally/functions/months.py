@@ -35,10 +35,8 @@ def worked_days(micros: str) -> Column:
 
 
 def month_total(micros: str) -> Column:
-    """The sum of an array as a decimal. The slow decimal addition runs only if the sum does not fit in 64 bits."""
-    narrow = f"aggregate({micros}, {micros}[0] * 0, (so_far, value) -> try_add(so_far, value))"
-    wide = f"aggregate({micros}, CAST(0 AS {TOTAL_TYPE}), (so_far, value) -> so_far + value)"
-    return F.expr(f"coalesce({narrow}, {wide})")
+    """The sum of an array."""
+    return F.expr(f"aggregate({micros}, CAST(0 AS {TOTAL_TYPE}), (so_far, value) -> so_far + value)")
 
 
 def count_differing(micros: str, others: str) -> Column:
@@ -54,7 +52,7 @@ def on_days(micros: Column, days: Column) -> Column:
 
 def no_hours() -> Column:
     """An array with 0 on every day."""
-    return F.expr(f"array_repeat(0L, {DAYS})")
+    return F.expr(f"array_repeat(CAST(0 AS {TOTAL_TYPE}), {DAYS})")
 
 
 def day_labels(days: Column) -> Column:

@@ -9,6 +9,7 @@ from crosstally.operators.sheets import PrimarySheets, SecondarySheets, for_each
 from crosstally.sinks.store import Store
 from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
 from crosstally.sources.folders import read_files, read_mapping, read_sheet_rows
+from crosstally.sources.wide_tables import wide_table_rows
 from crosstally.validation import InputError
 from crosstally.workspace import checkpoint
 
@@ -22,30 +23,44 @@ def compare_files(
     output: str,
     strict: bool = False,
     systems: tuple[str, str] = SYSTEMS,
+    workbook: bool = True,
 ) -> Store:
     """Compare .xlsx or .csv sheets through a mapping CSV. Each path is a file or a folder of files.
 
-    Rejected sheets are quarantined with their ``path``. If that leaves a side without any, the run fails.
+    A secondary path that ends in ``.parquet`` is a table with a column per day. Rejected sheets are quarantined with
+    their ``path``. If that leaves a side without any, the run fails. The ``workbook`` is written by one task, so leave
+    it out for a report of many millions of rows.
     """
     mapping = read_mapping(read_files(spark, mapping_path), layout)
-    files = {"primary": read_files(spark, primary_path), "secondary": read_files(spark, secondary_path)}
-    primary = PrimarySheets(read_sheet_rows(files["primary"]), layout)
-    secondary = SecondarySheets(read_sheet_rows(files["secondary"]), layout)
-    detail, rejected = reconcile_checked(primary, secondary, mapping, strict)
-
-    paths = for_each_side(lambda sheets: files[sheets.side].select("file_id", "path"), (primary, secondary))
-    quarantine = paths.join(rejected, ["side", "file_id"])
-    for side, own in files.items():
+    primary_files = read_files(spark, primary_path)
+    secondary_paths, secondary_rows = _read_secondary(spark, str(secondary_path))
+    paths = {"primary": primary_files.paths, "secondary": secondary_paths}
+    sides = PrimarySheets(read_sheet_rows(primary_files), layout), SecondarySheets(secondary_rows, layout)
+    detail, rejected = reconcile_checked(*sides, mapping, strict)
+
+    quarantine = for_each_side(lambda sheets: paths[sheets.side], sides).join(rejected, ["side", "file_id"])
+    for side, own in paths.items():
         _require_an_accepted_file(own, quarantine.where(F.col("side") == side))
     detail = checkpoint(detail)
+    if not workbook:
+        return publish(output, **report_tables(detail), quarantine=quarantine)
 
-    volumes = workbooks_for(spark.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems).drop("id")
-    workbooks = with_file_names(volumes, F.lit("comparison_report"))
+    whole = workbooks_for(spark.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems).drop("id")
+    workbooks = with_file_names(whole, F.lit("comparison_report"))
     store = publish(output, **report_tables(detail), workbooks=workbooks, quarantine=quarantine)
     save_workbooks(store)
     return store
 
 
+def _read_secondary(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The paths of the secondary sheets, and their rows."""
+    if path.rstrip("/").endswith(".parquet"):
+        paths = spark.range(1, 2).select(F.col("id").alias("file_id"), F.lit(path).alias("path"))
+        return paths, wide_table_rows(spark.read.parquet(path), file_id=1)
+    files = read_files(spark, path)
+    return files.paths, read_sheet_rows(files)
+
+
 def _require_an_accepted_file(files: DataFrame, rejected: DataFrame) -> None:
     first = rejected.orderBy("file_id").first()
     if first is not None and files.join(rejected, "file_id", "left_anti").isEmpty():

@@ -1,7 +1,7 @@
 """Land raw files as tables.
 
-``files`` has ``file_id``, ``path`` and ``content``. Get it from a folder with ``sources.folders.read_files``, or
-from the table of requests with ``sources.requests.files_of``. Unusable files are named in ``quarantine``.
+Get ``files`` from a folder with ``sources.folders.read_files``, or from the table of requests with
+``sources.requests.sent_files``. Unusable files are named in ``quarantine``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,35 +11,38 @@ from crosstally.functions.hours import as_hours
 from crosstally.layout import Layout
 from crosstally.operators.sheets import SecondarySheets
 from crosstally.sinks.store import Store, replace
-from crosstally.sources.csv_files import csv_rows, mapping_lines, unusable_mapping_files, unusable_sheet_files
+from crosstally.sources import csv_files
+from crosstally.sources.folders import Files
 from crosstally.sources.workbooks import decode_workbooks, decoded_rows, undecodable_files
 from crosstally.workspace import checkpoint
 
 
-def land_workbooks(files: DataFrame, output: str) -> Store:
+def land_workbooks(files: Files, output: str) -> Store:
     """Store the first tabs of .xlsx workbooks as ``sheet_rows``, with their true row and column positions."""
-    decoded = checkpoint(decode_workbooks(files))
+    decoded = checkpoint(decode_workbooks(files.contents))
     return _land(files, output, "sheet_rows", decoded_rows(decoded), undecodable_files(decoded))
 
 
-def land_wide_csv(files: DataFrame, layout: Layout, output: str) -> Store:
+def land_wide_csv(files: Files, layout: Layout, output: str) -> Store:
     """Store person-by-date CSV sheets, whatever their headers, as one long table of ``hours``."""
-    sheets = SecondarySheets(checkpoint(csv_rows(files)), layout)
+    sheets = SecondarySheets(checkpoint(csv_files.csv_rows(files.contents)), layout)
     numbers = sheets.dated_cells(sheets.lines()).where(F.col("micros").isNotNull())
     record_no = F.col("row_no") - sheets.header_row
     hours = numbers.select(
         "file_id", record_no.alias("record_no"), "col_no", "alias", "work_date", as_hours("micros").alias("hours")
     )
-    return _land(files, output, "hours", hours, unusable_sheet_files(files, layout))
+    return _land(files, output, "hours", hours, csv_files.unusable_sheet_files(files.contents, sheets))
 
 
-def land_mapping_files(files: DataFrame, layout: Layout, output: str) -> Store:
+def land_mapping_files(files: Files, layout: Layout, output: str) -> Store:
     """Store mapping CSV files, whatever their headers, as one table of ``mapping_lines``."""
-    return _land(files, output, "mapping_lines", mapping_lines(files, layout), unusable_mapping_files(files, layout))
+    parsed = checkpoint(csv_files.parse_mappings(files.contents, layout))
+    lines, unusable = csv_files.mapping_lines(parsed), csv_files.unusable_mapping_files(parsed)
+    return _land(files, output, "mapping_lines", lines, unusable)
 
 
-def _land(files: DataFrame, output: str, table: str, rows: DataFrame, unusable: DataFrame) -> Store:
-    store = Store(files.sparkSession, output)
-    quarantine = files.select("file_id", "path").join(unusable, "file_id")
-    store.commit(**{table: replace(rows)}, quarantine=replace(quarantine))
+def _land(files: Files, output: str, table: str, rows: DataFrame, unusable: DataFrame) -> Store:
+    store = Store(rows.sparkSession, output)
+    quarantine = files.paths.join(files.identified(unusable), "file_id")
+    store.commit(**{table: replace(files.identified(rows))}, quarantine=replace(quarantine))
     return store

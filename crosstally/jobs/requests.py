@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions.dates import utc_date
 from crosstally.jobs.report import report_tables
 from crosstally.layout import Layout
 from crosstally.operators.reconcile import detail_rows
-from crosstally.sinks.store import Store, append, replace
+from crosstally.sinks.store import Partitioning, Store, append, by_week, replace
 from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
 from crosstally.sources.requests import PER_REQUEST, compare
 from crosstally.workspace import fresh_folder
@@ -34,21 +35,24 @@ def answer_requests(
 
 
 def unanswered(requests: DataFrame, store: Store) -> DataFrame:
-    """The requests that have no stored status."""
-    return store.unseen("status", requests, PER_REQUEST)
+    """The requests that have no stored status. Only the statuses of their weeks of receipt are read."""
+    if "status" not in store:
+        return requests
+    return store.unseen("status", requests, PER_REQUEST, _by_receipt().values_in(requests))
 
 
 def answer_batch(requests: DataFrame, layout: Layout, store: Store) -> None:
     """Add the requests' ``status``, the four report tables and the ``quarantine`` to the store, in one commit."""
     compared = compare(requests, layout)
     tables = report_tables(compared.detail, PER_REQUEST)
-    tables["detail"] = detail_rows(compared.detail.orderBy("request_id", "sheet_email", "work_month"), PER_REQUEST)
-    tables |= {"status": compared.status, "quarantine": compared.rejected}
-    store.commit(**{name: append(rows) for name, rows in tables.items()})
+    tables["detail"] = detail_rows(compared.detail.sortWithinPartitions("request_id"), PER_REQUEST)
+    tables["quarantine"] = compared.rejected
+    status = store.extended("status", compared.status, _by_receipt(), _by_receipt().values_in(compared.status))
+    store.commit(status=status, **{name: append(rows) for name, rows in tables.items()})
 
 
 def report_of(store: Store, request_id: int, table: str = "detail") -> DataFrame:
-    """One request's rows of a stored table. The detail lies in request order, so the scan skips the others."""
+    """One request's rows of a stored table. Each file of the detail is in request order, so the scan skips most."""
     return store.read(table).where(F.col("request_id") == request_id)
 
 
@@ -65,6 +69,10 @@ def deliver_workbooks(requests: DataFrame, layout: Layout, output: str, systems:
     return store
 
 
+def _by_receipt() -> Partitioning:
+    return by_week(utc_date("received_at"))
+
+
 def _in_batches(requests: DataFrame, count: int) -> Iterator[DataFrame]:
     """Deal the requests into batches. They are copied once, so that no batch scans the files of the others."""
     if count <= 1:

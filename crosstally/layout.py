@@ -36,17 +36,12 @@ class Layout:
 
     ``year`` completes secondary labels such as ``03-Mar``. Give it whenever the sheets may be from another
     year than the one in which the job runs.
-
-    One person's hours on one day are added up in 64 bits, which hold 9.2 trillion hours; beyond that Spark
-    raises an overflow error. ``wide_sums`` lifts the bound by adding decimals instead, which is slower.
-    Sums over several days are always wide.
     """
 
     year: int = field(default_factory=lambda: date.today().year)
     date_formats: tuple[str, ...] = DATE_FORMATS
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     total_label: str = "Total"
-    wide_sums: bool = False
 
     # Primary sheets are read by position.
     header_row: int = 20
@@ -63,8 +58,3 @@ class Layout:
     mapping_email_hint: str = "email"
     mapping_alias_header: str = "proWandName"
     mapping_project_header: str = "projectName"
-
-    @property
-    def micros_type(self) -> str:
-        """The Spark type in which a person's micro-hours are added up."""
-        return "decimal(38,0)" if self.wide_sums else "bigint"

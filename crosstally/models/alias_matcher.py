@@ -1,9 +1,12 @@
 """Learn from the mapping how aliases relate to names, and propose an email for unknown aliases.
 
 Aliases and names are both reduced to clues, such as initial and surname, each anywhere and within the units whose
-sheets show them. A clue cannot tell apart the people who share it, so it casts a single vote, for the first of
-them, with a weight of one over their number. The work is thus linear in the clues, however common a name is.
-A logistic regression learns what each kind of vote is worth.
+sheets show them. A clue weighs one over the number of people who have it. Every candidate is scored on all the clues
+that it shares with the alias, and a logistic regression learns what each kind of clue is worth.
+
+Candidates come from blocks. Everyone whose name is spelt like the alias, or nearly, is one. A part of a name may be
+shared by any number of people, but each combination of parts is a clue too. The members of a block who are in no
+narrower one therefore have the same score, and its first email, which wins a tie, stands for them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,7 @@ from crosstally.functions.cells import cells_from
 from crosstally.functions.text import given_name_first, unicode_normalized
 from crosstally.models.linear import fit_logistic
 from crosstally.operators.identities import unmapped_aliases
-from crosstally.operators.joins import lookup
+from crosstally.operators.joins import lookup, pair_up
 from crosstally.operators.mapping import alias_links
 from crosstally.operators.normalize import named
 from crosstally.operators.ranking import top_rows
@@ -24,6 +27,8 @@ from crosstally.workspace import checkpoint, checkpoint_all
 HOLD_OUT_ONE_IN = 5
 MIN_SCORE = 0.02
 
+_SPELLINGS = ("whole_name", "words_in_any_order", "all_but_one_letter")
+
 
 def propose_emails(
     primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame
@@ -59,14 +64,17 @@ def _accuracy(proposals: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
-    """Per alias and email, the strongest vote of each kind of clue, one column each."""
+    """Per alias and candidate email, the weight of the rarest shared clue of each kind, one column each."""
     kinds = _clue_kinds()
-    owners = (
-        _clues(people, F.col("full_name"), kinds)
-        .groupBy("clue")
-        .agg(F.min("email").alias("email"), (1 / F.count_distinct("email")).alias("weight"))
+    held, sought = checkpoint_all(
+        _clues(people, F.col("full_name"), kinds).select("clue", "kind", "email").distinct(),
+        _clues(aliases, given_name_first(F.col("alias")), kinds).select("alias", "origin", "clue", "in_unit").distinct(),
     )
-    cast = lookup(_clues(aliases, given_name_first(F.col("alias")), kinds), owners, "clue", "inner")
+    blocks = held.groupBy("clue").agg(F.min("email").alias("first_email"), (1 / F.count("*")).alias("weight"))
+    sought = checkpoint(lookup(sought, blocks, "clue", "inner"))
+    spelt_alike = pair_up(held.where(F.col("kind").isin(*_SPELLINGS)), sought.select("clue", "alias"), "clue")
+    candidates = spelt_alike.select("alias", "email").union(sought.select("alias", "first_email")).distinct()
+    shared = lookup(candidates, sought, "alias", "inner").join(held, ["email", "clue"])
     strongest = (
         F.max(F.when((F.col("kind") == kind) & (F.col("in_unit") == in_unit), F.col("weight")).otherwise(0.0)).alias(
             f"{kind}_{'in_unit' if in_unit else 'anywhere'}"
@@ -74,7 +82,7 @@ def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
         for kind in kinds
         for in_unit in (False, True)
     )
-    return cast.groupBy("alias", "origin", "email").agg(*strongest)
+    return shared.groupBy("alias", "origin", "email").agg(*strongest)
 
 
 def _clues(rows: DataFrame, name: Column, kinds: dict[str, Column]) -> DataFrame:
@@ -97,6 +105,7 @@ def _clue_kinds() -> dict[str, Column]:
         "whole_name": F.array(letters),
         "words_in_any_order": F.array(F.array_join(F.array_sort("words"), " ")),
         "given_name_and_word": F.transform(cells_from("words", 2), lambda word: F.concat_ws(" ", given, word)),
+        "given_name_and_surname": F.array(F.concat_ws(" ", given, surname)),
         "initial_and_surname": F.array(F.concat_ws(" ", F.substring(given, 1, 1), surname)),
         "surname": F.array(surname),
         "given_name": F.array(given),

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.operators.joins import lookup
+from crosstally.operators.joins import lookup, pair_up
 from crosstally.operators.normalize import named
 from crosstally.operators.sheets import PrimarySheets, Sheets
 from crosstally.workspace import checkpoint
@@ -44,7 +44,7 @@ def near_copies(primary: PrimarySheets, min_similarity: float) -> DataFrame:
     originals = files.where("file_id = original_file_id").select("file_id", "size")
     tokens = checkpoint(_shared_tokens(lookup(tokens, originals, "file_id", "inner")))
 
-    shared = _count_shared(_candidates(tokens, threshold), tokens)
+    shared = _count_shared(checkpoint(_candidates(tokens, threshold)), tokens)
     either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
     similar = shared.where(_at_least(F.col("n_shared"), threshold, either)).select(
         "id_a", "id_b", "n_shared", (F.col("n_shared") / either).alias("similarity")
@@ -107,15 +107,15 @@ def _candidates(tokens: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("file_id")
         .agg(F.max("rarity").alias("cutoff"))
     )
-    rarest = lookup(tokens, cutoffs, "file_id", "inner").where("rarity <= cutoff")
+    rarest = checkpoint(lookup(tokens, cutoffs, "file_id", "inner").where("rarity <= cutoff"))
     a, b = (rarest.selectExpr("token", f"file_id AS id_{end}", f"size AS size_{end}") for end in "ab")
     sizes_fit = _at_least(F.least("size_a", "size_b"), threshold, F.greatest("size_a", "size_b"))
-    return a.join(b, "token").where((F.col("id_a") < F.col("id_b")) & sizes_fit).drop("token").distinct()
+    return pair_up(a, b, "token").where((F.col("id_a") < F.col("id_b")) & sizes_fit).drop("token").distinct()
 
 
 def _count_shared(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     a, b = (tokens.selectExpr(f"file_id AS id_{end}", "token", f"columns AS columns_{end}") for end in "ab")
-    common = lookup(a, pairs, "id_a", "inner").join(b, ["id_b", "token"])
+    common = pair_up(a, pairs, "id_a").join(b, ["id_b", "token"])
     return common.groupBy(*pairs.columns).agg(F.expr("sum(bit_count(columns_a & columns_b))").alias("n_shared"))
 
 

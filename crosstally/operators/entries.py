@@ -23,8 +23,7 @@ def bookings(entries: DataFrame, layout: Layout) -> DataFrame:
     """Each booking of a feed once, with null for missing identities, and ``micros`` null unless usable."""
     present = [name for name in _IDENTITIES if name in entries.columns]
     identities = {name: null_if_missing(F.col(name), layout.missing_tokens) for name in present}
-    micros = to_micros(F.col("booked_hours")).cast(layout.micros_type)
-    return entries.distinct().withColumns({**identities, "micros": micros})
+    return entries.distinct().withColumns({**identities, "micros": to_micros(F.col("booked_hours"))})
 
 
 def is_countable() -> Column:

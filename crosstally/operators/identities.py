@@ -1,6 +1,6 @@
 """Who is who: the directory of people, and the gaps and flaws in the mapping."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours, cell_total, total
@@ -77,6 +77,7 @@ def links_by_hours(primary: PrimarySheets, secondary: SecondarySheets, mapping:
 
     A month is evidence only if it has ``min_days`` worked days and nobody else on either side has the same hours.
     Common patterns, such as eight hours on every weekday, thus end in an aggregate and never reach the join.
+    Different months may point to different emails; such an alias ``is_ambiguous``. It has a row per month at most.
     """
 
     def telling(months: DataFrame, person: str) -> DataFrame:
@@ -92,6 +93,7 @@ def links_by_hours(primary: PrimarySheets, secondary: SecondarySheets, mapping:
         .join(by_email, ["work_month", "micros"])
         .groupBy("alias", "email")
         .agg(F.count("*").alias("n_months"), F.sum("n_days").alias("n_days"))
+        .withColumn("is_ambiguous", F.count("*").over(Window.partitionBy("alias")) > 1)
     )
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAIRS_PER_LANE = 20_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**24
 
 
@@ -26,6 +28,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` that both sides have, with the number of ``lanes`` that its pairs of rows would fill."""
+    sides = union_all([left.select(key, F.lit(True).alias("is_left")), right.select(key, F.lit(True).alias("is_right"))])
+    lanes = F.ceil(F.count("is_left") / PAIRS_PER_LANE * F.count("is_right"))
+    return sides.groupBy(key).agg(F.least(lanes, F.count("is_left")).alias("lanes")).where("lanes > 0")
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: str, lanes: DataFrame | None = None) -> DataFrame:
+    """Join two sides that may both have many rows per key, on the keys of ``lanes``, by default their ``meetings``.
+
+    Adaptive execution goes by the bytes that a task reads, not by the pairs that it makes. The left rows of a key are
+    therefore dealt over lanes here, the right ones are repeated in each, and the lanes are not merged again.
+    """
+    lanes = meetings(left, right, key) if lanes is None else lanes
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_lane, every_lane = F.pmod(F.xxhash64(*left.columns), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    left, right = (
+        lookup(side, lanes, key, "inner").withColumn("lane", lane).drop("lanes").repartition(tasks, key, "lane")
+        for side, lane in ((left, own_lane), (right, every_lane))
+    )
+    return left.join(right.hint("merge"), [key, "lane"]).drop("lane")
+
+
 def reshuffled(rows: DataFrame) -> DataFrame:
     """Make the next join or aggregate shuffle the rows itself, even if they are partitioned by its key already.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.dates import month_of
+from crosstally.functions.hours import TOTAL_TYPE, UPPER_UNIT, halves
 from crosstally.functions.months import DAYS, day_indexes, has_day, single_day
 
 
@@ -22,8 +23,16 @@ def place_in_month(day: Column) -> dict[str, Column]:
 
 
 def pack_days(days: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Sum rows of ``work_month``, ``day_index`` and ``micros`` into month rows. Null micros are no record."""
-    sums = (f"coalesce(sum(micros) FILTER (WHERE day_index = {index}), 0L)" for index in range(DAYS))
+    """Sum rows of ``work_month``, ``day_index`` and recorded ``micros`` into month rows. Null micros are no record."""
+
+    def on_day(half: str, index: int) -> str:
+        return f"coalesce(sum({half}) FILTER (WHERE day_index = {index}), 0L)"
+
+    days = days.withColumns(dict(zip(("upper", "lower"), halves("micros"))))
+    sums = (
+        f"CAST({on_day('upper', index)} AS {TOTAL_TYPE}) * {UPPER_UNIT} + {on_day('lower', index)}"
+        for index in range(DAYS)
+    )
     recorded = F.when(F.col("micros").isNotNull(), single_day(F.col("day_index")))
     return days.groupBy(*keys, "work_month").agg(
         F.coalesce(F.bit_or(recorded), F.lit(0)).alias("days"),

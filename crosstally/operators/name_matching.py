@@ -1,12 +1,17 @@
 """Match unknown aliases to people by the edit distance between their names."""
 
-from itertools import combinations, product
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from itertools import combinations, groupby, islice, product
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import folded, given_name_first
-from crosstally.operators.joins import lookup, union_all
+from crosstally.operators.clusters import connected_components
+from crosstally.operators.joins import PAIRS_PER_LANE, lookup, meetings, pair_up, union_all
 from crosstally.operators.ranking import number_rows, top_rows
 from crosstally.workspace import checkpoint, checkpoint_all
 
@@ -17,17 +22,32 @@ _SEGMENTS = 8
 
 
 def close_names(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs of a text in the column ``sought`` and one in ``known`` within two edits, with their ``distance``.
+    """All pairs of a text in the column ``sought`` and one in ``known`` within two edits, with their ``distance``."""
+    pairs = candidate_names(sought, known).withColumn("distance", F.levenshtein("sought", "known", MAX_DISTANCE))
+    return pairs.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_names(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that ``close_names`` compares, some of them repeatedly. No close pair is overlooked.
 
     Cut a known text into segments. Two edits touch at most two of them, so for some choice of two gaps the
-    rest of it occurs unchanged in the sought text, moved by at most one place per gap. Joining on those rests
-    overlooks no pair, and compares only texts that already agree on three quarters of their characters.
+    rest of it occurs unchanged in the sought text, moved by at most one place per gap. Texts meet on those rests.
+
+    Numbered names all share a rest. Where a text would meet more others on one than it has remnants, the texts meet
+    on those instead: within two edits, deleting at most two characters from each makes them equal.
     """
     index = _with_gap_keys(known.select("known").distinct(), "known", shifts=(0,))
     probes = _with_gap_keys(sought.select("sought").distinct(), "sought", shifts=(-1, 0, 1))
-    distance = F.levenshtein("sought", "known", MAX_DISTANCE).alias("distance")
-    pairs = index.join(probes.hint("merge"), "gap_key").select("sought", "known", distance)
-    return pairs.where(F.col("distance") >= 0).distinct()
+    lengths = index.select("gap_key", F.length("known").alias("length")).distinct()
+    is_crowded = (F.col("lanes") > 1) & (F.col("lanes") * PAIRS_PER_LANE > F.pow(F.col("length") / 2, 4))
+    keys = meetings(index, probes, "gap_key").join(lengths, "gap_key")
+    keys = checkpoint(keys.select("gap_key", "lanes", is_crowded.alias("is_crowded")))
+    pairs = pair_up(index, probes, "gap_key", keys.where("NOT is_crowded").drop("is_crowded"))
+    if not keys.where("is_crowded").isEmpty():
+        crowds = (lookup(keyed, keys.where("is_crowded"), "gap_key", "left_semi") for keyed in (index, probes))
+        remnants = checkpoint_all(*map(_with_remnants, crowds, ("known", "sought")))
+        pairs = union_all([pairs, pair_up(*remnants, "remnant")])
+    return pairs.select("sought", "known")
 
 
 def suggest_emails(aliases: DataFrame, people: DataFrame, per_alias: int) -> DataFrame:
@@ -45,46 +65,39 @@ def assign_emails(aliases: DataFrame, people: DataFrame) -> DataFrame:
     """Pair aliases and ``people``, who have one row per email, one to one.
 
     The result is that of taking the close pairs in order of distance, alias and email, whenever both ends are
-    still free. Namesakes are not paired with every alias: they hold numbered seats, and the aliases queue for
-    the name. Each pass seats all aliases whose outcome is already certain.
+    still free. Names that no chain of close pairs connects do not affect each other, so each connected group is
+    settled by itself, in one pass over its sorted pairs. Namesakes are not paired with every alias: they hold
+    numbered seats, of which only as many take part as aliases ask for the name.
     """
     aliases, people = _in_comparable_form(aliases, people)
-    seats = number_rows(people, ["email"], "seat", within=["known"])
-    capacity = people.groupBy("known").agg(F.count("*").alias("last_seat"))
-    names = lookup(close_names(aliases, people), capacity, "known", "inner").withColumn("taken", F.lit(0))
-    seats, wishes = checkpoint_all(seats, lookup(aliases, names, "sought", "inner").drop("sought"))
-
-    assigned = []
-    while True:
-        seated = checkpoint(_seat_the_certain(wishes, seats))
-        assigned.append(seated)
-        filled = seated.groupBy("known").agg(F.max("seat").alias("filled"))
-        waiting = lookup(wishes.join(seated, "alias", "left_anti"), filled, "known")
-        waiting = waiting.withColumn("taken", F.coalesce("filled", "taken")).drop("filled")
-        wishes = checkpoint(waiting.where(F.col("taken") < F.col("last_seat")))
-        if wishes.isEmpty():
-            return union_all(assigned).select("alias", "email", "full_name", "distance")
-
-
-def _seat_the_certain(wishes: DataFrame, seats: DataFrame) -> DataFrame:
-    """Offer each name's free seats to its queue in order, and keep the offers that nothing can change.
-
-    An alias is content if its offer beats the first free seat of every other name it queues for. Its seat is
-    certain if everyone ahead of it is content too. The best pair of all always is, so every pass seats someone.
-    """
-    first_free = seats.select("known", (F.col("seat") - 1).alias("taken"), F.col("email").alias("first_free"))
-    queues = lookup(number_rows(wishes, ["distance", "alias"], "turn", ["known"]), first_free, ["known", "taken"])
-    offers = queues.withColumn("seat", F.col("taken") + F.col("turn")).join(seats, ["known", "seat"], "left")
-
-    best_case = F.struct("distance", F.col("first_free").alias("email"))
-    options = Window.partitionBy("alias").orderBy("distance", "first_free")
-    unbeaten = F.coalesce(F.struct("distance", "email") < F.lead(best_case).over(options), F.lit(True))
-    is_content = (F.row_number().over(options) == 1) & F.col("email").isNotNull() & unbeaten
-    offers = checkpoint(offers.withColumn("is_content", is_content))
-
-    doubts = offers.where(~F.col("is_content")).groupBy("known").agg(F.min("turn").alias("first_doubt"))
-    certain = lookup(offers, doubts, "known").where("first_doubt IS NULL OR turn < first_doubt")
-    return certain.select("alias", "email", "full_name", "distance", "known", "seat")
+    close = checkpoint(close_names(aliases, people))
+    node = F.xxhash64("known")
+    roots = connected_components(close.select(node.alias("a"), F.xxhash64("sought").alias("b")))
+    close = lookup(close.withColumn("node", node), roots, "node").withColumn("root", F.coalesce("root", "node"))
+    wishes = checkpoint(lookup(aliases, close, "sought", "inner").select("root", "known", "distance", "alias"))
+    demand = wishes.groupBy("root", "known").count()
+    seats = number_rows(lookup(people, demand, "known", "inner"), ["email"], "seat", within=["known"])
+    # A distance of -1 puts a group's seats before its wishes.
+    seats = seats.where("seat <= count").select("root", "known", F.lit(-1).alias("distance"), "email", "full_name")
+
+    def take_seats(group: Iterator[tuple]) -> Iterator[tuple]:
+        free, seated = defaultdict(deque), set()
+        for (distance, alias), rows in groupby(group, attrgetter("distance", "alias")):
+            if distance < 0:
+                for seat in rows:
+                    free[seat.known].append((seat.email, seat.full_name))
+            elif alias not in seated and (queues := [free[wish.known] for wish in rows if free[wish.known]]):
+                seated.add(alias)
+                yield alias, *min(queues, key=lambda queue: queue[0]).popleft(), distance
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        taken = (pair for _, group in groupby(rows, attrgetter("root")) for pair in take_seats(group))
+        while pairs := list(islice(taken, 10_000)):
+            yield pd.DataFrame(pairs)
+
+    ordered = union_all([wishes, seats]).repartition("root").sortWithinPartitions("root", "distance", "alias", "email")
+    return ordered.mapInPandas(assign, "alias STRING, email STRING, full_name STRING, distance INT")
 
 
 def _in_comparable_form(aliases: DataFrame, people: DataFrame) -> list[DataFrame]:
@@ -116,3 +129,17 @@ def _with_gap_keys(texts: DataFrame, column: str, shifts: tuple[int, ...]) -> Da
         F.right(text, known_length - boundary(second_gap + 1)),
     )
     return chosen.where(known_length >= 0).select(column, key.alias("gap_key"))
+
+
+def _with_remnants(texts: DataFrame, column: str) -> DataFrame:
+    """One row per text and distinct ``remnant`` that is left when at most two of its characters are deleted."""
+    text, end = F.col(column), F.length(column) + 1
+    shorter = F.overlay(text, F.lit(""), F.col("first"), F.lit(1))
+    return (
+        texts.select(column)
+        .distinct()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), end)))
+        .withColumn("second", F.explode(F.sequence("first", end)))
+        .select(column, F.xxhash64(F.overlay(shorter, F.lit(""), F.col("second"), F.lit(1))).alias("remnant"))
+        .distinct()
+    )

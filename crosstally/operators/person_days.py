@@ -7,7 +7,7 @@ have. An email has at most one row per calendar day, so the windows over an emai
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.functions.hours import MICROS_PER_HOUR, TOTAL_TYPE, as_hours, cell_total
+from crosstally.functions.hours import MICROS_PER_HOUR, as_hours, total
 from crosstally.functions.months import no_hours
 from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.mapping import alias_links
@@ -48,8 +48,8 @@ def is_active() -> Column:
 def net_by_week(days: DataFrame) -> DataFrame:
     """Weekly sums from Monday to Sunday. A week is ``netted`` if its daily differences cancel out."""
     weeks = days.groupBy("email", F.trunc("work_date", "week").alias("week_start")).agg(
-        *(cell_total(side).alias(side) for side in BOTH_SIDES),
-        as_hours(cell_total(F.abs("delta_micros"))).alias("gross_delta"),
+        *(total(side).alias(side) for side in BOTH_SIDES),
+        as_hours(total(F.abs("delta_micros"))).alias("gross_delta"),
         F.count_if(is_mismatch()).cast("int").alias("mismatch_days"),
     )
     status = F.when(F.col("mismatch_days") == 0, "matched").when(is_mismatch(), "open").otherwise("netted")
@@ -68,7 +68,7 @@ def find_streaks(days: DataFrame, min_days: int) -> DataFrame:
             F.min("work_date").alias("start_date"),
             F.max("work_date").alias("end_date"),
             F.count("*").cast("int").alias("n_days"),
-            as_hours(cell_total("delta_micros")).alias("delta"),
+            as_hours(total("delta_micros")).alias("delta"),
         )
         .where(F.col("n_days") >= min_days)
         .drop("run")
@@ -79,7 +79,7 @@ def track_balance(days: DataFrame) -> DataFrame:
     """Each day's accumulated difference, and the day on which it last left 0."""
     balance = F.col("balance_micros")
     starts_from_zero = balance == F.col("delta_micros")
-    return days.withColumn("balance_micros", _so_far(F.sum(F.col("delta_micros").cast(TOTAL_TYPE)))).select(
+    return days.withColumn("balance_micros", _so_far(F.sum("delta_micros"))).select(
         "email",
         "work_date",
         as_hours("delta_micros").alias("delta"),
@@ -93,24 +93,13 @@ def pair_shifted_days(days: DataFrame, max_shift: int) -> DataFrame:
 
     A day's first choice is its nearest such day, and the earlier one on a tie.
     """
-    day, delta, choice = F.col("day"), F.col("delta_micros"), F.col("choice")
-    nearby = Window.partitionBy("email").orderBy("day").rangeBetween(-max_shift, max_shift)
-    opposite = F.filter("neighbours", lambda other: other["delta_micros"] == -delta)
-    ranked = F.transform(opposite, lambda other: F.array(F.abs(other["day"] - day), other["day"]))
-    choosing = (
-        days.where(is_mismatch())
-        .withColumn("day", F.unix_date("work_date"))
-        .withColumn("neighbours", F.collect_list(F.struct(day, delta)).over(nearby))
-        .withColumn("choice", F.array_min(ranked)[1])
-        .where(choice.isNotNull())
-        .withColumn("choices", F.collect_list(F.array(day, choice)).over(nearby))
-    )
-    return choosing.where((delta > 0) & F.array_contains("choices", F.array(choice, day))).select(
+    paired = _with_partners(days.where(is_mismatch()), F.lit(True), max_shift)
+    return paired.where("partner IS NOT NULL AND delta_micros > 0").select(
         "email",
         F.col("work_date").alias("primary_date"),
-        F.date_from_unix_date(choice).alias("secondary_date"),
-        as_hours(delta).alias("hours"),
-        (choice - day).alias("shift_days"),
+        F.col("partner").alias("secondary_date"),
+        as_hours("delta_micros").alias("hours"),
+        F.datediff("partner", "work_date").alias("shift_days"),
     )
 
 
@@ -118,7 +107,7 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
     """Each day on which the two records differ, with the first ``cause`` that fits.
 
     * ``month_missing``: one side has no hours of this person in the whole month.
-    * ``wrong_day``: the opposite difference occurs at most ``max_shift`` days away.
+    * ``wrong_day``: it is one of a pair as in ``pair_shifted_days``, among the days of the other months.
     * ``day_missing``: one side has no hours on this day.
     * ``counted_twice`` and ``decimal_slip``: one side has two or ten times the hours of the other.
     * ``steady_gap``: the same difference recurs on most active days of the month, as with a deducted break.
@@ -127,25 +116,18 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
     """
     primary, secondary, delta = F.col("primary_micros"), F.col("secondary_micros"), F.col("delta_micros")
     month = Window.partitionBy("email", "work_month")
-    nearby = Window.partitionBy("email", F.abs(delta)).orderBy(F.unix_date("work_date"))
-    nearby = nearby.rangeBetween(-max_shift, max_shift)
     of_month = {
         "has_both_sides": F.bool_or(primary != 0).over(month) & F.bool_or(secondary != 0).over(month),
         "active_days": F.count("*").over(month),
     }
-    of_difference = {
-        "has_opposite": F.min(delta).over(nearby) != F.max(delta).over(nearby),
-        "equal_days": F.count("*").over(Window.partitionBy("email", "work_month", delta)),
-    }
+    equal_days = F.count("*").over(Window.partitionBy("email", "work_month", delta))
 
     def differ_by(factor: int) -> Column:
-        return (primary == F.try_multiply(secondary, F.lit(factor))) | (
-            secondary == F.try_multiply(primary, F.lit(factor))
-        )
+        return (primary == secondary * factor) | (secondary == primary * factor)
 
     cause = (
         F.when(~F.col("has_both_sides"), "month_missing")
-        .when(F.col("has_opposite"), "wrong_day")
+        .when(F.col("partner").isNotNull(), "wrong_day")
         .when((primary == 0) | (secondary == 0), "day_missing")
         .when(differ_by(2), "counted_twice")
         .when(differ_by(10), "decimal_slip")
@@ -153,9 +135,26 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
         .when(F.abs(delta) <= MICROS_PER_HOUR // 4, "rounding")
         .otherwise("unexplained")
     )
-    differing = days.where(is_active()).withColumns(of_month).where(is_mismatch()).withColumns(of_difference)
+    differing = days.where(is_active()).withColumns(of_month).where(is_mismatch())
+    differing = _with_partners(differing.withColumn("equal_days", equal_days), F.col("has_both_sides"), max_shift)
     return differing.select("email", "work_date", *compared_hours(), cause.alias("cause"))
 
 
+def _with_partners(differing: DataFrame, may_pair: Column, max_shift: int) -> DataFrame:
+    """Add ``partner``: the date of the day's first choice if the choice is mutual, and otherwise null."""
+    day, choice, delta = F.col("day"), F.col("choice"), F.when(may_pair, F.col("delta_micros"))
+    nearby = Window.partitionBy("email").orderBy("day").rangeBetween(-max_shift, max_shift)
+    opposite = F.filter("neighbours", lambda other: other["delta"] == -delta)
+    ranked = F.transform(opposite, lambda other: F.array(F.abs(other["day"] - day), other["day"]))
+    is_mutual = choice.isNotNull() & F.array_contains("choices", F.array(choice, day))
+    return (
+        differing.withColumn("day", F.unix_date("work_date"))
+        .withColumn("neighbours", F.collect_list(F.struct(day, delta.alias("delta"))).over(nearby))
+        .withColumn("choice", F.array_min(ranked)[1])
+        .withColumn("choices", F.collect_list(F.array(day, choice)).over(nearby))
+        .withColumn("partner", F.when(is_mutual, F.date_from_unix_date(choice)))
+    )
+
+
 def _so_far(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("email").orderBy("work_date").rowsBetween(Window.unboundedPreceding, 0))

@@ -33,24 +33,36 @@ _NAME_SALTS = 1024
 
 
 def reconcile_sheets(
-    primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame, scope: Sequence[str] = ()
+    primary: PrimarySheets,
+    secondary: SecondarySheets,
+    mapping: DataFrame,
+    scope: Sequence[str] = (),
+    weighted: bool = False,
 ) -> DataFrame:
     """The detail of all accepted sheets, as month rows."""
-    return reconcile(sum_primary(primary, scope), sum_by_alias(secondary, scope), mapping, scope)
+    return reconcile(sum_primary(primary, scope), sum_by_alias(secondary, scope), mapping, scope, weighted)
 
 
-def reconcile(primary: DataFrame, secondary: DataFrame, mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def reconcile(
+    primary: DataFrame, secondary: DataFrame, mapping: DataFrame, scope: Sequence[str] = (), weighted: bool = False
+) -> DataFrame:
     """The detail as month rows, from summed month rows of any origin.
 
     ``primary`` has one per ``email`` and ``full_name``, with a sortable ``position``; ``secondary`` has an
-    ``alias``. ``scope`` names columns of all three inputs that keep independent comparisons apart.
+    ``alias``. ``scope`` names columns of all three inputs that keep independent comparisons apart. In a ``weighted``
+    detail, which is for ``summarize``, the rows of repeated mapping lines are one row with their number of ``copies``.
     """
     primary, secondary = checkpoint_all(primary, sum_by_project(secondary, mapping, scope))
-    return pair_months(primary, secondary, mapping, first_names(primary, scope), scope)
+    return pair_months(primary, secondary, mapping, first_names(primary, scope), scope, weighted)
 
 
 def pair_months(
-    primary: DataFrame, secondary: DataFrame, mapping: DataFrame, roster: DataFrame, scope: Sequence[str] = ()
+    primary: DataFrame,
+    secondary: DataFrame,
+    mapping: DataFrame,
+    roster: DataFrame,
+    scope: Sequence[str] = (),
+    weighted: bool = False,
 ) -> DataFrame:
     """Pair primary sums per email and name with secondary sums per email and project.
 
@@ -84,17 +96,14 @@ def pair_months(
     slots = lookup(slots, people, [key for key in roster.columns if key != "full_name"], "inner")
 
     (primary,) = with_lanes(mapping, primary, scope=scope)
-    rows = (
-        _deal_to_lanes(_deal_to_salts(slots))
-        .join(in_every_lane(primary), [*person, "work_month", "salt", "lane"], "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
+    slots = _deal_to_lanes(_deal_to_salts(slots))
+    rows = slots.join(in_every_lane(primary), [*person, "work_month", "salt", "lane"], "left")
     days = F.coalesce("primary_days", "spare_days")
     secondary_on_days = F.when(
         days_except(F.col("secondary_days"), days) == 0, F.col("secondary_micros")
     ).otherwise(on_days(F.col("secondary_micros"), days))
     is_mapped = F.col("mapping_lines").isNotNull()
-    return rows.select(
+    detail = rows.select(
         *scope,
         "work_month",
         F.col("email").alias("sheet_email"),
@@ -106,7 +115,9 @@ def pair_months(
         days.alias("days"),
         F.coalesce("primary_micros", no_hours()).alias("primary_micros"),
         F.coalesce(secondary_on_days, no_hours()).alias("secondary_micros"),
+        "copies",
     )
+    return detail if weighted else detail.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def detail_days(detail: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from crosstally.functions.dates import month_of, parse_date
 from crosstally.functions.hours import is_number, parse_micros
 from crosstally.functions.text import is_missing, null_if_missing, trimmed
 from crosstally.layout import Layout
-from crosstally.operators.joins import union_all
+from crosstally.operators.joins import lookup, union_all
 from crosstally.workspace import checkpoint_all
 
 # A long file meets its header in stripes of rows, which go to different tasks.
@@ -120,7 +120,7 @@ class Sheets(ABC):
         """The body rows of accepted files, with their identity columns and the columns of ``files``."""
         files = self.files if include_rejected else self.files.where(F.col("problem").isNull())
         stripes = F.expr(f"sequence(0L, least(last_row div {STRIPE_ROWS}, {_STRIPES - 1}))")
-        striped = files.withColumn("stripe", F.explode(stripes)).hint("shuffle_hash")
+        striped = files.withColumn("stripe", F.explode(stripes))
         body = self.body.withColumn("stripe", F.expr(f"row_no div {STRIPE_ROWS} % {_STRIPES}"))
         lines = body.withColumns(self._positional_columns()).join(striped, ["file_id", "stripe"])
         return lines.withColumns(self._identities())
@@ -202,7 +202,7 @@ class PrimarySheets(Sheets):
         return self.layout.first_hours_column - 1
 
     def micros(self, cell: Column) -> Column:
-        return parse_micros(cell, self.layout.hours_unit).cast(self.layout.micros_type)
+        return parse_micros(cell, self.layout.hours_unit)
 
     def is_footer(self) -> Column:
         return F.col("full_name").eqNullSafe(self.layout.total_label) & F.col("email").isNull()
@@ -243,7 +243,13 @@ class PrimarySheets(Sheets):
         return files.withColumn("problem", F.when(F.col("bad_row").isNotNull(), "bad_hours"))
 
     def _positional_columns(self) -> dict[str, Column]:
-        return {"email": self._text_at(self.layout.email_column), "full_name": self._text_at(self.layout.name_column)}
+        # The cells before the hours may hold long notes, which need not travel.
+        blanks = F.array_repeat(F.lit(None).cast("string"), self.unlabelled_columns)
+        return {
+            "email": self._text_at(self.layout.email_column),
+            "full_name": self._text_at(self.layout.name_column),
+            "cells": F.concat(blanks, self._hours_cells()),
+        }
 
     def _identities(self) -> dict[str, Column]:
         return {"written_name": F.col("full_name")}
@@ -263,7 +269,7 @@ class SecondarySheets(Sheets):
     unlabelled_columns = 0
 
     def micros(self, cell: Column) -> Column:
-        return parse_micros(cell).cast(self.layout.micros_type)
+        return parse_micros(cell)
 
     def is_footer(self) -> Column:
         return F.col("alias").eqNullSafe(self.layout.total_label)
@@ -295,8 +301,8 @@ def pin_files(*sides: Sheets) -> list[Sheets]:
 def only_files(wanted: DataFrame, *sides: Sheets) -> list[Sheets]:
     """Each side's sheets whose ``file_id`` is in ``wanted``.
 
-    The range of the ids is pushed down to the scan, so a batch of recent files skips the older row groups. A
-    small batch is also broadcast, to drop the other rows unparsed. Else they drop out as they meet their header.
+    The range of the ids is pushed down to the scan, so a batch of recent files skips the older row groups. The
+    other rows are dropped unparsed: by a broadcast if the batch is small, and otherwise by a join.
     """
     ids = wanted.select("file_id")
     lowest, highest, count = ids.agg(F.min("file_id"), F.max("file_id"), F.count("*")).first()
@@ -305,8 +311,7 @@ def only_files(wanted: DataFrame, *sides: Sheets) -> list[Sheets]:
         rows = sheets.rows.where(F.col("file_id").between(lowest, highest))
         if count <= MOST_BROADCAST_IDS:
             return type(sheets)(rows.join(F.broadcast(ids), "file_id", "left_semi"), sheets.layout)
-        in_range = type(sheets)(rows, sheets.layout)
-        return in_range.with_files(in_range.files.join(ids, "file_id", "left_semi"))
+        return type(sheets)(lookup(rows, ids, "file_id", "left_semi"), sheets.layout)
 
     return [narrowed(sheets) for sheets in sides]
 

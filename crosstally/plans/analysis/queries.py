@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.layout import Layout
 from crosstally.operators import accounting, detail_views, person_days
 from crosstally.operators.reconcile import compared_hours, reconcile_sheets
-from crosstally.operators.summary import largest_differences, summarize
+from crosstally.operators.summary import largest_differences, summarize_sheets
 from crosstally.plans.defaults import LAYOUT, SHARED_EMAIL
 from crosstally.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def top_discrepancies_per_team(
     spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, per_team: int = 5
 ) -> DataFrame:
     """Each team's people with the largest difference in hours, to follow up first."""
-    return largest_differences(summarize(_detail(spark, data_dir, layout)), per_team)
+    return largest_differences(summarize_sheets(*Tables(spark, data_dir, layout).inputs), per_team)
 
 
 def employee_drilldown(

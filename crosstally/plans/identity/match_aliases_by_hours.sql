@@ -11,7 +11,8 @@ months AS (
     GROUP BY side, person, date_trunc('month', work_date)
 ),
 telling AS (FROM months WHERE worked >= 5 QUALIFY count(*) OVER (PARTITION BY side, pattern) = 1)
-SELECT s.person AS alias, p.person AS email, count(*) AS n_months, sum(s.worked)::BIGINT AS n_days
+SELECT s.person AS alias, p.person AS email, count(*) AS n_months, sum(s.worked)::BIGINT AS n_days,
+    count(*) OVER (PARTITION BY s.person) > 1 AS is_ambiguous
 FROM telling s JOIN telling p USING (pattern) ANTI JOIN mapping_lines known ON known.alias = s.person
 WHERE s.side = 'secondary' AND p.side = 'primary'
-GROUP BY ALL
+GROUP BY s.person, p.person

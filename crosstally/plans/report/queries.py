@@ -10,9 +10,9 @@ from crosstally.layout import Layout
 from crosstally.operators.detail_views import preview_stages
 from crosstally.operators.normalize import primary_daily_hours, secondary_daily_hours
 from crosstally.operators.reconcile import reconcile_sheets
-from crosstally.operators.summary import chart_points, on_axis, summarize
+from crosstally.operators.summary import chart_points, on_axis, summarize_sheets
 from crosstally.plans.defaults import LAYOUT, output_folder
-from crosstally.sinks.csv import DETAIL_SCHEMA, SUMMARY_SCHEMA, read_csv_export, write_detail_csv, write_summary_csv
+from crosstally.sinks import csv
 from crosstally.sources.tables import Tables
 
 
@@ -60,7 +60,7 @@ def employee_summary(
 
 def chart_series(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT) -> DataFrame:
     """The points of the report's two charts: both totals per person, and the difference per person."""
-    return chart_points(on_axis(summarize(_detail(spark, data_dir, layout))))
+    return chart_points(on_axis(summarize_sheets(*Tables(spark, data_dir, layout).inputs)))
 
 
 def publish_report(
@@ -75,18 +75,18 @@ def export_detail_csv(
     spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
 ) -> DataFrame:
     """Export the detail as ordered CSV files, with the report's formats and its mismatch mark."""
-    folder = output_folder(spark, output, "export_detail_csv")
-    write_detail_csv(_detail(spark, data_dir, layout), folder)
-    return read_csv_export(spark, folder, DETAIL_SCHEMA)
+    folder = csv.new_export_folder(output_folder(spark, output, "export_detail_csv"))
+    csv.write_detail_csv(reconcile_sheets(*Tables(spark, data_dir, layout).inputs), folder)
+    return csv.read_csv_export(spark, folder, csv.DETAIL_SCHEMA)
 
 
 def export_summary_csv(
     spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
 ) -> DataFrame:
     """Export the summary as ordered CSV files, with the day lists as text."""
-    folder = output_folder(spark, output, "export_summary_csv")
-    write_summary_csv(summarize(_detail(spark, data_dir, layout)), folder)
-    return read_csv_export(spark, folder, SUMMARY_SCHEMA)
+    folder = csv.new_export_folder(output_folder(spark, output, "export_summary_csv"))
+    csv.write_summary_csv(summarize_sheets(*Tables(spark, data_dir, layout).inputs), folder)
+    return csv.read_csv_export(spark, folder, csv.SUMMARY_SCHEMA)
 
 
 def backfill_monthly_summaries(
@@ -102,7 +102,3 @@ def backfill_monthly_summaries(
     inputs = Tables(spark, data_dir, layout).inputs
     folder = output_folder(spark, output, "backfill_monthly_summaries")
     return backfill_summaries(*inputs, folder, first_month, last_month, redo).read("summaries")
-
-
-def _detail(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return reconcile_sheets(*Tables(spark, data_dir, layout).inputs)

@@ -8,8 +8,8 @@ from crosstally.jobs.requests import answer_requests, deliver_workbooks
 from crosstally.layout import Layout
 from crosstally.plans.defaults import LAYOUT, output_folder
 from crosstally.sinks.store import Store
-from crosstally.sources.folders import read_files
-from crosstally.sources.requests import files_of, validate
+from crosstally.sources.folders import Files, read_files
+from crosstally.sources.requests import sent_files, validate
 from crosstally.sources.tables import Tables
 from crosstally.streaming.requests import serve_requests
 
@@ -86,8 +86,8 @@ def mapping_history(
     return store_history(Tables(spark, data_dir, layout).requests, layout, folder).read("history")
 
 
-def _sent(spark: SparkSession, data_dir: str, layout: Layout, column: str) -> DataFrame:
-    return files_of(Tables(spark, data_dir, layout).requests, column)
+def _sent(spark: SparkSession, data_dir: str, layout: Layout, column: str) -> Files:
+    return sent_files(Tables(spark, data_dir, layout).requests, column)
 
 
 def _by_request(store: Store, table: str) -> DataFrame:

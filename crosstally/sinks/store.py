@@ -4,6 +4,9 @@ Every write goes to a new folder, ``<table>/<run>/``. When all writes of a commi
 JSON file in ``_commits/`` names the folders that now make up each table. Readers follow the latest one, so a
 stopped run is invisible, and nothing that a reader may be using is ever overwritten or removed. A folder takes
 one writer at a time.
+
+Appending would add a folder with every commit. Every eighth commit therefore takes over the rows of the seven before
+it, every 64th those of the 63 before it, and so on. A million commits leave a table with about twenty folders.
 """
 
 import json
@@ -19,23 +22,34 @@ from pyspark.sql.types import StructType
 from crosstally.functions.dates import month_of
 from crosstally.workspace import side_by_side
 
+COMMITS_PER_MERGE = 8
+
 _UNPARTITIONED = ""
 
 
 class Partitioning(NamedTuple):
     """How a table is divided into ``<name>=<value>`` folders.
 
-    The values are dates, so the calendar bounds their number. Spark also orders rows by a date for writing in
-    half the time that it needs for a text.
+    The values come from dates and from a fixed number of hash buckets, so the calendar bounds their number.
     """
 
     name: str
     value: Column
 
     def values_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into, as ``yyyy-MM-dd``. Rows without a date are left out."""
-        days = rows.select(self.value.alias("day")).dropna().distinct()
-        return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
+        """The partitions that ``rows`` fall into, with dates as ``yyyy-MM-dd``. Rows without a date are left out."""
+        values = rows.select(self.value.cast("string").alias("value")).dropna().distinct()
+        return sorted(row.value for row in values.collect())
+
+    def within(self, outer: "Partitioning") -> "Partitioning":
+        """This division applied to each partition of another."""
+        value = F.concat(outer.value.cast("string"), F.lit("_"), self.value.cast("string"))
+        return Partitioning(f"{outer.name}_{self.name}", value)
+
+
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """One folder per hash bucket of a key."""
+    return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 def by_month(day: Column | str) -> Partitioning:
@@ -55,6 +69,7 @@ class Change:
     rows: DataFrame
     partitioning: Partitioning | None
     supersedes: Collection[str] | None
+    merges: bool = False
 
 
 def replace(rows: DataFrame, partitioning: Partitioning | None = None, only: Collection[str] | None = None) -> Change:
@@ -64,7 +79,7 @@ def replace(rows: DataFrame, partitioning: Partitioning | None = None, only: Col
 
 def append(rows: DataFrame, partitioning: Partitioning | None = None) -> Change:
     """Add ``rows`` to a table."""
-    return Change(rows, partitioning, ())
+    return Change(rows, partitioning, (), merges=True)
 
 
 class Store:
@@ -106,6 +121,10 @@ class Store:
         """The ``rows`` whose keys are not yet in a table. This is what makes applying an input twice harmless."""
         return rows.join(self.read(table, partitions), list(keys), "left_anti") if table in self else rows
 
+    def extended(self, table: str, rows: DataFrame, partitioning: Partitioning, partitions: Collection[str]) -> Change:
+        """The change that adds ``rows`` by rewriting their ``partitions``, each of which thus stays one folder."""
+        return replace(rows.unionByName(self.read(table, partitions, like=rows)), partitioning, only=partitions)
+
     def commit(self, **changes: Change) -> None:
         """Write the changes, each under its table's name, and then make them visible at once."""
         run = f"{self.version + 1:08}-{uuid.uuid4().hex[:12]}"
@@ -123,23 +142,32 @@ class Store:
         self.version, self._tables = self.version + 1, tables
 
     def _write(self, table: str, change: Change, run: str) -> dict:
-        target = f"{table}/{run}"
+        target, rows, folders = f"{table}/{run}", change.rows, {}
+        if change.supersedes is not None:
+            emptied = {partition: [] for partition in change.supersedes}
+            folders = self._tables.get(table, {}).get("folders", {}) | emptied
+        if change.merges and (recent := {path for own in folders.values() for path in own if self._is_recent(path)}):
+            rows = rows.unionByName(self._scan(rows.schema, sorted(recent)))
+            folders = {partition: [path for path in own if path not in recent] for partition, own in folders.items()}
+
         if change.partitioning is None:
-            change.rows.write.parquet(f"{self.folder}/{target}")
+            rows.write.parquet(f"{self.folder}/{target}")
             written = {_UNPARTITIONED: target}
         else:
             name, value = change.partitioning
-            change.rows.withColumn(name, value).write.partitionBy(name).parquet(f"{self.folder}/{target}")
+            rows.withColumn(name, value).write.partitionBy(name).parquet(f"{self.folder}/{target}")
             written = {child.partition("=")[2]: f"{target}/{child}" for child in self._list(f"{target}/{name}=*")}
-
-        folders = {}
-        if change.supersedes is not None:
-            emptied = {partition: [] for partition in change.supersedes}
-            folders = self._tables.get(table, {}).get("folders", {}) | emptied
         for partition, folder in written.items():
             folders[partition] = [*folders.get(partition, []), folder]
         return {"schema": change.rows.schema.jsonValue(), "folders": folders}
 
+    def _is_recent(self, folder: str) -> bool:
+        """Whether the next commit takes over an appended folder."""
+        span = 1
+        while (self.version + 1) % (span * COMMITS_PER_MERGE) == 0:
+            span *= COMMITS_PER_MERGE
+        return int(folder.split("/")[1].partition("-")[0]) > self.version + 1 - span
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

@@ -3,7 +3,6 @@
 Spark orders the rows and renders each as XML. Python only zips one workbook's rows with the fixed parts.
 """
 
-import logging
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
@@ -11,25 +10,19 @@ from operator import attrgetter
 from string import ascii_uppercase
 
 import pandas as pd
-from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import list_text
-from crosstally.operators.joins import lookup, union_all
-from crosstally.operators.ranking import number_rows
+from crosstally.operators.joins import union_all
 from crosstally.operators.reconcile import detail_rows, report_order
 from crosstally.operators.summary import summarize
 from crosstally.sinks import xlsx
 from crosstally.sinks.store import Store
-from crosstally.sinks.xlsx import COMPARISON_TAB, ROW_NUMBER, SUMMARY_TAB, Style, pack_workbook
+from crosstally.sinks.xlsx import COMPARISON_TAB, ROW_NUMBER, ROWS_PER_TAB, SUMMARY_TAB, Style, pack_workbook
 
-log = logging.getLogger(__name__)
-
-# A tab has 2^20 rows, of which the header takes one.
-ROWS_PER_TAB = 2**20 - 1
 SYSTEMS = ("Primary", "Secondary")
 
 _SERIAL_OF_1970 = 25_569
@@ -43,48 +36,38 @@ def render_workbooks(
 ) -> DataFrame:
     """One workbook per value of the BIGINT column ``key`` in a detail. ``systems`` names the sides in captions.
 
-    A report too long for one tab continues in further workbooks, numbered by ``volume``. Volumes go to different
-    tasks, and a task holds nothing but one volume's compressed bytes.
+    A report too long for one tab continues in further tabs. A task holds nothing but one workbook's compressed bytes.
     """
     tabs = {COMPARISON_TAB: detail_rows(detail, [key]), SUMMARY_TAB: summarize(detail, [key])}
-    rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items()).withColumn("volume", F.lit(1))
-    order = [*report_order(), "full_name", "hours_primary", "hours_secondary"]
-
-    lengths = detail.groupBy(key).agg(F.sum(F.bit_count("days")).alias("n_rows"))
-    too_long = lengths.where(F.col("n_rows") > rows_per_tab)
-    if not too_long.isEmpty():
-        numbered = number_rows(lookup(rows, too_long, key, "left_semi"), order, "line_no", within=[key, "tab"])
-        divided = numbered.withColumn("volume", F.ceil(F.col("line_no") / rows_per_tab).cast("int"))
-        rows = union_all([lookup(rows, too_long, key, "left_anti"), divided])
+    rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rendered = (row for batch in batches for row in batch.itertuples(index=False))
-        for volume, own in groupby(rendered, attrgetter(key, "volume")):
+        for value, own in groupby(rendered, attrgetter(key)):
             by_tab = ((tab, map(attrgetter("xml"), on_tab)) for tab, on_tab in groupby(own, attrgetter("tab")))
-            yield pd.DataFrame([(*volume, *pack_workbook(by_tab, systems))])
+            yield pd.DataFrame([(value, *pack_workbook(by_tab, systems, rows_per_tab))])
 
     xml = F.when(F.col("tab") == COMPARISON_TAB, _row(_comparison_cells())).otherwise(_row(_summary_cells()))
     return (
-        rows.repartition(key, "volume")
-        .sortWithinPartitions(key, "volume", "tab", *order)
-        .select(key, "volume", "tab", xml.alias("xml"))
-        .mapInPandas(pack, f"{key} BIGINT, volume INT, detail_rows BIGINT, summary_rows BIGINT, workbook BINARY")
+        rows.repartition(key)
+        .sortWithinPartitions(key, "tab", *report_order(), "full_name", "hours_primary", "hours_secondary")
+        .select(key, "tab", xml.alias("xml"))
+        .mapInPandas(pack, f"{key} BIGINT, detail_rows BIGINT, summary_rows BIGINT, workbook BINARY")
     )
 
 
 def workbooks_for(keys: DataFrame, detail: DataFrame, systems: tuple[str, str] = SYSTEMS) -> DataFrame:
     """The workbooks for each value in the single column of ``keys``. One without rows gets the headers only."""
     (key,) = keys.columns
-    blank = {"volume": 1, **pack_workbook([], systems)._asdict()}
+    blank = pack_workbook([], systems)._asdict()
     without_rows = keys.join(detail.select(key).distinct(), key, "left_anti")
     blanks = without_rows.withColumns({name: F.lit(value) for name, value in blank.items()})
     return render_workbooks(detail, key, systems).unionByName(blanks)
 
 
 def with_file_names(workbooks: DataFrame, stem: Column) -> DataFrame:
-    """Add ``file_name``: the stem, followed by the volume from the second on."""
-    volume = F.when(F.col("volume") > 1, F.concat(F.lit("volume-"), "volume"))
-    return workbooks.withColumn("file_name", F.concat(F.concat_ws("-", stem, volume), F.lit(".xlsx")))
+    """Add ``file_name``, under which ``save_workbooks`` writes each."""
+    return workbooks.withColumn("file_name", F.concat(stem, F.lit(".xlsx")))
 
 
 def workbook_folder(store: Store) -> str:
@@ -96,14 +79,9 @@ def save_workbooks(store: Store) -> None:
     """Have the executors write the stored table ``workbooks`` as files.
 
     A file gets its name only when it is complete, so a lost executor leaves no half workbook. Spark cannot write
-    such files itself. On a file system that Arrow cannot reach either, the workbooks stay in the table only.
+    such files itself. On a file system that Arrow cannot reach either, this fails; the table is complete all the same.
     """
     folder = workbook_folder(store).replace("s3a://", "s3://", 1)
-    try:
-        FileSystem.from_uri(folder)
-    except (ArrowException, OSError) as error:
-        log.warning("No .xlsx files were written; read the table workbooks in %s instead: %s", store.folder, error)
-        return
 
     def save(rows: Iterable[Row]) -> None:
         files, root = FileSystem.from_uri(folder)

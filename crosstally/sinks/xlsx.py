@@ -2,14 +2,18 @@
 
 import io
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from enum import IntEnum
+from itertools import chain, islice
 from string import ascii_uppercase
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
 COMPARISON_TAB, SUMMARY_TAB, CHARTS_TAB = "Comparison Report", "Summary", "Charts"
 
+# A tab has 2^20 rows, of which the header takes one.
+ROWS_PER_TAB = 2**20 - 1
+
 # Stands for a row's number in its XML until the row is written. No text in XML can hold this character.
 ROW_NUMBER = "\0"
 
@@ -22,12 +26,13 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _SHEET_NAMES = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main" xmlns:r="{_RELATIONS}"'
 _CHART_NAMES = f'xmlns:a="{_SCHEMAS}/drawingml/2006/main" xmlns:c="{_SCHEMAS}/drawingml/2006/chart"'
+# The content type of the parts whose names start like this.
 _CONTENT_TYPES = {
-    "xl/workbook.xml": "spreadsheetml.sheet.main",
-    "xl/styles.xml": "spreadsheetml.styles",
-    **{f"xl/worksheets/sheet{number}.xml": "spreadsheetml.worksheet" for number in (1, 2, 3)},
-    "xl/drawings/drawing1.xml": "drawing",
-    **{f"xl/charts/chart{number}.xml": "drawingml.chart" for number in (1, 2)},
+    "xl/workbook": "spreadsheetml.sheet.main",
+    "xl/styles": "spreadsheetml.styles",
+    "xl/worksheets/sheet": "spreadsheetml.worksheet",
+    "xl/drawings/drawing": "drawing",
+    "xl/charts/chart": "drawingml.chart",
 }
 
 
@@ -43,19 +48,17 @@ class Style(IntEnum):
 
 
 class TableTab(NamedTuple):
-    """A tab's part in the archive, its zoom, and its columns' widths by caption.
+    """A tab's zoom, and its columns' widths by caption.
 
     In a caption, ``{primary}`` and ``{secondary}`` stand for the names of the systems.
     """
 
-    part: str
     zoom: int
     widths: dict[str, int]
 
 
 TABLE_TABS = {
     COMPARISON_TAB: TableTab(
-        part="xl/worksheets/sheet1.xml",
         zoom=130,
         widths={
             "Date": 15,
@@ -69,7 +72,6 @@ TABLE_TABS = {
         },
     ),
     SUMMARY_TAB: TableTab(
-        part="xl/worksheets/sheet2.xml",
         zoom=100,
         widths={
             "Email": 30,
@@ -93,21 +95,39 @@ class Packed(NamedTuple):
     workbook: bytes
 
 
-def pack_workbook(tabs: Iterable[tuple[str, Iterable[str]]], systems: tuple[str, str]) -> Packed:
-    """A workbook around each named tab's ``<row>`` elements, which are compressed as they come.
+class _WrittenTab(NamedTuple):
+    name: str
+    part: str
+    rows: int
+
+
+def pack_workbook(
+    tables: Iterable[tuple[str, Iterator[str]]], systems: tuple[str, str], rows_per_tab: int = ROWS_PER_TAB
+) -> Packed:
+    """A workbook around each named table's ``<row>`` elements, which are compressed as they come.
 
-    Equal rows give equal bytes.
+    A table too long for one tab continues in further tabs. Equal rows give equal bytes.
     """
-    content = io.BytesIO()
+    content, tabs = io.BytesIO(), {table: [] for table in TABLE_TABS}
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as archive:
-        counts = {name: _write_tab(archive, TABLE_TABS[name], rows, systems) for name, rows in tabs}
-        for name, tab in TABLE_TABS.items():
-            if name not in counts:
-                counts[name] = _write_tab(archive, tab, (), systems)
-        for part, xml in (_frame_parts() | _chart_parts(systems, people=counts[SUMMARY_TAB])).items():
+
+        def add_tab(table: str, rows: Iterable[str]) -> None:
+            name = f"{table} {len(tabs[table]) + 1}" if tabs[table] else table
+            part = f"worksheets/sheet{sum(map(len, tabs.values())) + 1}.xml"
+            with _open_part(archive, f"xl/{part}") as stream:
+                tabs[table].append(_WrittenTab(name, part, _write_tab(stream, TABLE_TABS[table], rows, systems)))
+
+        for table, rows in tables:
+            for first in rows:
+                add_tab(table, chain([first], islice(rows, rows_per_tab - 1)))
+        for table in TABLE_TABS:
+            if not tabs[table]:
+                add_tab(table, ())
+        charts = [chart for tab in tabs[SUMMARY_TAB] for chart in _charts(systems, tab)]
+        for part, xml in _frame_parts([*tabs[COMPARISON_TAB], *tabs[SUMMARY_TAB]], charts).items():
             with _open_part(archive, part) as stream:
                 stream.write(xml)
-    return Packed(counts[COMPARISON_TAB], counts[SUMMARY_TAB], content.getvalue())
+    return Packed(*(sum(tab.rows for tab in own) for own in tabs.values()), content.getvalue())
 
 
 def _open_part(archive: zipfile.ZipFile, part: str) -> io.TextIOWrapper:
@@ -116,7 +136,7 @@ def _open_part(archive: zipfile.ZipFile, part: str) -> io.TextIOWrapper:
     return stream
 
 
-def _write_tab(archive: zipfile.ZipFile, tab: TableTab, rows: Iterable[str], systems: tuple[str, str]) -> int:
+def _write_tab(stream: io.TextIOWrapper, tab: TableTab, rows: Iterable[str], systems: tuple[str, str]) -> int:
     widths = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(tab.widths.values(), 1)
@@ -127,42 +147,41 @@ def _write_tab(archive: zipfile.ZipFile, tab: TableTab, rows: Iterable[str], sys
         for letter, caption in zip(ascii_uppercase, captions)
     )
     count = 0
-    with _open_part(archive, tab.part) as stream:
-        stream.write(
-            f'<worksheet {_SHEET_NAMES}><sheetViews><sheetView zoomScale="{tab.zoom}" workbookViewId="0">'
-            '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
-            '<selection pane="bottomLeft" activeCell="A2" sqref="A2"/></sheetView></sheetViews>'
-            f'<cols>{widths}</cols><sheetData><row r="1">{header}</row>'
-        )
-        for count, row in enumerate(rows, 1):
-            stream.write(row.replace(ROW_NUMBER, str(count + 1)))
-        stream.write("</sheetData></worksheet>")
+    stream.write(
+        f'<worksheet {_SHEET_NAMES}><sheetViews><sheetView zoomScale="{tab.zoom}" workbookViewId="0">'
+        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
+        '<selection pane="bottomLeft" activeCell="A2" sqref="A2"/></sheetView></sheetViews>'
+        f'<cols>{widths}</cols><sheetData><row r="1">{header}</row>'
+    )
+    for count, row in enumerate(rows, 1):
+        stream.write(row.replace(ROW_NUMBER, str(count + 1)))
+    stream.write("</sheetData></worksheet>")
     return count
 
 
-def _frame_parts() -> dict[str, str]:
-    """The parts that are the same in every workbook."""
-    tabs = "".join(
-        f'<sheet name="{name}" sheetId="{number}" r:id="rId{number}"/>'
-        for number, name in enumerate((COMPARISON_TAB, SUMMARY_TAB, CHARTS_TAB), 1)
-    )
-    book = f"<bookViews><workbookView/></bookViews><sheets>{tabs}</sheets>"
-    worksheets = [("worksheet", f"worksheets/sheet{number}.xml") for number in (1, 2, 3)]
-    return {
-        "[Content_Types].xml": _content_types(),
+def _frame_parts(tables: list[_WrittenTab], charts: list[str]) -> dict[str, str]:
+    """All parts but the tabs of the tables."""
+    charts_sheet = f"sheet{len(tables) + 1}.xml"
+    tabs = [*tables, _WrittenTab(CHARTS_TAB, f"worksheets/{charts_sheet}", 0)]
+    sheets = "".join(f'<sheet name="{tab.name}" sheetId="{n}" r:id="rId{n}"/>' for n, tab in enumerate(tabs, 1))
+    book = f"<bookViews><workbookView/></bookViews><sheets>{sheets}</sheets>"
+    chart_parts = {f"charts/chart{number}.xml": chart for number, chart in enumerate(charts, 1)}
+    parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": f"<workbook {_SHEET_NAMES}>{book}</workbook>",
-        "xl/_rels/workbook.xml.rels": _links([*worksheets, ("styles", "styles.xml")]),
+        "xl/_rels/workbook.xml.rels": _links([*(("worksheet", tab.part) for tab in tabs), ("styles", "styles.xml")]),
         "xl/styles.xml": _style_sheet(),
-        "xl/worksheets/sheet3.xml": f'<worksheet {_SHEET_NAMES}><sheetData/><drawing r:id="rId1"/></worksheet>',
-        "xl/worksheets/_rels/sheet3.xml.rels": _links([("drawing", "../drawings/drawing1.xml")]),
-        "xl/drawings/drawing1.xml": _chart_frames(),
-        "xl/drawings/_rels/drawing1.xml.rels": _links(("chart", f"../charts/chart{number}.xml") for number in (1, 2)),
+        f"xl/worksheets/{charts_sheet}": f'<worksheet {_SHEET_NAMES}><sheetData/><drawing r:id="rId1"/></worksheet>',
+        f"xl/worksheets/_rels/{charts_sheet}.rels": _links([("drawing", "../drawings/drawing1.xml")]),
+        "xl/drawings/drawing1.xml": _chart_frames(len(charts)),
+        "xl/drawings/_rels/drawing1.xml.rels": _links(("chart", f"../{part}") for part in chart_parts),
+        **{f"xl/{part}": chart for part, chart in chart_parts.items()},
     }
+    return {"[Content_Types].xml": _content_types([*parts, *(f"xl/{tab.part}" for tab in tables)])} | parts
 
 
-def _chart_parts(systems: tuple[str, str], people: int) -> dict[str, str]:
-    """Columns for both totals and a line for the difference, each over that many rows of the summary tab."""
+def _charts(systems: tuple[str, str], people: _WrittenTab) -> list[str]:
+    """Columns for both totals and a line for the difference, each over the rows of one summary tab."""
     primary, secondary = systems
     axes = '<c:axId val="1"/><c:axId val="2"/>'
     bars = (
@@ -177,16 +196,18 @@ def _chart_parts(systems: tuple[str, str], people: int) -> dict[str, str]:
         + _series(0, "Hour Difference", "G", people, stroke, "", '<c:smooth val="0"/>')
         + f"{axes}</c:lineChart>"
     )
-    return {
-        "xl/charts/chart1.xml": _chart(f"{primary} vs {secondary} Hours", "Hours", bars),
-        "xl/charts/chart2.xml": _chart("Hour Difference Per Employee", "Difference", line),
-    }
+    return [
+        _chart(f"{primary} vs {secondary} Hours", "Hours", bars),
+        _chart("Hour Difference Per Employee", "Difference", line),
+    ]
 
 
-def _content_types() -> str:
+def _content_types(parts: Iterable[str]) -> str:
     overrides = "".join(
         f'<Override PartName="/{part}" ContentType="application/vnd.openxmlformats-officedocument.{kind}+xml"/>'
-        for part, kind in _CONTENT_TYPES.items()
+        for part in parts
+        for start, kind in _CONTENT_TYPES.items()
+        if part.startswith(start)
     )
     return (
         f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
@@ -230,7 +251,7 @@ def _style_sheet() -> str:
 </styleSheet>"""
 
 
-def _chart_frames() -> str:
+def _chart_frames(charts: int) -> str:
     def corner(tag: str, column: int, row: int) -> str:
         return f"<{tag}><col>{column}</col><colOff>0</colOff><row>{row}</row><rowOff>0</rowOff></{tag}>"
 
@@ -240,7 +261,7 @@ def _chart_frames() -> str:
         '<xfrm><a:off x="0" y="0"/><a:ext cx="0" cy="0"/></xfrm>'
         f'<a:graphic><a:graphicData uri="{_SCHEMAS}/drawingml/2006/chart"><c:chart r:id="rId{number}"/>'
         "</a:graphicData></a:graphic></graphicFrame><clientData/></twoCellAnchor>"
-        for number, top in ((1, 1), (2, 25))
+        for number, top in enumerate(range(1, 24 * charts, 24), 1)
     )
     names = f'xmlns="{_SCHEMAS}/drawingml/2006/spreadsheetDrawing" {_CHART_NAMES} xmlns:r="{_RELATIONS}"'
     return f"<wsDr {names}>{frames}</wsDr>"
@@ -262,9 +283,13 @@ def _chart(title: str, value_title: str, plot: str) -> str:
     )
 
 
-def _series(index: int, name: str, column: str, people: int, look: str, before_data: str, after_data: str = "") -> str:
+def _series(
+    index: int, name: str, column: str, people: _WrittenTab, look: str, before_data: str, after_data: str = ""
+) -> str:
+    tab = f"'{people.name}'" if " " in people.name else people.name
+
     def cells(letter: str) -> str:
-        return f"<c:f>{SUMMARY_TAB}!${letter}$2:${letter}${max(people, 1) + 1}</c:f>"
+        return f"<c:f>{tab}!${letter}$2:${letter}${max(people.rows, 1) + 1}</c:f>"
 
     return (
         f'<c:ser><c:idx val="{index}"/><c:order val="{index}"/><c:tx><c:v>{escape(name)}</c:v></c:tx>'

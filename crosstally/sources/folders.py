@@ -1,12 +1,15 @@
-"""Loose files as a table of ``file_id``, ``path`` and ``content``, and as the inputs of a reconciliation."""
+"""Loose files as tables, and as the inputs of a reconciliation."""
+
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.layout import Layout
+from crosstally.operators.joins import lookup
 from crosstally.operators.ranking import number_rows
-from crosstally.sources.csv_files import csv_rows, mapping_lines, unusable_mapping_files
+from crosstally.sources.csv_files import csv_rows, mapping_lines, parse_mappings, unusable_mapping_files
 from crosstally.sources.workbooks import decode_workbooks, decoded_rows, undecodable_files
 from crosstally.validation import InputError
 from crosstally.workspace import checkpoint
@@ -15,41 +18,66 @@ from crosstally.workspace import checkpoint
 _LINE_BITS = 31
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The file at ``path``, or all below it whose names match ``pattern``. ``file_id`` numbers them by path."""
+@dataclass(frozen=True)
+class Files:
+    """``contents`` is a scan of ``file_id`` and ``content``, and ``paths`` has each ``file_id`` and its ``path``."""
+
+    contents: DataFrame
+    paths: DataFrame
+
+    def identified(self, rows: DataFrame) -> DataFrame:
+        """Rows that were made from ``contents``, under the ``file_id`` of ``paths``."""
+        return rows
+
+
+class _LooseFiles(Files):
+    """Files that are decoded where they are scanned, under their path. Only what comes of them gets their number."""
+
+    def identified(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumnRenamed("file_id", "path"), self.paths, "path", "inner").select(rows.columns)
+
+
+def read_files(spark: SparkSession, path: str, pattern: str = "*") -> Files:
+    """The file at ``path``, or all below it whose names match ``pattern``. They are numbered by path."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     try:
-        files = reader.load(str(path))
+        scan = reader.load(str(path))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"Input {path} is absent.") from error
         raise
-    # The scan skips files of zero bytes. They are in its listing, which Spark holds anyway, and come out empty.
-    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path STRING")
-    contents = files.select(_without_empty_authority(F.col("_metadata.file_path")).alias("path"), "content")
-    numbered = number_rows(listed.select(_without_empty_authority(F.col("path")).alias("path")), ["path"], "file_id")
-    return numbered.join(contents, "path", "left").select(
-        "file_id", "path", F.coalesce("content", F.lit(b"")).alias("content")
-    )
-
-
-def read_sheet_rows(files: DataFrame) -> DataFrame:
-    """The rows of .xlsx and .csv sheets. Fails, naming the file, if one cannot be decoded."""
-    is_csv = F.lower("path").endswith(".csv")
-    decoded = checkpoint(decode_workbooks(files.where(~is_csv)))
+    contents = scan.select(_without_empty_authority(F.col("_metadata.file_path")).alias("path"), "content")
+    paths = number_rows(_listing(scan), ["path"], "file_id").select("file_id", "path")
+    empty = paths.join(contents.select("path"), "path", "left_anti").select("path", F.lit(b""))
+    return _LooseFiles(contents.union(empty).withColumnRenamed("path", "file_id"), paths)
+
+
+def read_sheet_rows(files: Files) -> DataFrame:
+    """The rows of loose .xlsx and .csv sheets. Fails, naming the file, if one cannot be decoded."""
+    is_csv = F.lower("file_id").endswith(".csv")
+    decoded = checkpoint(files.identified(decode_workbooks(files.contents.where(~is_csv))))
     _refuse(undecodable_files(decoded), files)
-    return decoded_rows(decoded).unionByName(checkpoint(csv_rows(files.where(is_csv))))
+    return decoded_rows(decoded).unionByName(checkpoint(files.identified(csv_rows(files.contents.where(is_csv)))))
 
 
-def read_mapping(files: DataFrame, layout: Layout) -> DataFrame:
+def read_mapping(files: Files, layout: Layout) -> DataFrame:
     """CSV files as one mapping, in order of path. Fails, naming the file, if one is unusable."""
-    _refuse(unusable_mapping_files(files, layout), files)
-    position = F.shiftleft("file_id", _LINE_BITS) + F.col("ord")
-    return checkpoint(mapping_lines(files, layout).withColumn("ord", position).drop("file_id"))
+    parsed = checkpoint(files.identified(parse_mappings(files.contents, layout)))
+    _refuse(unusable_mapping_files(parsed), files)
+    return mapping_lines(parsed).withColumn("ord", F.shiftleft("file_id", _LINE_BITS) + F.col("ord")).drop("file_id")
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file in the index that Spark holds for a scan, with the empty files that the scan skips."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(dataset.toDF(), spark)
+    return listed.select(_without_empty_authority(F.col("value")).alias("path"))
 
 
-def _refuse(failures: DataFrame, files: DataFrame) -> None:
-    first = failures.join(files.select("file_id", "path"), "file_id").orderBy("file_id").first()
+def _refuse(failures: DataFrame, files: Files) -> None:
+    first = failures.join(files.paths, "file_id").orderBy("file_id").first()
     if first is not None:
         raise InputError(f"Input {first.path} cannot be used: {first.reason}.")
 

@@ -1,41 +1,17 @@
-"""Secondary hours that already are a table, with a column of aliases and a column for each day.
-
-Such a table has its labels in its schema, whether it comes from Parquet, a catalog or CSV files that share a
-header. It is unpivoted where it lies, without the join that sheet rows need to meet their header.
-"""
+"""Secondary hours that already are a table, with a column of aliases and a column for each day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.dates import parse_date
-from crosstally.functions.hours import parse_micros
-from crosstally.functions.text import null_if_missing, trimmed
-from crosstally.layout import Layout
-from crosstally.operators.months import pack_days, place_in_month, with_records
-from crosstally.validation import require_columns
-
 
-def sum_wide_table(table: DataFrame, layout: Layout) -> DataFrame:
-    """The table's dated numbers as month rows per ``alias``, which ``reconcile`` takes as its secondary side.
+def wide_table_rows(table: DataFrame, file_id: int) -> DataFrame:
+    """The table as the rows of one sheet, with its column names as the header.
 
     Columns may have any type, and their names may repeat.
     """
-    require_columns("secondary table", table, [layout.alias_header])
-    labels = {f"column_{index}": label for index, label in enumerate(table.columns)}
-    alias = F.col(f"column_{table.columns.index(layout.alias_header)}").cast("string")
-    # The labels are constants, so Spark parses each once while it plans.
-    cells = (
-        F.struct(
-            parse_date(trimmed(F.lit(label)), layout.date_formats, layout.year).alias("work_date"),
-            F.col(column).cast("string").alias("cell"),
-        )
-        for column, label in labels.items()
-    )
-    days = (
-        table.toDF(*labels)
-        .select(null_if_missing(alias, layout.missing_tokens).alias("alias"), F.inline(F.array(*cells)))
-        .where(F.col("work_date").isNotNull())
-        .withColumns(place_in_month(F.col("work_date")))
-        .withColumn("micros", parse_micros(F.col("cell")).cast(layout.micros_type))
-    )
-    return with_records(pack_days(days, ["alias"]))
+    columns = [f"column_{index}" for index in range(len(table.columns))]
+    header = table.sparkSession.range(1, 2).select(F.col("id").alias("row_no"), F.lit(table.columns).alias("cells"))
+    cells = F.array(*(F.col(column).cast("string") for column in columns))
+    # A table's rows have no order. A number that follows from the cells is the same when a task is run again.
+    body = table.toDF(*columns).select(F.shiftrightunsigned(F.xxhash64(cells), 2) + 2, cells)
+    return header.union(body).select(F.lit(file_id).cast("bigint").alias("file_id"), "row_no", "cells")

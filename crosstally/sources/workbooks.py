@@ -1,19 +1,19 @@
 """Workbooks as sheet rows. Spark has no source for them, so each is unzipped in a Python task."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from crosstally.sources import xlsx
 from crosstally.sources.xlsx import DECODING_ERRORS, Workbook
 
-_DECODED = pa.schema(
-    {"file_id": pa.int64(), "row_no": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()}
-)
+_ROWS_PER_BATCH = 4096
+_DECODED = {"row_no": pa.int64(), "cells": pa.list_(pa.string()), "error": pa.string()}
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -24,23 +24,28 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
     A file that cannot be decoded to its end gives a single row instead, which has only an ``error``.
     """
-
-    def rows_of(file_id: int, content: bytes | None) -> list[dict]:
-        if content is None:
-            return [{"file_id": file_id, "error": "the file is absent"}]
-        try:
-            rows = Workbook(content).first_tab()
-            return [{"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in rows]
-        except DECODING_ERRORS as error:
-            return [{"file_id": file_id, "error": f"{type(error).__name__}: {error}"}]
+    schema = pa.schema({"file_id": to_arrow_type(files.schema["file_id"].dataType)} | _DECODED)
+
+    def batches_of(file_id: int, content: bytes | None) -> list[pa.RecordBatch]:
+        """A file's rows wait for its end as Arrow batches, which take little more room than their texts."""
+        failure, batches = "the file is absent", []
+        if content is not None:
+            try:
+                tab = Workbook(content).first_tab()
+                rows = ({"file_id": file_id, "row_no": row_no, "cells": cells} for row_no, cells in tab)
+                while some := list(islice(rows, _ROWS_PER_BATCH)):
+                    batches.append(pa.RecordBatch.from_pylist(some, schema))
+                return batches
+            except DECODING_ERRORS as error:
+                failure = f"{type(error).__name__}: {error}"
+        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "error": failure}], schema)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                if rows := rows_of(file_id.as_py(), content.as_py()):
-                    yield pa.RecordBatch.from_pylist(rows, _DECODED)
+                yield from batches_of(file_id.as_py(), content.as_py())
 
-    return files.select("file_id", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
+    return files.select("file_id", "content").mapInArrow(decode, from_arrow_schema(schema))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Follow the two feeds of single bookings.
 
 All tables are divided by the week of ``work_date``. A redelivery, a correction and a counterpart all have the
-date of their booking, so a micro-batch reads and rewrites only the weeks that it mentions.
+date of their booking, so a micro-batch reads and rewrites only the weeks that it mentions. The differences and the
+bookings seen are further divided by a hash of the person.
 """
 
 from datetime import datetime
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.functions.dates import MICROSECONDS_PER_HOUR, utc_date
+from crosstally.functions.hours import cell_total
 from crosstally.layout import Layout
 from crosstally.operators.entries import bookings, is_countable
-from crosstally.operators.joins import lookup, union_all
+from crosstally.operators.joins import flag_known, lookup, union_all
 from crosstally.operators.mapping import alias_links, alias_targets, email_projects
 from crosstally.operators.normalize import with_email
 from crosstally.operators.reconcile import both_totals, compared_hours
-from crosstally.sinks.store import Store, append, by_week, replace
+from crosstally.sinks.store import Store, append, by_hash, by_week, replace
 from crosstally.streaming.runner import start_stream
 from crosstally.workspace import checkpoint
 
 _ALERT_COLUMNS = ("entry_id", "email", "work_date", "booked_hours", "recorded_at")
+_BUCKETS_PER_WEEK = 8
 
 
 def track_differences(
@@ -32,44 +35,39 @@ def track_differences(
     ``seen`` lists the bookings that have been counted, however long ago. Those that cannot be go to
     ``quarantine`` as undated, unusable or unmapped.
     """
-    routes = union_all(
-        [
-            email_projects(mapping).withColumns({"side": F.lit("primary"), "person": F.col("email")}),
-            alias_targets(mapping).withColumnRenamed("alias", "person").withColumn("side", F.lit("secondary")),
-        ]
-    )
-    booking, person = ["side", "entry_id"], ["side", "person"]
+    targets = [
+        email_projects(mapping).withColumns({"side": F.lit("primary"), "person": F.col("email")}),
+        alias_targets(mapping).withColumnRenamed("alias", "person").withColumn("side", F.lit("secondary")),
+    ]
+    booking, person, day = ["side", "entry_id"], ["side", "person"], ["email", "work_date", "project"]
+    routes = checkpoint(union_all(targets))
+    routed = checkpoint(routes.select(*person, F.lit(True).alias("is_mapped")).distinct())
+    seen_parts = by_hash("person", _BUCKETS_PER_WEEK).within(by_week("filed_under"))
+    day_parts = by_hash("email", _BUCKETS_PER_WEEK).within(by_week("work_date"))
 
     def apply(batch: DataFrame, store: Store) -> None:
-        weekly = by_week("filed_under")
-        filed = {
-            "filed_under": F.coalesce("work_date", utc_date("recorded_at")),
-            "person": F.coalesce("email", "alias"),
-        }
-        weeks = weekly.values_in(batch.withColumns(filed))
-        new = store.unseen("seen", bookings(batch, layout).withColumns(filed), booking, weeks)
-
-        routed = routes.select(*person, F.lit(True).alias("is_mapped")).distinct()
+        filed_under = F.coalesce("work_date", utc_date("recorded_at"))
+        sent = bookings(batch, layout).withColumns({"filed_under": filed_under, "person": F.coalesce("email", "alias")})
+        filed_in = seen_parts.values_in(sent)
+        new = lookup(store.unseen("seen", sent, booking, filed_in), routed, person, match_nulls=True)
         reason = (
             F.when(F.col("work_date").isNull(), "undated")
             .when(F.col("micros").isNull(), "unusable")
             .when(F.col("is_mapped").isNull(), "unmapped")
         )
-        new = checkpoint(lookup(new, routed, person, match_nulls=True).withColumn("reason", reason))
+        new = checkpoint(new.withColumn("reason", reason))
 
-        sums = new.where(F.col("reason").isNull()).groupBy(*person, "work_date").agg(F.sum("micros").alias("micros"))
+        sums = new.where(F.isnull("reason")).groupBy(*person, "work_date").agg(cell_total("micros").alias("micros"))
         micros = F.col("micros") * F.col("copies")
-        changes = lookup(sums, routes, person, "inner", match_nulls=True).select(
-            "email",
-            "work_date",
-            "project",
-            *(F.when(F.col("side") == side, micros).alias(f"{side}_micros") for side in ("primary", "secondary")),
-        )
-        stored = store.read("differences", weeks, like=changes)
-        days = changes.unionByName(stored).groupBy("email", "work_date", "project")
+        sides = (F.when(F.col("side") == side, micros).alias(f"{side}_micros") for side in ("primary", "secondary"))
+        changes = checkpoint(lookup(sums, routes, person, "inner", match_nulls=True).select(*day, *sides))
+        changed_in = day_parts.values_in(changes)
+        stored = flag_known(store.read("differences", changed_in, like=changes), changes, "email", "is_changed")
+        changed = union_all([changes, stored.where("is_changed")]).groupBy(*day).agg(*both_totals())
+        days = changed.unionByName(stored.where("NOT is_changed").drop("is_changed"))
         store.commit(
-            differences=replace(days.agg(*both_totals()), by_week("work_date"), only=weeks),
-            seen=append(new.select(*booking, "filed_under"), weekly),
+            differences=replace(days, day_parts, only=changed_in),
+            seen=store.extended("seen", new.select(*booking, "person", "filed_under"), seen_parts, filed_in),
             quarantine=append(new.where(F.col("reason").isNotNull()).select(*batch.columns, "reason")),
         )
 

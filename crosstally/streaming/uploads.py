@@ -13,12 +13,14 @@ from crosstally.operators.normalize import named
 from crosstally.operators.reconcile import BOTH_SIDES, both_totals, compared_hours
 from crosstally.operators.revisions import current_revisions, judge_uploads
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets, for_each_side, only_files, pin_files
-from crosstally.sinks.store import Store, append, by_month, replace
+from crosstally.sinks.store import Store, by_hash, by_month, replace
 from crosstally.streaming.runner import start_stream
 from crosstally.workspace import checkpoint
 
 ReadInputs = Callable[[], tuple[PrimarySheets, SecondarySheets, DataFrame]]
 
+_PATH_BUCKETS = 64
+
 
 def track_pairing(uploads: DataFrame, output: str, every: str | None = None, grace_hours: int = 168) -> StreamingQuery:
     """Keep ``pairing``: per unit and declared month, which sides have arrived, and whether within the grace time.
@@ -62,13 +64,15 @@ def track_unit_totals(
 
     ``read_inputs`` gives both sides' sheets and the mapping. It is called for every micro-batch, so that it sees
     the rows of newly announced files. ``files`` remembers what each upload contributes, which lets a later
-    revision withdraw exactly that.
+    revision withdraw exactly that. It is divided by a hash of the path, and a batch reads only its own buckets.
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        arrived = checkpoint(_with_monthly_hours(store.unseen("files", batch, ["file_id"]), *read_inputs()))
+        by_path = by_hash("file_path", _PATH_BUCKETS)
+        buckets = by_path.values_in(batch)
+        arrived = checkpoint(_with_monthly_hours(store.unseen("files", batch, ["file_id"], buckets), *read_inputs()))
         paths = arrived.select("file_path").distinct()
-        earlier = lookup(store.read("files", like=arrived), paths, "file_path", "left_semi")
+        earlier = lookup(store.read("files", buckets, like=arrived), paths, "file_path", "left_semi")
         changes = checkpoint(
             union_all([_contributions(earlier.unionByName(arrived), sign=1), _contributions(earlier, sign=-1)])
         )
@@ -80,7 +84,8 @@ def track_unit_totals(
             .agg(F.sum("n_files").alias("n_files"), *both_totals())
             .where(F.col("n_files") > 0)
         )
-        store.commit(files=append(arrived), totals=replace(totals, monthly, only=touched))
+        files = store.extended("files", arrived, by_path, buckets)
+        store.commit(files=files, totals=replace(totals, monthly, only=touched))
 
     return start_stream(uploads, apply, output, every)
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from crosstally.session import build_session
+from crosstally.session import RECOMMENDED_SETTINGS, build_session
 from tests.support.awkward import write_awkward_tables
 
 
@@ -23,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,6 +49,19 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def new_untuned(spark):
+    """Makes a session with Spark's own defaults in place of the recommended settings."""
+
+    def make():
+        session = spark.newSession()
+        for key in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+            session.conf.unset(key)
+        return session
+
+    return make
+
+
 @pytest.fixture
 def many_partitions(configure):
     """Keep small inputs in several partitions, as large ones would be."""

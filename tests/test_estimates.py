@@ -18,7 +18,7 @@ from crosstally.sinks.store import Store
 from crosstally.sources.tables import Tables
 from crosstally.workspace import checkpoint
 from tests.support import example
-from tests.support.build import LAYOUT, inputs
+from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet
 from tests.support.compare import assert_same_rows, run_sql
 
 
@@ -93,6 +93,25 @@ def test_held_out_aliases_are_matched_without_a_look_at_their_lines(spark, folde
     assert_same_rows(propose_emails(primary, secondary, misled)[0], proposals)
 
 
+def test_a_person_is_found_who_is_the_lowest_email_for_none_of_their_clues(spark):
+    # Every clue of the Ana Ito in units 1 and 2 is also a clue of one of the people from c to g.
+    people = [(f"Given{number} Family{number}", f"p{number}@example.com", (1, 2)) for number in range(4)]
+    people += [("Given0 Other", "a@example.com", (3,)), ("Other Family1", "b@example.com", (3,))]
+    people += [("Ana Ito", "c@example.com", (3,)), ("Ana Ito Ray", "d@example.com", (1, 2))]
+    people += [("Ito Ana", "e@example.com", (1, 2)), ("Ana Ito", "z@example.com", (1, 2))]
+    people += [("An A Ito", "f@example.com", (1, 2)), ("Ana Ray Ito", "g@example.com", (1, 2))]
+    primary = [
+        row
+        for unit in (1, 2, 3)
+        for row in primary_sheet(unit, [], [[name, email] for name, email, units in people if unit in units], unit)
+    ]
+    lines = [(f"p{number}@example.com", f"Family{number}, Given{number}", "P") for number in range(4)]
+    lines.append(("z@example.com", "Ito, Ana", "P"))
+    secondary = secondary_sheet(4, ["Name"], [[alias] for _, alias, _ in lines])
+    proposals, _ = propose_emails(*inputs(spark, primary, secondary, lines))
+    assert_same_rows(proposals.drop("score"), [("Ito, Ana", "held_out", "z@example.com")])
+
+
 def test_risk_ranks_people_well_without_a_look_at_the_target_month(spark, folder, days, tmp_path):
     risks = queries.predict_mismatch_risk(spark, folder, output=tmp_path)
     outcomes = """SELECT email, bool_or(d <> 0) FILTER (date_trunc('month', work_date) = '2024-12-01') FROM result

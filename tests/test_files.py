@@ -139,6 +139,16 @@ def test_loose_files_are_compared_from_the_command_line(spark, tmp_path, capsys)
     assert len(plain.tab(saved.read_bytes())) == 1 + len(example.DETAIL)
 
 
+def test_a_wide_table_is_compared_without_a_workbook(spark, tmp_path, capsys):
+    primary, _, mapping = example_files(tmp_path)
+    header, *body = (row[3] for row in example.SECONDARY)
+    table, output = str(tmp_path / "wide.parquet"), tmp_path / "out"
+    spark.createDataFrame(body, header).write.parquet(table)
+    cli.main(["compare", primary, table, mapping, str(output), "--year", "2024", "--no-workbook"])
+    assert "Workbook" not in capsys.readouterr().out and not (output / "xlsx").exists()
+    assert_same_rows(Store(spark, output).read("detail"), example.DETAIL)
+
+
 def test_faulty_loose_files_are_named(spark, tmp_path):
     primary, secondary, mapping = example_files(tmp_path)
     with pytest.raises(InputError, match="nowhere is absent"):

@@ -18,6 +18,7 @@ from tests.support import build, example
 from tests.support.build import inputs, primary_sheet, secondary_sheet, upload
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, APRIL_1, BO, MARCH_1
+from tests.support.reads import folders_read
 from tests.support.stops import Stop, stop_at_commit
 
 UNREADABLE = primary_sheet(8, ["2024-03-01"], [["Ana Ito", ANA, "1"], ["Bo Ray", BO, "8H", "PTO"]])
@@ -30,7 +31,7 @@ def with_rejects(spark):
 
 
 def records_in_name_order(folder):
-    paths = sorted(folder.glob("*.csv"))
+    paths = sorted(max(folder.iterdir()).glob("*.csv"))
     assert len(paths) > 1
     records = []
     for path in paths:
@@ -101,6 +102,12 @@ def test_csv_files_keep_their_order_from_one_to_the_next(spark, awkward_dir, man
     assert lines == list(enumerate(sorted(email for _, email in lines), 1))
 
 
+@pytest.mark.parametrize("export", [export_detail_csv, export_summary_csv])
+def test_an_export_can_be_run_again(spark, awkward_dir, tmp_path, export):
+    assert_same_rows(export(spark, awkward_dir, output=tmp_path), export(spark, awkward_dir, output=tmp_path))
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 2
+
+
 def test_a_backfill_resumes_and_redoes_single_months(spark, tmp_path):
     def sheets(hours):
         labels = ["2024-03-01", "2024-04-01", "2024-05-01"]
@@ -152,6 +159,18 @@ def test_a_resent_sheet_replaces_its_revision_and_may_rename_people_in_other_mon
     assert store.read("applied").count() == len(uploads)
 
 
+def test_a_resent_sheet_that_renames_nobody_reads_only_its_own_months(spark, tmp_path):
+    sent = {1: ("2024-03-01", "1"), 2: ("2024-04-01", "2"), 3: ("2024-05-01", "3"), 4: ("2024-04-01", "4")}
+    primary = [row for n, (day, hours) in sent.items() for row in primary_sheet(n, [day], [["Ana Ito", ANA, hours]])]
+    sheets = inputs(spark, primary, [], example.LINES)
+    uploads = [upload(number, "primary", day, f"2024-06-0{number}") for number, (day, _) in sent.items()]
+    apply_uploads(build.table(spark, "uploads", uploads[:3]), *sheets, tmp_path)
+    with folders_read() as read:
+        store = apply_uploads(build.table(spark, "uploads", uploads), *sheets, tmp_path)
+    assert [folder[-10:] for table in ("file_hours", "detail") for folder in read[table, 2]] == ["2024-04-01"] * 2
+    assert_same_rows(current_detail(store).selectExpr("month(work_date)", "delta"), [(3, 1), (4, 4), (5, 3)])
+
+
 def test_uploads_may_be_applied_out_of_order_and_twice(spark, awkward_dir, tmp_path):
     sheets = Tables(spark, awkward_dir, build.LAYOUT).inputs
     uploads = build.rows_in(awkward_dir, "uploads")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from crosstally.operators import joins, name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.name_matching import assign_emails, close_names, suggest_emails
 from tests.support.compare import assert_same_rows
@@ -48,7 +49,11 @@ def frames(spark, aliases, people):
     return sought, spark.createDataFrame(people, "email string, full_name string")
 
 
-def test_no_close_pair_is_overlooked_at_any_length(spark):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_no_close_pair_is_overlooked_at_any_length(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(joins, "PAIRS_PER_LANE", 2)
+        monkeypatch.setattr(name_matching, "PAIRS_PER_LANE", 10**9)
     chance = random.Random(1)
     known = {"".join(chance.choices(LETTERS, k=length)) for length in [*range(20)] * 4 + [60]}
     sought = {misspelt(chance, text, edits) for text in sorted(known) for edits in (1, 2, 2, 2, 3)}
@@ -71,14 +76,29 @@ def test_suggestions_among_namesakes(spark, crowd):
     assert_same_rows(suggest_emails(*frames(spark, aliases, people), per_alias=3), expected)
 
 
-def test_assignment_equals_taking_the_pairs_one_by_one(spark, crowd):
-    aliases, people, candidates = crowd
-    taken, expected = set(), []
-    for edits, alias, email, name in candidates:
+def taken_one_by_one(candidates):
+    taken = set()
+    for edits, alias, email, name in sorted(candidates):
         if not taken & {alias, email}:
             taken |= {alias, email}
-            expected.append((alias, email, name, edits))
-    assert_same_rows(assign_emails(*frames(spark, aliases, people)), expected)
+            yield alias, email, name, edits
+
+
+def test_assignment_equals_taking_the_pairs_one_by_one(spark, crowd):
+    aliases, people, candidates = crowd
+    assert_same_rows(assign_emails(*frames(spark, aliases, people)), taken_one_by_one(candidates))
+
+
+def test_two_hundred_mutually_close_names_take_no_pass_each(spark, monkeypatch):
+    names = [f"worker {first}{second}" for first in "abcdefghijklmnopq" for second in "abcdefghijklmnopq"]
+    random.Random(4).shuffle(names)
+    aliases, people = names[:200], [(f"p{number}@example.com", name) for number, name in enumerate(names[-200:])]
+    candidates = [(distance(alias, name), alias, email, name) for alias in aliases for email, name in people]
+    frame, checkpoints = type(spark.range(1)), []
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, cut=frame.checkpoint: checkpoints.append(rows) or cut(rows))
+    assigned = assign_emails(*frames(spark, [(alias,) for alias in aliases], people))
+    assert_same_rows(assigned, taken_one_by_one(candidates))
+    assert len(checkpoints) < 20
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):

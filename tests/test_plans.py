@@ -1,0 +1,82 @@
+"""Every plan that a batch query runs can be shared among tasks, with and without the recommended settings."""
+
+import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from crosstally.plans.catalog import named_queries
+from tests.support import build, example
+
+QUERIES = {name: query for name, query in named_queries().items() if not name.startswith("stream_")}
+
+# These call Python, in Arrow batches, to unzip or zip workbooks, to normalise Unicode, or to seat aliases.
+WITH_PYTHON = {
+    *("validate_requests", "compare_requests", "report_workbooks", "ingest_workbooks", "learn_alias_matcher"),
+    *("unmapped_primary_people", "name_variants", "suggest_aliases", "assign_aliases", "reconcile_folded_identities"),
+}
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def plans_run_by(spark):
+    """Runs a query, and gives the plans of its result and of all that it checkpoints or writes on the way."""
+    plans, frame, context = {}, type(spark.range(1)), spark.sparkContext
+
+    def watched(action, rows_of):
+        def run(target, *arguments, **options):
+            plans[context.getLocalProperty("test.watcher")].append(plan_of(rows_of(target)))
+            return action(target, *arguments, **options)
+
+        return run
+
+    def run_query(query, *arguments, **options):
+        context.setLocalProperty("test.watcher", threading.current_thread().name)
+        own = plans[threading.current_thread().name] = []
+        return [plan_of(query(*arguments, **options)), *own]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", watched(frame.checkpoint, lambda rows: rows))
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        yield run_query
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, new_untuned, data_root, plans_run_by):
+    """The plans of the selected queries, started ahead of their tests."""
+    sessions = {"tuned": spark, "untuned": new_untuned()}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    wanted = [(case["name"], case["session"]) for case in cases if "session" in case]
+    pool = ThreadPoolExecutor(4)
+    folder = str(data_root / "sf0.001")
+    yield {(name, kind): pool.submit(plans_run_by, QUERIES[name], sessions[kind], folder) for name, kind in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("session", ["tuned", "untuned"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_cross_join_row_wise_python_single_task_or_unmeasured_broadcast(answers, name, session):
+    plan = "".join(answers.pop((name, session)).result())
+    assert "FileScan parquet" in plan
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|ShuffledHashJoin", plan)
+    assert name in WITH_PYTHON or not re.search("Python|InPandas|InArrow", plan)
+    assert session == "untuned" or "Broadcast" not in plan
+    # One task may gather nothing but one row of partial aggregates from each of the others.
+    assert all("=[], functions=[" in below for below in re.findall("Exchange SinglePartition.*\n(.*)", plan))
+
+
+@pytest.mark.parametrize("name", ["ingest_workbooks", "ingest_wide_csv", "load_mapping_files"])
+def test_loose_files_are_decoded_where_they_are_scanned(spark, tmp_path, plans_run_by, name):
+    (tmp_path / "sheet.xlsx").write_bytes(build.workbook_of(example.PRIMARY))
+    (tmp_path / "sheet.csv").write_text(build.csv_text(row[3] for row in example.SECONDARY))
+    plan = "".join(plans_run_by(QUERIES[name], spark, str(tmp_path), loose=True))
+    lines = plan.splitlines()
+    scans = [number for number, line in enumerate(lines) if "FileScan binaryFile [content" in line]
+    assert len(scans) == 1
+    assert re.search("Generate|MapInArrow|Exchange", "".join(lines[scans[0] :: -1]))[0] != "Exchange"

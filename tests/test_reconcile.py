@@ -4,15 +4,14 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.errors import ArithmeticException
 
 from crosstally.operators.accounting import fates_of_hours, trace_email
-from crosstally.operators.normalize import sum_primary
 from crosstally.operators.person_days import compare_person_days, explain_mismatches, net_by_week, track_balance
-from crosstally.operators.reconcile import detail_rows, reconcile, reconcile_sheets
+from crosstally.operators.reconcile import detail_rows, reconcile_sheets
+from crosstally.operators.sheets import SecondarySheets
 from crosstally.operators.summary import summarize
-from crosstally.sources.wide_tables import sum_wide_table
-from crosstally.validation import InputError
+from crosstally.plans.analysis.queries import mismatch_causes
+from crosstally.sources.wide_tables import wide_table_rows
 from tests.support import example
 from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet
 from tests.support.compare import assert_same_rows
@@ -48,10 +47,9 @@ def test_a_wide_table_of_mixed_types_serves_as_the_secondary_side(spark):
     wide = spark.createDataFrame(rows, "a int, b string, c double, d string, e double, f int")
     wide = wide.toDF(" 2024-03-01", "Name", "02-Mar", "3/3/2024", "02-Mar", "Total.`all`")
     primary, _, mapping = inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES)
-    detail = reconcile(sum_primary(primary), sum_wide_table(wide, LAYOUT), mapping)
+    detail = reconcile_sheets(primary, SecondarySheets(wide_table_rows(wide, 2), LAYOUT), mapping)
     assert_same_rows(detail_rows(detail), example.DETAIL)
-    with pytest.raises(InputError, match="lacks the columns Name"):
-        sum_wide_table(wide.drop("Name"), LAYOUT)
+    assert SecondarySheets(wide_table_rows(wide.drop("Name"), 2), LAYOUT).files.first().problem == "no_name_column"
 
 
 def test_each_mismatch_gets_the_first_cause_that_fits(spark):
@@ -77,6 +75,12 @@ def test_each_mismatch_gets_the_first_cause_that_fits(spark):
     assert_same_rows(causes.select("work_date", "cause"), expected)
 
 
+def test_the_hours_on_wrong_days_cancel_out_for_each_person(spark, data_root):
+    moved = mismatch_causes(spark, str(data_root / "sf0.01")).where("cause = 'wrong_day'")
+    sums = moved.selectExpr("email", "CAST(delta AS DECIMAL(38,6)) AS delta").groupBy("email").sum("delta")
+    assert {total for _, total in sums.collect()} == {0}
+
+
 @pytest.mark.parametrize("unused_aliases", [0, 200])
 def test_an_email_is_traced_through_few_or_many_aliases(spark, unused_aliases):
     lines = example.LINES + [(example.BO, f"Alias {number}", "Atlas") for number in range(unused_aliases)]
@@ -136,16 +140,6 @@ def test_sums_over_several_days_may_pass_64_bits(spark):
     assert max(row.balance for row in track_balance(days).collect()) == hours + 0.5
 
 
-def test_absurd_sums_fail_loudly_unless_they_are_made_wide(spark):
-    people = [["Ana Ito", ANA, "999999999999"]] * 10
-    bookings = [["Ito, Ana", "999999999999"]] * 10 + [["Ito, Ana", "0.000001"]]
-    with pytest.raises(ArithmeticException):
-        detail_rows(one_day(spark, people, bookings)).collect()
-    detail = one_day(spark, people, bookings, layout=replace(LAYOUT, wide_sums=True))
-    assert detail_rows(detail).select("hours_primary", "delta").collect() == [(9999999999990, -0.000001)]
-    assert summarize(detail).first().total_primary == 9999999999990
-
-
 def test_another_layout(spark):
     layout = replace(
         LAYOUT,

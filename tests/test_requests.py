@@ -9,13 +9,14 @@ from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from crosstally.jobs import requests as request_jobs
 from crosstally.jobs.mapping import merge_into_master
 from crosstally.plans.requests import queries
 from crosstally.sinks.store import Store
 from crosstally.sinks.workbooks import render_workbooks
-from crosstally.sinks.xlsx import Style
+from crosstally.sinks.xlsx import SUMMARY_TAB, Style, pack_workbook
 from crosstally.sources.requests import FAULTS, compare, validate
 from crosstally.sources.tables import Tables
 from tests.support import build, example, plain
@@ -50,6 +51,15 @@ def example_request(number):
     return build.request(number, example.PRIMARY, example.SECONDARY, example.LINES)
 
 
+def parts_of(workbook):
+    archive = zipfile.ZipFile(io.BytesIO(workbook))
+    return {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
+
+
+def tab_names(parts):
+    return [tab.get("name") for tab in parts["xl/workbook.xml"].find("{*}sheets")]
+
+
 def test_workbooks_are_landed(spark, folder, sent, tmp_path):
     tabs = {number: plain.tab(workbook) for number, _, workbook, *_ in sent}
     expected = [(number, row_no, cells) for number, tab in tabs.items() for row_no, cells in (tab or {}).items()]
@@ -152,41 +162,52 @@ def test_each_valid_request_gets_a_workbook_with_its_report(spark, folder, detai
         ]
 
 
-def test_workbooks_are_well_formed_highlight_differences_and_continue_in_volumes(spark):
+def test_workbooks_are_well_formed_highlight_differences_and_continue_in_further_tabs(spark):
     renamed = [
         (*row[:3], [cell and cell.replace("Di Wu", "<Di> & \r Wu") for cell in row[3]]) for row in example.PRIMARY
     ]
     lines = [(email, alias, project.replace("Atlas", "At\x01las")) for email, alias, project in example.LINES]
     requests = build.table(spark, "request_files", [build.request(7, renamed, example.SECONDARY, lines)])
     rendered = render_workbooks(compare(requests, LAYOUT).detail, "request_id", ("R&D", "Agency"), rows_per_tab=10)
-    volumes = sorted(rendered.collect())
-    assert [row[:4] for row in volumes] == [(7, 1, 10, 3), (7, 2, 6, 0)]
-
-    for volume in volumes:
-        archive = zipfile.ZipFile(io.BytesIO(volume.workbook))
-        parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-        tabs = [tab.get("name") for tab in parts["xl/workbook.xml"].find("{*}sheets")]
-        assert tabs == ["Comparison Report", "Summary", "Charts"]
-        assert {item.get("PartName")[1:] for item in parts["[Content_Types].xml"].findall("{*}Override")} <= set(parts)
-        for *_, delta in parts["xl/worksheets/sheet1.xml"].find("{*}sheetData")[1:]:
+    (report,) = rendered.collect()
+    assert report[:3] == (7, 16, 3)
+    assert [len(plain.tab(report.workbook, number)) for number in range(3)] == [1 + 10, 1 + 6, 1 + 3]
+    assert plain.tab(report.workbook, 1)[1][5:7] == ["R&D Hours", "Agency Hours"]
+
+    parts = parts_of(report.workbook)
+    assert tab_names(parts) == ["Comparison Report", "Comparison Report 2", "Summary", "Charts"]
+    typed = {item.get("PartName")[1:] for item in parts["[Content_Types].xml"].findall("{*}Override")}
+    assert typed == {name for name in parts if name.startswith("xl/") and name.endswith(".xml")}
+    for number in (1, 2):
+        for *_, delta in parts[f"xl/worksheets/sheet{number}.xml"].find("{*}sheetData")[1:]:
             assert (int(delta.get("s")) == Style.MISMATCH) == (float(delta.findtext("{*}v")) != 0)
 
-    archive = zipfile.ZipFile(io.BytesIO(volumes[0].workbook))
-    bars, line = (ElementTree.fromstring(archive.read(f"xl/charts/chart{number}.xml")) for number in (1, 2))
+    bars, line = (parts[f"xl/charts/chart{number}.xml"] for number in (1, 2))
     totals = [cells.text for cells in bars.findall(".//{*}barChart//{*}val//{*}f")]
     assert totals == ["Summary!$E$2:$E$4", "Summary!$F$2:$F$4"]
     assert [cells.text for cells in line.findall(".//{*}lineChart//{*}val//{*}f")] == ["Summary!$G$2:$G$4"]
-    assert plain.tab(volumes[0].workbook)[1][5:7] == ["R&D Hours", "Agency Hours"]
+
+
+def test_a_long_summary_continues_with_charts_of_its_own():
+    parts = parts_of(pack_workbook([(SUMMARY_TAB, iter(["<row/>"] * 5))], ("A", "B"), rows_per_tab=3).workbook)
+    assert tab_names(parts) == ["Comparison Report", "Summary", "Summary 2", "Charts"]
+    assert parts["xl/charts/chart4.xml"].findtext(".//{*}val//{*}f") == "'Summary 2'!$G$2:$G$3"
 
 
 def test_a_valid_request_without_any_day_gets_a_workbook_with_headers_only(spark, tmp_path):
     undated = build.primary_sheet(1, ["Total"], [["Di Wu", example.DI, "8"]])
     requests = build.table(spark, "request_files", [build.request(3, undated, example.SECONDARY, example.LINES)])
     (delivered,) = request_jobs.deliver_workbooks(requests, LAYOUT, tmp_path).read("workbooks").collect()
-    assert delivered[:4] == (3, 1, 0, 0)
+    assert delivered[:3] == (3, 0, 0)
     assert list(plain.tab(next(tmp_path.glob("xlsx/*/request-3.xlsx")).read_bytes())) == [1]
 
 
+def test_a_workbook_that_cannot_be_written_fails_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Store, "uri", lambda store, child: f"unknown://store/{child}")
+    with pytest.raises(Py4JJavaError, match="Unrecognized filesystem"):
+        request_jobs.deliver_workbooks(build.table(spark, "request_files", [example_request(1)]), LAYOUT, tmp_path)
+
+
 def test_mapping_files_merge_the_same_in_any_order_and_twice(spark, folder, sent, tmp_path):
     def pairs_by_email(lines):
         pairs = defaultdict(dict)

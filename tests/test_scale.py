@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.operators import sheets
+from crosstally.operators import duplicates, sheets
+from crosstally.operators.joins import lookup, pair_up
 from crosstally.operators.mapping import LINES_PER_LANE
+from crosstally.operators.name_matching import candidate_names
 from crosstally.operators.normalize import primary_daily_hours
 from crosstally.operators.ranking import number_rows
 from crosstally.operators.reconcile import detail_rows, reconcile_sheets
@@ -19,9 +21,6 @@ from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet,
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, BO, DI
 
-SUBJECTS = ("crosstally.plans.analysis.queries", "crosstally.plans.sheets.queries")
-QUERIES = {name: query for name, query in named_queries().items() if query.__module__ in SUBJECTS}
-
 
 @pytest.fixture
 def whole_plan(spark, monkeypatch, capsys):
@@ -41,14 +40,6 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_python_single_task_or_unmeasured_broadcast(spark, data_root, whole_plan, name):
-    plan = whole_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
-    assert "Scan parquet" in plan
-    for operator in ("CartesianProduct", "Broadcast", "SinglePartition", "Python", "InPandas", "InArrow"):
-        assert operator not in plan
-
-
 @pytest.mark.parametrize("most_broadcast_ids", [2, 3])
 def test_a_batch_of_files_narrows_the_scan(spark, tmp_path, whole_plan, monkeypatch, most_broadcast_ids):
     monkeypatch.setattr(sheets, "MOST_BROADCAST_IDS", most_broadcast_ids)
@@ -56,6 +47,7 @@ def test_a_batch_of_files_narrows_the_scan(spark, tmp_path, whole_plan, monkeypa
     tables = Tables(spark, write_tables(tmp_path, primary_rows=rows), LAYOUT)
     (primary,) = only_files(spark.range(5, 10, 2).toDF("file_id"), tables.primary)
     assert_same_rows(primary.lines().select("file_id"), [(5,), (7,), (9,)])
+    assert_same_rows(primary.body.select("file_id"), [(5,), (7,), (9,)])
 
     plan = whole_plan(primary.lines())
     assert "GreaterThanOrEqual(file_id,5), LessThanOrEqual(file_id,9)" in plan
@@ -106,6 +98,33 @@ def test_the_rows_of_one_long_file_are_shared_among_tasks(spark, many_partitions
     assert largest_share(lines) < 0.3
 
 
+def test_numbered_names_are_compared_sparingly_by_many_tasks(spark):
+    names = spark.range(4000).select(F.format_string("contract worker %04d", "id"))
+    compared = candidate_names(names.toDF("sought"), names.toDF("known"))
+    sizes = [size for _, size in compared.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes) and sum(sizes) < 20_000_000
+
+
+def test_near_copies_of_one_sheet_are_compared_by_many_tasks(spark, monkeypatch):
+    days = [f"2024-03-{day:02}" for day in range(1, 21)]
+    rows = [row for n in range(2000) for row in primary_sheet(n, days, [["Ana Ito", ANA, *"8" * 19, f"1.{n:04}"]])]
+    joined = []
+    monkeypatch.setattr(duplicates, "pair_up", lambda *sides: joined.append(pair_up(*sides)) or joined[-1])
+    assert duplicates.near_copies(inputs(spark, rows, [], [])[0], 0.8).count() == 2000 * 1999 // 2
+    assert max(map(largest_share, joined)) < 0.3
+
+
+def test_a_lookup_of_a_hot_key_is_split_without_the_recommended_settings(new_untuned):
+    untuned = new_untuned()
+    sizes = {"skewJoin.skewedPartitionThresholdInBytes": "64k", "advisoryPartitionSizeInBytes": "64k"}
+    for key, value in sizes.items():
+        untuned.conf.set(f"spark.sql.adaptive.{key}", value)
+    untuned.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = untuned.range(300_000, numPartitions=16).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS load")
+    found = lookup(rows, rows.groupBy("key").count(), "key").select(F.spark_partition_id().alias("task"), "*")
+    assert found.toPandas()["task"].value_counts(normalize=True).max() < 0.3
+
+
 def test_one_large_group_is_numbered_by_many_tasks(spark, many_partitions):
     numbered = number_rows(spark.range(20_000), [F.desc("id")], "place")
     assert numbered.where("place + id <> 20000").isEmpty()

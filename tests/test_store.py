@@ -30,6 +30,18 @@ def test_replace_append_and_replace_one_partition(spark, days, tmp_path):
     assert reopened.read("hours", ["2024-04-01"]).dtypes == [("day", "date"), ("hours", "int")]
 
 
+def test_appended_folders_are_merged_without_losing_a_row(spark, days, tmp_path, monkeypatch):
+    monkeypatch.setattr("crosstally.sinks.store.COMMITS_PER_MERGE", 3)
+    store, rows, folders = Store(spark, tmp_path), [(APRIL, 1)] + [(MARCH, hours) for hours in range(2, 11)], []
+    for row in rows:
+        store.commit(log=append(days(row)), hours=append(days(row), by_month("day")))
+        folders.append(len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(store.read("log"), rows)
+    assert_same_rows(store.read("hours"), rows)
+    assert_same_rows(store.read("hours", ["2024-04-01"]), rows[:1])
+
+
 def test_a_stopped_commit_changes_nothing(spark, days, tmp_path):
     Store(spark, tmp_path).commit(first=replace(days((MARCH, 1))))
     with stop_at_commit(2), pytest.raises(Stop):

@@ -9,9 +9,10 @@ from crosstally.plans.catalog import named_queries
 from crosstally.sinks.store import Store
 from crosstally.sources.tables import Tables
 from crosstally.streaming.entries import due_alerts, track_differences, track_unmatched
-from tests.support.build import LAYOUT, at, mapping_rows, rows_in, write_tables
+from tests.support.build import LAYOUT, at, mapping_rows, primary_sheet, request, rows_in, upload, write_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.example import ANA, DI, LINES, MARCH_1
+from tests.support.example import ANA, APRIL_1, DI, LINES, MARCH_1, PRIMARY, SECONDARY
+from tests.support.reads import folders_read
 from tests.support.stops import stop_at_commit
 
 FEEDS = ["primary_entries", "secondary_entries"]
@@ -51,6 +52,37 @@ def test_shuffled_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_pa
     assert_matches_sql(query(spark, source, output=output), name, awkward_dir)
 
 
+def arriving_request(number):
+    return {"request_files": [request(number, PRIMARY, SECONDARY, LINES, f"2024-0{4 + number % 2}-02")]}
+
+
+def arriving_upload(number):
+    sheet = primary_sheet(number, ["2024-03-01"], [["Ana Ito", ANA, "8"]])
+    return {"primary_rows": sheet, "uploads": [upload(number, "primary", f"path {number % 2}", "2024-04-02")]}
+
+
+def arriving_bookings(number):
+    booked = ([MARCH_1, APRIL_1][number % 2], 8.0, at("2024-04-02"))
+    return {"primary_entries": [(number, ANA, None, *booked)], "secondary_entries": []}
+
+
+@pytest.mark.parametrize(
+    ("name", "arriving", "looked_up"),
+    [
+        ("stream_request_reports", arriving_request, ["status"]),
+        ("stream_unit_totals", arriving_upload, ["files", "totals"]),
+        ("stream_reconcile_entries", arriving_bookings, ["seen", "differences"]),
+    ],
+)
+def test_a_batch_reads_one_folder_per_table_however_many_came_before(spark, tmp_path, name, arriving, looked_up):
+    source = write_tables(tmp_path / "in", secondary_rows=[], identity_map=mapping_rows(LINES))
+    with folders_read() as read:
+        for number in range(1, 7):
+            named_queries()[name](spark, write_tables(source, **arriving(number)), output=tmp_path / "out")
+    counts = {(table, batch): len(folders) for (table, batch), folders in read.items() if 3 <= batch <= 6}
+    assert counts == {(table, batch): 1 for table in looked_up for batch in range(3, 7)}
+
+
 def test_an_alert_waits_falls_due_and_is_withdrawn_by_a_late_delivery(spark, tmp_path):
     booking = (1, ANA, "Ana Ito", MARCH_1, 8.0, at("2024-03-01 18:00"))
     too_late = (1, "Ito, Ana", MARCH_1, 8.0, at("2024-03-08 18:00:00.000001"))
