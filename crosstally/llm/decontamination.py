@@ -129,7 +129,8 @@ class _Matcher:
         text, bounds = arrays.joined_bytes(pa.array([text for _, text in items], pa.binary()))
         words, starts, _ = _words(text, bounds)
         encoded = words.dictionary_encode()
-        sequences = [part.tolist() for part in np.split(encoded.indices.to_numpy(), np.searchsorted(starts, bounds[1:]))]
+        item_ends = np.searchsorted(starts, bounds[1:])
+        sequences = [part.tolist() for part in np.split(encoded.indices.to_numpy(), item_ends)]
         self.vocabulary, self.automaton = encoded.dictionary, SuffixAutomaton(sequences)
 
         coverage = Fraction(min_coverage).limit_denominator(10**6)
@@ -167,7 +168,8 @@ class _Matcher:
         for row, item_ids in items.items():
             own = slice(span_bounds[row], span_bounds[row + 1])
             gaps = zip([bounds[row], *cut_to[own]], [*cut_from[own], bounds[row + 1]])
-            remainders[row], item_lists[row] = b"".join(text[start:end] for start, end in gaps), sorted(item_ids - {None})
+            remainders[row] = b"".join(text[start:end] for start, end in gaps)
+            item_lists[row] = sorted(item_ids - {None})
         return arrays.struct_column(
             n_words=np.diff(word_bounds),
             n_hit=arrays.range_sums(hit, word_bounds),

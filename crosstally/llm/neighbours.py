@@ -42,7 +42,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` holds ``vec_id``, ``vector`` and ``leaf``. In leaf order, ``leaf_bounds`` tells where each leaf starts."""
+    """``rows`` holds ``vec_id``, ``vector`` and ``leaf``. In leaf order, the leaves start at ``leaf_bounds``."""
 
     tree: KMeansTree
     rows: DataFrame
@@ -110,7 +110,8 @@ class VectorIndex:
         rows = rows.join(demand, "shard").select(F.col("shard").alias("own_shard"), task, "leaf", "vec_id", "vector")
 
         tiles = probes.groupBy("shard", "task").cogroup(rows.groupBy("own_shard", "task"))
-        return _ranked(tiles.applyInArrow(lambda asking, own: _search_tile(k, asking, own), from_arrow_schema(_FOUND)), k)
+        found = tiles.applyInArrow(lambda asking, own: _search_tile(k, asking, own), from_arrow_schema(_FOUND))
+        return _ranked(found, k)
 
     def _queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries, self.tree.centres.shape[1]).groupBy("vec_id").agg(F.min("vector").alias("vector"))

@@ -23,7 +23,7 @@ from crosstally.workspace import fresh_folder
 WARC_RECORDS_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 targets AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
@@ -101,7 +101,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_id_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as packed token shards, read those back, and give each piece's place and checksum."""
     documents = read_table(spark, data_dir, "documents")
-    return _with_checksums(read_segments(write_token_shards(documents, word_vocabulary(), fresh_folder(spark, "tokens"))))
+    manifest = write_token_shards(documents, word_vocabulary(), fresh_folder(spark, "tokens"))
+    return _with_checksums(read_segments(manifest))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

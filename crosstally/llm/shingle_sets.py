@@ -111,7 +111,8 @@ def _order_block(words: int, threshold: Fraction, block: int, documents: pa.Tabl
     level = arrays.joined_lists(answers.sort_by("shard")["levels"])[0][index].astype(np.int64)
     size = np.bincount(document, minlength=n_documents)
     shared = np.bincount(document[level > 0], minlength=n_documents)
-    prefix_size = np.where(size > 0, np.maximum(shared + size * -threshold.numerator // threshold.denominator + 1, 0), 0)
+    least_overlap = -(-size * threshold.numerator // threshold.denominator)
+    prefix_size = np.where(size > 0, np.maximum(shared - least_overlap + 1, 0), 0)
 
     wanted = np.flatnonzero((level > 0) & (prefix_size[document] > 0))
     wanted = wanted[np.argsort(document[wanted] << 8 | level[wanted], kind="stable")]
@@ -137,8 +138,9 @@ def _order_block(words: int, threshold: Fraction, block: int, documents: pa.Tabl
 
 def _digests(hashes: np.ndarray, bounds: np.ndarray, own_marks: np.ndarray) -> pa.Array:
     """Two sums over each document's shared shingles. A mark stands for unshared ones, which make a set unique."""
-    halves = arrays.range_sums(hashes, bounds) + own_marks.view(np.uint64), arrays.range_sums(arrays.mix(hashes), bounds)
-    digests = arrays.binary_column(np.column_stack(halves).tobytes(), 16 * np.arange(len(bounds)))
+    plain, mixed = (arrays.range_sums(values, bounds) for values in (hashes, arrays.mix(hashes)))
+    halves = np.column_stack((plain + own_marks.view(np.uint64), mixed))
+    digests = arrays.binary_column(halves.tobytes(), 16 * np.arange(len(bounds)))
     return digests.take(pa.array(np.arange(len(digests)), mask=np.diff(bounds) == 0))
 
 

@@ -73,8 +73,13 @@ def encode_pieces(encoder: Broadcast, max_length: int, batches: Iterator[pa.Reco
         counts = -(-np.diff(bounds) // max_length)
         document, piece = arrays.owners(counts), arrays.ranges(0, counts)
         cuts = np.append(bounds[document] + piece * max_length, len(ids))
-        pieces = arrays.binary_column(ids, cuts * ID_TYPE.itemsize)
-        columns = [documents["doc_id"].take(document), piece.astype(np.int32), piece * max_length, np.diff(cuts), pieces]
+        columns = {
+            "doc_id": documents["doc_id"].take(document),
+            "piece": piece.astype(np.int32),
+            "start": piece * max_length,
+            "length": np.diff(cuts),
+            "ids": arrays.binary_column(ids, cuts * ID_TYPE.itemsize),
+        }
         yield pa.record_batch(columns, schema=PIECES)
 
 
@@ -114,7 +119,8 @@ class Encoder:
                 encoded[number] = ids
         self.known.update((distinct[number], encoded[number]) for number in missing[: CACHED_WORDS - len(self.known)])
         data, bounds = arrays.joined_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return np.frombuffer(data, ID_TYPE), bounds[arrays.bounds_of(split.value_lengths().to_numpy())] // ID_TYPE.itemsize
+        first_words = arrays.bounds_of(split.value_lengths().to_numpy())
+        return np.frombuffer(data, ID_TYPE), bounds[first_words] // ID_TYPE.itemsize
 
     def _new_words(self, words: list[str]) -> list[bytes]:
         """Each word's ids. One text with separators is encoded faster than many, unless a word has a separator too."""

@@ -81,12 +81,12 @@ def test_odd_rows_and_several_parts_match_brute_force(spark, part_bytes, coverag
     )
 
 
-@pytest.mark.parametrize(("share", "expected"), [(0.5, [(1, "x y . z"), (3, "x"), (4, None)]), (0, [(3, "x"), (4, None)])])
-def test_spans_go_and_documents_beyond_the_limit(spark, share, expected):
+@pytest.mark.parametrize(("share", "cut"), [(0.5, [(1, "x y . z")]), (0, [])])
+def test_spans_go_and_documents_beyond_the_limit(spark, share, cut):
     table = with_clashing_columns(documents(spark, [(1, "x y a b. z"), (2, "a b x"), (3, "x"), (4, None)]))
     result = decontaminate(table, benchmark(spark, [(1, "a b")]), max_hit_share=share)
     assert result.dtypes == table.dtypes
-    assert in_any_order(result.collect()) == [(*row, *CLASHING_NAMES) for row in expected]
+    assert in_any_order(result.collect()) == [(*row, *CLASHING_NAMES) for row in [*cut, (3, "x"), (4, None)]]
 
 
 def test_empty_tables(spark):

@@ -15,6 +15,8 @@ from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 LEGAL = "All rights in this made-up site are reserved, and nobody is liable for anything that it says. " * 8
+COMMENT = "<div class=c><div class=u>{}</div><p>{}</p></div>"
+TAGS = st.sampled_from(["<p>", "<h2>", "</h2>", "<ul><li>", "</ul>", "<div>", "</div>"])
 
 # Made-up sites. Only the first two say in their markup which part is which.
 LAYOUTS = {
@@ -32,7 +34,7 @@ LAYOUTS = {
 
 def made_up_page(rng, layout):
     title, paragraphs = prose(rng, 5), [prose(rng, rng.randint(10, 60)) for _ in range(rng.randint(1, 6))]
-    comments = (f"<div class=c><div class=u>{prose(rng, 1)}</div><p>{prose(rng, 70)}</p></div>" for _ in range(rng.randint(0, 5)))
+    comments = (COMMENT.format(prose(rng, 1), prose(rng, 70)) for _ in range(rng.randint(0, 5)))
     page = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
@@ -80,13 +82,12 @@ def test_extreme_pages_lose_no_text():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["<p>", "<h2>", "</h2>", "<ul><li>", "</ul>", "<div>", "</div>"])), min_size=1))
+@given(st.lists(st.lists(TAGS), min_size=1))
 def test_alignment_keeps_every_text_of_an_article_in_order(tag_lists):
     pages = [[f"{tag}{number}.{at}" for at, tag in enumerate(tags)] for number, tags in enumerate(tag_lists)]
     wrapper = reduce(generalise, (page_expression(f"<article>{''.join(parts)}", THIS_PAGE) for parts in pages))
     found = main_text(wrapper).split()
-    for number, tags in enumerate(tag_lists[:1]):
-        assert [text for text in found if text.startswith("0.")] == [f"{number}.{at}" for at in range(len(tags))]
+    assert [text for text in found if text.startswith("0.")] == [f"0.{at}" for at in range(len(tag_lists[0]))]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])

@@ -64,7 +64,9 @@ def test_odd_rows_take_no_part(spark):
     assert sorted(found.collect()) == [(0, 1, 3, 1.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0), (0, 4, 4, 5.0)]
 
 
-@pytest.mark.parametrize(("rows", "asking"), [([], "true"), ([(0, [1.0])], "true"), ([(0, [1.0]), (1, [2.0])], "false")])
+@pytest.mark.parametrize(
+    ("rows", "asking"), [([], "true"), ([(0, [1.0])], "true"), ([(0, [1.0]), (1, [2.0])], "false")]
+)
 def test_nothing_to_find(spark, rows, asking):
     table = spark.createDataFrame(rows, VECTORS)
     assert nearest_neighbours(table, table.where(asking)).collect() == []

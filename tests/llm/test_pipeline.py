@@ -25,8 +25,8 @@ def clean_texts(sample_rows):
 def test_each_stage_catches_its_case_and_leaves_the_rest(spark, sample_dir, sample_rows, clean_texts):
     first, second, third, fourth, fifth, sixth = clean_texts
     passage, item = first[500:1000], sample_rows("benchmark", "text")[0][0]
-    texts = [first, second, "BUY!! " * 300, first, f"{second} one more", f"{third}#{passage}#", f"{fourth}\n{item}", fifth]
-    rows = [(number, text, "en", None, len(text)) for number, text in enumerate(texts)]
+    faulty = ["BUY!! " * 300, first, f"{second} one more", f"{third}#{passage}#", f"{fourth}\n{item}"]
+    rows = [(number, text, "en", None, len(text)) for number, text in enumerate([first, second, *faulty, fifth])]
     table = with_clashing_columns(spark.createDataFrame([*rows, rows[7], (None, sixth, None, None, None)], DOCUMENTS))
     *cleaned, packed = outputs(spark, table, sample_dir)
     assert all(stage.dtypes == table.dtypes for stage in cleaned)

@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,12 @@ def test_junk_goes_despite_odd_rows_and_labels(spark):
     table = with_clashing_columns(documents(spark, rows))
     kept = keep_good(table, fit_quality_model(table, spark.createDataFrame(labels, LABELS)))
     assert kept.dtypes == table.dtypes
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted([*(n for n in range(90) if n % 3), 1, None], key=str)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*(n for n in range(90) if n % 3), 1, None])
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1)], 0.75), ([(1, 0)], 0.25), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], 0.5), ([(1, 1)], 0.75), ([(1, 0)], 0.25), ([(1, 0), (2, 1)], 0.5)]
+)
 def test_too_few_labels_give_a_constant(spark, labels, expected):
     table = documents(spark, [(1, "a"), (2, None), (3, "")])
     model = fit_quality_model(table, spark.createDataFrame(labels, LABELS))
@@ -61,4 +64,5 @@ def test_held_out_accuracy(spark, sample_dir, sample_rows):
     assert len(found) == len(sample_rows("documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]) >= 0.95
+    right = [row.predicted == truth[row.doc_id] for row in found if row.held_out and row.doc_id in truth]
+    assert np.mean(right) >= 0.95
