@@ -53,7 +53,7 @@ def total(micros: Column | str) -> Column:
 
 
 def cell_total(micros: Column | str) -> Column:
-    """Aggregate: a ``total`` of hours as they were recorded, without decimal arithmetic per row. Null without values."""
+    """Aggregate: a ``total`` of recorded hours that needs no decimal arithmetic per row. Null without values."""
     upper, lower = map(F.sum, halves(micros))
     return upper.cast(TOTAL_TYPE) * UPPER_UNIT + lower
 
@@ -89,6 +89,11 @@ def hours_text(micros: Column | str) -> Column:
     return F.concat(sign, whole.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), 2, "0"))
 
 
+def exact_hours_text(micros: Column | str) -> Column:
+    """Hours as text with all six decimals."""
+    return (_column(micros) * F.lit(_HOURS_PER_MICRO)).cast("string")
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

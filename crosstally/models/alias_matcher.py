@@ -65,10 +65,10 @@ def _accuracy(proposals: DataFrame, links: DataFrame) -> DataFrame:
 
 def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
     """Per alias and candidate email, the weight of the rarest shared clue of each kind, one column each."""
-    kinds = _clue_kinds()
+    kinds, alias = _clue_kinds(), given_name_first(F.col("alias"))
     held, sought = checkpoint_all(
         _clues(people, F.col("full_name"), kinds).select("clue", "kind", "email").distinct(),
-        _clues(aliases, given_name_first(F.col("alias")), kinds).select("alias", "origin", "clue", "in_unit").distinct(),
+        _clues(aliases, alias, kinds).select("alias", "origin", "clue", "in_unit").distinct(),
     )
     blocks = held.groupBy("clue").agg(F.min("email").alias("first_email"), (1 / F.count("*")).alias("weight"))
     sought = checkpoint(lookup(sought, blocks, "clue", "inner"))

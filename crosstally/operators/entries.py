@@ -3,6 +3,8 @@
 Bookings add up, so a correction is a further entry. Rows with one ``entry_id`` are deliveries of one booking.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,16 @@ from crosstally.operators.reconcile import reconcile
 _IDENTITIES = ("email", "full_name", "alias")
 
 
-def bookings(entries: DataFrame, layout: Layout) -> DataFrame:
-    """Each booking of a feed once, with null for missing identities, and ``micros`` null unless usable."""
+def deliveries(entries: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of a feed with null for missing identities, and ``micros`` null unless usable."""
     present = [name for name in _IDENTITIES if name in entries.columns]
     identities = {name: null_if_missing(F.col(name), layout.missing_tokens) for name in present}
-    return entries.distinct().withColumns({**identities, "micros": to_micros(F.col("booked_hours"))})
+    return entries.withColumns({**identities, "micros": to_micros(F.col("booked_hours"))})
+
+
+def bookings(entries: DataFrame, layout: Layout) -> DataFrame:
+    """One of the ``deliveries`` of each booking."""
+    return deliveries(entries.distinct(), layout)
 
 
 def is_countable() -> Column:
@@ -31,6 +38,21 @@ def is_countable() -> Column:
     return F.col("work_date").isNotNull() & F.col("micros").isNotNull()
 
 
+def per_email(
+    primary: DataFrame, secondary: DataFrame, mapping: DataFrame, keys: Sequence[Column], *aggregates: Column
+) -> DataFrame:
+    """Aggregate the countable bookings of each ``side`` by person and ``keys``, and give the results an ``email``.
+
+    The figures of an alias appear once for each email that the mapping links to it.
+    """
+
+    def figures(feed: DataFrame, identity: str, side: str) -> DataFrame:
+        return feed.where(is_countable()).groupBy(identity, *keys).agg(*aggregates).withColumn("side", F.lit(side))
+
+    linked = lookup(figures(secondary, "alias", "secondary"), alias_links(mapping), "alias", "inner")
+    return union_all([figures(with_email(primary), "email", "primary"), linked.drop("alias")])
+
+
 def reconcile_bookings(primary: DataFrame, secondary: DataFrame, mapping: DataFrame) -> DataFrame:
     """The detail of two feeds, as month rows. Unusable primary hours count as 0, like a blank cell."""
     place = place_in_month(F.col("work_date"))
@@ -49,14 +71,11 @@ def adjustments_after_close(primary: DataFrame, secondary: DataFrame, mapping: D
     """
     month = month_of("work_date")
     is_late = utc_date("recorded_at") >= F.date_add(F.add_months(month, 1), close_day - 1)
-
-    def monthly(feed: DataFrame, identity: str, side: str) -> DataFrame:
-        groups = feed.where(is_countable()).groupBy(identity, month.alias("work_month"), is_late.alias("is_late"))
-        return groups.agg(cell_total("micros").alias(side), F.count("*").alias("n_entries"))
-
-    linked = lookup(monthly(secondary, "alias", "secondary_micros"), alias_links(mapping), "alias", "inner")
-    sums = union_all([monthly(with_email(primary), "email", "primary_micros"), linked])
-    delta = F.coalesce("primary_micros", -F.col("secondary_micros"))
+    keys = [month.alias("work_month"), is_late.alias("is_late")]
+    figures = cell_total("micros").alias("micros"), F.count("*").alias("n_entries")
+    sums = per_email(primary, secondary, mapping, keys, *figures)
+    micros, is_primary = F.col("micros"), F.col("side") == "primary"
+    delta = F.when(is_primary, micros).otherwise(-micros)
 
     def sum_where(condition: Column, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
@@ -64,8 +83,8 @@ def adjustments_after_close(primary: DataFrame, secondary: DataFrame, mapping: D
     late = F.col("is_late")
     return sums.groupBy("email", "work_month").agg(
         as_hours(sum_where(~late, delta)).alias("delta_at_close"),
-        as_hours(sum_where(late, F.col("primary_micros"))).alias("late_primary"),
-        as_hours(sum_where(late, F.col("secondary_micros"))).alias("late_secondary"),
+        as_hours(sum_where(late & is_primary, micros)).alias("late_primary"),
+        as_hours(sum_where(late & ~is_primary, micros)).alias("late_secondary"),
         sum_where(late, F.col("n_entries")).alias("late_entries"),
         as_hours(F.sum(delta)).alias("delta_final"),
     )

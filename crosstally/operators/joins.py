@@ -30,7 +30,7 @@ def lookup(
 
 def meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Each ``key`` that both sides have, with the number of ``lanes`` that its pairs of rows would fill."""
-    sides = union_all([left.select(key, F.lit(True).alias("is_left")), right.select(key, F.lit(True).alias("is_right"))])
+    sides = union_all([left.selectExpr(key, "true AS is_left"), right.selectExpr(key, "true AS is_right")])
     lanes = F.ceil(F.count("is_left") / PAIRS_PER_LANE * F.count("is_right"))
     return sides.groupBy(key).agg(F.least(lanes, F.count("is_left")).alias("lanes")).where("lanes > 0")
 
@@ -43,7 +43,8 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, lanes: DataFrame | None
     """
     lanes = meetings(left, right, key) if lanes is None else lanes
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_lane, every_lane = F.pmod(F.xxhash64(*left.columns), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    own_lane = F.pmod(F.xxhash64(*left.columns), "lanes")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     left, right = (
         lookup(side, lanes, key, "inner").withColumn("lane", lane).drop("lanes").repartition(tasks, key, "lane")
         for side, lane in ((left, own_lane), (right, every_lane))

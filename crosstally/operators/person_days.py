@@ -23,12 +23,18 @@ def compare_person_days(primary: PrimarySheets, secondary: SecondarySheets, mapp
     The result has both sides' micro-hours and ``delta_micros``. It is partitioned by email while still in
     month rows, so the operators below shuffle no daily rows.
     """
+    days = detail_days(compare_person_months(primary, secondary, mapping))
+    return days.select("email", "work_month", "work_date", *BOTH_SIDES, "delta_micros")
+
+
+def compare_person_months(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
+    """The same comparison as one month row per email and month."""
     linked = lookup(sum_by_alias(secondary), alias_links(mapping), "alias", "inner")
     sides = [
         pack_days(primary_days(primary), ["email"]).withColumnRenamed("micros", "primary_micros"),
         sum_months(linked, ["email"]).withColumnRenamed("micros", "secondary_micros"),
     ]
-    months = (
+    return (
         union_all(sides)
         .repartition("email")
         .groupBy("email", "work_month")
@@ -37,7 +43,6 @@ def compare_person_days(primary: PrimarySheets, secondary: SecondarySheets, mapp
         .where(F.col("primary_months") > 0)
         .withColumns({side: F.coalesce(side, no_hours()) for side in BOTH_SIDES})
     )
-    return detail_days(months).select("email", "work_month", "work_date", *BOTH_SIDES, "delta_micros")
 
 
 def is_active() -> Column:

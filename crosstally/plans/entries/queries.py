@@ -1,7 +1,10 @@
 """Queries over the two feeds of single bookings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.jobs.cases import register, review_feeds
 from crosstally.layout import Layout
 from crosstally.operators.entries import adjustments_after_close, bookings, reconcile_bookings
 from crosstally.operators.reconcile import detail_rows
@@ -31,6 +34,15 @@ def post_close_adjustments(
     return adjustments_after_close(*feeds, tables.mapping, close_day)
 
 
+def track_discrepancy_cases(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, until: date = date.max
+) -> DataFrame:
+    """A register of differences across weekly reviews: when each was first seen, and how long it stood."""
+    tables = Tables(spark, data_dir, layout)
+    folder = output_folder(spark, output, "track_discrepancy_cases")
+    return register(review_feeds(*map(tables.read, _FEEDS), tables.mapping, layout, folder, until))
+
+
 def stream_reconcile_entries(
     spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None, every: str | None = None
 ) -> DataFrame:

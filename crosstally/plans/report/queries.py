@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.jobs import report
 from crosstally.jobs.backfill import backfill_summaries
+from crosstally.jobs.corrections import export_corrections
+from crosstally.jobs.mapping import merge_into_master
+from crosstally.jobs.restatement import restate_report
 from crosstally.layout import Layout
 from crosstally.operators.detail_views import preview_stages
 from crosstally.operators.normalize import primary_daily_hours, secondary_daily_hours
@@ -13,6 +16,7 @@ from crosstally.operators.reconcile import reconcile_sheets
 from crosstally.operators.summary import chart_points, on_axis, summarize_sheets
 from crosstally.plans.defaults import LAYOUT, output_folder
 from crosstally.sinks import csv
+from crosstally.sinks.store import Store
 from crosstally.sources.tables import Tables
 
 
@@ -71,6 +75,31 @@ def publish_report(
     return report.manifest(report.store_report(*Tables(spark, data_dir, layout).inputs, folder, strict))
 
 
+def restate_after_mapping_change(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+) -> DataFrame:
+    """Update a stored report for the requests' mapping files, and return whose hours moved, appeared or vanished.
+
+    An output folder without a report first gets the one under the master mapping.
+    """
+    tables = Tables(spark, data_dir, layout)
+    store = Store(spark, output_folder(spark, output, "restate_after_mapping_change"))
+    if "detail" not in store or "summary" not in store:
+        store = report.store_report(*tables.inputs, store.folder)
+    merged = merge_into_master(tables.mapping, tables.requests, layout, f"{store.folder}/merged").read("mapping")
+    restate_report(*tables.inputs, merged.withColumnRenamed("line_no", "ord"), store)
+    return store.read("changes")
+
+
+def export_correction_sheets(
+    spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
+) -> DataFrame:
+    """Export sheets of the hours that bring the secondary system into line, and return all lines with their status."""
+    folder = output_folder(spark, output, "export_correction_sheets")
+    store = export_corrections(*Tables(spark, data_dir, layout).inputs, folder)
+    return store.read("ready").unionByName(store.read("withheld"))
+
+
 def export_detail_csv(
     spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, output: str | None = None
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def test_sheets(spark, folder):
     assert_same_rows(QUERIES["reconcile_detail"](spark, folder), DETAIL)
     assert_same_rows(QUERIES["employee_summary"](spark, folder), SUMMARY)
     write_tables(folder, primary_rows=again, uploads=uploads)
-    assert_same_rows(QUERIES["resent_sheet_changes"](spark, folder), [("primary", 3, 1, ANA, MARCH_1, TENFOLD, 9 * MOST)])
+    changes = QUERIES["resent_sheet_changes"](spark, folder)
+    assert_same_rows(changes, [("primary", 3, 1, ANA, MARCH_1, TENFOLD, 9 * MOST)])
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,8 @@ class Case(NamedTuple):
 
 
 def sheets(primary=(), secondary=(), lines=(), uploads=()):
-    return {"primary_rows": primary, "secondary_rows": secondary, "identity_map": mapping_rows(lines), "uploads": uploads}
+    mapping = mapping_rows(lines)
+    return {"primary_rows": primary, "secondary_rows": secondary, "identity_map": mapping, "uploads": uploads}
 
 
 def march(day):

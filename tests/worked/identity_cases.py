@@ -30,7 +30,9 @@ CASES = [
         "nameless rows count, and the first similar line is named",
         sheets(
             REJECTED
-            + primary_sheet(2, [FIRST, "Total"], [[None, BO, "1", "9"], ["Bo", BO, "2"], ["Ana", ANA, "8"], ["X", None]])
+            + primary_sheet(
+                2, [FIRST, "Total"], [[None, BO, "1", "9"], ["Bo", BO, "2"], ["Ana", ANA, "8"], ["X", None]]
+            )
             + primary_sheet(3, None, [["B.", BO, "4"], [None, DI, "4"]]),
             lines=[(ANA, None, None), (BO.upper(), "B", "P"), (f" {BO}", "B", "P")],
         ),

@@ -60,7 +60,9 @@ CASES = [
         "sheet_date_axis",
         "each label is read on its own",
         sheets(
-            primary_sheet(1, ["\xa02024-03-01 08:00:00\t", "3/1/2024", "N/A", "2-mAR-2024", "03-Mar", "2024-02-30"], []),
+            primary_sheet(
+                1, ["\xa02024-03-01 08:00:00\t", "3/1/2024", "N/A", "2-mAR-2024", "03-Mar", "2024-02-30"], []
+            ),
             secondary_sheet(2, ["29-Feb", "Name", "Name", "31-Sep", " ", "2024-02-29"], []),
         ),
         [
