@@ -10,14 +10,21 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
+_FILES_PER_TASK = 10**6
 
-def unique_name(kind: str, number: int) -> str:
-    """A name for a task's file that no other attempt of the task will use.
+
+def file_number(nth: int) -> int:
+    """A number for a task's nth file that is unique in the job, and the same in every attempt."""
+    return TaskContext.get().partitionId() * _FILES_PER_TASK + nth
+
+
+def unique_name(kind: str, nth: int) -> str:
+    """A name for a task's nth file that no other attempt of the task will use.
 
     The task reports the name in its result. Spark keeps the result of one attempt only, so the files of lost or
     speculative attempts are never read.
     """
-    return f"{kind}-{TaskContext.get().partitionId():05}-{number:04}-{uuid.uuid4().hex[:12]}"
+    return f"{kind}-{file_number(nth):012}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager

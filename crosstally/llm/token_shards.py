@@ -34,8 +34,8 @@ from crosstally.llm.tokens import ID_TYPE, PIECES, SEQUENCE_LENGTH, Vocabulary,
 
 SHARD_TOKENS = 2**22
 
-_MANIFEST = pa.schema({"shard": pa.string(), "sequences": pa.int64(), "segments": pa.int64(), "tokens": pa.int64()})
-_SEGMENTS = pa.schema([*PIECES, ("shard", pa.string()), ("sequence", pa.int64()), ("offset", pa.int64())])
+_MANIFEST = pa.schema({"folder": pa.string()} | dict.fromkeys(["shard", "sequences", "segments", "tokens"], pa.int64()))
+_SEGMENTS = pa.schema([*PIECES, ("shard", pa.int64()), ("sequence", pa.int64()), ("offset", pa.int64())])
 
 
 class Shard(NamedTuple):
@@ -79,9 +79,9 @@ def write_token_shards(
 ) -> DataFrame:
     """Write all ids of all documents as shards into a new ``folder``, and return the manifest that is stored there.
 
-    It lists each ``shard`` with its numbers of ``sequences``, ``segments`` and ``tokens``; only listed shards count.
-    Documents are cut as by ``token_pieces``, which also says what odd rows give. Rows are padded with the end id. An
-    empty table gives an empty manifest.
+    It lists the number of each ``shard`` with its ``folder`` and its counts of ``sequences``, ``segments`` and
+    ``tokens``; only listed shards count. Documents are cut as by ``token_pieces``, which also says what odd rows give.
+    Rows are padded with the end id. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     shards = qualified(spark, f"{folder}/shards")
@@ -91,7 +91,7 @@ def write_token_shards(
 
 def read_segments(manifest: DataFrame) -> DataFrame:
     """The pieces in the listed shards, as ``token_pieces`` gives them, with ``shard``, ``sequence`` and ``offset``."""
-    shards = manifest.select("shard").repartition(shuffle_partitions(manifest.sparkSession))
+    shards = manifest.select("shard", "folder").repartition(shuffle_partitions(manifest.sparkSession))
     return shards.mapInArrow(_read_shards, from_arrow_schema(_SEGMENTS))
 
 
@@ -144,11 +144,11 @@ def _write_shards(
     encoder: Broadcast, folder: str, capacity: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     padding = np.array(encoder.value.vocabulary.end_id, "<u2" if encoder.value.largest_id < 2**16 else ID_TYPE)
-    for number, pieces in enumerate(_gather(encode_pieces(encoder, capacity, batches), shard_tokens)):
-        uri, shard = f"{folder}/{task_files.unique_name('tokens', number)}", _pack(pieces, capacity, padding)
+    for nth, pieces in enumerate(_gather(encode_pieces(encoder, capacity, batches), shard_tokens)):
+        uri, shard = f"{folder}/{task_files.unique_name('tokens', nth)}", _pack(pieces, capacity, padding)
         shard.save(uri)
-        entry = [uri], [len(shard.input_ids)], [len(shard.segments)], [shard.cu_seqlens[-1]]
-        yield pa.record_batch(list(entry), schema=_MANIFEST)
+        entry = uri, task_files.file_number(nth), len(shard.input_ids), len(shard.segments), shard.cu_seqlens[-1]
+        yield pa.record_batch([[value] for value in entry], schema=_MANIFEST)
 
 
 def _gather(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
@@ -183,8 +183,8 @@ def _pack(pieces: pa.Table, capacity: int, padding: np.ndarray) -> Shard:
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["shard"].to_pylist()):
-        input_ids, ends, row_segments, _, segments = Shard.load(uri)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        input_ids, ends, row_segments, _, segments = Shard.load(entry["folder"])
         capacity, rows = input_ids.shape[1], arrays.owners(np.diff(row_segments))
         ids = input_ids[np.arange(capacity) < np.diff(ends[row_segments])[:, None]].astype(ID_TYPE)
         columns = {
@@ -193,7 +193,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "start": segments["piece"].astype(np.int64) * capacity,
             "length": np.diff(ends),
             "ids": arrays.binary_column(ids, ends * ID_TYPE.itemsize),
-            "shard": pa.repeat(uri, len(rows)),
+            "shard": np.full(len(rows), entry["shard"]),
             "sequence": rows,
             "offset": ends[:-1] - ends[row_segments[rows]],
         }

@@ -113,7 +113,7 @@ def test_shards_hold_every_token(spark, tmp_path, end_id, kind):
     assert in_any_order(row[:5] for row in segments) == in_any_order(plain_pieces(rows, vocabulary, 60))
 
     for entry in manifest.collect():
-        shard = Shard.load(entry.shard)
+        shard = Shard.load(entry.folder)
         places = sorted((row.sequence, row.offset, row.length) for row in segments if row.shard == entry.shard)
         lengths = [length for _, _, length in places]
         assert loads_of(places) == plain_best_fit(lengths, 60)
