@@ -5,9 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.workspace import fresh_folder
@@ -62,31 +61,43 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
-def spread_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows``, many of which may share one value of the first key, to a ``table`` with few rows per key.
+class Crowds:
+    """The values of a ``key`` that have more than one task's share of some rows, and how many lanes each would fill.
 
-    A value with more than one task's share of the rows is dealt over several lanes, and its table rows are repeated
-    in each. There cannot be more such values than shuffle partitions, which bounds their broadcast. The values are
-    counted first, in ``counted_in`` if that is cheaper to read than ``rows``.
+    There cannot be more such values than shuffle partitions, which bounds their broadcast.
     """
-    spark = rows.sparkSession
-    counted = rows if counted_in is None else counted_in
-    share = max(counted.count() // shuffle_partitions(spark) + 1, MIN_ROWS_PER_LANE)
-    value = F.xxhash64(keys[0])
-    counts = counted.groupBy(value.alias("crowded_value")).count().where(F.col("count") > share)
-    crowded: pa.Table = counts.select("crowded_value", F.ceil(F.col("count") / share).alias("crowd_lanes")).toArrow()
-    if not crowded.num_rows:
-        return rows.join(table, list(keys), how)
-
-    def with_lanes(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(spark.createDataFrame(crowded)), value == F.col("crowded_value"), "left")
-
-    lanes = F.coalesce("crowd_lanes", F.lit(1))
-    dealt = with_lanes(rows).select(*rows.columns, F.pmod(F.xxhash64(*counted.columns), lanes).alias("crowd_lane"))
-    repeated = with_lanes(table).select(*table.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("crowd_lane"))
-    return dealt.join(repeated, [*keys, "crowd_lane"], how).drop("crowd_lane")
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.value, self.draw = F.xxhash64(key), row_draw(*rows.columns)
+        share = max(rows.count() // shuffle_partitions(rows.sparkSession) + 1, MIN_ROWS_PER_LANE)
+        counts = rows.groupBy(self.value.alias("crowded_value")).count().where(F.col("count") > share)
+        self.crowded = counts.select("crowded_value", F.ceil(F.col("count") / share).alias("crowd_lanes")).toArrow()
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Give rows with the counted columns a ``crowd_lane``. Lane 0 has each value's rows with the lowest draws."""
+        return self._with_lane(rows, lambda lanes: F.floor(self.draw * lanes))
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join such rows to a ``table`` with few rows per key, which are repeated in each lane of their value."""
+        if not self.crowded.num_rows:
+            return rows.join(table, list(keys), how)
+        repeated = self._with_lane(table, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return self.dealt(rows).join(repeated, [*keys, "crowd_lane"], how).drop("crowd_lane")
+
+    def _with_lane(self, rows: DataFrame, lane: Callable[[Column], Column]) -> DataFrame:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(self.crowded))
+        marked = rows.join(crowded, self.value == F.col("crowded_value"), "left")
+        return marked.select(*rows.columns, lane(F.coalesce("crowd_lanes", F.lit(1))).alias("crowd_lane"))
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, many of which may share one value of the first key, to a ``table`` with few rows per key."""
+    return Crowds(rows, keys[0]).join(rows, table, keys, how)
+
+
+def row_draw(*columns: str) -> Column:
+    """A number from 0 to below 1 that follows from the columns' values and looks random."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 32) / 2.0**32
 
 
 class _WithCode:

@@ -7,10 +7,10 @@ are then joined to all pages, and each page is aligned with its wrapper wherever
 from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.cluster import spread_join, stored
+from crosstally.llm.cluster import Crowds, stored
 from crosstally.llm.columns import text_bytes, text_function
 from crosstally.llm.main_slots import THIS_PAGE, main_text
 from crosstally.llm.wrappers import from_json, generalise, page_expression, to_json
@@ -24,12 +24,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 def infer_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
     """A stored table of each ``host``, its ``wrapper``, and that wrapper as a readable ``expression``.
 
-    A wrapper is inferred from at most ``pages_per_host`` different pages, chosen by a hash of their ``html``. Pages
-    whose ``url`` names no host share no template, and get no wrapper.
+    A wrapper is inferred from at most ``pages_per_host`` pages, chosen by a hash of ``page_id`` and ``url``. Pages
+    whose URL names no host share no template, and get no wrapper.
     """
-    pages = pages.select(_host().alias("host"), text_bytes("html").alias("html")).where("host <> ''")
-    turn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html")))
-    sample = pages.withColumn("turn", turn).where(F.col("turn") <= pages_per_host)
+    pages = _with_hosts(pages).where("host <> ''")
+    hosts = Crowds(pages.drop("html"), "host")
+    # Every task would otherwise send its own first pages of a large host to the same place.
+    likely = hosts.dealt(pages).where("crowd_lane = 0")
+    turn = F.row_number().over(Window.partitionBy("host").orderBy(hosts.draw, "html"))
+    sample = likely.select("host", "html", turn.alias("turn")).where(F.col("turn") <= pages_per_host)
     return stored(sample.groupBy("host").applyInArrow(_infer, "host string, wrapper string, expression string"))
 
 
@@ -40,17 +43,17 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     none, generalises a copy of it first, so no text is lost to a mismatch. Null html gives an empty text, null and
     repeated ids pass through, and other columns are ignored.
     """
-    pages = pages.select("page_id", "url", _host().alias("host"), text_bytes("html").alias("html"))
-    wrappers = wrappers.select("host", "wrapper")
+    pages, wrappers = _with_hosts(pages), wrappers.select("host", "wrapper")
     if (wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0) <= BROADCAST_BYTES:
         pages = pages.join(F.broadcast(wrappers), "host", "left")
     else:
-        pages = spread_join(pages, wrappers, ["host"], "left", counted_in=pages.drop("html"))
+        pages = Crowds(pages.drop("html"), "host").join(pages, wrappers, ["host"], "left")
     return pages.select("page_id", "url", text_function(_extract, pa.string())("html", "wrapper").alias("text"))
 
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
+def _with_hosts(pages: DataFrame) -> DataFrame:
+    host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
+    return pages.select("page_id", "url", host.alias("host"), text_bytes("html").alias("html"))
 
 
 def _infer(sample: pa.Table) -> pa.Table:

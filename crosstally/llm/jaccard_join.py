@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm.blocks import BLOCK_BYTES
-from crosstally.llm.cluster import Keep, scratch, shuffle_partitions, spread_join, stored
+from crosstally.llm.cluster import Crowds, Keep, scratch, shuffle_partitions, spread_join, stored
 from crosstally.llm.columns import text_bytes, unused_name
 from crosstally.llm.shingle_sets import PARITY_WORDS, ordered_sets
 from crosstally.operators.clusters import connected_components
@@ -116,6 +116,7 @@ class _Join:
         firsts = self.linkable.groupBy("digest").agg(F.min(_document())["node"].alias("node"))
         self.distinct = keep(self.linkable.drop("segments").join(firsts, "node", "left_semi"))
         self.postings = self._postings(self.distinct)
+        self.crowded_shingles = Crowds(self.postings, "shingle")
 
     def rooted(self, roots: DataFrame) -> DataFrame:
         """The distinct sets, each with the ``root`` of its group."""
@@ -138,9 +139,9 @@ class _Join:
         """Pair each set with the leader of each shingle in its prefix: the set with the fewest rarer shingles."""
         standing = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "node", "size", "rest")
         leaders = self.postings.groupBy("shingle").agg(F.min(standing).alias("leader"), F.count("*").alias("sets"))
-        met = spread_join(self.postings, leaders.where("sets > 1"), ["shingle"]).where("node <> leader.node")
+        met = self.crowded_shingles.join(self.postings, leaders.where("sets > 1"), ["shingle"])
         sizes = F.col("size") + F.col("leader.size")
-        met = met.where(self._suffices(F.least("rest", "leader.rest"), sizes))
+        met = met.where("node <> leader.node").where(self._suffices(F.least("rest", "leader.rest"), sizes))
         return met.select(F.col("node").alias("a"), F.col("leader.node").alias("b"), sizes.alias("sizes")).distinct()
 
     def pairs_across(self, sets: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ class _Join:
             F.min("size").alias("least_size"),
             lanes.alias("lanes"),
         )
-        contested = spread_join(postings, shingles.where("contested"), ["shingle"], counted_in=self.postings)
+        contested = self.crowded_shingles.join(postings, shingles.where("contested"), ["shingle"])
         contested = self.keep(contested.where(self._suffices(F.col("rest"), F.col("size") + F.col("least_size"))))
 
         hosts = contested.withColumn("lane", F.pmod(F.xxhash64("node"), F.col("lanes")))
@@ -182,7 +183,7 @@ class _Join:
             return pairs.withColumn("n_common", F.lit(0).cast("long"))
         segments = self.linkable.select("node", F.inline("segments"))
         met = spread_join(pairs, segments.toDF("a", "fragment", "of_a"), ["a"])
-        met = spread_join(met, segments.toDF("b", "fragment", "of_b"), ["b", "fragment"], counted_in=pairs)
+        met = Crowds(pairs, "b").join(met, segments.toDF("b", "fragment", "of_b"), ["b", "fragment"])
         partial_overlap = F.size(F.array_intersect("of_a", "of_b"))
         overlaps = met.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("n_common"))
         return self.keep(overlaps.where(self._suffices(F.col("n_common"), F.col("sizes"))))

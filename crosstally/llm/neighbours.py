@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosstally.llm import arrays
-from crosstally.llm.cluster import broadcast_object, spread_join, stored
+from crosstally.llm.cluster import broadcast_object, row_draw, spread_join, stored
 from crosstally.llm.kmeans_tree import KMeansTree
 
 # The tree is fitted on as many vectors as have this many components together.
@@ -139,7 +139,7 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     """At most ``size`` rows with the lowest hashes. The filter keeps each task from sending that many."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 1) / 2.0**63
+    draw = row_draw("vec_id")
     likely = rows.where(draw <= (2 * size + 100) / max(rows.count(), 1))
     return likely.orderBy(draw, "vector").limit(size).toArrow()
 
