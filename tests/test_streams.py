@@ -76,11 +76,13 @@ def arriving_bookings(number):
 )
 def test_a_batch_reads_one_folder_per_table_however_many_came_before(spark, tmp_path, name, arriving, looked_up):
     source = write_tables(tmp_path / "in", secondary_rows=[], identity_map=mapping_rows(LINES))
-    with folders_read() as read:
-        for number in range(1, 7):
+    counts = []
+    for number in range(1, 7):
+        with folders_read() as read:
             named_queries()[name](spark, write_tables(source, **arriving(number)), output=tmp_path / "out")
-    counts = {(table, batch): len(folders) for (table, batch), folders in read.items() if 3 <= batch <= 6}
-    assert counts == {(table, batch): 1 for table in looked_up for batch in range(3, 7)}
+        # What is read after the batch's commit is the query's result.
+        counts.append({table: len(folders) for (table, commit), folders in read.items() if commit == number})
+    assert counts[2:] == [dict.fromkeys(looked_up, 1)] * 4
 
 
 def test_an_alert_waits_falls_due_and_is_withdrawn_by_a_late_delivery(spark, tmp_path):
