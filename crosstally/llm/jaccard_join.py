@@ -181,7 +181,8 @@ class _Join:
         pairs = self.keep(pairs)
         if pairs.isEmpty():
             return pairs.withColumn("n_common", F.lit(0).cast("long"))
-        segments = self.linkable.select("node", F.inline("segments"))
+        ends = self.keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        segments = self.keep(self.linkable.join(ends, "node", "left_semi").select("node", F.inline("segments")))
         met = spread_join(pairs, segments.toDF("a", "fragment", "of_a"), ["a"])
         met = Crowds(pairs, "b").join(met, segments.toDF("b", "fragment", "of_b"), ["b", "fragment"])
         partial_overlap = F.size(F.array_intersect("of_a", "of_b"))
