@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crosstally.llm.cluster import shuffle_partitions
+from crosstally.llm.cluster import grouped_in_turn, shuffle_partitions
 from crosstally.llm.columns import text_bytes
 
 BLOCK_BYTES = 2 * 2**20
@@ -39,7 +39,8 @@ class Blocks:
     def of(cls, documents: DataFrame, block_bytes: int, *carried: Column) -> "Blocks":
         """Deal by a hash of the id, which scatters sources and groups of copies."""
         size = documents.agg(F.sum(F.octet_length(text_bytes()) + _BYTES_PER_ROW)).first()[0] or 0
-        count = max(math.ceil(size / block_bytes), shuffle_partitions(documents.sparkSession))
+        tasks = shuffle_partitions(documents.sparkSession)
+        count = tasks * max(math.ceil(size / block_bytes / tasks), 1)
         doc_id = F.col("doc_id").cast("long")
         block = F.pmod(F.xxhash64(doc_id), F.lit(count))
         return cls(documents.select(block.alias("block"), doc_id, text_bytes().alias("text"), *carried), count)
@@ -50,7 +51,7 @@ class Blocks:
         def call(key: tuple, documents: pa.Table) -> pa.Table:
             return pa.table(function(key[0].as_py(), _in_order(documents)), schema=schema)
 
-        return self.rows.groupBy("block").applyInArrow(call, from_arrow_schema(schema))
+        return grouped_in_turn(self.rows, "block").applyInArrow(call, from_arrow_schema(schema))
 
     def apply_with(
         self, answers: DataFrame, function: Callable[[int, pa.Table, pa.Table], dict], schema: pa.Schema
@@ -60,7 +61,7 @@ class Blocks:
         def call(key: tuple, documents: pa.Table, own_answers: pa.Table) -> pa.Table:
             return pa.table(function(key[0].as_py(), _in_order(documents), own_answers), schema=schema)
 
-        paired = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
+        paired = grouped_in_turn(self.rows, "block").cogroup(grouped_in_turn(answers, "block"))
         return paired.applyInArrow(call, from_arrow_schema(schema))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.workspace import fresh_folder
@@ -23,6 +23,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, and deal the groups to the tasks in turn.
+
+    Dealt by a hash, a few large groups would leave some tasks with several and others with none.
+    """
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table, by default in the shared folder, and read that.
 

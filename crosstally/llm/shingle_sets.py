@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosstally.llm import arrays
 from crosstally.llm.blocks import Blocks, addresses
-from crosstally.llm.cluster import shuffle_partitions
+from crosstally.llm.cluster import grouped_in_turn, shuffle_partitions
 
 PARITY_WORDS = 8
 
@@ -58,7 +58,7 @@ def ordered_sets(documents: DataFrame, words: int, threshold: Fraction, block_by
     blocks = Blocks.of(documents, block_bytes)
     shards = max(blocks.count // _BLOCKS_PER_SHARD, shuffle_partitions(documents.sparkSession))
     counts = blocks.apply(partial(_count_in_block, words, shards), _COUNTS)
-    levels = counts.groupBy("shard").applyInArrow(_levels_in_shard, from_arrow_schema(_LEVELS))
+    levels = grouped_in_turn(counts, "shard").applyInArrow(_levels_in_shard, from_arrow_schema(_LEVELS))
     return blocks.apply_with(levels, partial(_order_block, words, threshold), _SETS)
 
 

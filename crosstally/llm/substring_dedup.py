@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from crosstally.llm import arrays
 from crosstally.llm.blocks import BLOCK_BYTES, PLACE_BITS, Blocks, addresses
+from crosstally.llm.cluster import grouped_in_turn
 from crosstally.llm.columns import named
 from crosstally.llm.suffix_sort import Suffixes, occurs_earlier
 from crosstally.llm.windows import repeated_windows, segments_of, substring_hashes
@@ -82,7 +83,7 @@ def _repeats(blocks: Blocks, length: int) -> DataFrame:
         raise ValueError("min_length must be positive.")
 
     def meet(passages: DataFrame, settle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-        parts = passages.groupBy(F.pmod(F.xxhash64("route"), F.lit(blocks.count)))
+        parts = grouped_in_turn(passages.withColumn("part", F.pmod(F.xxhash64("route"), F.lit(blocks.count))), "part")
         return parts.applyInArrow(lambda part: _settle_part(settle, length, part), from_arrow_schema(_PASSAGES))
 
     same_anchor = Window.partitionBy("anchor")
@@ -141,7 +142,7 @@ def _settle_block(length: int, block: int, documents: pa.Table, shared: pa.Table
 def _settle_part(settle: Callable[[int, pa.Table], pa.Table], length: int, part: pa.Table) -> pa.Table:
     """Hand the open passages to ``settle`` in corpus order, and pass on what was found before."""
     passages = part.filter(part["text"].is_valid()).sort_by([("doc_id", "ascending"), ("address", "ascending")])
-    found = part.filter(part["text"].is_null()).cast(_PASSAGES)
+    found = part.filter(part["text"].is_null()).select(_PASSAGES.names).cast(_PASSAGES)
     return pa.concat_tables([found, settle(length, passages)]) if passages.num_rows else found
 
 
