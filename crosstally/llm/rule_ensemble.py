@@ -38,6 +38,10 @@ class Condition(NamedTuple):
         """The test for a struct column, or for a mapping from names to arrays."""
         return (operator.gt if self.above else operator.le)(features[self.feature], self.threshold)
 
+    def tightens(self, earlier: "Condition") -> bool:
+        """Whether this split makes one further up its tree needless."""
+        return (self.feature, self.above) == (earlier.feature, earlier.above)
+
     def __str__(self) -> str:
         return f"{self.feature} {'>' if self.above else '<='} {self.threshold:.4g}"
 
@@ -70,9 +74,10 @@ def fit_rule_ensemble(
     prior = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     if len(set(labels.tolist())) < 2:
         return RuleEnsemble(prior, {})
-    # Of rules that split the rows in the same way, the shortest stands for all.
+    # Of rules that split the rows in the same way, the one that does so most clearly stands for all.
     by_split = {}
-    for rule in sorted(_boosted_paths(features, labels, prior, trees), key=len):
+    paths = _boosted_paths(features, labels, prior, trees)
+    for rule in sorted(paths, key=lambda rule: (-_clearance(rule, features), len(rule))):
         holds = _holds(rule, features)
         by_split.setdefault(np.packbits(holds ^ holds[0]).tobytes(), (rule, holds))
     rules = list(by_split.values())
@@ -84,6 +89,14 @@ def _holds(rule: Rule, features):
     return reduce(operator.and_, (condition.on(features) for condition in rule))
 
 
+def _clearance(rule: Rule, features: dict[str, np.ndarray]) -> float:
+    """How far the nearest row is from the rule's boundary, in standard deviations of the features."""
+    inside = [
+        (features[name] - threshold) / features[name].std() * (1 if above else -1) for name, above, threshold in rule
+    ]
+    return np.abs(np.min(inside, axis=0)).min()
+
+
 def _boosted_paths(features: dict[str, np.ndarray], labels: np.ndarray, prior: float, trees: int) -> Iterator[Rule]:
     """Grow each tree on the residuals of those before it, on a random part of the rows and features."""
     random = np.random.default_rng(0)
@@ -92,14 +105,15 @@ def _boosted_paths(features: dict[str, np.ndarray], labels: np.ndarray, prior: f
         chance = _sigmoid(log_odds)
         residuals = labels - chance
         names = random.permutation(list(features))[: math.ceil(_FEATURE_SHARE * len(features))].tolist()
-        waiting = [((), np.flatnonzero(random.random(len(labels)) < _ROW_SHARE))]
+        waiting = [((), 0, np.flatnonzero(random.random(len(labels)) < _ROW_SHARE))]
         while waiting:
-            path, rows = waiting.pop()
-            split = len(path) < DEPTH and _best_split({name: features[name][rows] for name in names}, residuals[rows])
+            path, depth, rows = waiting.pop()
+            split = depth < DEPTH and _best_split({name: features[name][rows] for name in names}, residuals[rows])
             if split:
                 for side in (split, split._replace(above=True)):
-                    waiting.append(((*path, side), rows[side.on(features)[rows]]))
-                    yield (*path, side)
+                    rule = (*(earlier for earlier in path if not side.tightens(earlier)), side)
+                    waiting.append((rule, depth + 1, rows[side.on(features)[rows]]))
+                    yield rule
             elif path:
                 step = residuals[rows].sum() / ((chance * (1 - chance))[rows].sum() + 1)
                 log_odds[_holds(path, features)] += _LEARNING_RATE * step

@@ -27,6 +27,9 @@ STATISTICS = (
     "finished_line_share",
 )
 
+# Words count as repeated only within such a stretch. Otherwise any long text would look repetitive.
+_WORDS_PER_STRETCH = 100
+
 _SPACE, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = _KINDS = range(6)
 _ASCII_KINDS = {
     _SPACE: string.whitespace,
@@ -68,7 +71,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         "short_word_share": words.share(words.ends - words.starts <= 3),
         "letterless_word_share": words.share(letters_before[words.ends] == letters_before[words.starts]),
         "stutter_share": words.share(words.hashes == before),
-        "repeated_word_share": words.repeated_share(words.hashes),
+        "repeated_word_share": words.repeated_share(words.hashes + arrays.mix(words.places // _WORDS_PER_STRETCH)),
         "repeated_trigram_share": words.repeated_share(words.hashes + 3 * before + 5 * words.preceding(2)),
         "repeated_line_share": lines.repeated_share(lines.hashes),
         "finished_line_share": lines.share(kinds[lines.ends - 1] == _PUNCTUATION),
@@ -88,10 +91,11 @@ class _Units:
         self.hashes = arrays.hash_ranges(text, self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, bounds)
         self.counts = np.diff(self.bounds)
+        self.places = arrays.ranges(0, self.counts).view(np.uint64)
 
     def preceding(self, distance: int) -> np.ndarray:
         """The hash of the unit so far before each in its text, or 0."""
-        return np.roll(self.hashes, distance) * (arrays.ranges(0, self.counts) >= distance)
+        return np.roll(self.hashes, distance) * (self.places >= distance)
 
     def share(self, marked: np.ndarray) -> np.ndarray:
         """Each text's share of marked units."""

@@ -58,6 +58,12 @@ def test_too_few_labels_give_a_constant(spark, labels, expected):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_a_good_text_is_not_rejected_for_its_length(spark, sample_dir, sample_rows):
+    good = {doc_id for doc_id, quality in sample_rows("labels", "doc_id", "quality") if quality}
+    long = "\n".join(dict.fromkeys(text for n, text in sample_rows("documents", "doc_id", "text") if n in good))
+    assert keep_good(documents(spark, [(1, long[:200_000])]), queries.quality_model(spark, sample_dir)).count() == 1
+
+
 def test_held_out_accuracy(spark, sample_dir, sample_rows):
     truth = dict(sample_rows("labels", "doc_id", "quality"))
     found = queries.quality_classifier(spark, sample_dir).collect()
