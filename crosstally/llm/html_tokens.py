@@ -10,14 +10,18 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Tags nested deeper than this still separate texts, but give no structure.
 MAX_DEPTH = 60
 
-# The elements of HTML that start a block of their own, and those whose content is not text of the page.
+# The elements of HTML that start a block, that wrap a stretch of text, and whose content is not text of the page.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_INLINE = frozenset("a b em font i ins small span strong".split())
 _RAW_TEXT = frozenset("script style textarea title".split())
 _NOT_SHOWN = _RAW_TEXT | frozenset("audio button canvas iframe noscript object select svg template video".split())
 
+# Words in the class or id of an element that mark it as an advert.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
+
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -32,17 +36,26 @@ _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?|<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _NOT_SHOWN}
+_TAGS = {tag: re.compile(rf"<(/?){tag}\b[^>]*>?", re.IGNORECASE) for tag in _NOT_SHOWN | _INLINE}
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Open(NamedTuple):
-    """The start of a block."""
+    """The start of an element."""
 
     tag: str
     attributes: dict[str, str]
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether the element hides itself."""
+        return "hidden" in self.attributes or bool(_HIDDEN_STYLE.search(self.attributes.get("style", "")))
+
 
 class Text(NamedTuple):
     """The text between two block tags, and about how many of its characters are in links."""
@@ -51,6 +64,17 @@ class Text(NamedTuple):
     linked: int
 
 
+def name_words(names: str) -> list[str]:
+    """The words of classes or ids such as ``main-nav`` or ``shareBox2``, in lower case and without digits."""
+    return [word.lower() for word in _NAME_WORDS.findall(names)]
+
+
+def title_of(page: str) -> str:
+    """The text of the page's title element, or an empty one."""
+    title = _TITLE.search(page)
+    return " ".join(_decoded(title[1]).split()) if title else ""
+
+
 def tokens(page: str) -> Iterator[Open | Text | None]:
     """The page's tokens. Each ``Open`` is matched by a ``None`` where its block ends, with or without an end tag."""
     open_tags: list[str] = []
@@ -90,7 +114,7 @@ def _loose_tokens(page: str) -> Iterator[Open | Text | str]:
     while True:
         markup = _MARKUP.search(page, at)
         if part := page[at : markup.start() if markup else None]:
-            parts.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", part)) if "&" in part else part)
+            parts.append(_decoded(part))
             linked += in_link * len(parts[-1])
         is_end, tag, attributes = markup.groups("") if markup else ("/", "html", "")
         tag, at = tag.lower(), markup and markup.end()
@@ -104,15 +128,41 @@ def _loose_tokens(page: str) -> Iterator[Open | Text | str]:
                 in_link = False
                 yield tag
             elif tag != "html":
-                yield Open(tag, {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())})
+                yield _opening(tag, attributes)
+        elif not is_end and tag not in unclosed and _is_left_out(tag, attributes):
+            if end := _end_of(tag, page, at):
+                at = end
+            else:
+                unclosed.add(tag)
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
         elif tag in ("br", "hr"):
             parts.append(" ")
-        elif tag in _NOT_SHOWN and tag not in unclosed and not is_end and not attributes.endswith("/"):
-            if end := _END_TAGS[tag].search(page, at):
-                at = end.end()
-            elif tag in _RAW_TEXT:
-                at = len(page)
-            else:
-                unclosed.add(tag)
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _opening(tag: str, attributes: str) -> Open:
+    return Open(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
+
+
+def _is_left_out(tag: str, attributes: str) -> bool:
+    """Whether this starts content that is no text of the page, or a hidden stretch or an advert within a text."""
+    if tag in _INLINE and attributes:
+        element = _opening(tag, attributes)
+        return element.is_hidden or not ADVERT_WORDS.isdisjoint(name_words(element.attributes.get("class", "")))
+    return tag in _NOT_SHOWN and not attributes.endswith("/")
+
+
+def _end_of(tag: str, page: str, at: int) -> int | None:
+    """Where the element ends whose content starts at this place, if it ever does."""
+    if tag in _RAW_TEXT:
+        return _RAW_TEXT_ENDS[tag].search(page, at).end()
+    depth = 1
+    for found in _TAGS[tag].finditer(page, at):
+        depth += -1 if found[1] else 1
+        if not depth:
+            return found.end()
+    return None

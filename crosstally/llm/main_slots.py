@@ -20,6 +20,7 @@ _SIGNATURE_CHARS = 40
 _MAX_LINK_SHARE = 0.6
 
 _PARAGRAPHS = HEADINGS | {TEXT, LINKS, GROUP, "p", "blockquote", "pre", "li", "dt", "dd", "tr", "td", "th"}
+_ARTICLE_PARTS = _PARAGRAPHS | {"section", "figure", "ul", "ol", "dl"}
 
 
 def main_text(wrapper: Term) -> str:
@@ -32,7 +33,7 @@ def main_text(wrapper: Term) -> str:
     inner = (block for scope in scopes for block in scope.walk() if block.tag == "td" or block.tag not in _PARAGRAPHS)
     core = max([*scopes, *inner], key=_Block.claim)
     region = next((block for block in core.lineage() if block.tag == "article"), core)
-    texts = sorted(region.article_texts(set(core.lineage())))
+    texts = sorted(text for part in region.with_sequels() for text in part.article_texts(set(core.lineage())))
     if texts and region.tag != "article" and not region.has_headline:
         headlines = (text for block in root.walk() if block.is_headline for text in block.article_texts(set()))
         texts[:0] = sorted(text for text in headlines if text < texts[0])[-1:]
@@ -63,6 +64,12 @@ class _Block:
         """This block and those around it."""
         return [self, *self.parent.lineage()] if self.parent else [self]
 
+    def with_sequels(self) -> list["_Block"]:
+        """This block and, if it is a named part of an article, its siblings of the same name."""
+        if not self.term.label.startswith(("div.", "section.")) or self.has_headline:
+            return [self]
+        return [block for block in self.parent.children if block.term.lead == self.term.lead]
+
     def drop_furniture(self, page_prose: float) -> None:
         """Remove marked blocks and threads of comments. A mark is overruled on a block that holds the article."""
         signed = Counter(child.term.lead for child in self.children if child._is_signed())
@@ -83,7 +90,7 @@ class _Block:
 
     def claim(self) -> float:
         """The prose in the block's own paragraphs per occurrence. It counts more near the headline."""
-        own = sum(child.prose for child in self.children if child.tag in _PARAGRAPHS | {"section"} or child.height <= 1)
+        own = sum(child.prose for child in self.children if child.tag in _ARTICLE_PARTS or child.height <= 1)
         near = [self, self.parent] if self.parent and self.parent.parent else [self]
         headed = any(child.is_headline for block in near for child in block.children)
         return own / self.term.seen * (_HEADLINE_WEIGHT if headed else 1) * (self.tag != "table")

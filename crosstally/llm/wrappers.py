@@ -6,31 +6,27 @@ folded into a repeated group, and whatever still has no counterpart becomes opti
 """
 
 import json
-import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from operator import attrgetter
 from typing import NamedTuple
 
-from crosstally.llm.html_tokens import Open, tokens
+from crosstally.llm.html_tokens import ADVERT_WORDS, HEADINGS, Open, name_words, title_of, tokens
 
 TEXT, LINKS, GROUP = "#text", "#links", "#group"
 
 # The labels of page furniture end in this mark. It is recognised by its tag, its ARIA role, or a word in its name.
 FURNITURE = "!"
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+_FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply "
+    "search share sidebar social subscribe widget".split()
 )
 
 _LONGEST_GROUP = 4
 _LEAD_LENGTH = 60
-_NAME_WORDS = re.compile("[a-z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Term(NamedTuple):
@@ -69,17 +65,19 @@ class Term(NamedTuple):
 
 
 def page_expression(page: str, number: int) -> Term:
-    """The wrapper that matches just this page."""
-    labels, bodies, bit = [], [[]], 1 << number
+    """The wrapper that matches just this page. A heading that makes up most of the page's title counts as ``h1``."""
+    labels, bodies, bit, title = [], [[]], 1 << number, title_of(page)
     for position, token in enumerate(tokens(page)):
         if token is None:
             label, body = labels.pop(), tuple(bodies.pop())
             bodies[-1].append(Term(label, f"{label}>{body[0].lead[:_LEAD_LENGTH]}" if body else label, bit, body))
         elif isinstance(token, Open):
-            labels.append(_label(*token))
+            labels.append(_label(token))
             bodies.append([])
         else:
             text, linked = token
+            if 2 * len(text) > len(title) and text in title and labels and labels[-1].partition(".")[0] in HEADINGS:
+                labels[-1] = "h1"
             label, checksum = LINKS if linked >= 0.8 * len(text) else TEXT, zlib.crc32(text.encode())
             found = {"constant": checksum, "chars": len(text), "linked": linked, "texts": ((position, text),)}
             bodies[-1].append(Term(label, label, bit, **found))
@@ -122,17 +120,17 @@ def from_json(text: str) -> Term:
     return term(json.loads(text))
 
 
-def _label(tag: str, attributes: dict[str, str]) -> str:
+def _label(block: Open) -> str:
     """The tag, and the first name of the element without its digits, which tend to differ from page to page."""
+    tag, attributes = block
     if not attributes:
         return tag + FURNITURE * (tag in _FURNITURE_TAGS)
-    role = attributes.get("role", "")
+    role = attributes.get("role", "").lower()
     tag = role if role in ("main", "article") else tag
     names = f"{attributes.get('class', '')} {attributes.get('id', '') if tag in ('div', 'section', 'ul', 'td') else ''}"
-    is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-    is_named = tag not in ("main", "article", "h1") and _FURNITURE_WORDS & {role, *_NAME_WORDS.findall(names)}
-    first_name = "-".join(_NAME_WORDS.findall("".join(names.split()[:1])))
-    return f"{tag}.{first_name}".rstrip(".") + FURNITURE * bool(tag in _FURNITURE_TAGS or is_hidden or is_named)
+    is_named = tag not in ("main", "article", "h1") and _FURNITURE_WORDS & {role, *name_words(names)}
+    first_name = "-".join(name_words("".join(names.split()[:1])))
+    return f"{tag}.{first_name}".rstrip(".") + FURNITURE * bool(tag in _FURNITURE_TAGS or block.is_hidden or is_named)
 
 
 def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[Term, ...]:

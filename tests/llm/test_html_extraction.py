@@ -66,6 +66,11 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<article><script>'</p>x'</script><!-- <p>y --><p title='a>b'>1 < 2<style>p{}</STYLE></article>", "1 < 2"),
         ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><p hidden>f</article>", "a b c d e"),
         ("<div class=ad>Buy now</div><article></article><footer>x</footer>", ""),
+        ("<p>a<span class=adSlot>b<span>c</span>d</span><i hidden>e</i><span class=comment>f</span><b hidden>g", "afg"),
+        ("<div class=postBody><p>a b c<div class=userComments>d</div></div>", "a b c"),
+        ("<title>a b c | S</title><h1>S</h1><div><h2>a b c</h2><div><p>d e f g<p>h</div></div>", "a b c d e f g h"),
+        ("<main><h1>a</h1><div class=part><p>b<p>c</div><div class=part><p>d e<p>f</div></main>", "a b c d e f"),
+        ("<div><h1>a</h1><p>b</p><ul><li>c d e<li>f g</ul></div>", "a b c d e f g"),
         ("only text", "only text"),
         ("<p>cut off <a href='x", "cut off"),
         ("", ""),
