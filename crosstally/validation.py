@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from crosstally.workspace import side_by_side
+
 
 class InputError(ValueError):
     """An input is absent, empty or unreadable. The message names it."""
@@ -18,9 +20,13 @@ def require_columns(name: str, table: DataFrame, columns: Iterable[str]) -> None
 
 
 def require_rows(**inputs: DataFrame | None) -> None:
-    """Fail on the first of the named inputs that is absent or has no rows."""
+    """Fail on the first of the named inputs that is absent, or else on the first that has no rows."""
     for name, table in inputs.items():
         if table is None:
             raise InputError(f"Input {name} is absent.")
-        if table.isEmpty():
+
+    def check(name: str) -> None:
+        if inputs[name].isEmpty():
             raise InputError(f"Input {name} is empty.")
+
+    side_by_side(next(iter(inputs.values())).sparkSession, check, inputs)

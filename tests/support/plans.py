@@ -14,15 +14,15 @@ _WATCHER = "test.watcher"
 def watching_plans(spark):
     """A function that calls a query, and gives its result with the plans of that and of all checkpoints and writes.
 
-    It may be called from several threads at once.
+    The plans are taken before they run, and so before Spark has measured anything. Several threads may call it at once.
     """
-    frames, frame_type, context = defaultdict(list), type(spark.range(1)), spark.sparkContext
+    plans, frame_type, context = defaultdict(list), type(spark.range(1)), spark.sparkContext
 
     def watched(owner, name, rows_of):
         action = getattr(owner, name)
 
         def run(target, *arguments, **options):
-            frames[context.getLocalProperty(_WATCHER)].append(rows_of(target))
+            plans[context.getLocalProperty(_WATCHER)].append(_plan(rows_of(target)))
             return action(target, *arguments, **options)
 
         return patch.object(owner, name, run)
@@ -31,8 +31,7 @@ def watching_plans(spark):
         watcher = uuid.uuid4().hex
         context.setLocalProperty(_WATCHER, watcher)
         result = query(*arguments, **options)
-        plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in [result, *frames.pop(watcher, [])])
-        return result, "".join(plans)
+        return result, "".join([_plan(result), *plans.pop(watcher, [])])
 
     with (
         watched(frame_type, "checkpoint", lambda rows: rows),
@@ -40,3 +39,7 @@ def watching_plans(spark):
         watched(DataFrameWriter, "csv", lambda writer: writer._df),
     ):
         yield call
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
