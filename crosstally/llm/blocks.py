@@ -23,11 +23,12 @@ BLOCK_BYTES = 2 * 2**20
 PLACE_BITS = 32
 
 _BYTES_PER_ROW = 64
+_HASH_BITS = 32
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """``rows`` has ``block`` (below ``count``), ``doc_id``, binary ``text`` and any carried columns.
+    """``rows`` has ``block`` (below ``count``), ``doc_id``, ``row_hash``, binary ``text`` and any carried columns.
 
     All passes over the blocks within one query read the same shuffle.
     """
@@ -37,13 +38,13 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int, *carried: Column) -> "Blocks":
-        """Deal by a hash of the id, which scatters sources and groups of copies."""
+        """Deal by ranges of ``row_hash``, which scatters sources, groups of copies and texts under one id."""
         size = documents.agg(F.sum(F.octet_length(text_bytes()) + _BYTES_PER_ROW)).first()[0] or 0
         tasks = shuffle_partitions(documents.sparkSession)
         count = tasks * max(math.ceil(size / block_bytes / tasks), 1)
         doc_id = F.col("doc_id").cast("long")
-        block = F.pmod(F.xxhash64(doc_id), F.lit(count))
-        return cls(documents.select(block.alias("block"), doc_id, text_bytes().alias("text"), *carried), count)
+        rows = documents.select(doc_id, row_hash().alias("row_hash"), text_bytes().alias("text"), *carried)
+        return cls(rows.select(F.shiftright(F.col("row_hash") * count, _HASH_BITS).alias("block"), "*"), count)
 
     def apply(self, function: Callable[[int, pa.Table], dict], schema: pa.Schema) -> DataFrame:
         """Call ``function`` with each block's number and documents. It returns the columns of ``schema``."""
@@ -65,11 +66,16 @@ class Blocks:
         return paired.applyInArrow(call, from_arrow_schema(schema))
 
 
+def row_hash() -> Column:
+    """A hash of ``doc_id`` and ``text``."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), text_bytes()), 64 - _HASH_BITS)
+
+
 def addresses(block: int, places: np.ndarray) -> np.ndarray:
-    """Places in a block as numbers that are unique in the corpus."""
+    """Places in a block as numbers that are unique in the corpus. Under one id they rise with ``row_hash``."""
     return (block << PLACE_BITS) + places
 
 
 def _in_order(documents: pa.Table) -> pa.Table:
     """Shuffled rows arrive in any order, but a place must mean the same in every pass and every retry."""
-    return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return documents.sort_by([(name, "ascending") for name in ("doc_id", "row_hash", "text")])

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import BLOCK_BYTES
+from crosstally.llm.blocks import BLOCK_BYTES, row_hash
 from crosstally.llm.cluster import Crowds, Keep, scratch, shuffle_partitions, spread_join, stored
 from crosstally.llm.columns import text_bytes, unused_name
 from crosstally.llm.shingle_sets import PARITY_WORDS, ordered_sets
@@ -47,13 +47,14 @@ def drop_near_duplicates(
     documents: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Of each group of linked documents the one with the smallest id, with all its columns."""
-    # Rows with the same id are told apart by their place in the order of texts, which the nodes follow too. With the
-    # id as its only key, the join reads the shuffle that the numbering made.
+    # Rows with the same id and hash are told apart by their place in the order of texts, which the nodes follow too.
+    # That place is no key of the join, so the join reads the shuffle that the numbering made.
     key, nth, gone_key, gone_nth = (unused_name() for _ in range(4))
-    same_id, doc_id = Window.partitionBy(key), F.struct(F.col("doc_id").cast("long").alias("id"))
-    groups = _grouped(documents, words, threshold, block_bytes).withColumn(key, doc_id)
-    gone = groups.withColumn(gone_nth, F.row_number().over(same_id.orderBy("node"))).where("NOT is_first")
-    numbered = documents.withColumn(key, doc_id).withColumn(nth, F.row_number().over(same_id.orderBy(text_bytes())))
+    alike, doc_id = Window.partitionBy(key), F.col("doc_id").cast("long")
+    groups = _grouped(documents, words, threshold, block_bytes).withColumn(key, F.array(doc_id, "row_hash"))
+    gone = groups.withColumn(gone_nth, F.row_number().over(alike.orderBy("node"))).where("NOT is_first")
+    keyed = documents.withColumn(key, F.array(doc_id, row_hash()))
+    numbered = keyed.withColumn(nth, F.row_number().over(alike.orderBy(text_bytes())))
     same_row = (F.col(key) == F.col(gone_key)) & (F.col(nth) - F.col(gone_nth) == 0)
     return numbered.join(gone.select(F.col(key).alias(gone_key), gone_nth), same_row, "left_anti").drop(key, nth)
 
@@ -124,12 +125,13 @@ class _Join:
 
     def labelled(self, firsts: DataFrame) -> DataFrame:
         """All documents, with the id of the ``first`` document that ``firsts`` names for their ``digest``."""
-        columns = ["node", "doc_id", "size"]
+        columns = ["node", "doc_id", "row_hash", "size"]
         linked = spread_join(self.linkable.select("digest", *columns), firsts, ["digest"]).select(*columns, "first")
         alone = self.sets.where(F.isnull("digest")).select(*columns, _document().alias("first"))
         return linked.unionByName(alone).select(
             "node",
             "doc_id",
+            "row_hash",
             F.col("size").alias("n_shingles"),
             F.col("first.doc_id").alias("component_id"),
             (F.col("first.node") == F.col("node")).alias("is_first"),

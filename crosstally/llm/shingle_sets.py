@@ -25,6 +25,7 @@ _SETS = pa.schema(
     {
         "node": pa.int64(),
         "doc_id": pa.int64(),
+        "row_hash": pa.int64(),
         "size": pa.int64(),
         "unshared": pa.int64(),
         "digest": pa.binary(),
@@ -125,6 +126,7 @@ def _order_block(words: int, threshold: Fraction, block: int, documents: pa.Tabl
     return {
         "node": addresses(block, np.arange(n_documents)),
         "doc_id": documents["doc_id"],
+        "row_hash": documents["row_hash"],
         "size": size,
         "unshared": size - shared,
         "digest": _digests(hashes, bounds, np.where(size > shared, addresses(block, np.arange(n_documents)) + 1, 0)),

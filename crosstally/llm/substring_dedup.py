@@ -54,8 +54,8 @@ def find_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_bytes
     input, may overlap, and never cross documents. Each row gives ``doc_id``, ``n_bytes``, ``spans`` (the longest
     removed runs as ``start`` and ``end``) and ``kept``, the remaining bytes.
 
-    Null text is empty. Rows with the same id are ordered by text, so a repeated row is a copy like any other, and
-    rows without an id come last. Other columns are ignored.
+    Null text is empty. Rows with the same id are ordered by their ``row_hash``, so a repeated row is a copy like any
+    other, and rows without an id come last. Other columns are ignored.
     """
     blocks = Blocks.of(documents, block_bytes)
     schema = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": _SPANS, "kept": pa.binary()})

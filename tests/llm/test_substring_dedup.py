@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from crosstally.llm import queries, substring_dedup
 from crosstally.llm.arrays import bounds_of
+from crosstally.llm.blocks import Blocks, row_hash
 from crosstally.llm.substring_dedup import find_repeats, remove_repeats
 from crosstally.llm.suffix_sort import Suffixes, sort_suffixes
 from crosstally.llm.windows import repeated_windows, segments_of
@@ -17,7 +18,7 @@ from tests.llm.corpora import CLASHING_NAMES, documents, edited, in_any_order, p
 
 def brute_force(rows, length):
     seen, result = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode())):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         data = (text or "").encode()
         removed = bytearray(len(data))
         for start in range(len(data) - length + 1):
@@ -80,7 +81,14 @@ def test_copies_crowds_and_odd_rows_match_brute_force(spark, many_partitions, mo
     texts += [None, "", "é" * 300, "ab " * 500, original[:99], original[:100], prose(rng, 20_000) + original]
     rng.shuffle(texts)
     rows = [*enumerate(texts, -5), (7, passage), (8, texts[13]), (None, original), (None, None)]
-    assert found(spark, rows, length, block_bytes=4000) == brute_force(rows, length)
+    rows += [(-9, edited(rng, original, 2)) for _ in range(10)]
+    in_hash_order = documents(spark, rows).orderBy(row_hash()).collect()
+    assert found(spark, rows, length, block_bytes=4000) == brute_force(in_hash_order, length)
+
+
+def test_texts_without_an_id_are_shared_among_blocks(spark):
+    blocks = Blocks.of(documents(spark, [(None, str(number)) for number in range(800)]), block_bytes=2**20)
+    assert max(size for _, size in blocks.rows.groupBy("block").count().collect()) < 150
 
 
 def test_removal_keeps_columns_and_whole_characters(spark):
