@@ -46,7 +46,9 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> Files:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"Input {path} is absent.") from error
         raise
-    contents = scan.select(_without_empty_authority(F.col("_metadata.file_path")).alias("path"), "content")
+    # Once Spark knows that no content is null, a test for absent files reads none of them.
+    content = F.coalesce("content", F.lit(b"")).alias("content")
+    contents = scan.select(_without_empty_authority(F.col("_metadata.file_path")).alias("path"), content)
     paths = number_rows(_listing(scan), ["path"], "file_id").select("file_id", "path")
     empty = paths.join(contents.select("path"), "path", "left_anti").select("path", F.lit(b""))
     return _LooseFiles(contents.union(empty).withColumnRenamed("path", "file_id"), paths)

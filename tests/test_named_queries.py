@@ -74,7 +74,9 @@ def test_no_cross_join_row_wise_python_single_task_or_unmeasured_broadcast(runs,
     assert "FileScan parquet" in plans
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|ShuffledHashJoin", plans)
     assert name in WITH_PYTHON or not re.search("Python|InPandas|InArrow", plans)
-    assert setting == "untuned" or "Broadcast" not in plans
+    for join in re.findall("BroadcastHashJoin (.*)", plans) if setting == "tuned" else []:
+        # The ids of a batch of uploads are counted before they are broadcast.
+        assert name == "upsert_resent_sheets" and re.match(r"\[file_id#\w+\], .*LeftSemi", join)
     # One task may gather nothing but one row of partial aggregates from each of the others.
     assert all("=[], functions=[" in below for below in re.findall("Exchange SinglePartition.*\n(.*)", plans))
 
