@@ -1,39 +1,48 @@
 """The main text of web pages, read through a wrapper that is inferred for each host.
 
-Only a bounded sample of a host's pages is brought together, so a host of any size takes one small task. The wrappers
-are then joined to all pages, and each page is aligned with its wrapper wherever it lies.
+Every page is parsed where it lies, into a wrapper without its texts. A host's wrappers are merged in steps of a few
+hundred each, so a large host is shared among many tasks. The results are then joined to all pages, and each page is
+aligned with its host's wrapper.
 """
 
+from bisect import bisect_left
 from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.cluster import Crowds, stored
 from crosstally.llm.columns import text_bytes, text_function
 from crosstally.llm.main_slots import THIS_PAGE, main_text
-from crosstally.llm.wrappers import from_json, generalise, page_expression, to_json
+from crosstally.llm.wrappers import Term, from_json, generalise, page_expression, to_json
 
-PAGES_PER_HOST = 12
 BROADCAST_BYTES = 16 * 2**20
+# A step merges about two to the power of this many wrappers into one. The result does not depend on it.
+BITS_PER_MERGE = 8
 
+_NUMBER_BITS = 63
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """A stored table of each ``host``, its ``wrapper``, and that wrapper as a readable ``expression``.
 
-    A wrapper is inferred from at most ``pages_per_host`` pages, chosen by a hash of ``page_id`` and ``url``. Pages
-    whose URL names no host share no template, and get no wrapper.
+    A wrapper is inferred from all pages of its host. They are numbered by a hash of their html, so copies count once.
+    Pages whose URL names no host share no template, and get no wrapper.
     """
     pages = _with_hosts(pages).where("host <> ''")
-    hosts = Crowds(pages.drop("html"), "host")
-    # Every task would otherwise send its own first pages of a large host to the same place.
-    likely = hosts.dealt(pages).where("crowd_lane = 0")
-    turn = F.row_number().over(Window.partitionBy("host").orderBy(hosts.draw, "html"))
-    sample = likely.select("host", "html", turn.alias("turn")).where(F.col("turn") <= pages_per_host)
-    return stored(sample.groupBy("host").applyInArrow(_infer, "host string, wrapper string, expression string"))
+    largest = pages.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    parse, merge, describe = (text_function(function, pa.string()) for function in (_parse, _merge, _describe))
+
+    number = F.greatest(F.shiftrightunsigned(F.xxhash64("html"), 64 - _NUMBER_BITS), F.lit(THIS_PAGE + 1))
+    parts = pages.withColumn("number", number).select("host", "number", parse("html", "number").alias("wrapper"))
+    for bits in reversed(range(0, largest.bit_length(), BITS_PER_MERGE)):
+        groups = parts.groupBy("host", F.shiftright("number", _NUMBER_BITS - bits)).agg(
+            F.min("number").alias("number"), F.concat_ws("\n", F.collect_set("wrapper")).alias("wrappers")
+        )
+        parts = groups.select("host", "number", merge(text_bytes("wrappers")).alias("wrapper"))
+    return stored(parts.select("host", "wrapper", describe(text_bytes("wrapper")).alias("expression")))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -56,10 +65,32 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), text_bytes("html").alias("html"))
 
 
-def _infer(sample: pa.Table) -> pa.Table:
-    pages = dict.fromkeys(page.decode(errors="replace") for page in sample.sort_by("turn")["html"].to_pylist())
-    wrapper = reduce(generalise, (page_expression(page, number) for number, page in enumerate(pages, THIS_PAGE + 1)))
-    return pa.table({"host": sample["host"][:1], "wrapper": [to_json(wrapper)], "expression": [str(wrapper)]})
+def _parse(pages: pa.Array, numbers: pa.Array) -> pa.Array:
+    texts = (page.decode(errors="replace") for page in pages.to_pylist())
+    return pa.array(map(to_json, map(page_expression, texts, numbers.to_pylist())), pa.string())
+
+
+def _merge(groups: pa.Array) -> pa.Array:
+    merged = []
+    for group in groups.to_pylist():
+        lines = sorted(group.decode().split("\n"))
+        if len(lines) > 1:
+            lines = [to_json(_merge_by_bits(sorted(map(from_json, lines), key=lambda wrapper: wrapper.pages)))]
+        merged += lines
+    return pa.array(merged, pa.string())
+
+
+def _merge_by_bits(wrappers: list[Term]) -> Term:
+    """Merge sorted wrappers along the bits of their page numbers, an order that is the same in any number of steps."""
+    bits = (wrappers[0].pages[0] ^ wrappers[-1].pages[0]).bit_length()
+    if not bits:
+        return reduce(generalise, wrappers)
+    half = bisect_left(wrappers, 1, key=lambda wrapper: wrapper.pages[0] >> (bits - 1) & 1)
+    return generalise(_merge_by_bits(wrappers[:half]), _merge_by_bits(wrappers[half:]))
+
+
+def _describe(wrappers: pa.Array) -> pa.Array:
+    return pa.array([str(from_json(wrapper.decode())) for wrapper in wrappers.to_pylist()], pa.string())
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -8,12 +8,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 from crosstally.llm.html_tokens import HEADINGS
-from crosstally.llm.wrappers import FURNITURE, GROUP, LINKS, TEXT, Term
+from crosstally.llm.wrappers import FURNITURE, GROUP, LINKS, PAGES_FOR_TEMPLATE, TEXT, Term
 
-# The number of the page that is being read. Pages of the sample have the numbers after it.
+# The number of the page that is being read. The pages that a wrapper is inferred from have higher numbers.
 THIS_PAGE = 0
 
-_PAGES_FOR_TEMPLATE = 3
 _TEMPLATE_WEIGHT = 0.05
 _HEADLINE_WEIGHT = 4
 _SIGNATURE_CHARS = 40
@@ -26,7 +25,7 @@ _ARTICLE_PARTS = _PARAGRAPHS | {"section", "figure", "ul", "ol", "dl"}
 def main_text(wrapper: Term) -> str:
     """The article of ``THIS_PAGE``, from a wrapper that has been aligned with it."""
     root = _Block(wrapper, None)
-    root.drop_furniture(root.prose)
+    root.drop_furniture(root.page_prose())
     articles = [block for block in root.walk() if block.tag == "article"]
     scopes = [article for article in articles if article.has_headline or len(articles) == 1]
     scopes = scopes or [block for block in root.walk() if block.tag == "main"] or [root]
@@ -45,6 +44,7 @@ class _Block:
 
     def __init__(self, term: Term, parent: "_Block | None"):
         self.term, self.parent, self.tag = term, parent, term.tag
+        self.on_page = THIS_PAGE in term.pages
         self.children = [_Block(child, self) for child in term.body]
         self._add_up()
 
@@ -55,7 +55,7 @@ class _Block:
 
     def walk(self) -> Iterator["_Block"]:
         """This block and those below it, as far as the page has them."""
-        if self.term.pages >> THIS_PAGE & 1:
+        if self.on_page:
             yield self
             for child in self.children:
                 yield from child.walk()
@@ -70,6 +70,10 @@ class _Block:
             return [self]
         return [block for block in self.parent.children if block.term.lead == self.term.lead]
 
+    def page_prose(self) -> float:
+        """The page's own share of the block's prose, which the host's other layouts cannot outweigh."""
+        return sum(len(text) * slot.prose / slot.chars for slot in self.walk() for _, text in slot.term.texts)
+
     def drop_furniture(self, page_prose: float) -> None:
         """Remove marked blocks and threads of comments. A mark is overruled on a block that holds the article."""
         signed = Counter(child.term.lead for child in self.children if child._is_signed())
@@ -79,7 +83,7 @@ class _Block:
                 continue
             if not child.term.label.endswith(FURNITURE):
                 kept.append(child)
-            elif child.tag in ("div", "form") and child.has_headline and child.prose > page_prose / 2:
+            elif child.tag in ("div", "form") and child.has_headline and child.page_prose() > page_prose / 2:
                 kept.append(child)
             elif any(block.tag in ("article", "main") for block in self.lineage()):
                 kept += [block for block in child.walk() if block.is_headline and "header" in child.term.label]
@@ -90,10 +94,13 @@ class _Block:
 
     def claim(self) -> float:
         """The prose in the block's own paragraphs per occurrence. It counts more near the headline."""
-        own = sum(child.prose for child in self.children if child.tag in _ARTICLE_PARTS or child.height <= 1)
+        parts = (child for child in self.children if child.tag in _ARTICLE_PARTS or child.height <= 1)
+        seen = self.term.seen
+        # A part that this page has counts at least once, however few of the host's pages have it.
+        own = sum(part.prose / (min(part.term.seen, seen) if part.on_page else seen) for part in parts)
         near = [self, self.parent] if self.parent and self.parent.parent else [self]
         headed = any(child.is_headline for block in near for child in block.children)
-        return own / self.term.seen * (_HEADLINE_WEIGHT if headed else 1) * (self.tag != "table")
+        return own * (_HEADLINE_WEIGHT if headed else 1) * (self.tag != "table")
 
     def article_texts(self, spared: set["_Block"]) -> Iterator[tuple[int, str]]:
         """The page's texts in this block, without inserts that are constant or mostly links."""
@@ -114,10 +121,10 @@ class _Block:
     def _add_up(self) -> None:
         term, children = self.term, self.children
         if term.chars:
-            sample_pages = (term.pages >> THIS_PAGE + 1).bit_count()
-            self.is_template = term.constant is not None and sample_pages >= _PAGES_FOR_TEMPLATE
+            host_pages = len(term.pages) - self.on_page
+            self.is_template = term.constant is not None and host_pages >= PAGES_FOR_TEMPLATE
         else:
-            self.is_template = all(child.is_template for child in children)
+            self.is_template = all(child.is_template for child in children if child.on_page == self.on_page)
         self.chars, self.linked, self.height = term.chars, term.linked, 0
         self.prose = (term.chars - term.linked) * (_TEMPLATE_WEIGHT if self.is_template else 1)
         self.has_headline = self.is_headline

@@ -2,13 +2,17 @@
 
 After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A first page is a wrapper that matches only itself. Where a
 further page has another text, the constant becomes a text slot. Where it has other tags, neighbouring look-alikes are
-folded into a repeated group, and whatever still has no counterpart becomes optional.
+folded into a repeated group, and whatever still has no counterpart becomes optional. Optional neighbours also match
+out of order, so a wrapper grows with the kinds of blocks in its pages and not with their arrangements.
 """
 
 import json
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -25,6 +29,9 @@ _FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "search share sidebar social subscribe widget".split()
 )
 
+# A constant text is template if at least this many distinct pages have it.
+PAGES_FOR_TEMPLATE = 3
+
 _LONGEST_GROUP = 4
 _LEAD_LENGTH = 60
 
@@ -32,14 +39,15 @@ _LEAD_LENGTH = 60
 class Term(NamedTuple):
     """A block with its ``body``, a group of terms, or a text.
 
-    ``lead`` spells its first tokens. ``pages`` has a bit for each page in which it occurs, and ``seen`` counts the
-    occurrences. A text has the checksum ``constant`` until two occurrences differ, their total ``chars`` and how many
-    are ``linked``, and the ``texts`` themselves with their positions.
+    ``lead`` spells its first tokens. ``pages`` has the lowest numbers of the pages in which it occurs, and ``seen``
+    counts the occurrences. A text has the checksum ``constant`` until two occurrences differ, their total ``chars`` and
+    how many are ``linked``, and the ``texts`` themselves with their positions. In an ``unordered`` body, optional
+    neighbours may come in any order.
     """
 
     label: str
     lead: str
-    pages: int
+    pages: tuple[int, ...]
     body: tuple["Term", ...] = ()
     optional: bool = False
     repeated: bool = False
@@ -47,6 +55,7 @@ class Term(NamedTuple):
     constant: int | None = None
     chars: int = 0
     linked: int = 0
+    unordered: bool = False
     texts: tuple[tuple[int, str], ...] = ()
 
     @property
@@ -55,7 +64,10 @@ class Term(NamedTuple):
         return self.label.removesuffix(FURNITURE).partition(".")[0]
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.body))
+        inner = ""
+        for optional, run in groupby(self.body, attrgetter("optional")):
+            terms = list(map(str, run))
+            inner += f"({''.join(terms)})+" if self.unordered and optional and len(terms) > 1 else "".join(terms)
         if self.label in (TEXT, LINKS):
             inner = self.label if self.constant is None else "#constant"
         elif self.label != GROUP:
@@ -64,13 +76,16 @@ class Term(NamedTuple):
         return f"({inner}){quantifier}" if quantifier else inner
 
 
+_Pair = tuple[Term | None, Term | None]
+
+
 def page_expression(page: str, number: int) -> Term:
     """The wrapper that matches just this page. A heading that makes up most of the page's title counts as ``h1``."""
-    labels, bodies, bit, title = [], [[]], 1 << number, title_of(page)
+    labels, bodies, pages, title = [], [[]], (number,), title_of(page)
     for position, token in enumerate(tokens(page)):
         if token is None:
             label, body = labels.pop(), tuple(bodies.pop())
-            bodies[-1].append(Term(label, f"{label}>{body[0].lead[:_LEAD_LENGTH]}" if body else label, bit, body))
+            bodies[-1].append(Term(label, f"{label}>{body[0].lead[:_LEAD_LENGTH]}" if body else label, pages, body))
         elif isinstance(token, Open):
             labels.append(_label(token))
             bodies.append([])
@@ -80,23 +95,26 @@ def page_expression(page: str, number: int) -> Term:
                 labels[-1] = "h1"
             label, checksum = LINKS if linked >= 0.8 * len(text) else TEXT, zlib.crc32(text.encode())
             found = {"constant": checksum, "chars": len(text), "linked": linked, "texts": ((position, text),)}
-            bodies[-1].append(Term(label, label, bit, **found))
-    return Term(GROUP, GROUP, bit, tuple(bodies[0]))
+            bodies[-1].append(Term(label, label, pages, **found))
+    return Term(GROUP, GROUP, pages, tuple(bodies[0]))
 
 
 def generalise(wrapper: Term, other: Term) -> Term:
     """The wrapper that matches whatever either of two aligned terms matches."""
+    body, moved = _align(wrapper.body, other.body) if wrapper.body or other.body else ((), False)
+    unordered = wrapper.unordered or other.unordered or moved
     return Term(
         wrapper.label,
         wrapper.lead,
-        wrapper.pages | other.pages,
-        _align(wrapper.body, other.body) if wrapper.body or other.body else (),
+        _either(wrapper.pages, other.pages),
+        tuple(_merge_repeats(body)) if unordered else body,
         wrapper.optional or other.optional,
         wrapper.repeated or other.repeated,
         wrapper.seen + other.seen,
         wrapper.constant if wrapper.constant == other.constant else None,
         wrapper.chars + other.chars,
         wrapper.linked + other.linked,
+        unordered,
         wrapper.texts + other.texts,
     )
 
@@ -104,8 +122,9 @@ def generalise(wrapper: Term, other: Term) -> Term:
 def to_json(wrapper: Term) -> str:
     """The wrapper without the texts of its pages."""
 
-    def plain(term: Term) -> Term:
-        return term._replace(body=list(map(plain, term.body)), texts=())
+    def plain(term: Term) -> list:
+        label, lead, pages, body, *facts, _ = term
+        return [label, lead, pages, list(map(plain, body)), *facts]
 
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
@@ -114,12 +133,20 @@ def from_json(text: str) -> Term:
     """The inverse of ``to_json``."""
 
     def term(values: list) -> Term:
-        flat = Term(*values)
-        return flat._replace(body=tuple(map(term, flat.body)), texts=())
+        label, lead, pages, body, *facts = values
+        return Term(label, lead, tuple(pages), tuple(map(term, body)), *facts)
 
     return term(json.loads(text))
 
 
+def _either(ours: tuple[int, ...], theirs: tuple[int, ...]) -> tuple[int, ...]:
+    """The lowest page numbers of both, enough to tell exactly if there are ``PAGES_FOR_TEMPLATE`` besides any one page.
+
+    A plain count would take the repeats within one page for further pages.
+    """
+    return ours if ours == theirs else tuple(sorted({*ours, *theirs})[: PAGES_FOR_TEMPLATE + 1])
+
+
 def _label(block: Open) -> str:
     """The tag, and the first name of the element without its digits, which tend to differ from page to page."""
     tag, attributes = block
@@ -133,26 +160,65 @@ def _label(block: Open) -> str:
     return f"{tag}.{first_name}".rstrip(".") + FURNITURE * bool(tag in _FURNITURE_TAGS or block.is_hidden or is_named)
 
 
-def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[Term, ...]:
-    if _leads(ours) != _leads(theirs):
-        theirs = _fold(theirs, set(_leads(ours)))
-        ours = _fold(ours, set(_leads(theirs)))
-        theirs = _fold(theirs, set(_leads(ours)))
-    return tuple(_pair(ours, theirs, attrgetter("lead"), attrgetter("label")))
+def _align(ours: Sequence[Term], theirs: Sequence[Term]) -> tuple[tuple[Term, ...], bool]:
+    """The body that matches both, and whether it takes terms out of order. Those without a partner become optional."""
+    if _leads(ours) == _leads(theirs):
+        return tuple(map(generalise, ours, theirs)), False
+    theirs = _fold(theirs, set(_leads(ours)))
+    ours = _fold(ours, set(_leads(theirs)))
+    theirs = _fold(theirs, set(_leads(ours)))
+    keys = attrgetter("lead"), attrgetter("label")
+    in_order, body = list(_pair(ours, theirs, *keys)), []
+    for _, run in groupby(in_order, lambda pair: all(term and not term.optional for term in pair)):
+        for our, their in reduce(_pair_moved, keys, list(run)):
+            body.append(generalise(our, their) if our and their else (our or their)._replace(optional=True))
+    return tuple(body), len(body) < len(in_order)
 
 
-def _pair(ours: Sequence[Term], theirs: Sequence[Term], *keys: Callable[[Term], str]) -> Iterator[Term]:
-    """Match terms in order by the first key, and between those matches by the next. The others become optional."""
+def _pair(ours: Sequence[Term], theirs: Sequence[Term], *keys: Callable[[Term], str]) -> Iterator[_Pair]:
+    """Match terms in order by the first key, and between those matches by the next. The others stand alone."""
     if not (keys and ours and theirs):
-        yield from (term._replace(optional=True) for term in (*ours, *theirs))
+        yield from ((term, None) for term in ours)
+        yield from ((None, term) for term in theirs)
         return
     left, right = list(map(keys[0], ours)), list(map(keys[0], theirs))
     if left == right:
-        yield from map(generalise, ours, theirs)
+        yield from zip(ours, theirs)
         return
     for kind, our_start, our_end, their_start, their_end in SequenceMatcher(None, left, right).get_opcodes():
         sides = ours[our_start:our_end], theirs[their_start:their_end]
-        yield from map(generalise, *sides) if kind == "equal" else _pair(*sides, *keys[1:])
+        yield from zip(*sides) if kind == "equal" else _pair(*sides, *keys[1:])
+
+
+def _pair_moved(pairs: list[_Pair], key: Callable[[Term], str]) -> list[_Pair]:
+    """Give each of our lone terms the first of their lone terms with the same key, wherever it stands."""
+    waiting, placed = defaultdict(deque), dict(enumerate(pairs))
+    for place, (our, their) in enumerate(pairs):
+        if not our:
+            waiting[key(their)].append(place)
+    for place, (our, their) in enumerate(pairs):
+        if not their and (partners := waiting.get(key(our))):
+            placed[place] = our, placed.pop(partners.popleft())[1]
+    return list(placed.values())
+
+
+def _merge_repeats(body: Sequence[Term]) -> Iterator[Term]:
+    """Where optional neighbours come in any order, groups add nothing, and one repeated term stands for its like."""
+    for _, run in groupby(_ungrouped(body), attrgetter("optional")):
+        merged = {}
+        for place, term in enumerate(run):
+            key = term.lead if term.optional and term.repeated else place
+            merged[key] = generalise(merged[key], term) if key in merged else term
+        yield from merged.values()
+
+
+def _ungrouped(terms: Sequence[Term]) -> Iterator[Term]:
+    for term in terms:
+        if term.label == GROUP and term.optional:
+            parts = [part._replace(optional=True, repeated=part.repeated or term.repeated) for part in term.body]
+            yield from _ungrouped(parts)
+        else:
+            yield term
 
 
 def _fold(terms: Sequence[Term], known_groups: set[str]) -> Sequence[Term]:
@@ -181,9 +247,7 @@ def _fold(terms: Sequence[Term], known_groups: set[str]) -> Sequence[Term]:
 def _group(terms: Sequence[Term]) -> Term:
     if len(terms) == 1:
         return terms[0]
-    pages = 0
-    for term in terms:
-        pages |= term.pages
+    pages = reduce(_either, (term.pages for term in terms))
     return Term(GROUP, f"({' '.join(_leads(terms))})", pages, tuple(terms))
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from crosstally.llm import cluster, html_extraction, queries
 from crosstally.llm.html_extraction import extract_text, infer_wrappers
 from crosstally.llm.main_slots import THIS_PAGE, main_text
-from crosstally.llm.wrappers import generalise, page_expression
+from crosstally.llm.wrappers import from_json, generalise, page_expression, to_json
 from tests.llm.corpora import in_any_order, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -109,6 +109,55 @@ def test_articles_of_several_sites(spark, monkeypatch, broadcast_bytes):
     assert in_any_order(found) == in_any_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def one_host(spark, cases):
+    rows = [(number, f"https://large.example/{number}", page) for number, (page, _) in enumerate(cases)]
+    return spark.createDataFrame(rows, PAGES)
+
+
+def articles_of(pages):
+    return [row.text for row in sorted(extract_text(pages, infer_wrappers(pages)).collect())]
+
+
+@pytest.mark.parametrize("rare", ["opaque", "named"])
+def test_a_rare_layout_of_a_large_host_has_its_template(spark, rare):
+    rng = random.Random(1)
+    cases = [made_up_page(rng, layout) for layout in ["semantic"] * 600 + [rare] * 4]
+    assert articles_of(one_host(spark, cases)) == [text for _, text in cases]
+
+
+def test_copies_do_not_crowd_out_the_other_pages_of_a_host(spark):
+    rng = random.Random(2)
+    cases = [made_up_page(rng, "opaque")] * 600 + [made_up_page(rng, "opaque") for _ in range(2)]
+    assert articles_of(one_host(spark, cases)) == [text for _, text in cases]
+
+
+def test_every_distinct_page_counts_once_however_the_work_is_shared(spark, monkeypatch):
+    rng = random.Random(3)
+    pages = one_host(spark, [made_up_page(rng, layout) for layout in list(LAYOUTS) * 20] * 2)
+    (inferred,) = infer_wrappers(pages).collect()
+    assert from_json(inferred.wrapper).seen == 100
+    monkeypatch.setattr(html_extraction, "BITS_PER_MERGE", 3)
+    assert infer_wrappers(pages.repartition(3)).collect() == [inferred]
+
+
+def test_a_wrapper_does_not_grow_with_the_arrangements_of_its_blocks(spark):
+    rng, cases = random.Random(4), []
+    for _ in range(1000):
+        blocks = [(tag, prose(rng, 8)) for tag in rng.choices(["p", "p", "h2", "h3", "pre"], k=rng.randint(3, 25))]
+        page = "<article>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        cases.append((page, " ".join(text for _, text in blocks)))
+    pages = one_host(spark, cases)
+    assert infer_wrappers(pages).first().expression.count("#text") < 100
+    assert articles_of(pages) == [text for _, text in cases]
+
+
+def test_repeats_within_a_page_are_no_further_pages():
+    page = "<article><p>{}</p>" + "<div>again</div>" * 3 + "{}</article>"
+    pages = [page.format("a", ""), page.format("b", "<p>c"), page.format("a", "")]
+    wrapper = from_json(to_json(generalise(page_expression(pages[1], 1), page_expression(pages[2], 2))))
+    assert main_text(generalise(wrapper, page_expression(pages[0], THIS_PAGE))) == "a again again again"
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], PAGES)
     assert extract_text(pages, infer_wrappers(pages)).collect() == []
