@@ -2,14 +2,12 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Tags nested deeper than this still separate texts, but give no structure.
-MAX_DEPTH = 60
-
 # The elements of HTML that start a block, that wrap a stretch of text, and whose content is not text of the page.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -78,32 +76,33 @@ def title_of(page: str) -> str:
 def tokens(page: str) -> Iterator[Open | Text | None]:
     """The page's tokens. Each ``Open`` is matched by a ``None`` where its block ends, with or without an end tag."""
     open_tags: list[str] = []
+    depths: dict[str, list[int]] = defaultdict(list)
     for token in _loose_tokens(page):
         depth = len(open_tags)
         if isinstance(token, Open):
-            depth = _depth_before(token.tag, open_tags)
+            depth = _depth_before(token.tag, open_tags, depths)
         elif token in HEADINGS and open_tags and open_tags[-1] in HEADINGS:
             depth -= 1
-        elif token in open_tags:
-            depth -= open_tags[::-1].index(token) + 1
-        yield from [None] * (len(open_tags) - depth)
-        del open_tags[depth:]
+        elif isinstance(token, str) and depths[token]:
+            depth = depths[token][-1]
+        while len(open_tags) > depth:
+            depths[open_tags.pop()].pop()
+            yield None
         if isinstance(token, Text):
             yield token
-        elif isinstance(token, Open) and depth < MAX_DEPTH:
+        elif isinstance(token, Open):
+            depths[token.tag].append(depth)
             open_tags.append(token.tag)
             yield token
     yield from [None] * len(open_tags)
 
 
-def _depth_before(tag: str, open_tags: list[str]) -> int:
-    """How many of the open elements stay open when this one starts."""
-    ended, limits = _IMPLIED_ENDS.get(tag, ((), ()))
-    for depth in reversed(range(len(open_tags) if ended else 0)):
-        if open_tags[depth] in ended:
-            return depth
-        if open_tags[depth] in limits:
-            break
+def _depth_before(tag: str, open_tags: list[str], depths: dict[str, list[int]]) -> int:
+    """How many of the open elements stay open when this one starts. ``depths`` has their places by tag."""
+    if tag in _IMPLIED_ENDS:
+        end, limit = (max((at for name in tags for at in depths[name][-1:]), default=-1) for tags in _IMPLIED_ENDS[tag])
+        if end > limit:
+            return end
     last = open_tags[-1] if open_tags else None
     return len(open_tags) - (last == "p" or (last in HEADINGS and (tag == "p" or tag in HEADINGS)))
 

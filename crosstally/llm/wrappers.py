@@ -32,6 +32,10 @@ _FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 # A constant text is template if at least this many distinct pages have it.
 PAGES_FOR_TEMPLATE = 3
 
+# Wrappers are walked by recursion, so a very deep page keeps its outer and its inner levels and is flat between them.
+_OUTER_LEVELS = 60
+_INNER_LEVELS = 15
+
 _LONGEST_GROUP = 4
 _LEAD_LENGTH = 60
 
@@ -81,22 +85,28 @@ _Pair = tuple[Term | None, Term | None]
 
 def page_expression(page: str, number: int) -> Term:
     """The wrapper that matches just this page. A heading that makes up most of the page's title counts as ``h1``."""
-    labels, bodies, pages, title = [], [[]], (number,), title_of(page)
+    labels, starts, heights, terms, pages, title = [], [], [0], [], (number,), title_of(page)
     for position, token in enumerate(tokens(page)):
         if token is None:
-            label, body = labels.pop(), tuple(bodies.pop())
-            bodies[-1].append(Term(label, f"{label}>{body[0].lead[:_LEAD_LENGTH]}" if body else label, pages, body))
+            label, start, height = labels.pop(), starts.pop(), heights.pop()
+            if _keeps_its_level(label, len(labels), height):
+                body, height = tuple(terms[start:]), height + 1
+                terms[start:] = [Term(label, f"{label}>{body[0].lead[:_LEAD_LENGTH]}" if body else label, pages, body)]
+            elif label.endswith(FURNITURE):
+                terms[start:] = map(_as_furniture, terms[start:])
+            heights[-1] = max(heights[-1], height)
         elif isinstance(token, Open):
             labels.append(_label(token))
-            bodies.append([])
+            starts.append(len(terms))
+            heights.append(0)
         else:
             text, linked = token
             if 2 * len(text) > len(title) and text in title and labels and labels[-1].partition(".")[0] in HEADINGS:
                 labels[-1] = "h1"
             label, checksum = LINKS if linked >= 0.8 * len(text) else TEXT, zlib.crc32(text.encode())
             found = {"constant": checksum, "chars": len(text), "linked": linked, "texts": ((position, text),)}
-            bodies[-1].append(Term(label, label, pages, **found))
-    return Term(GROUP, GROUP, pages, tuple(bodies[0]))
+            terms.append(Term(label, label, pages, **found))
+    return Term(GROUP, GROUP, pages, tuple(terms))
 
 
 def generalise(wrapper: Term, other: Term) -> Term:
@@ -147,6 +157,19 @@ def _either(ours: tuple[int, ...], theirs: tuple[int, ...]) -> tuple[int, ...]:
     return ours if ours == theirs else tuple(sorted({*ours, *theirs})[: PAGES_FOR_TEMPLATE + 1])
 
 
+def _keeps_its_level(label: str, depth: int, height: int) -> bool:
+    """Whether a block stays one, rather than leave its body to its parent. Those that say what they are go last."""
+    if depth < _OUTER_LEVELS or height < _INNER_LEVELS:
+        return True
+    return height < 2 * _INNER_LEVELS and (label.endswith(FURNITURE) or label.partition(".")[0] in ("article", "main"))
+
+
+def _as_furniture(term: Term) -> Term:
+    if term.label.endswith(FURNITURE):
+        return term
+    return term._replace(label=term.label + FURNITURE, lead=FURNITURE + term.lead)
+
+
 def _label(block: Open) -> str:
     """The tag, and the first name of the element without its digits, which tend to differ from page to page."""
     tag, attributes = block

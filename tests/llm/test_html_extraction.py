@@ -86,6 +86,21 @@ def test_extreme_pages_lose_no_text():
     assert alone("&#" + "9" * 5000 + ";") == "�"
 
 
+@pytest.mark.parametrize("depth", [60, 80, 1000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    page = "<nav>x</nav><div><h1>a</h1><p>b<div class=ad>x</div><p>c</div><div id=comments><p>x</div><footer>x</footer>"
+    assert alone("<div>" * depth + page) == "a b c"
+    assert alone("<div>" * depth + "<article><p>a<aside>" + "<div>x" * depth + "</aside><p>b</article><p>x") == "a b"
+    nested = "<div>" * depth + "<p>a" + "<div class=reply>x" * depth
+    wrapper = from_json(to_json(page_expression(nested + "<p>x", 1)))
+    assert main_text(generalise(wrapper, page_expression(nested, THIS_PAGE))) == "a"
+
+
+def test_the_end_tags_of_deep_blocks_leave_the_article_open():
+    deep = "<div>" * 200 + "c" + "</div>" * 200
+    assert alone(f"<div class=post><h1>a</h1><p>b</p>{deep}<p>d</p></div>") == "a b c d"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(TAGS), min_size=1))
 def test_alignment_keeps_every_text_of_an_article_in_order(tag_lists):
