@@ -4,9 +4,10 @@ Aliases and names are both reduced to clues, such as initial and surname, each a
 sheets show them. A clue weighs one over the number of people who have it. Every candidate is scored on all the clues
 that it shares with the alias, and a logistic regression learns what each kind of clue is worth.
 
-Candidates come from blocks. Everyone whose name is spelt like the alias, or nearly, is one. A part of a name may be
-shared by any number of people, but each combination of parts is a clue too. The members of a block who are in no
-narrower one therefore have the same score, and its first email, which wins a tie, stands for them.
+Candidates come from blocks, and always include the best of all the people who share a clue. Everyone whose name is
+spelt like the alias, or nearly, or who shares its given name and a further word, is one. So is everyone with several
+names or units, who may match different clues through each. For anyone else, one shared clue implies all the others.
+No clue counts against a person, so the first email of that block scores at least as high, and wins a tie.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from crosstally.workspace import checkpoint, checkpoint_all
 HOLD_OUT_ONE_IN = 5
 MIN_SCORE = 0.02
 
-_SPELLINGS = ("whole_name", "words_in_any_order", "all_but_one_letter")
+_CLOSE_KINDS = ("whole_name", "words_in_any_order", "all_but_one_letter", "given_name_and_word")
 
 
 def propose_emails(
@@ -47,7 +48,7 @@ def propose_emails(
     links = alias_links(mapping).withColumn("is_linked", F.lit(True))
     examples = votes.where(is_training).join(links, ["alias", "email"], "left")
     weights = [F.col(name) for name in votes.columns if name not in ("alias", "origin", "email")]
-    score = fit_logistic(examples, weights, F.col("is_linked").isNotNull())
+    score = fit_logistic(examples, weights, F.col("is_linked").isNotNull(), non_negative=True)
 
     scored = votes.where(~is_training).select("alias", "email", score.alias("score"))
     plausible = scored.where(F.col("score") >= MIN_SCORE)
@@ -67,13 +68,13 @@ def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
     """Per alias and candidate email, the weight of the rarest shared clue of each kind, one column each."""
     kinds, alias = _clue_kinds(), given_name_first(F.col("alias"))
     held, sought = checkpoint_all(
-        _clues(people, F.col("full_name"), kinds).select("clue", "kind", "email").distinct(),
+        _clues(people, F.col("full_name"), kinds).groupBy("clue", "kind", "email").agg(F.min("in_unit").alias("local")),
         _clues(aliases, alias, kinds).select("alias", "origin", "clue", "in_unit").distinct(),
     )
     blocks = held.groupBy("clue").agg(F.min("email").alias("first_email"), (1 / F.count("*")).alias("weight"))
     sought = checkpoint(lookup(sought, blocks, "clue", "inner"))
-    spelt_alike = pair_up(held.where(F.col("kind").isin(*_SPELLINGS)), sought.select("clue", "alias"), "clue")
-    candidates = spelt_alike.select("alias", "email").union(sought.select("alias", "first_email")).distinct()
+    members = pair_up(_scored_singly(held), sought.select("clue", "alias"), "clue")
+    candidates = members.select("alias", "email").union(sought.select("alias", "first_email")).distinct()
     shared = lookup(candidates, sought, "alias", "inner").join(held, ["email", "clue"])
     strongest = (
         F.max(F.when((F.col("kind") == kind) & (F.col("in_unit") == in_unit), F.col("weight")).otherwise(0.0)).alias(
@@ -85,6 +86,14 @@ def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
     return shared.groupBy("alias", "origin", "email").agg(*strongest)
 
 
+def _scored_singly(held: DataFrame) -> DataFrame:
+    """The members of blocks for whom no first email can stand. Several units matter only in ``local`` blocks."""
+    person = ["email", "local"]
+    names = held.where("kind = 'given_name_and_surname'").groupBy(*person).count()
+    members = lookup(held, names.where("count > 1"), person)
+    return members.where(F.col("kind").isin(*_CLOSE_KINDS) | F.col("count").isNotNull()).select("clue", "email")
+
+
 def _clues(rows: DataFrame, name: Column, kinds: dict[str, Column]) -> DataFrame:
     """One row per clue of a name. Accents, remarks in brackets and quoted nicknames are no part of it."""
     plain = F.regexp_replace(F.lower(unicode_normalized(name, "NFKD")), r'\p{M}|\([^()]*\)|"[^"]*"', "")

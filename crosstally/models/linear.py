@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,15 @@ def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column)
     return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features, target)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """The chance that ``outcome`` is true. It is one half without examples."""
-    log_odds = _fit(LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4), examples, features, outcome)
+def fit_logistic(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, non_negative: bool = False
+) -> Column:
+    """The chance that ``outcome`` is true, one half without examples. With ``non_negative``, no weight is below 0."""
+    estimator = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4)
+    # Spark's bounded solver needs both outcomes. With only one, the plain solver sets every weight to 0.
+    if non_negative and examples.select(outcome).distinct().count() > 1:
+        estimator.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    log_odds = _fit(estimator, examples, features, outcome)
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally.models import alias_matcher
 from crosstally.models.alias_matcher import propose_emails
 from crosstally.models.expected_hours import estimate_hours, estimate_quality
+from crosstally.models.linear import fit_logistic
 from crosstally.models.mismatch_risk import predict_risk, risk_quality
 from crosstally.models.profiles import KINDS, cluster_profiles
 from crosstally.operators.person_days import compare_person_days
@@ -112,6 +114,52 @@ def test_a_person_is_found_who_is_the_lowest_email_for_none_of_their_clues(spark
     assert_same_rows(proposals.drop("score"), [("Ito, Ana", "held_out", "z@example.com")])
 
 
+def test_the_best_candidate_is_the_best_of_everyone_who_shares_a_clue(spark, monkeypatch):
+    # Made-up people, many of them with several names or units.
+    random = np.random.default_rng(0)
+    givens, surnames = ["Ana", "Alberto", "Bo", "Brigitte", "Cy"], ["Ito", "Ray", "Doe", "Wu", "Okafor", "Lindqvist"]
+
+    def name():
+        return " ".join([random.choice(givens), *random.choice(surnames, random.integers(1, 4))])
+
+    def units():
+        return random.choice([None, 1, 2, 3, 4, 5], random.integers(1, 3)).tolist()
+
+    names = [(f"p{number % 90}@example.com", name()) for number in range(110)]
+    people = [(*person, unit) for person in names for unit in units()]
+    aliases = [(alias, "unmapped", unit) for alias in sorted({name() for _ in range(120)}) for unit in units()]
+    people = spark.createDataFrame(people, "email string, full_name string, unit_id long")
+    aliases = spark.createDataFrame(aliases, "alias string, origin string, unit_id long")
+    candidates = alias_matcher._votes(aliases, people).toPandas()
+    monkeypatch.setattr(alias_matcher, "_scored_singly", lambda held: held.select("clue", "email"))
+    everyone = alias_matcher._votes(aliases, people).toPandas()
+
+    def best(votes, weights):
+        scored = votes.assign(loss=-sum(weight * votes[kind] for weight, kind in zip(weights, votes.columns[3:])))
+        return scored.sort_values(["loss", "email"]).groupby("alias").email.first().to_dict()
+
+    assert len(candidates) < len(everyone)
+    for weights in random.random((100, 16)) * (random.random((100, 16)) < 0.5):
+        assert best(candidates, weights) == best(everyone, weights)
+
+
+def test_a_person_who_matches_through_two_names_is_a_candidate(spark):
+    # Made-up people. The last is the first email of no block.
+    people = [("a", "Ana Okafor", 1), ("b", "Cy Ito", 1), ("z", "Ana Lindqvist", 1), ("z", "Brigitte Ito", 1)]
+    people = spark.createDataFrame(people, "email string, full_name string, unit_id long")
+    aliases = spark.createDataFrame([("Ito, Ana", "unmapped", 1)], "alias string, origin string, unit_id long")
+    votes = alias_matcher._votes(aliases, people).select("email", "given_name_anywhere", "surname_anywhere")
+    assert_same_rows(votes, [("a", 0.5, 0), ("b", 0, 0.5), ("z", 0.5, 0.5)])
+
+
+def test_weights_can_be_kept_from_turning_negative(spark):
+    examples = spark.range(8)
+    for outcome in (F.col("id") < 4, F.lit(True), F.lit(False)):
+        chance = fit_logistic(examples, [F.col("id")], outcome, non_negative=True)
+        (only,) = examples.select(chance).distinct().collect()
+        assert 0 <= only[0] <= 1
+
+
 def test_risk_ranks_people_well_without_a_look_at_the_target_month(spark, folder, days, tmp_path):
     risks = queries.predict_mismatch_risk(spark, folder, output=tmp_path)
     outcomes = """SELECT email, bool_or(d <> 0) FILTER (date_trunc('month', work_date) = '2024-12-01') FROM result
