@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from crosstally.jobs.report import publish, reconcile_checked, report_tables
 from crosstally.layout import Layout
+from crosstally.operators.ranking import number_rows
+from crosstally.operators.reconcile import detail_rows, report_order
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, for_each_side
+from crosstally.operators.summary import summarize
 from crosstally.sinks.store import Store
-from crosstally.sinks.workbooks import SYSTEMS, save_workbooks, with_file_names, workbooks_for
+from crosstally.sinks.workbooks import SYSTEMS, render_tabs, save_workbooks, with_file_names, workbooks_for
 from crosstally.sources.folders import read_files, read_mapping, read_sheet_rows
 from crosstally.sources.wide_tables import wide_table_rows
 from crosstally.validation import InputError
 from crosstally.workspace import checkpoint
 
+ROWS_PER_WORKBOOK = 1_000_000
+
 
 def compare_files(
     spark: SparkSession,
@@ -28,8 +33,8 @@ def compare_files(
     """Compare .xlsx or .csv sheets through a mapping CSV. Each path is a file or a folder of files.
 
     A secondary path that ends in ``.parquet`` is a table with a column per day. Rejected sheets are quarantined with
-    their ``path``. If that leaves a side without any, the run fails. The ``workbook`` is written by one task, so leave
-    it out for a report of many millions of rows.
+    their ``path``. If that leaves a side without any, the run fails. The ``workbook`` of a long report comes in
+    numbered volumes, which are written side by side.
     """
     mapping = read_mapping(read_files(spark, mapping_path), layout)
     primary_files = read_files(spark, primary_path)
@@ -45,13 +50,26 @@ def compare_files(
     if not workbook:
         return publish(output, **report_tables(detail), quarantine=quarantine)
 
-    whole = workbooks_for(spark.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems).drop("id")
-    workbooks = with_file_names(whole, F.lit("comparison_report"))
-    store = publish(output, **report_tables(detail), workbooks=workbooks, quarantine=quarantine)
+    store = publish(output, **report_tables(detail), workbooks=_workbooks(detail, systems), quarantine=quarantine)
     save_workbooks(store)
     return store
 
 
+def _workbooks(detail: DataFrame, systems: tuple[str, str]) -> DataFrame:
+    """One workbook, or volumes in the report's order. A person's whole summary stands in the one where they begin."""
+    days = detail_rows(detail)
+    if days.count() <= ROWS_PER_WORKBOOK:
+        whole = workbooks_for(detail.sparkSession.range(1), detail.withColumn("id", F.lit(0).cast("bigint")), systems)
+        return with_file_names(whole.drop("id"), F.lit("comparison_report"))
+
+    order = [*report_order(), "full_name", "hours_primary", "hours_secondary"]
+    volume = F.ceil(F.col("place") / ROWS_PER_WORKBOOK)
+    placed = number_rows(days, order, "place").withColumn("volume", volume).drop("place")
+    summary = summarize(detail).join(placed.groupBy("email").agg(F.min("volume").alias("volume")), "email")
+    volumes = render_tabs(placed, summary, "volume", systems)
+    return with_file_names(volumes, F.format_string("comparison_report-%05d", "volume")).drop("volume")
+
+
 def _read_secondary(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The paths of the secondary sheets, and their rows."""
     if path.rstrip("/").endswith(".parquet"):

@@ -38,7 +38,14 @@ def render_workbooks(
 
     A report too long for one tab continues in further tabs. A task holds nothing but one workbook's compressed bytes.
     """
-    tabs = {COMPARISON_TAB: detail_rows(detail, [key]), SUMMARY_TAB: summarize(detail, [key])}
+    return render_tabs(detail_rows(detail, [key]), summarize(detail, [key]), key, systems, rows_per_tab)
+
+
+def render_tabs(
+    days: DataFrame, summary: DataFrame, key: str, systems: tuple[str, str] = SYSTEMS, rows_per_tab: int = ROWS_PER_TAB
+) -> DataFrame:
+    """Like ``render_workbooks``, from the daily rows and the summary rows that each ``key`` is to show."""
+    tabs = {COMPARISON_TAB: days, SUMMARY_TAB: summary}
     rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -139,6 +139,24 @@ def test_loose_files_are_compared_from_the_command_line(spark, tmp_path, capsys)
     assert len(plain.tab(saved.read_bytes())) == 1 + len(example.DETAIL)
 
 
+def test_a_long_report_comes_in_volumes_that_hold_all_of_it(spark, tmp_path, monkeypatch):
+    paths = example_files(tmp_path)
+
+    def volumes(output):
+        compare_files(spark, *paths, LAYOUT, output)
+        return [path.read_bytes() for path in sorted(output.glob("xlsx/*/*.xlsx"))]
+
+    def rows(contents, tab):
+        return [cells for content in contents for _, cells in sorted(plain.tab(content, tab).items())[1:]]
+
+    whole = volumes(tmp_path / "whole")
+    monkeypatch.setattr("crosstally.jobs.files.ROWS_PER_WORKBOOK", 7)
+    parts = volumes(tmp_path / "parts")
+    assert (len(whole), len(parts)) == (1, 3)
+    assert rows(parts, 0) == rows(whole, 0) and len(rows(parts, 0)) == len(example.DETAIL)
+    assert rows(parts, 1) == rows(whole, 1) and len(rows(parts, 1)) == len(example.SUMMARY)
+
+
 def test_a_wide_table_is_compared_without_a_workbook(spark, tmp_path, capsys):
     primary, _, mapping = example_files(tmp_path)
     header, *body = (row[3] for row in example.SECONDARY)
