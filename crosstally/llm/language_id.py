@@ -20,7 +20,6 @@ from crosstally.llm.columns import text_bytes, text_function, with_fields
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 24_000
-MAX_LANGUAGES = 1000
 MIN_MARGIN = 0.5
 
 _FEATURE_BITS = 17
@@ -29,6 +28,7 @@ _DOCUMENTS_PER_TASK = 2000
 _EPOCHS = 6
 _STEP = 0.5
 _CODE_TRIALS = 50
+_CODEWORDS_PER_BLOCK = 256
 _INDEPENDENT_BITS = 4
 
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -63,24 +63,26 @@ def fit_language_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DO
     """Learn from the ``text`` and ``lang`` of about ``max_documents`` rows at most, shared evenly among the languages.
 
     The rows are chosen by a hash of their text. Copies count once, and rows without a language or a letter not at
-    all. Only the ``MAX_LANGUAGES`` most frequent languages are learned. Each task trains all classifiers on its part
-    of the sample, and their weights are averaged.
+    all. Every language is learned, however many there are, from one row at least. Each task trains all classifiers on
+    its part of the sample, and their weights are averaged.
     """
     spark = labelled.sparkSession
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), text_bytes().alias("text"), F.xxhash64("text").alias("draw"))
-    sizes = usable.groupBy("lang").agg(F.count_distinct("draw").alias("texts"))
-    sizes = dict(sizes.orderBy(F.desc("texts"), "lang").take(MAX_LANGUAGES))
+    place = F.shiftrightunsigned("draw", 32) / 2.0**32
+    counted = usable.groupBy("lang").agg(F.count_distinct("draw"), F.min(place)).collect()
+    sizes = {lang: texts for lang, texts, _ in counted}
     languages = sorted(sizes)
     codewords = design_codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, codewords, np.zeros((2**_FEATURE_BITS, 0)), codewords)
 
     quota = math.ceil(max_documents / len(languages))
-    rates = {"lang": languages, "language": range(len(languages)), "rate": [quota / sizes[lang] for lang in languages]}
+    shares = [max(quota / texts, math.nextafter(first, 1)) for _, texts, first in sorted(counted)]
+    rates = {"lang": languages, "language": range(len(languages)), "rate": shares}
     tasks = math.ceil(sum(min(quota, size) for size in sizes.values()) / _DOCUMENTS_PER_TASK)
     sample = usable.join(F.broadcast(spark.createDataFrame(pa.table(rates))), "lang")
-    sample = sample.where(F.shiftrightunsigned("draw", 32) < F.col("rate") * 2**32)
+    sample = sample.where(place < F.col("rate"))
     with scratch(spark) as keep:
         sample = keep(sample.select("draw", "language", "text").distinct())
         parts = sample.groupBy(F.pmod("draw", F.lit(tasks)))
@@ -112,7 +114,17 @@ def design_codewords(languages: int) -> np.ndarray:
     halves = np.tile(np.arange(languages)[:, None] % 2 * 2.0 - 1, math.ceil(10 * math.log2(languages)))
     random = np.random.default_rng(0)
     codes = (random.permuted(halves, axis=0) for _ in range(_CODE_TRIALS))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
+    return min(codes, key=_closest_agreement)
+
+
+def _closest_agreement(code: np.ndarray) -> float:
+    """The largest product of two codewords, found block by block so that memory does not grow with their square."""
+    closest = -np.inf
+    for start in range(0, len(code), _CODEWORDS_PER_BLOCK):
+        products = code[start : start + _CODEWORDS_PER_BLOCK] @ code[start:].T
+        np.fill_diagonal(products, -np.inf)
+        closest = max(closest, products.max())
+    return closest
 
 
 def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -51,6 +51,15 @@ def test_many_languages_and_odd_rows(spark):
     assert found[13].ambiguous
 
 
+def test_the_rarest_of_over_a_thousand_languages_is_learned(spark):
+    rng = random.Random(2)
+    rows = [(invented_text(rng, f"l{number}", 3), f"l{number}") for number in range(1000)]
+    # A made-up language with letters of its own.
+    model = fit_language_model(spark.createDataFrame([*rows, ("жщю ющж щжю", "rare")], LABELLED))
+    assert len(model.languages) == 1001
+    assert model.predict("жщю ющж щжю".encode(), 0.5)[0] == "rare"
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0, True)), ([("abc", "x")], ("x", 1.0, False))])
 def test_fewer_than_two_languages(spark, rows, expected):
     model = fit_language_model(spark.createDataFrame(rows, LABELLED))
