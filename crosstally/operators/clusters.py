@@ -8,7 +8,7 @@ from crosstally.operators.joins import lookup, union_all
 from crosstally.operators.normalize import primary_days
 from crosstally.operators.reconcile import both_totals, compared_hours
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
-from crosstally.workspace import checkpoint
+from crosstally.workspace import checkpoint, measured
 
 _KINDS = ("email", "alias")
 
@@ -21,9 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are only aggregated, never collected.
     """
     edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = checkpoint(edges.where("node <> root").distinct())
+    # With checkpoints, Spark's size estimate would have four times the digits after each pass.
+    edges = measured(edges.where("node <> root").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = measured(_small_star(_large_star(edges)))
     return edges
 
 
