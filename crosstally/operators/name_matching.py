@@ -36,12 +36,12 @@ def candidate_names(sought: DataFrame, known: DataFrame) -> DataFrame:
     Numbered names all share a rest. Where a text would meet more others on one than it has remnants, the texts meet
     on those instead: within two edits, deleting at most two characters from each makes them equal.
     """
-    index = _with_gap_keys(known.select("known").distinct(), "known", shifts=(0,))
-    probes = _with_gap_keys(sought.select("sought").distinct(), "sought", shifts=(-1, 0, 1))
-    lengths = index.select("gap_key", F.length("known").alias("length")).distinct()
+    index = _with_gap_keys(known, "known", shifts=(0,))
+    probes = _with_gap_keys(sought, "sought", shifts=(-1, 0, 1))
     is_crowded = (F.col("lanes") > 1) & (F.col("lanes") * PAIRS_PER_LANE > F.pow(F.col("length") / 2, 4))
-    keys = meetings(index, probes, "gap_key").join(lengths, "gap_key")
+    keys = meetings(index, probes, "gap_key", "length")
     keys = checkpoint(keys.select("gap_key", "lanes", is_crowded.alias("is_crowded")))
+    index, probes = index.drop("length"), probes.drop("length")
     pairs = pair_up(index, probes, "gap_key", keys.where("NOT is_crowded").drop("is_crowded"))
     if not keys.where("is_crowded").isEmpty():
         crowds = (lookup(keyed, keys.where("is_crowded"), "gap_key", "left_semi") for keyed in (index, probes))
@@ -108,9 +108,13 @@ def _in_comparable_form(aliases: DataFrame, people: DataFrame) -> list[DataFrame
 
 
 def _with_gap_keys(texts: DataFrame, column: str, shifts: tuple[int, ...]) -> DataFrame:
-    """One ``gap_key`` per choice of two gaps, and per way in which the edits may have resized them."""
+    """One ``gap_key`` per choice of two gaps, and per way in which the edits may have resized them.
+
+    A key stands for known texts of one ``length``.
+    """
     choices = product(combinations(range(_SEGMENTS), 2), product(shifts, repeat=2))
     table = ", ".join(f"struct{gaps + moves}" for gaps, moves in choices)
+    texts = _dealt_out(texts, column)
     chosen = texts.selectExpr(column, f"inline(array({table})) AS (first_gap, second_gap, first_shift, second_shift)")
 
     text, first_gap, second_gap = F.col(column), F.col("first_gap"), F.col("second_gap")
@@ -128,7 +132,13 @@ def _with_gap_keys(texts: DataFrame, column: str, shifts: tuple[int, ...]) -> Da
         F.substr(text, middle_start + F.col("first_shift") + 1, boundary(second_gap) - middle_start),
         F.right(text, known_length - boundary(second_gap + 1)),
     )
-    return chosen.where(known_length >= 0).select(column, key.alias("gap_key"))
+    return chosen.where(known_length >= 0).select(column, key.alias("gap_key"), known_length.alias("length"))
+
+
+def _dealt_out(texts: DataFrame, column: str) -> DataFrame:
+    """The distinct texts, shared among all tasks. They take little room, but each is about to give hundreds of keys."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.select(column).distinct().repartition(tasks, F.xxhash64(column))
 
 
 def _with_remnants(texts: DataFrame, column: str) -> DataFrame:
@@ -136,8 +146,7 @@ def _with_remnants(texts: DataFrame, column: str) -> DataFrame:
     text, end = F.col(column), F.length(column) + 1
     shorter = F.overlay(text, F.lit(""), F.col("first"), F.lit(1))
     return (
-        texts.select(column)
-        .distinct()
+        _dealt_out(texts, column)
         .withColumn("first", F.explode(F.sequence(F.lit(1), end)))
         .withColumn("second", F.explode(F.sequence("first", end)))
         .select(column, F.xxhash64(F.overlay(shorter, F.lit(""), F.col("second"), F.lit(1))).alias("remnant"))

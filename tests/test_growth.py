@@ -1,5 +1,8 @@
 """Steps that must not do more work, or hold more rows at once, than their input calls for."""
 
+from pyspark.sql import functions as F
+
+from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
 from tests.support.compare import assert_same_rows
@@ -20,3 +23,10 @@ def test_the_size_estimate_of_components_does_not_grow_with_each_pass(spark):
     roots = connected_components(spark.range(16).selectExpr("id AS a", "id + 1 AS b"))
     assert_same_rows(roots, [(node, 0) for node in range(1, 17)])
     assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
+def test_the_keys_of_a_few_names_are_made_by_many_tasks(new_untuned):
+    names = new_untuned().range(400).select(F.format_string("worker %d", "id").alias("sought"))
+    keys = name_matching._with_gap_keys(names.distinct(), "sought", shifts=(-1, 0, 1))
+    sizes = [size for _, size in keys.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
