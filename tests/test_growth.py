@@ -2,10 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from crosstally.jobs import restatement
+from crosstally.jobs.report import store_report
 from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
+from tests.support import example
+from tests.support.build import inputs
 from tests.support.compare import assert_same_rows
+from tests.support.example import DI
 
 
 def plan_of(rows):
@@ -30,3 +35,14 @@ def test_the_keys_of_a_few_names_are_made_by_many_tasks(new_untuned):
     keys = name_matching._with_gap_keys(names.distinct(), "sought", shifts=(-1, 0, 1))
     sizes = [size for _, size in keys.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_restatement_sums_only_the_hours_that_it_pairs_again(spark, tmp_path, monkeypatch):
+    *sheets, old = inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES)
+    *_, new = inputs(spark, [], [], [*example.LINES, (DI, "Nobody", "Atlas")])
+    paired, reconcile = [], restatement.reconcile
+    monkeypatch.setattr(restatement, "reconcile", lambda *tables: paired.append(tables) or reconcile(*tables))
+    restatement.restate_report(*sheets, old, new, store_report(*sheets, old, tmp_path))
+    primary, secondary, _ = paired[0]
+    assert_same_rows(primary.select("email").distinct(), [(DI,)])
+    assert_same_rows(secondary.select("alias"), [("Nobody",)])
