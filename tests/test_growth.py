@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from crosstally.jobs import restatement
 from crosstally.jobs.report import store_report
+from crosstally.jobs.resent_sheets import apply_uploads, current_detail
 from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
-from tests.support import example
-from tests.support.build import inputs
+from tests.support import build, example
+from tests.support.build import inputs, primary_sheet
 from tests.support.compare import assert_same_rows
-from tests.support.example import DI
+from tests.support.example import ANA, BO, DI
 
 
 def plan_of(rows):
@@ -46,3 +47,14 @@ def test_a_restatement_sums_only_the_hours_that_it_pairs_again(spark, tmp_path,
     primary, secondary, _ = paired[0]
     assert_same_rows(primary.select("email").distinct(), [(DI,)])
     assert_same_rows(secondary.select("alias"), [("Nobody",)])
+
+
+def test_an_upsert_stores_wide_decimals_only_for_sums_that_need_them(spark, tmp_path):
+    primary = primary_sheet(1, ["2024-03-01"], [["Bo Ray", BO, "2"], *[["Ana Ito", ANA, "900000000000"]] * 20])
+    primary += primary_sheet(2, ["2024-03-01"], [["Ana Ito", ANA, "1"]])
+    uploads = [build.upload(1, "primary", "one", "2024-04-02"), build.upload(2, "primary", "two", "2024-05-02")]
+    store = apply_uploads(build.table(spark, "uploads", uploads), *inputs(spark, primary, [], example.LINES), tmp_path)
+    hours = current_detail(store).select("email", "hours_primary")
+    assert_same_rows(hours, [(ANA, 18_000_000_000_001), (BO, 2), (BO, 2)])
+    assert_same_rows(store.read("detail").where("primary_micros IS NOT NULL").select("email"), [(ANA,)])
+    assert_same_rows(store.read("file_hours").where("micros IS NOT NULL").select("file_id", "email"), [(1, ANA)])
