@@ -8,6 +8,9 @@ Candidates come from blocks, and always include the best of all the people who s
 spelt like the alias, or nearly, or who shares its given name and a further word, is one. So is everyone with several
 names or units, who may match different clues through each. For anyone else, one shared clue implies all the others.
 No clue counts against a person, so the first email of that block scores at least as high, and wins a tie.
+
+A common name may be held by thousands of people with several names. Those of such a crowded block are candidates only
+where they could beat a first email: if they have both the given name and the surname, or the surname within a unit.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,7 @@ from crosstally.functions.cells import cells_from
 from crosstally.functions.text import given_name_first, unicode_normalized
 from crosstally.models.linear import fit_logistic
 from crosstally.operators.identities import unmapped_aliases
-from crosstally.operators.joins import lookup, pair_up
+from crosstally.operators.joins import lookup, pair_up, union_all
 from crosstally.operators.mapping import alias_links
 from crosstally.operators.normalize import named
 from crosstally.operators.ranking import top_rows
@@ -29,6 +32,10 @@ HOLD_OUT_ONE_IN = 5
 MIN_SCORE = 0.02
 
 _CLOSE_KINDS = ("whole_name", "words_in_any_order", "all_but_one_letter", "given_name_and_word")
+# A block is crowded if it has more people with several names or units than this.
+_CROWD = 4
+# Up to this many names of one person are crossed with each other. Anyone with more is found by their surnames alone.
+_MOST_CROSSED_NAMES = 16
 
 
 def propose_emails(
@@ -67,31 +74,67 @@ def _accuracy(proposals: DataFrame, links: DataFrame) -> DataFrame:
 def _votes(aliases: DataFrame, people: DataFrame) -> DataFrame:
     """Per alias and candidate email, the weight of the rarest shared clue of each kind, one column each."""
     kinds, alias = _clue_kinds(), given_name_first(F.col("alias"))
-    held, sought = checkpoint_all(
-        _clues(people, F.col("full_name"), kinds).groupBy("clue", "kind", "email").agg(F.min("in_unit").alias("local")),
-        _clues(aliases, alias, kinds).select("alias", "origin", "clue", "in_unit").distinct(),
-    )
-    blocks = held.groupBy("clue").agg(F.min("email").alias("first_email"), (1 / F.count("*")).alias("weight"))
-    sought = checkpoint(lookup(sought, blocks, "clue", "inner"))
-    members = pair_up(_scored_singly(held), sought.select("clue", "alias"), "clue")
-    candidates = members.select("alias", "email").union(sought.select("alias", "first_email")).distinct()
-    shared = lookup(candidates, sought, "alias", "inner").join(held, ["email", "clue"])
-    strongest = (
-        F.max(F.when((F.col("kind") == kind) & (F.col("in_unit") == in_unit), F.col("weight")).otherwise(0.0)).alias(
-            f"{kind}_{'in_unit' if in_unit else 'anywhere'}"
-        )
+    held = _clues(people, F.col("full_name"), kinds).groupBy("clue", "kind", "email")
+    held = checkpoint(held.agg(F.min("in_unit").alias("local")))
+    blocks = held.groupBy("clue").agg(F.min("email").alias("email"), (1 / F.count("*")).alias("weight"))
+    sought = _clues(aliases, alias, kinds).select("alias", "origin", "clue", "kind", "in_unit")
+    sought = checkpoint(lookup(sought, blocks.hint("merge"), "clue", "inner"))
+
+    pair = ["alias", "origin", "email"]
+    votes = {
+        f"{kind}_{'in_unit' if in_unit else 'anywhere'}": F.when(
+            (F.col("kind") == kind) & (F.col("in_unit") == in_unit), F.col("weight")
+        ).otherwise(0.0)
         for kind in kinds
         for in_unit in (False, True)
-    )
-    return shared.groupBy("alias", "origin", "email").agg(*strongest)
+    }
+    strongest = [F.max(name).alias(name) for name in votes]
+
+    # A block of one person is settled by its first email.
+    contested = sought.where("weight < 1").drop("email")
+    met = union_all([sought, pair_up(_scored_singly(held), contested, "clue"), _through_two_names(held, contested)])
+    candidates = checkpoint(met.withColumns(votes).groupBy(*pair).agg(*strongest))
+    # Everyone in a close block has been met there, so only the other clues remain to be looked up.
+    asked = lookup(candidates.select("alias", "email"), contested.where(~_is_close()).hint("merge"), "alias", "inner")
+    shared = asked.join(held.where(~_is_close()).hint("merge"), ["email", "clue"], "left_semi")
+    return union_all([candidates, shared.withColumns(votes)]).groupBy(*pair).agg(*strongest)
 
 
 def _scored_singly(held: DataFrame) -> DataFrame:
     """The members of blocks for whom no first email can stand. Several units matter only in ``local`` blocks."""
-    person = ["email", "local"]
-    names = held.where("kind = 'given_name_and_surname'").groupBy(*person).count()
-    members = lookup(held, names.where("count > 1"), person)
-    return members.where(F.col("kind").isin(*_CLOSE_KINDS) | F.col("count").isNotNull()).select("clue", "email")
+    several = _of_several_names(held)
+    crowds = several.groupBy("clue").agg((F.count("*") > _CROWD).alias("is_crowded"))
+    by_surname = (F.col("kind") == "surname") & (F.col("local") | (F.col("names") > _MOST_CROSSED_NAMES))
+    kept = lookup(several, crowds.hint("merge"), "clue", "inner").where(~F.col("is_crowded") | by_surname)
+    return held.where(_is_close()).select("clue", "email").union(checkpoint(kept.select("clue", "email")))
+
+
+def _through_two_names(held: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each alias with the people of several names among which are both its given name and its surname."""
+
+    def crossed(clues: DataFrame, *owner: str) -> DataFrame:
+        givens, surnames = (
+            clues.where(F.col("kind") == kind).select(*owner, F.col("clue").alias(kind))
+            for kind in ("given_name", "surname")
+        )
+        both = givens.join(surnames.hint("merge"), list(owner))
+        return both.select(*owner, F.xxhash64("given_name", "surname").alias("both")).distinct()
+
+    people = _of_several_names(held).where(~F.col("local") & (F.col("names") <= _MOST_CROSSED_NAMES))
+    aliases = sought.where("NOT in_unit").distinct()
+    return pair_up(*checkpoint_all(crossed(people, "email"), crossed(aliases, "alias", "origin")), "both")
+
+
+def _of_several_names(held: DataFrame) -> DataFrame:
+    """The clues, other than close ones, of people with several ``names``, and the local ones of those in two units."""
+    people = held.where("kind = 'given_name_and_surname'").groupBy("email")
+    counts = people.agg(F.count_if(~F.col("local")).alias("names"), F.count_if("local").alias("local_names"))
+    several = counts.where("names > 1 OR local_names > 1").hint("merge")
+    return lookup(held.where(~_is_close()), several, "email", "inner").where("names > 1 OR local")
+
+
+def _is_close() -> Column:
+    return F.col("kind").isin(*_CLOSE_KINDS)
 
 
 def _clues(rows: DataFrame, name: Column, kinds: dict[str, Column]) -> DataFrame:

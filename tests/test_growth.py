@@ -1,10 +1,12 @@
 """Steps that must not do more work, or hold more rows at once, than their input calls for."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from crosstally.jobs import restatement
 from crosstally.jobs.report import store_report
 from crosstally.jobs.resent_sheets import apply_uploads, current_detail
+from crosstally.models import alias_matcher
 from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
@@ -58,3 +60,19 @@ def test_an_upsert_stores_wide_decimals_only_for_sums_that_need_them(spark, tmp_
     assert_same_rows(hours, [(ANA, 18_000_000_000_001), (BO, 2), (BO, 2)])
     assert_same_rows(store.read("detail").where("primary_micros IS NOT NULL").select("email"), [(ANA,)])
     assert_same_rows(store.read("file_hours").where("micros IS NOT NULL").select("file_id", "email"), [(1, ANA)])
+
+
+@pytest.mark.parametrize("further_names", [0, 20])
+def test_a_common_given_name_does_not_pair_everyone_with_everyone(spark, further_names):
+    # Made-up people with two names each. The last matches through two of theirs, and is the first email of no block.
+    surnames = [f"Ito{number:02}{number:02}{number:02}" for number in range(60)]
+    people = [(surname, f"{given} {surname}") for surname in surnames for given in ("Ana", "Brigitte")]
+    people += [("a", "Cy Okafor"), ("z", "Ana Lindqvist"), ("z", "Dominique Okafor")]
+    people += [("z", f"Worker {number}") for number in range(further_names)]
+    people = spark.createDataFrame(people, "email string, full_name string").withColumn("unit_id", F.lit(1))
+    aliases = [(f"{surname}, Ana", "unmapped", 2) for surname in [*surnames, "Okafor"]]
+    votes = alias_matcher._votes(spark.createDataFrame(aliases, "alias string, origin string, unit_id int"), people)
+    found = {(row.alias, row.email): (row.given_name_anywhere, row.surname_anywhere) for row in votes.collect()}
+    assert len(found) < 3 * len(aliases)
+    assert found["Okafor, Ana", "z"] == (1 / 61, 1 / 2)
+    assert all(found[f"{surname}, Ana", surname] == (1 / 61, 1) for surname in surnames)
