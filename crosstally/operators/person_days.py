@@ -20,11 +20,17 @@ from crosstally.operators.sheets import PrimarySheets, SecondarySheets
 def compare_person_days(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
     """One row per email and day that either side has, for emails with any primary day.
 
-    The result has both sides' micro-hours and ``delta_micros``. It is partitioned by email while still in
-    month rows, so the operators below shuffle no daily rows.
+    The result has both sides' micro-hours and ``delta_micros``, and tells of each day's month its ``active_days`` and
+    whether it ``has_both_sides``. It is partitioned by email while still in month rows, so the operators below
+    shuffle no daily rows.
     """
-    days = detail_days(compare_person_months(primary, secondary, mapping))
-    return days.select("email", "work_month", "work_date", *BOTH_SIDES, "delta_micros")
+    is_idle = F.zip_with(*BOTH_SIDES, lambda primary, secondary: (primary == 0) & (secondary == 0))
+    of_month = {
+        "active_days": F.size(F.array_remove(is_idle, True)),
+        "has_both_sides": (F.col("primary_micros") != no_hours()) & (F.col("secondary_micros") != no_hours()),
+    }
+    days = detail_days(compare_person_months(primary, secondary, mapping).withColumns(of_month))
+    return days.select("email", "work_month", "work_date", *BOTH_SIDES, "delta_micros", *of_month)
 
 
 def compare_person_months(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> DataFrame:
@@ -120,11 +126,6 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
     * ``unexplained``: none of these.
     """
     primary, secondary, delta = F.col("primary_micros"), F.col("secondary_micros"), F.col("delta_micros")
-    month = Window.partitionBy("email", "work_month")
-    of_month = {
-        "has_both_sides": F.bool_or(primary != 0).over(month) & F.bool_or(secondary != 0).over(month),
-        "active_days": F.count("*").over(month),
-    }
     equal_days = F.count("*").over(Window.partitionBy("email", "work_month", delta))
 
     def differ_by(factor: int) -> Column:
@@ -140,7 +141,7 @@ def explain_mismatches(days: DataFrame, max_shift: int) -> DataFrame:
         .when(F.abs(delta) <= MICROS_PER_HOUR // 4, "rounding")
         .otherwise("unexplained")
     )
-    differing = days.where(is_active()).withColumns(of_month).where(is_mismatch())
+    differing = days.where(is_mismatch())
     differing = _with_partners(differing.withColumn("equal_days", equal_days), F.col("has_both_sides"), max_shift)
     return differing.select("email", "work_date", *compared_hours(), cause.alias("cause"))
 

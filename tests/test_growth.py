@@ -10,6 +10,7 @@ from crosstally.models import alias_matcher
 from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
+from crosstally.operators.person_days import compare_person_days, explain_mismatches
 from tests.support import build, example
 from tests.support.build import inputs, primary_sheet
 from tests.support.compare import assert_same_rows
@@ -76,3 +77,9 @@ def test_a_common_given_name_does_not_pair_everyone_with_everyone(spark, further
     assert len(found) < 3 * len(aliases)
     assert found["Okafor, Ana", "z"] == (1 / 61, 1 / 2)
     assert all(found[f"{surname}, Ana", surname] == (1 / 61, 1) for surname in surnames)
+
+
+def test_only_differing_days_are_sorted_to_explain_them(spark):
+    days = compare_person_days(*inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES))
+    after_unpacking = plan_of(explain_mismatches(days, max_shift=3)).partition("Generate")[0]
+    assert after_unpacking.index("Filter") > after_unpacking.rindex("Sort")
