@@ -1,6 +1,7 @@
 """Steps that must not do more work, or hold more rows at once, than their input calls for."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crosstally.jobs import restatement
@@ -11,9 +12,10 @@ from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
 from crosstally.operators.person_days import compare_person_days, explain_mismatches
+from crosstally.plans.catalog import named_queries
 from tests.support import build, example
 from tests.support.build import inputs, primary_sheet
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.example import ANA, BO, DI
 
 
@@ -83,3 +85,18 @@ def test_only_differing_days_are_sorted_to_explain_them(spark):
     days = compare_person_days(*inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES))
     after_unpacking = plan_of(explain_mismatches(days, max_shift=3)).partition("Generate")[0]
     assert after_unpacking.index("Filter") > after_unpacking.rindex("Sort")
+
+
+@pytest.mark.parametrize("name", ["normalize_secondary"])
+def test_daily_rows_are_divided_by_month_without_a_sort(new_untuned, awkward_dir, monkeypatch, name):
+    untuned, setting = new_untuned(), "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched_write(writer, path):
+        open_files.append(int(untuned.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    assert_matches_sql(named_queries()[name](untuned, awkward_dir), name, awkward_dir)
+    assert min(open_files) >= 12
+    assert untuned.conf.get(setting) == "0"
