@@ -1,5 +1,7 @@
 """Steps that must not do more work, or hold more rows at once, than their input calls for."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from crosstally.models import alias_matcher
 from crosstally.operators import name_matching
 from crosstally.operators.clusters import connected_components
 from crosstally.operators.joins import pair_up
+from crosstally.operators.months import pack_days
 from crosstally.operators.person_days import compare_person_days, explain_mismatches
 from crosstally.plans.catalog import named_queries
 from tests.support import build, example
@@ -100,3 +103,13 @@ def test_daily_rows_are_divided_by_month_without_a_sort(new_untuned, awkward_dir
     assert_matches_sql(named_queries()[name](untuned, awkward_dir), name, awkward_dir)
     assert min(open_files) >= 12
     assert untuned.conf.get(setting) == "0"
+
+
+def test_ordinary_months_are_packed_without_decimal_arithmetic(spark, configure):
+    configure({"spark.sql.debug.maxToStringFields": "200"})
+    cells = [("small", 0, 8), ("small", 0, -9), ("small", 30, 7), ("large", 30, -1), *[("large", 0, 10**18 - 1)] * 20]
+    days = spark.createDataFrame(cells, "alias string, day_index int, micros long")
+    months = pack_days(days.withColumn("work_month", F.lit(date(2024, 3, 1))), ["alias"])
+    assert plan_of(months).count("* 1000000000") == 1
+    expected = {"small": [-1, *[0] * 29, 7], "large": [20 * (10**18 - 1), *[0] * 29, -1]}
+    assert {row.alias: row.micros for row in months.collect()} == expected
