@@ -90,7 +90,7 @@ def test_only_differing_days_are_sorted_to_explain_them(spark):
     assert after_unpacking.index("Filter") > after_unpacking.rindex("Sort")
 
 
-@pytest.mark.parametrize("name", ["normalize_secondary", "reconcile_detail"])
+@pytest.mark.parametrize("name", ["normalize_secondary", "reconcile_detail", "normalize_primary"])
 def test_daily_rows_are_divided_by_month_without_a_sort(new_untuned, awkward_dir, monkeypatch, name):
     untuned, setting = new_untuned(), "spark.sql.maxConcurrentOutputFileWriters"
     write, open_files = DataFrameWriter.parquet, []
