@@ -6,7 +6,7 @@ Spark orders the rows and renders each as XML. Python only zips one workbook's r
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from string import ascii_uppercase
 
 import pandas as pd
@@ -26,6 +26,8 @@ from crosstally.sinks.xlsx import COMPARISON_TAB, ROW_NUMBER, ROWS_PER_TAB, SUMM
 SYSTEMS = ("Primary", "Secondary")
 
 _SERIAL_OF_1970 = 25_569
+# XML cannot hold most control characters, so they show as the replacement character.
+_NOT_IN_XML = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 
 # The packer travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -49,9 +51,9 @@ def render_tabs(
     rows = union_all(table.withColumn("tab", F.lit(tab)) for tab, table in tabs.items())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rendered = (row for batch in batches for row in batch.itertuples(index=False))
-        for value, own in groupby(rendered, attrgetter(key)):
-            by_tab = ((tab, map(attrgetter("xml"), on_tab)) for tab, on_tab in groupby(own, attrgetter("tab")))
+        rendered = (row for batch in batches for row in zip(*(batch[name].to_numpy().tolist() for name in batch)))
+        for value, own in groupby(rendered, itemgetter(0)):
+            by_tab = ((tab, map(itemgetter(2), on_tab)) for tab, on_tab in groupby(own, itemgetter(1)))
             yield pd.DataFrame([(value, *pack_workbook(by_tab, systems, rows_per_tab))])
 
     xml = F.when(F.col("tab") == COMPARISON_TAB, _row(_comparison_cells())).otherwise(_row(_summary_cells()))
@@ -132,9 +134,9 @@ def _number(value: Column, style: Style = Style.PLAIN) -> Column:
 
 
 def _text(value: Column, style: Style = Style.PLAIN) -> Column:
-    # XML cannot hold most control characters, so they show as the replacement character.
-    escaped = F.regexp_replace(value, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]", "\N{REPLACEMENT CHARACTER}")
+    escaped = F.regexp_replace(value, f"[{_NOT_IN_XML}]", "\N{REPLACEMENT CHARACTER}")
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    escaped = F.when(value.rlike(rf"[&<>\r{_NOT_IN_XML}]"), escaped).otherwise(value)
     opening = F.lit(f' s="{style}" t="inlineStr"><is><t xml:space="preserve">')
     return F.coalesce(F.concat(opening, escaped, F.lit("</t></is></c>")), F.lit(f' s="{style}"/>'))

@@ -16,6 +16,7 @@ from crosstally.operators.joins import pair_up
 from crosstally.operators.months import pack_days
 from crosstally.operators.person_days import compare_person_days, explain_mismatches
 from crosstally.plans.catalog import named_queries
+from crosstally.sinks import workbooks
 from tests.support import build, example
 from tests.support.build import inputs, primary_sheet
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -113,3 +114,13 @@ def test_ordinary_months_are_packed_without_decimal_arithmetic(spark, configure)
     assert plan_of(months).count("* 1000000000") == 1
     expected = {"small": [-1, *[0] * 29, 7], "large": [20 * (10**18 - 1), *[0] * 29, -1]}
     assert {row.alias: row.micros for row in months.collect()} == expected
+
+
+def test_only_texts_that_need_it_are_escaped_for_a_workbook(spark, monkeypatch):
+    def shown(*texts):
+        cells = spark.createDataFrame(zip(texts), "text string").select(workbooks._text(F.col("text")))
+        return [cell.partition('"preserve">')[2].removesuffix("</t></is></c>") for (cell,) in cells.collect()]
+
+    assert shown("&", "<", ">", "\r", "\0") == ["&amp;", "&lt;", "&gt;", "&#13;", "\N{REPLACEMENT CHARACTER}"]
+    monkeypatch.setattr(F, "regexp_replace", lambda *arguments: F.lit("escaped"))
+    assert shown("Ana Ito", "R&D") == ["Ana Ito", "escaped"]
