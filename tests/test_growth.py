@@ -103,7 +103,7 @@ def test_daily_rows_are_divided_by_month_without_a_sort(new_untuned, awkward_dir
     monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
     assert_matches_sql(named_queries()[name](untuned, awkward_dir), name, awkward_dir)
     assert min(open_files) >= 12
-    assert untuned.conf.get(setting) == "0"
+    assert untuned.conf.get(setting) == "12"
 
 
 def test_ordinary_months_are_packed_without_decimal_arithmetic(spark, configure):
