@@ -102,6 +102,15 @@ def test_csv_files_keep_their_order_from_one_to_the_next(spark, awkward_dir, man
     assert lines == list(enumerate(sorted(email for _, email in lines), 1))
 
 
+def test_a_large_export_is_sorted_in_many_small_files(spark, awkward_dir, tmp_path, monkeypatch):
+    sheet_rows = spark.read.parquet(f"{awkward_dir}/primary_rows.parquet").count()
+    monkeypatch.setattr("crosstally.operators.joins.ROWS_PER_TASK", sheet_rows // 20, raising=False)
+    assert_matches_sql(export_detail_csv(spark, awkward_dir, output=tmp_path), "export_detail_csv", awkward_dir)
+    assert len(list(tmp_path.glob("*/*.csv"))) >= 20
+    keys = [place_in_report(row) for row in records_in_name_order(tmp_path)]
+    assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("export", [export_detail_csv, export_summary_csv])
 def test_an_export_can_be_run_again(spark, awkward_dir, tmp_path, export):
     assert_same_rows(export(spark, awkward_dir, output=tmp_path), export(spark, awkward_dir, output=tmp_path))
