publish_report: parse the cells before rows meet their header

Symptom: publish_report shuffled 14 times the 0.042 GB that it reads.
Evidence: its two largest shuffles, 88 and 73 MB, carried every cell as text to its sheet's header, although the sums need only the numbers.
Fix: the report jobs parse each row at the scan and keep as text only what may say whose row it is. Tasks are sized so that the smaller rows do not crowd them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1964 -> 1514 s, shuffle 6.34 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.07 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 522 -> 252 MB; at 6 GB of input CPU 5736 -> 5764 s, shuffle 38.16 -> 26.68 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.97 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 738 -> 726 MB; with hot keys, at 1 GB of input CPU 1544 -> 1704 s, shuffle 6.33 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.07 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 522 -> 252 MB.

@@ -85,6 +85,10 @@ class Sheets(ABC):
     def _identities(self) -> dict[str, Column]:
         """The columns that say whose line it is."""
 
+    @abstractmethod
+    def _parsed_columns(self) -> dict[str, Column]:
+        """A row's ``cell_micros``, and the ``cells`` that are left if ``_identities`` needs some."""
+
     @property
     def body(self) -> DataFrame:
         """The raw rows that hold people."""
@@ -120,6 +124,15 @@ class Sheets(ABC):
         """These sheets with further columns that are computed once per file and show on every line."""
         return self.with_files(self.files.withColumns(columns))
 
+    def parsed(self) -> Self:
+        """These sheets for sums, which need the ``micros`` of a cell but not its text. Pin their files first.
+
+        Each row's numbers are read at the scan, as ``cell_micros``. They take half the room of the texts in the
+        shuffle that brings the row to its header.
+        """
+        rows = self.rows.withColumns(self._parsed_columns())
+        return type(self)(rows, self.layout, self.files, self.row_count)
+
     def lines(self, include_rejected: bool = False) -> DataFrame:
         """The body rows of accepted files, with their identity columns and the columns of ``files``."""
         files = self.files if include_rejected else self.files.where(F.col("problem").isNull())
@@ -127,7 +140,9 @@ class Sheets(ABC):
         striped = files.withColumn("stripe", F.explode(stripes))
         body = self.body.withColumn("stripe", F.expr(f"row_no div {STRIPE_ROWS} % {_STRIPES}"))
         keys = ["file_id", "stripe"]
-        lines = in_small_tasks(body.withColumns(self._positional_columns()), keys, self.row_count).join(striped, keys)
+        # Spark sizes tasks by bytes, and would put twice as many parsed rows in each.
+        load = self.row_count * (2 if "cell_micros" in body.columns else 1)
+        lines = in_small_tasks(body.withColumns(self._positional_columns()), keys, load).join(striped, keys)
         return lines.withColumns(self._identities())
 
     def cells(self, lines: DataFrame) -> DataFrame:
@@ -143,7 +158,7 @@ class Sheets(ABC):
                 "work_month": month,
                 "day_index": F.datediff("work_date", month),
                 "cell": cell,
-                "micros": self.micros(cell),
+                "micros": F.get("cell_micros", index) if "cell_micros" in lines.columns else self.micros(cell),
             }
         )
 
@@ -263,6 +278,9 @@ class PrimarySheets(Sheets):
     def _identities(self) -> dict[str, Column]:
         return {"written_name": F.col("full_name")}
 
+    def _parsed_columns(self) -> dict[str, Column]:
+        return {"cell_micros": F.transform(self._positional_columns()["cells"], self.micros)}
+
 
 class SecondarySheets(Sheets):
     """Sheets that know people by ``alias``.
@@ -300,6 +318,15 @@ class SecondarySheets(Sheets):
         alias = self._text_at(F.col("alias_column"))
         return {"alias": alias, "written_name": alias}
 
+    def _parsed_columns(self) -> dict[str, Column]:
+        # A row keeps its text wherever any file has its alias. The width of a sheet bounds the number of such columns.
+        columns = [column for (column,) in self.files.select("alias_column").distinct().collect()]
+        leading = F.slice("cells", 1, max(columns, default=0))
+        return {
+            "cell_micros": F.transform("cells", self.micros),
+            "cells": F.transform(leading, lambda cell, index: F.when((index + 1).isin(columns), cell)),
+        }
+
 
 def pin_files(*sides: Sheets) -> list[Sheets]:
     """Run the first pass over each side now, for jobs that use what it finds more than once."""
