reconcile_detail: shorten the way of the secondary hours

Symptom: reconcile_detail shuffled 11 times the 0.042 GB that it reads.
Evidence: secondary hours were shuffled by alias (53 MB) and by project (70 MB) as wide decimals, then by email (36 MB), although most projects have one alias and nothing to add up.
Fix: they travel in 64 bits where they fit, are summed only where several aliases lead to one project, and meet projects and names in one shuffle by email. If an email has over 256 projects, that shuffle still goes by project and month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1440 s, shuffle 5.74 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 522 -> 252 MB; at 6 GB of input CPU 6185 -> 5976 s, shuffle 34.57 -> 23.09 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.83 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 738 -> 726 MB; with hot keys, at 1 GB of input CPU 1516 -> 1478 s, shuffle 5.74 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 522 -> 252 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.hours import as_hours
 from crosstally.operators.joins import flag_known, in_small_tasks, lookup
 from crosstally.operators.mapping import alias_targets, in_every_lane, name_salt, with_lanes
-from crosstally.operators.months import narrowed, pack_days, sum_months, unpack_days, with_records
+from crosstally.operators.months import narrowed, pack_days, sum_months, unpack_days, widened, with_records
 from crosstally.operators.ranking import first_value
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets
 
@@ -65,15 +65,27 @@ def resolve_aliases(months: DataFrame, mapping: DataFrame, scope: Sequence[str]
 
     A missing alias matches a missing alias. Repeated lines multiply the hours instead of the rows.
     """
-    copies = F.col("copies")
-    resolved = lookup(months, alias_targets(mapping, scope), [*scope, "alias"], "inner", match_nulls=True)
+    copies, targets = F.col("copies"), alias_targets(mapping, scope)
+    resolved = lookup(narrowed(months, "micros"), targets, [*scope, "alias"], "inner", match_nulls=True)
     multiplied = F.when(copies == 1, F.col("micros")).otherwise(F.transform("micros", lambda value: value * copies))
-    return resolved.withColumn("micros", multiplied).drop("alias", "copies")
+    return widened(resolved, "micros").withColumn("micros", multiplied).drop("alias", "copies")
 
 
-def sum_by_project(months: DataFrame, mapping: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """From month rows per alias to one per email and project that the aliases lead to."""
-    return sum_months(resolve_aliases(months, mapping, scope), [*scope, "email", "project"])
+def sum_by_project(
+    months: DataFrame, mapping: DataFrame, scope: Sequence[str] = (), summed_by_alias: bool = False
+) -> DataFrame:
+    """From month rows per alias to one per email and project that the aliases lead to.
+
+    Rows that are ``summed_by_alias`` have no alias twice in a month. Then only the projects to which several aliases
+    lead have anything to add up, and all other rows skip the shuffle of that sum.
+    """
+    target = [*scope, "email", "project"]
+    if not summed_by_alias:
+        return sum_months(resolve_aliases(months, mapping, scope), target)
+    several = alias_targets(mapping, scope).groupBy(*target).count().where("count > 1")
+    together = resolve_aliases(months, lookup(mapping, several, target, "left_semi"), scope)
+    alone = resolve_aliases(months, lookup(mapping, several, target, "left_anti"), scope)
+    return sum_months(together, target).unionByName(alone)
 
 
 def first_names(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

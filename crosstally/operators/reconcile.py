@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.hours import as_hours, total
 from crosstally.functions.months import count_differing, days_except, month_total, no_hours, on_days, worked_days
-from crosstally.operators.joins import in_small_tasks, lookup
+from crosstally.operators.joins import in_small_tasks, lookup, union_all
 from crosstally.operators.mapping import (
     LINES_PER_LANE,
     email_directory,
@@ -38,21 +38,27 @@ def reconcile_sheets(
     weighted: bool = False,
 ) -> DataFrame:
     """The detail of all accepted sheets, as month rows."""
-    return reconcile(sum_primary(primary, scope), sum_by_alias(secondary, scope), mapping, scope, weighted)
+    sums = sum_primary(primary, scope), sum_by_alias(secondary, scope)
+    return reconcile(*sums, mapping, scope, weighted, summed_by_alias=True)
 
 
 def reconcile(
-    primary: DataFrame, secondary: DataFrame, mapping: DataFrame, scope: Sequence[str] = (), weighted: bool = False
+    primary: DataFrame,
+    secondary: DataFrame,
+    mapping: DataFrame,
+    scope: Sequence[str] = (),
+    weighted: bool = False,
+    summed_by_alias: bool = False,
 ) -> DataFrame:
     """The detail as month rows, from summed month rows of any origin.
 
     ``primary`` has one per ``email`` and ``full_name``, with a sortable ``position``; ``secondary`` has an
     ``alias``. ``scope`` names columns of all three inputs that keep independent comparisons apart. In a ``weighted``
     detail, which is for ``summarize``, the rows of repeated mapping lines are one row with their number of ``copies``.
+    ``summed_by_alias`` promises that ``secondary`` has no alias twice in a month, which saves a shuffle.
     """
-    primary, secondary = checkpoint_all(narrowed(primary, "micros"), secondary)
-    # These sums share their shuffle with the outer join that pairs them. A checkpoint in between would repeat it.
-    by_project = sum_by_project(secondary, mapping, scope)
+    primary, secondary = checkpoint_all(narrowed(primary, "micros"), narrowed(secondary, "micros"))
+    by_project = sum_by_project(secondary, mapping, scope, summed_by_alias)
     return pair_months(primary, by_project, mapping, first_names(primary, scope), scope, weighted)
 
 
@@ -88,15 +94,16 @@ def pair_months(
         F.col("micros").alias("primary_micros"),
         F.col("narrow_micros").alias("narrow_primary_micros"),
     )
-    secondary = secondary.withColumnsRenamed({"days": "secondary_days", "micros": "secondary_micros"})
+    secondary = narrowed(secondary, "micros").withColumnsRenamed(
+        {"days": "secondary_days", "micros": "secondary_micros", "narrow_micros": "narrow_secondary_micros"}
+    )
     coverage = primary.groupBy(*person, "work_month").agg(
         F.bit_or("primary_days").alias("covered_days"), F.collect_set("salt").alias("salts")
     )
-    slots = lookup(coverage, email_projects(mapping, scope), person).join(
-        narrowed(secondary, "secondary_micros"), [*person, "project", "work_month"], "full"
-    )
+    roster_keys = [key for key in roster.columns if key != "full_name"]
+    slots = _fill_slots(coverage, secondary, email_projects(mapping, scope), person, roster_keys)
     people = roster.join(email_directory(mapping, scope), person, "left")
-    slots = lookup(slots, people, [key for key in roster.columns if key != "full_name"], "inner")
+    slots = lookup(slots, people, roster_keys, "inner")
 
     keys, month_rows = [*person, "work_month", "salt", "lane"], primary.count()
     (primary,) = with_lanes(mapping, primary, scope=scope)
@@ -187,6 +194,22 @@ def mismatch_kind() -> Column:
     )
 
 
+def _fill_slots(
+    coverage: DataFrame, secondary: DataFrame, projects: DataFrame, person: Sequence[str], roster_keys: Sequence[str]
+) -> DataFrame:
+    """One slot per email, project and month that either side has, with the columns of both.
+
+    Each side has a slot at most once, so this outer join can be a grouping. Unlike a join, that runs in partitions
+    by the ``roster_keys``, where the slots then meet the roster without another shuffle. Only if some email has too
+    many projects for one task are the slots partitioned by their whole key.
+    """
+    keys = list(dict.fromkeys([*roster_keys, *person, "project", "work_month"]))
+    fit_one_task = projects.groupBy(*person).count().where(F.col("count") > LINES_PER_LANE).isEmpty()
+    sides = union_all([lookup(coverage, projects, person), secondary])
+    values = [F.first(column, ignorenulls=True).alias(column) for column in sides.columns if column not in keys]
+    return sides.repartition(*(roster_keys if fit_one_task else keys)).groupBy(*keys).agg(*values)
+
+
 def _deal_to_salts(slots: DataFrame) -> DataFrame:
     """Repeat each slot per salt, and once with a null salt if it has ``spare_days``.
 

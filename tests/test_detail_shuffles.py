@@ -2,13 +2,19 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from crosstally.operators import joins
+from crosstally.operators.mapping import LINES_PER_LANE
+from crosstally.operators.normalize import sum_by_alias, sum_by_project
 from crosstally.operators.reconcile import detail_rows, reconcile_sheets
 from crosstally.sources.tables import Tables
 from tests.support import example
-from tests.support.build import LAYOUT, inputs, primary_sheet
-from tests.support.compare import assert_matches_sql
-from tests.support.example import ANA
+from tests.support.build import LAYOUT, inputs, primary_sheet, secondary_sheet
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.example import ANA, BO, DI
+from tests.test_growth import plan_of
 from tests.test_scale import largest_share
 
 
@@ -30,3 +36,54 @@ def test_the_detail_does_not_depend_on_the_size_of_tasks(spark, awkward_dir, mon
     monkeypatch.setattr(joins, "tasks_for", lambda spark, row_count: 13)
     detail = detail_rows(reconcile_sheets(*Tables(spark, awkward_dir, LAYOUT).inputs))
     assert_matches_sql(detail, "reconcile_detail", awkward_dir)
+
+
+def test_only_sums_of_several_aliases_are_shuffled_by_project(spark):
+    plan = plan_of(reconcile_sheets(*inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES)))
+    before, summed = re.split(r"Exchange hashpartitioning\(email#\d+, project#\d+, work_month", plan)
+    assert "partial_sum" not in before
+    assert re.findall("LeftSemi|LeftAnti", summed) == ["LeftSemi", "LeftAnti"]
+
+
+def test_slots_meet_the_roster_where_they_were_filled(spark):
+    plan = plan_of(reconcile_sheets(*inputs(spark, example.PRIMARY, example.SECONDARY, example.LINES)))
+    assert plan.partition("Union")[0].count("Exchange") == 2
+
+
+def test_the_slots_of_an_email_with_many_projects_are_shared_among_tasks(spark):
+    lines = [(ANA, "Ito, Ana", f"Project {number}") for number in range(LINES_PER_LANE + 1)]
+    plan = plan_of(reconcile_sheets(*inputs(spark, example.PRIMARY, example.SECONDARY, lines)))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*)\), REPARTITION_BY_COL", plan)
+    assert "project" in keys
+
+
+def test_an_alias_that_comes_twice_in_a_month_is_still_summed(spark):
+    sheet = secondary_sheet(1, ["Name", "01-Mar"], [["Ito, Ana", "2"]])
+    _, secondary, mapping = inputs(spark, [], sheet, [(ANA, "Ito, Ana", "Atlas")])
+    months = sum_by_alias(secondary)
+    assert_same_rows(sum_by_project(months.union(months), mapping).select(F.get("micros", 0)), [(4_000_000,)])
+
+
+@pytest.mark.parametrize("lines_per_lane", [1, LINES_PER_LANE])
+def test_odd_mapping_lines_pair_alike_in_either_partitioning(spark, monkeypatch, lines_per_lane):
+    monkeypatch.setattr("crosstally.operators.reconcile.LINES_PER_LANE", lines_per_lane)
+    # Made-up odd lines: repeated, with two aliases for a project, and with each value missing. Bo's sum needs 65 bits.
+    lines = [*[(ANA, "Ito, Ana", "Atlas")] * 2, (ANA, None, "Atlas"), (ANA, None, "Borealis"), (ANA, "Ito, Ana", None)]
+    lines += [*[(BO, "Ray, Bo", "Atlas")] * 2, (None, "Wu, Di", "Atlas")]
+    primary = primary_sheet(1, ["2024-03-01"], [["Ana Ito", ANA, "8"], ["Bo Ray", BO, None], ["Di Wu", DI, "6"]])
+    bookings = [["Ito, Ana", "1"], [None, "3", "4"], ["Wu, Di", "5"], *[["Ray, Bo", None, "900000000000"]] * 10]
+    secondary = secondary_sheet(2, ["Name", "01-Mar", "01-Apr"], bookings)
+    detail = detail_rows(reconcile_sheets(*inputs(spark, primary, secondary, lines)))
+    assert_same_rows(
+        detail.select(F.month("work_date"), "email", "project", "hours_primary", "hours_secondary"),
+        [
+            *[(3, ANA, "Atlas", 8, 5)] * 3,
+            *[(3, BO, "Atlas", 0, 0)] * 2,
+            (3, ANA, "Borealis", 8, 3),
+            (3, ANA, None, 8, 0),
+            (3, None, None, 6, 0),
+            (4, ANA, "Atlas", 0, 4),
+            (4, ANA, "Borealis", 0, 4),
+            (4, BO, "Atlas", 0, 18_000_000_000_000),
+        ],
+    )
