reconcile_detail: narrow secondary hours only where their sum is skipped

Symptom: the narrower shuffle by alias made tasks larger in the jobs that still add up every row by project.
Evidence: in backfill_monthly_summaries that sum ran in 8 tasks of up to 122 MB. On wide rows, in publish_report, it ran in 12 of up to 69 MB.
Fix: rows that are all summed keep their former width, by which Spark sizes the tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1440 s, shuffle 5.74 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 522 -> 252 MB; at 6 GB of input CPU 6185 -> 5976 s, shuffle 34.57 -> 23.09 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.83 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 738 -> 726 MB; with hot keys, at 1 GB of input CPU 1516 -> 1478 s, shuffle 5.74 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 522 -> 252 MB.

@@ -65,8 +65,8 @@ def resolve_aliases(months: DataFrame, mapping: DataFrame, scope: Sequence[str]
 
     A missing alias matches a missing alias. Repeated lines multiply the hours instead of the rows.
     """
-    copies, targets = F.col("copies"), alias_targets(mapping, scope)
-    resolved = lookup(narrowed(months, "micros"), targets, [*scope, "alias"], "inner", match_nulls=True)
+    copies = F.col("copies")
+    resolved = lookup(months, alias_targets(mapping, scope), [*scope, "alias"], "inner", match_nulls=True)
     multiplied = F.when(copies == 1, F.col("micros")).otherwise(F.transform("micros", lambda value: value * copies))
     return widened(resolved, "micros").withColumn("micros", multiplied).drop("alias", "copies")
 
@@ -81,7 +81,8 @@ def sum_by_project(
     """
     target = [*scope, "email", "project"]
     if not summed_by_alias:
-        return sum_months(resolve_aliases(months, mapping, scope), target)
+        # Spark sizes tasks by bytes. Narrowed rows would leave each task with twice as many sums to hold.
+        return sum_months(resolve_aliases(widened(months, "micros"), mapping, scope), target)
     several = alias_targets(mapping, scope).groupBy(*target).count().where("count > 1")
     together = resolve_aliases(months, lookup(mapping, several, target, "left_semi"), scope)
     alone = resolve_aliases(months, lookup(mapping, several, target, "left_anti"), scope)

@@ -57,7 +57,8 @@ def reconcile(
     detail, which is for ``summarize``, the rows of repeated mapping lines are one row with their number of ``copies``.
     ``summed_by_alias`` promises that ``secondary`` has no alias twice in a month, which saves a shuffle.
     """
-    primary, secondary = checkpoint_all(narrowed(primary, "micros"), narrowed(secondary, "micros"))
+    secondary = narrowed(secondary, "micros") if summed_by_alias else secondary
+    primary, secondary = checkpoint_all(narrowed(primary, "micros"), secondary)
     by_project = sum_by_project(secondary, mapping, scope, summed_by_alias)
     return pair_months(primary, by_project, mapping, first_names(primary, scope), scope, weighted)
 

@@ -64,6 +64,11 @@ def test_an_alias_that_comes_twice_in_a_month_is_still_summed(spark):
     assert_same_rows(sum_by_project(months.union(months), mapping).select(F.get("micros", 0)), [(4_000_000,)])
 
 
+def test_rows_that_are_all_summed_keep_the_width_by_which_their_tasks_are_sized(spark):
+    _, secondary, mapping = inputs(spark, [], example.SECONDARY, example.LINES)
+    assert "narrow_" not in plan_of(sum_by_project(sum_by_alias(secondary), mapping))
+
+
 @pytest.mark.parametrize("lines_per_lane", [1, LINES_PER_LANE])
 def test_odd_mapping_lines_pair_alike_in_either_partitioning(spark, monkeypatch, lines_per_lane):
     monkeypatch.setattr("crosstally.operators.reconcile.LINES_PER_LANE", lines_per_lane)
