@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.operators.months import narrowed
 from crosstally.operators.normalize import first_names, sum_by_alias, sum_by_project, sum_primary
 from crosstally.operators.reconcile import pair_months
 from crosstally.operators.sheets import PrimarySheets, SecondarySheets, Sheets, pin_files
 from crosstally.operators.summary import summarize
 from crosstally.sinks.store import Store, by_month, replace
-from crosstally.workspace import checkpoint_all
+from crosstally.workspace import checkpoint, checkpoint_all
 
 MONTHS_PER_COMMIT = 4
 
@@ -42,10 +43,7 @@ def backfill_summaries(
     if not pending and "summaries" in store:
         return store
 
-    sums = checkpoint_all(
-        sum_primary(_reaching_into(primary, pending)),
-        sum_by_project(sum_by_alias(_reaching_into(secondary, pending)), mapping),
-    )
+    sums = _month_sums(_reaching_into(primary, pending), _reaching_into(secondary, pending), mapping)
     for start in range(0, max(len(pending), 1), months_per_commit):
         months = pending[start : start + months_per_commit]
         by_name, by_project = (side.where(monthly.value.isin(months)) for side in sums)
@@ -54,6 +52,15 @@ def backfill_summaries(
     return store
 
 
+def _month_sums(primary: PrimarySheets, secondary: SecondarySheets, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkpoints of the primary month rows per name and the secondary ones per project, both ``narrowed``."""
+    by_name, by_alias = checkpoint_all(
+        narrowed(sum_primary(primary.parsed()), "micros"), narrowed(sum_by_alias(secondary.parsed()), "micros")
+    )
+    by_project = sum_by_project(by_alias, mapping, summed_by_alias=True)
+    return by_name, checkpoint(narrowed(by_project, "micros"))
+
+
 def _reaching_into(sheets: Sheets, months: Collection[str]) -> Sheets:
     """The sheets that have a dated column in any of the months."""
     wanted = F.lit(list(months)).cast("array<date>")
